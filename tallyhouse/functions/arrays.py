@@ -24,7 +24,7 @@ def value_counts(values: Column) -> Column:
 
     def run_lengths(ordered: Column) -> Column:
         def run_end(value: Column, index: Column) -> Column:
-            return F.when(value.isNotNull() & ~value.eqNullSafe(F.get(ordered, index + 1)), index)
+            return F.when(~value.eqNullSafe(F.get(ordered, index + 1)), index)
 
         def entries(ends: Column) -> Column:
             return F.transform(
@@ -34,6 +34,7 @@ def value_counts(values: Column) -> Column:
                 ),
             )
 
-        return let(F.filter(F.transform(ordered, run_end), lambda end: end.isNotNull()), entries)
+        return let(F.filter(F.transform(ordered, run_end), F.isnotnull), entries)
 
-    return F.map_from_entries(let(F.sort_array(F.coalesce(values, F.array())), run_lengths))
+    present = F.filter(F.coalesce(values, F.array()), F.isnotnull)
+    return F.map_from_entries(let(F.sort_array(present), run_lengths))

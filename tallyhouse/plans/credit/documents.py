@@ -56,7 +56,7 @@ def convert_uploads(uploads: DataFrame, as_of: date) -> DataFrame:
         trade_lines.code_lists(),
         F.array(trade_lines.history_codes(), borrower.message_symbols()),
     )
-    screened = screen_uploads(uploads, REPORT_FIELDS, snapshot.SNAPSHOT_FIELDS)
+    screened = screen_uploads(uploads, REPORT_FIELDS, snapshot.SNAPSHOT_SPELLINGS)
     screened = screened.withColumn("counters", F.transform(counted, value_counts))
     return verdicts(screened, doc_name(), F.when(is_usable(), _document(as_of)).alias("document"))
 

@@ -37,7 +37,10 @@ SNAPSHOT_FIELDS = (
     "AgeOfCredit",
 )
 
-# Those of them that stay text; the others are whole numbers.
+# Senders differ on the case of a field's first letter, which makes no difference to its snake_case name.
+SNAPSHOT_SPELLINGS = tuple(f"{name}|{name[0].swapcase()}{name[1:]}" for name in SNAPSHOT_FIELDS)
+
+# The fields that stay text; the others are whole numbers.
 TEXT_FIELDS = ("Utilization", "OnTimePaymentPercentage", "LatePaymentPercentage", "DateOfOldestTrade")
 
 # Each ratio's dividend and divisor. Readers of the documents rely on the spelling of the last name.
@@ -52,7 +55,7 @@ ZERO_UTILIZATION = "100%"
 
 
 def snapshot_figures() -> dict[str, Column]:
-    """Return the typed figures and the three ratios, for reports read with ``SNAPSHOT_FIELDS``."""
+    """Return the typed figures and the three ratios, for reports read with ``SNAPSHOT_SPELLINGS``."""
     figures = {}
     for name in SNAPSHOT_FIELDS:
         read = without_leading_zeros if name in TEXT_FIELDS else unsigned_integer
@@ -64,7 +67,7 @@ def snapshot_figures() -> dict[str, Column]:
 def snapshot_metrics(uploads: DataFrame) -> DataFrame:
     """Return each report's typed figures and ratios."""
     figures = (value.alias(name) for name, value in snapshot_figures().items())
-    return usable_reports(uploads, snapshot_fields=SNAPSHOT_FIELDS).select("upload_id", *figures)
+    return usable_reports(uploads, snapshot_fields=SNAPSHOT_SPELLINGS).select("upload_id", *figures)
 
 
 def reconcile_snapshots(uploads: DataFrame) -> DataFrame:

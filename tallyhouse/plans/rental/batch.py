@@ -31,8 +31,8 @@ def process_actions(
         turns = judged.where(~is_refused()).groupBy("member_id").agg(F.min(turn()).alias("turn"))
         rentals = _after_returns(tables.rentals, judged, run_time)
         claimants = allowances(tables.members, tables.memberships, rentals, run_time.date()).join(turns, "member_id")
-        picks = allocate(claimants, tables.rental_queue, tables.dvds).withColumn("came_back", F.lit(False))
-        commit_batch(tables, judged, picks, store, run_time, label)
+        picks = allocate(claimants, tables.rental_queue, move_stock(tables.dvds, judged))
+        commit_batch(tables, judged, picks.withColumn("came_back", F.lit(False)), store, run_time, label)
     return store.appended(NEW_RENTALS)
 
 

@@ -6,7 +6,9 @@ declares a wider schema and prepares the text so that none of that shows.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass, field
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,18 +16,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lineage import with_column_once
 
-# A tree of names. A leaf is a text field, and a name that ends in "*" is a repeating element.
-FieldTree = dict[str, "FieldTree"]
-
 # The parser stops at the end of the root, so the root gets a name that no text will close early.
 _ROOT = "tallyhouse.fragment"
 _PARSED, _CORRUPT, _FLAG = "_parsed", "_corrupt", "tallyhouse.flag"
-_PRESENT = "'present', true"
 _OPTIONS = {"attributePrefix": "@", "columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
 
-_END_OF_NAME = r"(?=[\s/>])"
+_END_OF_TAG_NAME = r"(?=[\s/>])"
 _REST_OF_TAG = r"""(?=(?:\s*=\s*(?:"[^"<]*"|'[^'<]*')\s*[^\s=<>/]*)++/?>)"""
-_OUTSIDE_CDATA = r"(?!(?:[^\[\]]++|(?<!<!)\[|\](?!\]>))*+\]\]>)"
+_OUTSIDE_CDATA = r"(?:(?=(?>[^\]]*)\z)|(?!(?:[^\[\]]++|(?<!<!)\[|\](?!\]>))*+\]\]>))"
 
 
 class Marker(NamedTuple):
@@ -35,9 +33,34 @@ class Marker(NamedTuple):
     name: str
 
 
+@dataclass
+class _Declared:
+    """A declared element or text field."""
+
+    spellings: list[str]
+    repeats: bool = False
+    holds_marker: bool = False
+    children: dict[str, "_Declared"] = field(default_factory=dict)
+
+    @property
+    def is_text(self) -> bool:
+        return not (self.children or self.repeats or self.holds_marker)
+
+    def add(self, path: str) -> "_Declared":
+        step, _, rest = path.partition("/")
+        child = self.children.setdefault(step, _Declared(step.rstrip("*").split("|"), step.endswith("*")))
+        return child.add(rest) if rest else child
+
+    def descendants(self) -> Iterator["_Declared"]:
+        for child in self.children.values():
+            yield child
+            yield from child.descendants()
+
+
 def block_pattern(tag: str) -> str:
     """Return the pattern for a span from ``<tag>`` to the next ``</tag>``, whatever lies between."""
-    return f"(?s)<{re.escape(tag)}>.*?</{re.escape(tag)}>"
+    name = re.escape(tag)
+    return f"<{name}>[^<]*+(?:<(?!/{name}>)[^<]*+)*+</{name}>"
 
 
 def with_root(fragment: Column, root: str = "root") -> Column:
@@ -48,88 +71,87 @@ def with_root(fragment: Column, root: str = "root") -> Column:
 def parse_xml(rows: DataFrame, fragment: Column, paths: Sequence[str], marker: Marker | None = None) -> DataFrame:
     """Add ``well_formed``, and a column for each top-level name in ``paths``.
 
-    A path such as ``Report/Line*/Code/symbol`` leads through elements to a text field, which may be written
-    as an attribute or as a child. Elements become structs, null if absent, and starred ones arrays of
-    structs, empty if absent. If another name repeats, the first counts. Names are case-sensitive, and
-    what is not declared is checked but not built. The ``marker``'s parent gets a field ``marked``.
+    A path such as ``Report/Line*/Code/symbol|Symbol`` leads through elements to a text field, which may have
+    several spellings and be written as an attribute or as a child. Elements become structs, null if absent,
+    and starred ones arrays of structs, empty if absent. If another name repeats, the first counts. What is
+    not declared is checked but not built. The ``marker``'s parent gets a field ``marked``.
+
+    Names are case-sensitive. A session with ``spark.sql.caseSensitive`` saves a pass over the text for that.
     """
-    tree = _tree(paths)
-    text = _hide_miscased(fragment, sorted(set(_names(tree))))
+    root, text = _Declared([_ROOT]), fragment
+    for path in paths:
+        root.add(path)
     if marker:
-        text = _flag_marker(text, marker.name, tree.setdefault(marker.parent, {}))
-    schema = f"{_wide_fields(tree, marker)}, {_CORRUPT} string"
+        root.add(marker.parent).holds_marker = True
+        text = _flag_marker(text, marker.name, root.add(marker.parent))
+    if rows.sparkSession.conf.get("spark.sql.caseSensitive").lower() != "true":
+        text = _hide_miscased(text, {name for declared in root.descendants() for name in declared.spellings})
+        for declared in root.descendants():
+            first, *others = declared.spellings
+            declared.spellings = [first, *sorted({name.lower() for name in others} - {first.lower()})]
+
+    schema = ", ".join([*_wide_fields(root), f"{_CORRUPT} string"])
     parsed = with_column_once(rows, _PARSED, F.from_xml(with_root(text, _ROOT), schema, _OPTIONS))
     return parsed.selectExpr(
-        "*",
+        f"* EXCEPT ({_PARSED})",
         f"{_PARSED} IS NOT NULL AND {_PARSED}.{_CORRUPT} IS NULL AS well_formed",
-        *(f"{value} AS `{name}`" for name, value in _narrow_fields(_PARSED, tree, marker)),
-    ).drop(_PARSED)
+        *(f"{value} AS `{name}`" for name, value in _narrow_fields(_PARSED, root)),
+    )
 
 
-def _tree(paths: Sequence[str]) -> FieldTree:
-    tree: FieldTree = {}
-    for path in paths:
-        branch = tree
-        for step in path.split("/"):
-            branch = branch.setdefault(step, {})
-    return tree
-
-
-def _names(tree: FieldTree) -> Iterator[str]:
-    for step, branch in tree.items():
-        yield step.rstrip("*")
-        yield from _names(branch)
+def _flag_marker(text: Column, name: str, parent: _Declared) -> Column:
+    """Put a flagged copy of each declared sibling before the marker, to show where in its list the marker fell."""
+    tags = [_FLAG, *(tag for sibling in parent.children.values() for tag in sibling.spellings)]
+    flags = "".join(f'<{tag} {_FLAG}="">{_FLAG}</{tag}>' for tag in tags)
+    return F.regexp_replace(text, f"<{re.escape(name)}{_END_OF_TAG_NAME}{_OUTSIDE_CDATA}", f"{flags}$0")
 
 
-def _hide_miscased(text: Column, names: Sequence[str]) -> Column:
+def _hide_miscased(text: Column, names: Collection[str]) -> Column:
     """Rename the elements and attributes that differ from a declared name only in case."""
-    listed = "|".join(map(re.escape, names))
-    miscased = rf"(?!(?:{listed})[\s=/>])(?i:{listed})"
-    pattern = rf"(?:</?{miscased}{_END_OF_NAME}|\s{miscased}{_REST_OF_TAG}){_OUTSIDE_CDATA}"
-    return F.regexp_replace(text, pattern, "$0.other")
+    in_any_case = rf"(?=(?i:{_any_of({name.lower() for name in names})})[ \t\r\n=/>])"
+    not_exactly = rf"(?!(?:{_any_of(names)})[\s=/>])"
+    as_a_name = rf"(?=(?<=<|</)[^\s=/>]++{_END_OF_TAG_NAME}|(?<=\s)[^\s=/>]++{_REST_OF_TAG})"
+    return F.regexp_replace(text, rf"[</ \t\r\n]{in_any_case}{not_exactly}{as_a_name}{_OUTSIDE_CDATA}", "$0other.")
 
 
-def _flag_marker(text: Column, name: str, siblings: FieldTree) -> Column:
-    """Put a flagged copy of each declared sibling before the marker, to show where in its list the marker fell."""
-    tags = [_FLAG, *(step.rstrip("*") for step in siblings)]
-    flags = "".join(f'<{tag} {_FLAG}="">{_FLAG}</{tag}>' for tag in tags)
-    return F.regexp_replace(text, f"<{re.escape(name)}{_END_OF_NAME}{_OUTSIDE_CDATA}", f"{flags}$0")
+def _any_of(names: Collection[str]) -> str:
+    """Return a pattern for the names, grouped by first letter so that a mismatch is found early."""
+    groups = groupby(sorted(names), lambda name: name[0])
+    return "|".join(f"{first}(?:{'|'.join(re.escape(name[1:]) for name in group)})" for first, group in groups)
 
 
-def _wide_fields(tree: FieldTree, marker: Marker | None = None, flagged: bool = False) -> str:
+def _wide_fields(parent: _Declared) -> Iterator[str]:
     """Declare every element as repeating, and every text field both as an attribute and as an element."""
-    fields = []
-    for step, branch in tree.items():
-        name = step.rstrip("*")
-        if marker and step == marker.parent:
-            inner = [_wide_fields(branch, flagged=True), f"`{_FLAG}` array<string>"]
-        elif branch or name != step:
-            inner = [_wide_fields(branch), f"`@{_FLAG}` string" if flagged or not branch else ""]
+    if parent.holds_marker:
+        yield f"`{_FLAG}` array<string>"
+    for child in parent.children.values():
+        if child.is_text:
+            yield from (f"`@{name}` string, `{name}` array<string>" for name in child.spellings)
         else:
-            fields.append(f"`@{name}` string, `{name}` array<string>")
-            continue
-        fields.append(f"`{name}` array<struct<{', '.join(filter(None, inner))}>>")
-    return ", ".join(fields)
+            flag = [f"`@{_FLAG}` string"] if parent.holds_marker or not child.children else []
+            yield f"`{child.spellings[0]}` array<struct<{', '.join([*_wide_fields(child), *flag])}>>"
 
 
-def _narrow_fields(
-    wide: str, tree: FieldTree, marker: Marker | None = None, flagged: bool = False
-) -> Iterator[tuple[str, str]]:
+def _narrow_fields(wide: str, parent: _Declared) -> Iterator[tuple[str, str]]:
     """Yield the name and SQL expression of each declared field of the parsed struct ``wide``."""
-    if flagged:
+    if parent.holds_marker:
         yield "marked", f"{wide}.`{_FLAG}` IS NOT NULL"
-    for step, branch in tree.items():
-        name = step.rstrip("*")
-        has_marker = marker is not None and step == marker.parent
-        is_text = not (branch or has_marker or name != step)
-        found = f"{wide}.`{name}`"
-        if flagged:
-            is_flag = f"e = '{_FLAG}'" if is_text else f"e.`@{_FLAG}` IS NOT NULL"
-            first_flag = f"greatest(1, int(array_position(transform({found}, e -> {is_flag}), true)))"
-            found = f"filter(slice({found}, {first_flag}, array_size({found})), e -> NOT ({is_flag}))"
-        if is_text:
-            yield name, f"coalesce({wide}.`@{name}`, get({found}, 0))"
-            continue
-        inner = ", ".join(f"'{child}', {value}" for child, value in _narrow_fields("e", branch, flagged=has_marker))
-        elements = f"transform({found}, e -> named_struct({inner or _PRESENT}))"
-        yield name, f"get({elements}, 0)" if name == step else f"coalesce({elements}, array())"
+    elif not parent.children:
+        yield "present", "true"
+    for child in parent.children.values():
+        lists = [f"{wide}.`{name}`" for name in child.spellings]
+        if parent.holds_marker:
+            is_flag = f"e = '{_FLAG}'" if child.is_text else f"e.`@{_FLAG}` IS NOT NULL"
+            lists = [_after_first_flag(found, is_flag) for found in lists]
+        if child.is_text:
+            attributes = [] if parent.holds_marker else [f"{wide}.`@{name}`" for name in child.spellings]
+            yield child.spellings[0], f"coalesce({', '.join([*attributes, *(f'get({found}, 0)' for found in lists)])})"
+        else:
+            fields = ", ".join(f"'{name}', {value}" for name, value in _narrow_fields("e", child))
+            elements = f"transform({lists[0]}, e -> named_struct({fields}))"
+            yield child.spellings[0], f"coalesce({elements}, array())" if child.repeats else f"get({elements}, 0)"
+
+
+def _after_first_flag(found: str, is_flag: str) -> str:
+    first_flag = f"greatest(1, int(array_position(transform({found}, e -> {is_flag}), true)))"
+    return f"filter(slice({found}, {first_flag}, array_size({found})), e -> NOT ({is_flag}))"

@@ -1,13 +1,17 @@
 """Helpers for comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def data_folder(scale: str) -> str:
@@ -17,7 +21,11 @@ def data_folder(scale: str) -> str:
 
 def table(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
     """Build a small table from tuples, or from dicts in which a missing column is null."""
-    return spark.createDataFrame(list(rows), schema)
+    struct = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
+    if not records:
+        return spark.createDataFrame([], struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 @contextmanager
@@ -57,6 +65,28 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+def assert_quantile(estimate, values: list, fraction: float) -> None:
+    """Assert that an estimate is one of the values and within 1% in rank of the quantile."""
+    assert estimate in values
+    assert sum(value <= estimate for value in values) >= (fraction - 0.01) * len(values)
+    assert sum(value < estimate for value in values) <= (fraction + 0.01) * len(values)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """Return the text of a result's physical plan; after an action on it, the plan that ran."""
+    with session_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+        with redirect_stdout(io.StringIO()) as text:
+            result.explain()
+    return text.getvalue()
+
+
+def write_tables(folder: Path, **tables: DataFrame) -> str:
+    """Store tables the way the queries expect them, and return the folder."""
+    for name, rows in tables.items():
+        rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(sorted((key, _plain(item)) for key, item in value.items()))
