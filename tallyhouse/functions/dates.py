@@ -85,8 +85,13 @@ def strict_timestamp(text: Column) -> Column:
 
 
 def local_date(utc_moment: Column, zone: str) -> Column:
-    """Return the calendar date in ``zone`` of a zoneless UTC timestamp."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_moment).cast("date")
+    """Return the calendar date in ``zone`` of a zoneless UTC timestamp.
+
+    This goes by epoch seconds because ``convert_timezone`` looks both zones up anew for every row.
+    """
+    seconds = (utc_moment - timestamp_literal(datetime.min)).cast("bigint") + CALENDAR_START
+    local_seconds = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
+    return F.date_from_unix_date(F.floor(local_seconds / SECONDS_PER_DAY).cast("int"))
 
 
 def on_local_date(utc_moment: Column, day: date, zone: str) -> Column:

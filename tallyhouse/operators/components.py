@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.lineage import PassTables, checkpoint
+from tallyhouse.operators.lineage import checkpoint, checkpoint_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,10 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes that are the lowest of their component are left out.
     """
-    passes = PassTables(edges.sparkSession, "components")
     links = edges.toDF("node", "parent").where(F.col("node") != F.col("parent"))
     while True:
-        links, _ = passes.write(_shortcut_within_batches(links).distinct())
+        links, _ = checkpoint_as_table(_shortcut_within_batches(links).distinct())
         if _forms_stars(links):
             return links.withColumnRenamed("parent", "component")
         links = _small_star(checkpoint(_large_star(links)))

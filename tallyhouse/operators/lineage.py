@@ -1,9 +1,8 @@
 """Computing something once: reliable checkpoints, and a fence against repeated parsing."""
 
-from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.folders import new_workspace, shared_folder
@@ -21,23 +20,15 @@ def checkpoint_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return checkpoint(rows.observe(observation, measure.alias("value"))), observation.get["value"]
 
 
-class PassTables:
-    """The tables that the passes of an iterative job hand on, written to the cluster's shared folder.
+def checkpoint_as_table(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+    """Write ``rows`` to the shared folder; return them as written, and one aggregate: by default their number.
 
-    A checkpoint keeps Spark's size estimate of its plan, which joins multiply from pass to pass until
-    planning stalls. A written table starts again from its true size.
+    A plain checkpoint keeps Spark's size estimate of its plan, which joins multiply from pass to pass of a
+    loop until planning stalls. A table has its true size, by which Spark also decides whether to broadcast it.
     """
-
-    def __init__(self, spark: SparkSession, purpose: str):
-        self._spark = spark
-        folder = new_workspace(spark, purpose)
-        self._paths = (f"{folder}/pass-{number}" for number in count(1))
-
-    def write(self, rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
-        """Return ``rows`` as written, and one aggregate of them: by default their number."""
-        path, observation = next(self._paths), Observation()
-        rows.observe(observation, (F.count("*") if measure is None else measure).alias("value")).write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path), observation.get["value"]
+    path, observation = new_workspace(rows.sparkSession, "checkpoint"), Observation()
+    rows.observe(observation, (F.count("*") if measure is None else measure).alias("value")).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["value"]
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -27,6 +27,6 @@ def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     enough and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() * 2 > cores:
+    if scan.rdd.getNumPartitions() * 2 > cores:
         return scan
     return scan.repartition(cores, unique_key)

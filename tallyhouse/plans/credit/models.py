@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.functions.numbers import integer, or_zero, signed_log
-from tallyhouse.operators.lineage import checkpoint_measuring
+from tallyhouse.operators.lineage import checkpoint, checkpoint_measuring
 from tallyhouse.operators.parallel import run_together
 from tallyhouse.plans.credit.borrower import SCORE_FIELD, risk_score
 from tallyhouse.plans.credit.portfolio import LATE_CODES, is_late
@@ -59,7 +59,8 @@ def predict_scores(uploads: DataFrame, train_before: datetime) -> DataFrame:
 def segment_reports(uploads: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """Cluster the reports that have all ``SEGMENT_FIGURES``, and give each its distance from its segment's mean.
 
-    The figures are standardised, and the best of several k-means runs from different ``starts`` is kept.
+    The figures are standardised, and reports with the same figures become one weighted point. The best of
+    several k-means runs from different ``starts`` is kept.
     """
     figures = usable_reports(uploads, snapshot_fields=SEGMENT_FIGURES).select(
         "upload_id", *(integer(F.col(f"snapshot.{name}")).cast("double").alias(name) for name in SEGMENT_FIGURES)
@@ -71,13 +72,15 @@ def segment_reports(uploads: DataFrame, segments: int = 5, starts: int = 3) -> D
     if not varying:
         return kept.select("upload_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
-    points = kept.select("upload_id", F.array(*varying).alias("point")).withColumn("features", array_to_vector("point"))
-    fitted = run_together(
-        uploads.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, maxIter=30, tol=0.02, predictionCol="segment").fit(points),
-        range(starts),
-    )
-    assigned = min(fitted, key=lambda model: model.summary.trainingCost).transform(points)
+    points = kept.select("upload_id", F.array(*varying).alias("point"))
+    features = array_to_vector("point")
+    examples = checkpoint(points.groupBy("point").count().withColumn("features", features))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=30, tol=0.02, weightCol="count").fit(examples)
+
+    best = min(run_together(uploads.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    assigned = best.setPredictionCol("segment").transform(points.withColumn("features", features))
     axes = [F.col("point")[axis] for axis in range(len(varying))]
     means = assigned.groupBy("segment").agg(F.array(*map(F.avg, axes)).alias("mean"))
     distance = F.sqrt(sum((value - F.col("mean")[axis]) ** 2 for axis, value in enumerate(axes)))

@@ -8,6 +8,7 @@ from tallyhouse.plans.credit import (
     borrower,
     documents,
     identity,
+    intake,
     models,
     portfolio,
     reports,
@@ -155,3 +156,13 @@ def credit_score_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def credit_borrower_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reports in five segments by their snapshot figures."""
     return models.segment_reports(_uploads(spark, sf_dir))
+
+
+def credit_report_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each report's single-valued fields as flat snake_case columns."""
+    return intake.report_headers(_uploads(spark, sf_dir))
+
+
+def credit_lender_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each lender's usable, rejected and resubmitted uploads per month."""
+    return intake.lender_quality(_uploads(spark, sf_dir))

@@ -70,11 +70,11 @@ def screen_uploads(
     status = (
         F.when(or_zero(F.octet_length("xml_text")) == 0, "no_text")
         .when(~F.col("well_formed"), "malformed")
-        .when(F.col(REPORT).isNull(), "no_report")
-        .when(~F.col(REPORT)["marked"], "no_marker")
+        .when(F.isnull("marked"), "no_report")
+        .when(~F.col("marked"), "no_marker")
         .otherwise(OK)
     )
-    screened = parsed.withColumn("status", status).drop("well_formed")
+    screened = parsed.withColumn("status", status).drop("well_formed", "marked")
     return screened.withColumnsRenamed({REPORT: "report", SNAPSHOT: "snapshot"})
 
 

@@ -5,6 +5,8 @@ raises the mark to its highest id, if that is higher, so all marks follow from o
 has to wait for another.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.columns import quoted
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.lineage import checkpoint
+from tallyhouse.operators.ordered import latest_per_key
 from tallyhouse.plans.load.run_log import RUN_LOG, run_times
 from tallyhouse.plans.load.staging import REJECTED, REJECTION, Layout, loadable, rejected, staging_rows
 from tallyhouse.plans.load.warehouse import MAIN, WarehouseTable
@@ -97,6 +100,20 @@ def skipped_rows(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def lost_rows(lines: DataFrame, layout: Layout, version: Sequence[str]) -> DataFrame:
+    """Return the newest loadable line of each key that never reaches the main table, ready to be added to it.
+
+    ``cause`` is ``rolled_back`` if that line's day was, and ``late`` if the mark had passed its key.
+    """
+    key = layout.key
+    staged = checkpoint(staging_rows(lines, layout))
+    days = checkpoint(daily_marks(staged, key))
+    loaded = _on_good_days(staged, days).where(F.col(key) > F.col("_mark")).select(key).distinct()
+    never_loaded = latest_per_key(loadable(staged), [key], version).join(loaded, key, "left_anti")
+    causes = days.select("event_date", F.when(F.col("committed"), "late").otherwise("rolled_back").alias("cause"))
+    return never_loaded.join(F.broadcast(causes), "event_date").select(*map(quoted, never_loaded.columns), "cause")
+
+
 def _on_good_days(staged: DataFrame, days: DataFrame) -> DataFrame:
     """Keep the rows of committed days and add their day's ``_mark``; the calendar bounds what is broadcast."""
     marks = days.where("committed").select("event_date", F.col("mark_before").alias("_mark"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import standardize_timestamps
 from tallyhouse.operators.ordered import highest_key, latest_per_key
+from tallyhouse.operators.parallel import spread
 from tallyhouse.plans.load import audits, backlog, staging, upsert
 from tallyhouse.plans.load.incremental import Source, TableCopy, run_incremental
 from tallyhouse.plans.load.tickets import TICKET_LAYOUT, TICKET_VERSION, TICKET_WIDTHS
@@ -23,7 +24,7 @@ RUN_DATE = date(2025, 1, 1)
 
 
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "landed_ticket_lines")
+    return spread(read_table(spark, sf_dir, "landed_ticket_lines"), "line_id")
 
 
 def _tickets(spark: SparkSession, sf_dir: str) -> Source:
@@ -103,6 +104,11 @@ def load_skipped_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backlog.skipped_rows(_lines(spark, sf_dir), TICKET_LAYOUT)
 
 
+def load_lost_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The newest version of each landed ticket that the daily load never appends, and why."""
+    return backlog.lost_rows(_lines(spark, sf_dir), TICKET_LAYOUT.narrowed_to("status").uncut(), TICKET_VERSION)
+
+
 def load_upsert_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest landed version of each ticket, merged with the live table by update time."""
     landed = staging.loadable(staging.staging_rows(_lines(spark, sf_dir), TICKET_LAYOUT.narrowed_to("status").uncut()))

@@ -91,6 +91,14 @@ FROM judged today
 WHERE committed AND id <= mark
 """
 
+LOST_ROWS = f"""
+WITH {_DAYS}
+SELECT id, line_id, event_date, created_at, updated_at, status, if(committed, 'late', 'rolled_back') AS cause
+FROM judged
+WHERE reason IS NULL AND id NOT IN (SELECT id FROM judged WHERE committed AND id > mark)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, line_id DESC) = 1
+"""
+
 NEWEST_LANDED_TICKETS = f"""
 WITH {_LINES}
 FROM loadable QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, line_id DESC) = 1

@@ -19,6 +19,7 @@ DEFAULT_TEXT_WIDTH = 65_535
 TIME_TYPES = ("timestamp_ntz", "timestamp")
 
 RECORD, REJECTION, REJECTED_LINE = "_record", "_rejection", "_rejected_line"
+_SEALED, _TEXTS = "_sealed", "_texts"
 
 
 @dataclass(frozen=True)
@@ -66,26 +67,26 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     which this turns on.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    record = F.col(RECORD)
-    values = {field.name: _value(record, field) for field in layout.fields}
-    key = next(field for field in layout.fields if field.name == layout.key)
+    texts = {field.name: F.col(f"{_TEXTS}.{quoted(field.name)}") for field in layout.fields}
+    values = F.struct(*(_value(field, texts[field.name]).alias(field.name) for field in layout.fields))
+    found = F.struct(*(_get(field, "string").alias(field.name) for field in layout.fields))
+    typed = with_column_once(_with_sealed_record(lines), _TEXTS, found).select("*", F.inline(F.array(values)))
 
     def any_lost(fields: list[Field]) -> Column:
-        lost = F.lit(False)
-        for field in fields:
-            lost |= F.col(quoted(field.name)).isNull() & _get(record, field, "string").isNotNull()
-        return lost
+        lost = (f"{name} IS NULL AND {_TEXTS}.{name} IS NOT NULL" for name in (quoted(f.name) for f in fields))
+        return F.expr(" OR ".join(lost) or "false")
 
-    key_is_integer = F.schema_of_variant(_get(record, key, "variant")).eqNullSafe("BIGINT")
-    others = [field for field in layout.fields if field.type not in ("string", *TIME_TYPES) and field != key]
+    key = next(field for field in layout.fields if field.name == layout.key)
+    is_one_object = F.try_variant_get(_SEALED, "$[1]", "bigint").eqNullSafe(_seal())
+    is_integer = F.schema_of_variant(_get(key, "variant")).eqNullSafe("BIGINT")
     rejection = (
-        F.when(record.isNull(), "bad_json")
-        .when(~key_is_integer | F.col(quoted(key.name)).isNull(), "bad_id")
+        F.when(~is_one_object, "bad_json")
+        .when(~is_integer | F.isnull(quoted(key.name)), "bad_id")
         .when(any_lost([field for field in layout.fields if field.type in TIME_TYPES]), "bad_timestamp")
-        .when(any_lost(others), "bad_value")
+        .when(any_lost([field for field in layout.fields if field.type != "string"]), "bad_value")
     )
-    typed = _with_record(lines).select("*", F.inline(F.array(F.struct(*(v.alias(n) for n, v in values.items())))))
-    return typed.withColumn(REJECTION, rejection)
+    record = F.when(is_one_object, F.try_variant_get(_SEALED, "$[0]", "variant"))
+    return typed.withColumns({RECORD: record, REJECTION: rejection}).drop(_SEALED, _TEXTS)
 
 
 def staging_rows(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -122,31 +123,35 @@ def record_rejected_lines(lines: DataFrame, layout: Layout, store: Store) -> Dat
     return store.latest(REJECTED)
 
 
-def _with_record(lines: DataFrame) -> DataFrame:
-    """Add ``RECORD``, which is null unless the line is exactly one JSON object.
+def _with_sealed_record(lines: DataFrame) -> DataFrame:
+    """Parse each line that opens an object as the first element of an array, followed by a seal.
 
-    Spark's parser ignores whatever follows the first value. The line is therefore parsed as the first
-    element of an array whose second must be the line's own hash, which trailing text cannot imitate.
+    Spark's parser ignores whatever follows the first value. The seal is the line's own hash, which trailing
+    text cannot imitate, so it comes second only if the line is exactly one object.
     """
-    text, seal, pair = F.col("_text"), F.xxhash64("raw_line"), F.col("_pair")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    text = F.col("_text")
+    sealed = F.concat(F.lit("["), text, F.lit(","), _seal().cast("string"), F.lit("]"))
     opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
     repaired = lines.withColumn("_text", repair_utf8(F.col("raw_line")))
-    parsed = with_column_once(repaired, "_pair", F.when(opens_object, F.try_parse_json(sealed)))
-    record = F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
-    return parsed.withColumn(RECORD, record).drop("_text", "_pair")
+    return with_column_once(repaired, _SEALED, F.when(opens_object, F.try_parse_json(sealed))).drop("_text")
+
+
+def _seal() -> Column:
+    return F.xxhash64("raw_line")
 
 
-def _get(record: Column, field: Field, as_type: str) -> Column:
-    return F.try_variant_get(record, field.path or f'$["{field.name}"]', as_type)
+def _get(field: Field, as_type: str) -> Column:
+    path = field.path or f'$["{field.name}"]'
+    return F.try_variant_get(_SEALED, f"$[0]{path.removeprefix('$')}", as_type)
 
 
-def _value(record: Column, field: Field) -> Column:
-    text = _get(record, field, "string")
+def _value(field: Field, text: Column) -> Column:
+    if field.type == "string":
+        return text if field.width is None else fit_width(text, field.width)
     if field.type == "timestamp_ntz":
         return strict_timestamp(text)
     if field.type == "timestamp":
         return F.concat(strict_timestamp(text).cast("string"), F.lit("Z")).cast("timestamp")
     if field.type == "binary":
         return F.try_to_binary(text, F.lit("base64"))
-    return _get(record, field, field.type) if field.width is None else fit_width(text, field.width)
+    return _get(field, field.type)

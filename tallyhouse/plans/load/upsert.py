@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import whole_seconds
+from tallyhouse.operators.lineage import checkpoint
 from tallyhouse.plans.load.warehouse import MAIN
 from tallyhouse.sources.store import Store
 
@@ -13,7 +14,7 @@ def merge_newer(stored: DataFrame, source: DataFrame, key: str = "id", version:
 
     The source's times are cut to whole seconds, as the stored ones are. Null is the earliest time.
     """
-    values = [name for name in stored.columns if name not in (key, "outcome")]
+    values = stored.drop(key).columns
     old, new = F.col("old"), F.col("new")
     pairs = stored.select(key, F.struct(*values).alias("old")).join(
         source.withColumn(version, whole_seconds(F.col(version))).select(key, F.struct(*values).alias("new")),
@@ -30,7 +31,8 @@ def merge_newer(stored: DataFrame, source: DataFrame, key: str = "id", version:
 
 
 def upsert(source: DataFrame, store: Store, key: str = "id", version: str = "updated_at") -> DataFrame:
-    """Merge ``source`` into the store's main table, as a new version of it, and return that version."""
+    """Merge ``source`` into the store's main table as its next version, and return that with the outcomes."""
     stored = store.latest(MAIN)
-    store.commit({MAIN: merge_newer(source.limit(0) if stored is None else stored, source, key, version)})
-    return store.latest(MAIN)
+    merged = checkpoint(merge_newer(source.limit(0) if stored is None else stored, source, key, version))
+    store.commit({MAIN: merged.drop("outcome")})
+    return merged

@@ -24,8 +24,8 @@ class WarehouseTable:
         return self.store.appended(MAIN)
 
     def mark(self) -> int:
-        """Read the high-water mark from the main table."""
-        return highest_key(self.rows(), self.key)
+        """Read the main table's highest key. It lies in the last append, unless that one was empty."""
+        return highest_key(self.store.latest(MAIN), self.key) or highest_key(self.rows(), self.key)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of staging, and return them as stored."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.lineage import checkpoint_measuring
+from tallyhouse.operators.lineage import checkpoint_as_table
 from tallyhouse.operators.ordered import first_per_key
 from tallyhouse.plans.rental.queues import QUEUE_ORDER, queue_entries
 
@@ -32,19 +32,18 @@ def allocate(claimants: DataFrame, queue: DataFrame, dvds: DataFrame) -> DataFra
     """
     entitled = claimants.where(F.col("allowance") > 0).select("member_id", "turn", "allowance")
     stock = dvds.select("dvd_id", F.col("dvd_quantity_on_hand").alias("copies")).where(F.col("copies") > 0)
-    entries, (most_allowed, most_copies) = checkpoint_measuring(
+    entries, (most_allowed, most_copies) = checkpoint_as_table(
         lookup(queue_entries(queue), entitled, ["member_id"]).join(stock, "dvd_id"),
         F.array(or_zero(F.max("allowance")), or_zero(F.max("copies"))),
     )
     place, copies = F.col("place"), F.col("copies")
+    at_the_end = (place - copies).between(0, 1)
     open_entries = entries
     for pass_no in count(1):
         ranked = first_per_key(open_entries, ["member_id"], QUEUE_ORDER, most_allowed, "pick_no")
         claims = ranked.where(F.col("pick_no") <= F.col("allowance"))
         lines = first_per_key(claims.select("dvd_id", "turn", "copies"), ["dvd_id"], ["turn"], most_copies + 1, "place")
-        line_ends, overbooked = checkpoint_measuring(
-            lines.where((place - copies).between(0, 1)), F.count_if(place > copies)
-        )
+        line_ends, overbooked = checkpoint_as_table(lines.where(at_the_end), F.count_if(place > copies))
         log.info("pass %d: %d titles overbooked", pass_no, overbooked)
         if not overbooked:
             return claims.select("member_id", "turn", "pick_no", "dvd_id")

@@ -5,66 +5,40 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import timestamp_literal
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.lineage import checkpoint, checkpoint_measuring
-from tallyhouse.operators.ordered import highest_key, number_rows
-from tallyhouse.plans.rental.actions import RETURNED, by_verdict, is_refused, judge_actions, turn, unseen_actions
+from tallyhouse.operators.lineage import checkpoint_as_table
+from tallyhouse.plans.rental.actions import RETURNED, is_refused, judge_actions, turn, unseen_actions
 from tallyhouse.plans.rental.allocation import allocate
 from tallyhouse.plans.rental.allowance import allowances
-from tallyhouse.plans.rental.postings import PICKED, close_rentals, loss_records, move_stock
-from tallyhouse.plans.rental.tables import DVDS, LOSS_HISTORY, NEW_RENTALS, PAIR, QUEUE, RENTALS, RentalTables
+from tallyhouse.plans.rental.ledger import commit_batch, current_tables
+from tallyhouse.plans.rental.postings import close_rentals, move_stock, stamped
+from tallyhouse.plans.rental.tables import NEW_RENTALS, RentalTables
 from tallyhouse.sources.store import Store
 
 
 def process_actions(
-    actions: DataFrame, opening: RentalTables, store: Store, run_time: datetime, label: str = "batch"
+    actions: DataFrame,
+    opening: RentalTables,
+    store: Store,
+    run_time: datetime,
+    label: str = "batch",
+    write_tables: bool = True,
 ) -> DataFrame:
     """Apply the actions that the store has not seen, and return all rentals that it has made so far.
 
     ``opening`` is the state before the store's first commit. Every member with an accepted action is served
     once, in the order of their first, after all of the batch's returns are back on the shelf.
     """
-    tables = opening.as_left_by(store)
-    judged, fresh = checkpoint_measuring(judge_actions(unseen_actions(actions, store), tables.rentals), F.count("*"))
+    tables = current_tables(opening, store)
+    judged, fresh = checkpoint_as_table(judge_actions(unseen_actions(actions, store), tables.rentals))
     if fresh or not store.folders(NEW_RENTALS):
-        turns = judged.where(~is_refused()).groupBy("member_id").agg(F.min(turn()).alias("turn"))
-        rentals = _after_returns(tables.rentals, judged, run_time)
-        claimants = allowances(tables.members, tables.memberships, rentals, run_time.date()).join(turns, "member_id")
-        picks = allocate(claimants, tables.rental_queue, move_stock(tables.dvds, judged))
-        commit_batch(tables, judged, picks.withColumn("came_back", F.lit(False)), store, run_time, label)
+        picks = _refill(judged.where(~is_refused()), tables, run_time).withColumn("came_back", F.lit(False))
+        commit_batch(tables, judged, picks, store, run_time, label, write_tables)
     return store.appended(NEW_RENTALS)
 
 
-def commit_batch(
-    tables: RentalTables, judged: DataFrame, picks: DataFrame, store: Store, run_time: datetime, label: str
-) -> None:
-    """Write everything that a batch changes, and the record of its actions, in one commit.
-
-    ``picks`` are the discs given out: member, title, the ``turn`` of the action that led to it, ``pick_no``,
-    and whether the disc ``came_back`` within the batch.
-    """
-    numbered = number_rows(picks, [], ["turn", "pick_no"], "rental_id", highest_key(tables.rentals, "rental_id"))
-    picks, now = checkpoint(numbered), timestamp_literal(run_time)
-    new_rentals = picks.select(
-        "rental_id", *PAIR, now.alias("rental_request_date"), F.when(picks.came_back, now).alias("rental_returned_date")
-    )
-    rentals = _after_returns(tables.rentals, judged, run_time).unionByName(new_rentals, allowMissingColumns=True)
-    movements = judged.select("dvd_id", "outcome").union(picks.select("dvd_id", F.lit(PICKED)))
-    report = picks.join(tables.dvds, "dvd_id").select(
-        "turn.action_id", "member_id", "pick_no", "dvd_id", "dvd_title", "rental_id"
-    )
-    changed = {
-        RENTALS: rentals,
-        DVDS: move_stock(tables.dvds, movements).select(*tables.dvds.columns),
-        QUEUE: lookup(tables.rental_queue, picks.select(*PAIR), PAIR, "left_anti"),
-        LOSS_HISTORY: loss_records(judged, tables.members, tables.memberships, store.appended(LOSS_HISTORY)),
-        NEW_RENTALS: report,
-        **by_verdict(judged),
-    }
-    store.commit(changed, label)
-
-
-def _after_returns(rentals: DataFrame, judged: DataFrame, run_time: datetime) -> DataFrame:
-    returned_pairs = judged.where(F.col("outcome") == RETURNED).select(*PAIR).distinct()
-    return close_rentals(rentals, returned_pairs, run_time).drop("changed")
+def _refill(accepted: DataFrame, tables: RentalTables, run_time: datetime) -> DataFrame:
+    acting = tables.of_members(accepted)
+    rentals = close_rentals(acting.rentals, stamped(accepted.where(F.col("outcome") == RETURNED), run_time))
+    turns = accepted.groupBy("member_id").agg(F.min(turn()).alias("turn"))
+    claimants = allowances(acting.members, acting.memberships, rentals, run_time.date()).join(turns, "member_id")
+    return allocate(claimants, acting.rental_queue, move_stock(tables.dvds, accepted))

@@ -17,7 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # What a member is told, in the order in which it comes within a turn. ``value`` is given for each.
 MONTH_ROOM = 0  # discs left under the monthly limit
 AT_ONCE = 1  # discs allowed at once
-HOLDS = 2  # copies held of ``dvd_id``; an open rental without a title holds 0 copies of null
+HOLDS = 2  # copies held of ``dvd_id``; null stands for all open rentals that no action names
 QUEUED = 3  # position of ``dvd_id``
 STOCK_NEWS = 4  # 1 if ``dvd_id`` is on the shelf at this turn, else 0
 ACTS = 5  # 1 if the action returns ``dvd_id``, else 0

@@ -26,12 +26,23 @@ from tallyhouse.sources.store import Store
 PICKED = "picked"
 
 
-def close_rentals(rentals: DataFrame, returned_pairs: DataFrame, run_time: datetime) -> DataFrame:
-    """Date every rental of the distinct ``returned_pairs``, earlier ones too, and flag it ``changed``."""
-    flagged = lookup(rentals, returned_pairs.select(*PAIR, F.lit(True).alias("changed")), PAIR, "left")
-    changed = F.col("changed").isNotNull()
-    returned_date = F.when(changed, timestamp_literal(run_time)).otherwise(F.col("rental_returned_date"))
-    return flagged.withColumns({"rental_returned_date": returned_date, "changed": changed})
+def close_rentals(rentals: DataFrame, returns: DataFrame) -> DataFrame:
+    """Date every rental of a returned pair, earlier ones too, and flag it ``changed``.
+
+    ``returns`` has a pair, the time it was ``posted_at``, and the ``last_rental_id`` at that time: a rental
+    made afterwards stays open.
+    """
+    last_returns = returns.groupBy(*PAIR).agg(F.max("posted_at").alias("_at"), F.max("last_rental_id").alias("_up_to"))
+    changed = (F.col("rental_id") <= F.col("_up_to")).eqNullSafe(True)
+    returned_date = F.when(changed, F.col("_at")).otherwise(F.col("rental_returned_date"))
+    matched = lookup(rentals, last_returns, PAIR, "left")
+    return matched.withColumns({"rental_returned_date": returned_date, "changed": changed}).drop("_at", "_up_to")
+
+
+def stamped(actions: DataFrame, run_time: datetime, last_rental_id: int = 2**63 - 1) -> DataFrame:
+    """Add when actions are posted, and the highest rental id that they can concern."""
+    last = F.lit(last_rental_id).cast("bigint")
+    return actions.withColumns({"posted_at": timestamp_literal(run_time), "last_rental_id": last})
 
 
 def loss_records(judged: DataFrame, members: DataFrame, plans: DataFrame, history: DataFrame | None) -> DataFrame:
@@ -66,7 +77,8 @@ def post_returns(actions: DataFrame, rentals: DataFrame, store: Store, run_time:
     stored = store.latest(RENTALS)
     current = rentals if stored is None else stored.drop("changed")
     reported = actions.where(F.col("action_code") == RETURN_CODE).select(*PAIR).distinct()
-    store.commit({RENTALS: close_rentals(current, reported.join(held_pairs(current), list(PAIR)), run_time)})
+    returns = stamped(reported.join(held_pairs(current), list(PAIR)), run_time)
+    store.commit({RENTALS: close_rentals(current, returns)})
     return store.latest(RENTALS)
 
 

@@ -18,7 +18,8 @@ TRAINING_END = datetime(2024, 11, 1)
 def rental_process_actions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The new rentals after posting the batch of actions and refilling the members who acted."""
     reported, tables = read_table(spark, sf_dir, "rental_actions"), RentalTables.read(spark, sf_dir)
-    return batch.process_actions(reported, tables, Store.scratch(spark, "rental-service"), RUN_TIME).drop("action_id")
+    made = batch.process_actions(reported, tables, Store.scratch(spark, "rental-service"), RUN_TIME)
+    return made.select("member_id", "pick_no", "dvd_id", "dvd_title", "rental_id")
 
 
 def rental_replay_actions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.lineage import checkpoint, checkpoint_measuring
+from tallyhouse.operators.lineage import checkpoint, checkpoint_as_table
 from tallyhouse.operators.ordered import MAX, number_rows, scan_slices
 from tallyhouse.plans.rental import member_walk as walk
 from tallyhouse.plans.rental.actions import (
@@ -32,7 +32,7 @@ from tallyhouse.plans.rental.actions import (
     unseen_actions,
 )
 from tallyhouse.plans.rental.allowance import allowances
-from tallyhouse.plans.rental.batch import commit_batch
+from tallyhouse.plans.rental.ledger import commit_batch, current_tables
 from tallyhouse.plans.rental.queues import queue_entries
 from tallyhouse.plans.rental.tables import NEW_RENTALS, PAIR, RentalTables
 from tallyhouse.sources.store import Store
@@ -52,13 +52,13 @@ def replay_actions(
     turns_per_slice: int = TURNS_PER_SLICE,
 ) -> DataFrame:
     """Apply the actions that the store has not seen one by one, and return all rentals it has made so far."""
-    tables = opening.as_left_by(store)
-    turns, turn_count = checkpoint_measuring(
-        number_rows(unseen_actions(actions, store).distinct(), [], ACTION_ORDER, "turn_no"), F.count("*")
+    tables = current_tables(opening, store)
+    turns, turn_count = checkpoint_as_table(
+        number_rows(unseen_actions(actions, store).distinct(), [], ACTION_ORDER, "turn_no")
     )
     if turn_count or not store.folders(NEW_RENTALS):
         slice_of = F.floor(F.col("turn_no") / turns_per_slice) if turn_count > turns_per_slice else None
-        steps = _settle(checkpoint(_opening_facts(turns, tables, run_time)), slice_of)
+        steps = _settle(checkpoint(_opening_facts(turns, tables.of_members(turns), run_time)), slice_of)
         commit_batch(tables, checkpoint(_verdicts(turns, steps)), _picks(turns, steps), store, run_time, label)
     return store.appended(NEW_RENTALS)
 
@@ -69,7 +69,7 @@ def _settle(facts: DataFrame, slice_of: Column | None) -> DataFrame:
     mistaken = F.when(F.col("on_shelf"), step == walk.MISSES).otherwise(step == walk.PICKS)
     steps = _walk(facts)
     for pass_no in count(1):
-        answered, mistakes = checkpoint_measuring(_with_shelf_state(steps, slice_of), F.count_if(mistaken))
+        answered, mistakes = checkpoint_as_table(_with_shelf_state(steps, slice_of), F.count_if(mistaken))
         log.info("pass %d: %d steps went by wrong news", pass_no, mistakes)
         if not mistakes:
             return answered
@@ -80,37 +80,41 @@ def _settle(facts: DataFrame, slice_of: Column | None) -> DataFrame:
 
 
 def _opening_facts(turns: DataFrame, tables: RentalTables, run_time: datetime) -> DataFrame:
-    """Return the plans, holdings, queues and actions of the members who act.
+    """Return the plans, holdings, queues and actions of the members in ``tables``, cut down to what can matter.
 
-    Actions on a title that the member neither holds nor waits for can only be refused and are left out.
+    An action on a title that the member neither holds nor waits for can only be refused. Discs on which
+    there is no action only take up room, and are summed under no title.
     """
     holdings = tables.rentals.where(is_unreturned()).groupBy(*PAIR).agg(F.count("dvd_id").alias("copies"))
     queued = queue_entries(tables.rental_queue)
-    within_reach = holdings.select(*PAIR).union(queued.select(*PAIR))
-    acts = turns.join(within_reach, list(PAIR), "left_semi")
+    acts = lookup(turns, holdings.select(*PAIR).union(queued.select(*PAIR)), PAIR, "left_semi")
+    acted_on = turns.select(*PAIR, F.col("dvd_id").alias("acted_on")).distinct()
+    in_hand = (
+        holdings.join(acted_on, list(PAIR), "left")
+        .groupBy("member_id", F.col("acted_on").alias("dvd_id"))
+        .agg(F.sum("copies").alias("copies"))
+    )
     limits = allowances(tables.members, tables.memberships, tables.rentals, run_time.date())
-    background = [
+    facts = [
         _facts(limits, walk.MONTH_ROOM, "month_room"),
         _facts(limits, walk.AT_ONCE, "dvd_at_time"),
-        _facts(holdings, walk.HOLDS, "copies"),
+        _facts(in_hand, walk.HOLDS, "copies"),
         _facts(queued, walk.QUEUED, "queue_position"),
+        _facts(acts, walk.ACTS, f"action_code <=> {RETURN_CODE}"),
     ]
-    acting = turns.select("member_id").distinct()
     stock = tables.dvds.select("dvd_id", F.col("dvd_quantity_on_hand").cast("bigint").alias("opening_stock"))
     return (
-        lookup(reduce(DataFrame.unionByName, background), acting, ["member_id"], "left_semi")
-        .unionByName(_facts(acts, walk.ACTS, F.col("action_code").eqNullSafe(RETURN_CODE)))
+        reduce(DataFrame.unionByName, facts)
         .drop("opening_stock")
         .join(stock, "dvd_id", "left")
         .where((F.col("kind") != walk.QUEUED) | F.col("opening_stock").isNotNull())
     )
 
 
-def _facts(rows: DataFrame, kind: int, value: Column | str) -> DataFrame:
+def _facts(rows: DataFrame, kind: int, value: str) -> DataFrame:
     """Shape rows as facts of one kind. What they lack is null, and a null turn sorts before all actions."""
-    tagged = rows.withColumns({"kind": F.lit(kind), "value": F.col(value) if isinstance(value, str) else value})
-    known = tagged.columns
-    return tagged.selectExpr(*(f"bigint({name if name in known else 'NULL'}) AS {name}" for name in walk.FACT_COLUMNS))
+    sources = {**{name: name for name in rows.columns}, "kind": kind, "value": value}
+    return rows.selectExpr(*(f"bigint({sources.get(name, 'NULL')}) AS {name}" for name in walk.FACT_COLUMNS))
 
 
 def _walk(facts: DataFrame) -> DataFrame:
@@ -124,6 +128,8 @@ def _with_shelf_state(steps: DataFrame, slice_of: Column | None) -> DataFrame:
     A request that finds the shelf empty takes nothing. The number of such requests so far is the largest
     amount by which requests have ever exceeded supply, so two running aggregates replace the serial count.
     """
+    if slice_of is not None:
+        steps = checkpoint(steps)
     order = ["turn_no", "step"]
     returning = (F.col("step") == walk.RETURNS).cast("int")
     requesting = F.col("step").isin(walk.PICKS, walk.MISSES).cast("int")

@@ -4,7 +4,7 @@ from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.store import Store
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.tables import read_tables
 
 PAIR = ("member_id", "dvd_id")
@@ -31,7 +31,8 @@ class RentalTables:
         """Read the five tables from a folder of Parquet tables."""
         return cls(*read_tables(spark, folder, *(table.name for table in fields(cls))))
 
-    def as_left_by(self, store: Store) -> "RentalTables":
-        """Return the tables with the changes that the store's commits have made to them."""
-        stored = {name: store.latest(name) for name in (RENTALS, DVDS, QUEUE)}
-        return replace(self, **{name: table for name, table in stored.items() if table is not None})
+    def of_members(self, actions: DataFrame) -> "RentalTables":
+        """Keep only the rows of the members who occur in ``actions``, so that a small batch shuffles little."""
+        acting = actions.select("member_id").distinct()
+        own = {RENTALS: self.rentals, QUEUE: self.rental_queue, "members": self.members}
+        return replace(self, **{name: lookup(rows, acting, ["member_id"], "left_semi") for name, rows in own.items()})

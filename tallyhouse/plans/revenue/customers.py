@@ -16,27 +16,29 @@ PAYER_SKETCH_BITS = 14
 
 
 def top_customers(charges: DataFrame, places: int = 10, rules: RevenueRules = HOUSE_RULES) -> DataFrame:
-    """Rank each local month's customers by recurring revenue, with their share of the month's total."""
-    monthly = (
-        recurring_charges(charges, rules)
-        .groupBy(month_start(F.col("revenue_date")).alias("revenue_month"), "customer_id")
-        .agg(F.count("charge_id").alias("orders"), money_sum("revenue").alias("revenue"))
-    )
-    month_totals = (
+    """Rank each local month's customers by recurring revenue, with their share of the month's total.
+
+    The total is summed in the same scan, and travels through the ranking as the month's first row.
+    """
+    order = [F.desc("is_total"), F.desc("revenue"), "customer_id"]
+    sums = (
         recurring_charges(charges, rules)
-        .groupBy(month_start(F.col("revenue_date")).alias("revenue_month"))
-        .agg(money_sum("revenue").alias("month_total"))
-    )
-    leaders = first_per_key(
-        monthly.where(F.col("customer_id").isNotNull()),
-        ["revenue_month"],
-        [F.desc("revenue"), "customer_id"],
-        places,
-        "place",
+        .withColumn("revenue_month", month_start(F.col("revenue_date")))
+        .groupingSets([["revenue_month", "customer_id"], ["revenue_month"]], "revenue_month", "customer_id")
+        .agg(
+            F.count("charge_id").alias("orders"),
+            money_sum("revenue").alias("revenue"),
+            (F.grouping("customer_id") == 1).alias("is_total"),
+        )
+        .where("is_total OR customer_id IS NOT NULL")
     )
-    share = F.try_divide(F.col("revenue").cast("double"), F.col("month_total").cast("double"))
-    return leaders.join(month_totals, "revenue_month").select(
-        "revenue_month", "place", "customer_id", "orders", "revenue", share.alias("share")
+    revenue = F.col("revenue").cast("double")
+    total = F.first(revenue).over(Window.partitionBy("revenue_month").orderBy(*order))
+    return (
+        first_per_key(sums, ["revenue_month"], order, places + 1, "row")
+        .withColumns({"place": F.col("row") - 1, "share": F.try_divide(revenue, total)})
+        .where("NOT is_total")
+        .select("revenue_month", "place", "customer_id", "orders", "revenue", "share")
     )
 
 

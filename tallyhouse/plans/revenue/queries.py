@@ -27,6 +27,11 @@ def revenue_alert_message(spark: SparkSession, sf_dir: str) -> DataFrame:
     return alert.send_alert(_charges(spark, sf_dir), Store.scratch(spark, "revenue-alert"), ALERT_RUN_TIME)
 
 
+def revenue_alert_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The alert of every day with charges, as it reads now that late charges are in."""
+    return alert.alert_rows(daily.daily_revenue(_charges(spark, sf_dir)))
+
+
 def revenue_expectation_calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Actual against expected revenue for every date, with the month's running sums."""
     return daily.expectation_calendar(_charges(spark, sf_dir))

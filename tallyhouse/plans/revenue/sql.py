@@ -26,7 +26,7 @@ FROM recurring
 GROUP BY revenue_date
 """
 
-ALERT_MESSAGE = f"""
+ALERT_BACKFILL = f"""
 SELECT *, concat_ws(chr(10),
     '', '<*@here*>',
     printf('*%s* *%s* *Recurring* *Revenue* *updates*:', day_of_week, revenue_date::VARCHAR),
@@ -40,10 +40,11 @@ FROM (
     SELECT revenue_date, day_of_week, coalesce(revenue, 0) AS revenue, "count",
            if("count" >= 5000, 1000000, 500000)::BIGINT AS expected
     FROM ({DAILY_LOCAL})
-    WHERE revenue_date = DATE '2024-11-03'
 )
 """
 
+ALERT_MESSAGE = f"SELECT * FROM ({ALERT_BACKFILL}) WHERE revenue_date = DATE '2024-11-03'"
+
 EXPECTATION_CALENDAR = f"""
 WITH {_CALENDAR},
 levels AS (SELECT *, if(orders >= 5000, 1000000, 500000)::BIGINT AS expected FROM calendar)

@@ -10,6 +10,7 @@ import re
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.parallel import run_together
 from tallyhouse.sources.folders import find, new_workspace, published_as
@@ -21,6 +22,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Store":
@@ -35,8 +37,10 @@ class Store:
             _checked(name): table.write.format("parquet") if isinstance(table, DataFrame) else table
             for name, table in tables.items()
         }
-        with published_as(self.spark, f"{self.path}/{number:08d}-{_checked(label)}") as draft:
+        folder = f"{number:08d}-{_checked(label)}"
+        with published_as(self.spark, f"{self.path}/{folder}") as draft:
             run_together(self.spark, lambda name: writers[name].save(f"{draft}/{name}"), list(writers))
+        self._schemas |= {f"{folder}/{name}": t.schema for name, t in tables.items() if isinstance(t, DataFrame)}
 
     def has_commit(self, label: str) -> bool:
         """Tell whether a step with this label went through, so that a replay can skip it."""
@@ -50,20 +54,28 @@ class Store:
         """Read a table that each commit replaces; None before the first."""
         return self._read(self.folders(table)[-1:])
 
-    def appended(self, table: str) -> DataFrame | None:
-        """Read a table that each commit adds rows to; None before the first."""
-        return self._read(self.folders(table))
+    def appended(self, table: str, since: str | None = None) -> DataFrame | None:
+        """Read a table that each commit adds rows to, or what it gained after the last version of the table ``since``.
+
+        The result is None if there is no such commit.
+        """
+        start = max(map(posixpath.dirname, self.folders(since)), default="") if since else ""
+        return self._read([folder for folder in self.folders(table) if posixpath.dirname(folder) > start])
 
     def latest_partitions(self, table: str, only: Collection[str] | None = None) -> DataFrame | None:
         """Read a partitioned table of which each commit replaces some partitions; ``only`` names their folders."""
         newest = {posixpath.basename(path): path for path in find(self.spark, f"{self._pattern(table)}/*=*")}
-        return self._read([path for name, path in newest.items() if only is None or name in only])
+        return self._read(sorted(path for name, path in newest.items() if only is None or name in only))
 
     def _pattern(self, table: str) -> str:
         return f"{self.path}/[0-9]*-*/{_checked(table)}"
 
     def _read(self, folders: list[str]) -> DataFrame | None:
-        return self.spark.read.parquet(*folders) if folders else None
+        """Read folders with the columns of the last, so that columns added over time are null in older rows."""
+        if not folders:
+            return None
+        known = self._schemas.get("/".join(folders[-1].split("/")[-2:]))
+        return self.spark.read.schema(known or self.spark.read.parquet(folders[-1]).schema).parquet(*folders)
 
 
 def _checked(name: str) -> str:

@@ -20,4 +20,5 @@ def stream_table(
     spark: SparkSession, landing: str, schema: StructType | str, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
     """Follow a folder into which Parquet files land, giving the rows of each file once."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(landing)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(landing, recursiveFileLookup=True)

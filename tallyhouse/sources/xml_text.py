@@ -18,12 +18,12 @@ from tallyhouse.operators.lineage import with_column_once
 
 # The parser stops at the end of the root, so the root gets a name that no text will close early.
 _ROOT = "tallyhouse.fragment"
-_PARSED, _CORRUPT, _FLAG = "_parsed", "_corrupt", "tallyhouse.flag"
+_TEXT, _PARSED, _CORRUPT, _FLAG = "_text", "_parsed", "_corrupt", "tallyhouse.flag"
 _OPTIONS = {"attributePrefix": "@", "columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
 
 _END_OF_TAG_NAME = r"(?=[\s/>])"
 _REST_OF_TAG = r"""(?=(?:\s*=\s*(?:"[^"<]*"|'[^'<]*')\s*[^\s=<>/]*)++/?>)"""
-_OUTSIDE_CDATA = r"(?:(?=(?>[^\]]*)\z)|(?!(?:[^\[\]]++|(?<!<!)\[|\](?!\]>))*+\]\]>))"
+_OUTSIDE_CDATA = r"(?!(?:[^\[\]]++|(?<!<!)\[|\](?!\]>))*+\]\]>)"
 
 
 class Marker(NamedTuple):
@@ -74,11 +74,12 @@ def parse_xml(rows: DataFrame, fragment: Column, paths: Sequence[str], marker: M
     A path such as ``Report/Line*/Code/symbol|Symbol`` leads through elements to a text field, which may have
     several spellings and be written as an attribute or as a child. Elements become structs, null if absent,
     and starred ones arrays of structs, empty if absent. If another name repeats, the first counts. What is
-    not declared is checked but not built. The ``marker``'s parent gets a field ``marked``.
+    not declared is checked but not built. With a ``marker``, the column ``marked`` says whether it was found,
+    and is null if there is no parent.
 
     Names are case-sensitive. A session with ``spark.sql.caseSensitive`` saves a pass over the text for that.
     """
-    root, text = _Declared([_ROOT]), fragment
+    root, text = _Declared([_ROOT]), F.col(_TEXT)
     for path in paths:
         root.add(path)
     if marker:
@@ -91,11 +92,14 @@ def parse_xml(rows: DataFrame, fragment: Column, paths: Sequence[str], marker: M
             declared.spellings = [first, *sorted({name.lower() for name in others} - {first.lower()})]
 
     schema = ", ".join([*_wide_fields(root), f"{_CORRUPT} string"])
-    parsed = with_column_once(rows, _PARSED, F.from_xml(with_root(text, _ROOT), schema, _OPTIONS))
-    return parsed.selectExpr(
-        f"* EXCEPT ({_PARSED})",
-        f"{_PARSED} IS NOT NULL AND {_PARSED}.{_CORRUPT} IS NULL AS well_formed",
-        *(f"{value} AS `{name}`" for name, value in _narrow_fields(_PARSED, root)),
+    parsed = F.from_xml(with_root(text, _ROOT), schema, _OPTIONS)
+    columns = {"well_formed": f"{_PARSED} IS NOT NULL AND {_PARSED}.{_CORRUPT} IS NULL"}
+    if marker:
+        parent = f"get({_PARSED}.`{marker.parent}`, 0)"
+        columns["marked"] = f"if({parent} IS NULL, NULL, {parent}.`{_FLAG}` IS NOT NULL)"
+    columns.update(_narrow_fields(_PARSED, root))
+    return with_column_once(rows.withColumn(_TEXT, fragment), _PARSED, parsed).selectExpr(
+        f"* EXCEPT ({_TEXT}, {_PARSED})", *(f"{value} AS `{name}`" for name, value in columns.items())
     )
 
 
@@ -103,7 +107,9 @@ def _flag_marker(text: Column, name: str, parent: _Declared) -> Column:
     """Put a flagged copy of each declared sibling before the marker, to show where in its list the marker fell."""
     tags = [_FLAG, *(tag for sibling in parent.children.values() for tag in sibling.spellings)]
     flags = "".join(f'<{tag} {_FLAG}="">{_FLAG}</{tag}>' for tag in tags)
-    return F.regexp_replace(text, f"<{re.escape(name)}{_END_OF_TAG_NAME}{_OUTSIDE_CDATA}", f"{flags}$0")
+    opening = f"<{re.escape(name)}{_END_OF_TAG_NAME}"
+    careful, quick = (F.regexp_replace(text, pattern, f"{flags}$0") for pattern in (opening + _OUTSIDE_CDATA, opening))
+    return F.when(text.contains("[CDATA["), careful).otherwise(quick)
 
 
 def _hide_miscased(text: Column, names: Collection[str]) -> Column:
@@ -134,9 +140,7 @@ def _wide_fields(parent: _Declared) -> Iterator[str]:
 
 def _narrow_fields(wide: str, parent: _Declared) -> Iterator[tuple[str, str]]:
     """Yield the name and SQL expression of each declared field of the parsed struct ``wide``."""
-    if parent.holds_marker:
-        yield "marked", f"{wide}.`{_FLAG}` IS NOT NULL"
-    elif not parent.children:
+    if not parent.children:
         yield "present", "true"
     for child in parent.children.values():
         lists = [f"{wide}.`{name}`" for name in child.spellings]

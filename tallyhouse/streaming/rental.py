@@ -18,10 +18,12 @@ from tallyhouse.plans.rental.actions import (
     unseen_actions,
 )
 from tallyhouse.plans.rental.batch import process_actions
-from tallyhouse.plans.rental.tables import ACCEPTED, PAIR, RentalTables
+from tallyhouse.plans.rental.tables import ACCEPTED, NEW_RENTALS, PAIR, RentalTables
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.runner import run_stream
 
+ACTION_SCHEMA = "action_id bigint, member_id bigint, dvd_id bigint, action_code int, received_at timestamp_ntz"
+
 POSTINGS = "postings"
 
 
@@ -50,17 +52,25 @@ def stream_postings(actions: DataFrame, rentals: DataFrame, store: Store, every:
 
 
 def stream_refills(
-    actions: DataFrame, opening: RentalTables, store: Store, run_time: datetime | None = None, every: str | None = None
+    actions: DataFrame,
+    opening: RentalTables,
+    store: Store,
+    run_time: datetime | None = None,
+    rewrite_every: int = 20,
+    every: str | None = None,
 ) -> None:
     """Run the whole return, loss and refill procedure on each batch, on the tables that the last one left.
 
-    Without a ``run_time`` a batch runs at the time of its last action, so that a replay gives the same result.
+    ``ledger.current_tables`` reads stock, queues and rentals as of the last batch. A batch writes only its own
+    entries, and every ``rewrite_every``-th also folds them into new versions of the three tables. Without a
+    ``run_time`` a batch runs at the time of its last action, so that a replay gives the same result.
     """
 
     def refill(batch: DataFrame, label: str) -> None:
         last_received = batch.agg(F.max("received_at")).first()[0]
         if last_received is not None:
-            process_actions(batch, opening, store, run_time or last_received, label)
+            rewrite = (len(store.folders(NEW_RENTALS)) + 1) % rewrite_every == 0
+            process_actions(batch, opening, store, run_time or last_received, label, rewrite)
 
     run_stream(actions, store, refill, every)
 

@@ -10,6 +10,11 @@ from tallyhouse.plans.revenue.daily import HOUSE_RULES, RevenueRules, daily_tota
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.runner import run_stream
 
+CHARGE_SCHEMA = (
+    "charge_id bigint, charge_date timestamp_ntz, revenue decimal(12,2), charge_type string, customer_id string, "
+    "invoice_id string, loaded_at timestamp_ntz"
+)
+
 DAILY, HOURLY, COUNTED = "daily_revenue", "hourly_revenue", "counted_charges"
 
 _REQUIRED = ["charge_id", "charge_date", "charge_type"]

@@ -4,11 +4,6 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-CHARGE_SCHEMA = (
-    "charge_id bigint, charge_date timestamp_ntz, revenue decimal(12,2), charge_type string, customer_id string, "
-    "invoice_id string, loaded_at timestamp_ntz"
-)
-
 
 def odd_charges(count=600):
     """Return charges around local midnight on the days before and after the clocks go forward."""

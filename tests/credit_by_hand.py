@@ -8,6 +8,7 @@ from fractions import Fraction
 from xml.dom import expatbuilder
 from xml.parsers.expat import ExpatError
 
+from tallyhouse.plans.credit.intake import HEADER_FIELDS
 from tallyhouse.plans.credit.portfolio import INDUSTRY_CODES, PAYMENT_CODES
 from tallyhouse.plans.credit.reports import MARKER, REPEATING, REPORT
 from tallyhouse.plans.credit.snapshot import SNAPSHOT_FIELDS, TEXT_FIELDS
@@ -51,7 +52,7 @@ class Node:
 
 class Upload:
     def __init__(self, row):
-        self.id, self.uploaded_at = row.upload_id, row.uploaded_at
+        self.id, self.lender, self.uploaded_at = row.upload_id, row.bucket_name, row.uploaded_at
         self.doc_name = row.object_key.split("/")[-1].replace(".xml", "")
         self.root = self.report = None
         self.status = self._read(row.xml_text)
@@ -358,6 +359,20 @@ def credit_borrower_linkage(uploads):
     return [(upload, min(ids), len(ids)) for ids, _ in groups for upload in ids]
 
 
+def credit_report_headers(uploads):
+    return [(u.id, *map(u.report.value, HEADER_FIELDS)) for u in usable(uploads)]
+
+
+def credit_lender_quality(uploads):
+    groups = defaultdict(list)
+    for u in uploads:
+        groups[u.lender, u.uploaded_at.date().replace(day=1)].append(u)
+    for key, found in groups.items():
+        outcomes = Counter(u.status for u in found)
+        counts = [outcomes[status] for status in ("ok", "no_text", "malformed", "no_report", "no_marker")]
+        yield *key, len(found), *counts, outcomes["ok"] - len({u.doc_name for u in usable(found)})
+
+
 def upload_receipts(uploads):
     for u in uploads:
         yield u.id, u.doc_name, bool(u.report), *((u.score, profile(u)[1], len(u.lines)) if u.report else [None] * 3)

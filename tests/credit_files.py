@@ -2,8 +2,6 @@
 
 from datetime import datetime, timedelta
 
-UPLOAD_SCHEMA = "upload_id bigint, bucket_name string, object_key string, uploaded_at timestamp_ntz, xml_text string"
-
 
 def report(body="", snapshot="", before="", marker="<SB168Frozen>false</SB168Frozen>"):
     return f"<TrueLinkCreditReportType>{before}{marker}{body}</TrueLinkCreditReportType>{snapshot}"

@@ -64,16 +64,17 @@ def opening(tables):
     return RentalTables(**{name: rows for name, rows in tables.items() if name != "rental_actions"})
 
 
-def assert_same_state(store, service):
-    """Assert that every stored table is as the service run by hand left it."""
+def assert_same_state(store, service, current=None):
+    """Assert that the records, and the stored or ``current`` tables, are as the service run by hand left them."""
+    dvds, queue, rentals = (getattr(current, name) if current else store.latest(name) for name in (DVDS, QUEUE, RENTALS))
     made = store.appended(NEW_RENTALS)
     assert_rows(made.select("action_id", "member_id", "pick_no", "dvd_id"), service.picks)
     assert_rows(store.appended(REFUSED).select("action_id"), service.refused)
     assert_rows(store.appended(LOSS_HISTORY), service.losses)
-    assert_rows(store.latest(DVDS), [tuple(dvd.values()) for dvd in service.dvds.values()])
-    assert_rows(store.latest(QUEUE), [(member, *entry) for member, queue in service.queues.items() for entry in queue])
+    assert_rows(dvds, [tuple(dvd.values()) for dvd in service.dvds.values()])
+    assert_rows(queue, [(member, *entry) for member, entries in service.queues.items() for entry in entries])
 
-    rentals, expected = store.latest(RENTALS).collect(), [row for rows in service.rentals.values() for row in rows]
+    rentals, expected = rentals.collect(), [row for rows in service.rentals.values() for row in rows]
     assert_rows([row[1:] for row in rentals], [tuple(row.values())[1:] for row in expected])
     old_ids = [row["rental_id"] for row in expected if row["rental_id"] is not None]
     new_ids = range(max(old_ids) + 1, max(old_ids) + 1 + len(service.picks))

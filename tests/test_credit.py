@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.credit import documents, models, queries, reports, sql, trade_lines
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.xml_files import read_xml_files
+from tallyhouse.streaming.credit import UPLOAD_SCHEMA
 from tests import credit_by_hand as by_hand
-from tests.credit_files import UNUSABLE, UPLOAD_SCHEMA, USABLE, borrower, message, odd_uploads, report
+from tests.credit_files import UNUSABLE, USABLE, borrower, message, odd_uploads, report
 from tests.support import assert_matches_sql, assert_quantile, assert_rows, data_folder, physical_plan, table
 
 CHECKED_BY_HAND = [name for name in vars(by_hand) if name.startswith("credit_")]

@@ -11,7 +11,7 @@ from zoneinfo import ZoneInfo
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import arrays, dates, numbers, text
+from tallyhouse.functions import arrays, dates, numbers, sql_macros, text
 from tests.support import session_settings, table
 
 codecs.register_error("caret", lambda error: ("^", error.start + 1))
@@ -134,3 +134,11 @@ def test_value_counts_equal_a_counter(evaluate):
     values.append([str(n % 5_000) for n in range(12_000)])
     expected = [Counter(item for item in items or () if item is not None) for items in values]
     assert evaluate(arrays.value_counts, "array<string>", values) == expected
+
+
+def test_sql_macros_equal_the_column_functions(spark, evaluate):
+    sql_macros.register_macros(spark)
+    values = [None, -199, 1_710_037_800, 2**63 - 1]
+    for function in (numbers.cents_to_units, dates.epoch_to_timestamp):
+        call = F.expr(f"{function.__name__}(value)")
+        assert evaluate(lambda _, call=call: call, "bigint", values) == evaluate(function, "bigint", values)

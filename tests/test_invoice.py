@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import SECONDS_PER_DAY, epoch_seconds
 from tallyhouse.plans.invoice import billing, late_payment, model, queries, sql
 from tallyhouse.sources.tables import read_table, read_tables
-from tests.charge_rows import CHARGE_SCHEMA, odd_charges
+from tallyhouse.streaming.revenue import CHARGE_SCHEMA
+from tests.charge_rows import odd_charges
 from tests.support import assert_matches_sql, assert_quantile, assert_rows, table, write_tables
 
 WITH_SQL = {

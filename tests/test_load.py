@@ -16,8 +16,9 @@ from tallyhouse.plans.load.warehouse import WarehouseTable
 from tallyhouse.sources.database import DatabaseTable
 from tallyhouse.sources.json_archive import read_archive_lines
 from tallyhouse.sources.store import Store
+from tallyhouse.streaming.landed import LINE_SCHEMA
 from tests.support import assert_matches_sql, assert_rows, physical_plan, table, write_tables
-from tests.ticket_rows import LINE_SCHEMA, MEMBER_SCHEMA, ODD_LINES, ODD_TICKETS, TICKET_SCHEMA, landed
+from tests.ticket_rows import MEMBER_SCHEMA, ODD_LINES, ODD_TICKETS, TICKET_SCHEMA, landed
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 
@@ -30,6 +31,7 @@ WITH_SQL = {
     queries.staged_load_merge: sql.MERGED_BACKLOG,
     queries.load_run_metrics: sql.DAY_LOG,
     queries.load_skipped_rows: sql.SKIPPED_ROWS,
+    queries.load_lost_rows: sql.LOST_ROWS,
     queries.load_upsert_latest: sql.UPSERTED_TICKETS,
     queries.load_source_reconciliation: sql.SOURCE_RECONCILIATION,
     queries.load_field_drift: sql.FIELD_DRIFT,

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tallyhouse.plans.rental import actions, allowance, batch, postings, queries, recommend, replay, sql
+from tallyhouse.plans.rental.member_functions import register_member_functions
 from tallyhouse.plans.rental.tables import ACCEPTED, DVDS, REFUSED
 from tallyhouse.sources.tables import read_table
 from tests.rental_by_hand import RUN_TIME, SCHEMAS, Service, assert_same_state, opening, random_tables
@@ -179,6 +180,17 @@ def test_allowance_rules_at_the_edges_of_a_leap_february(spark):
     )
 
 
+def test_member_functions_answer_in_sql(spark, odd_folder):
+    tables = opening(read_all(spark, odd_folder))
+    register_member_functions(tables, RUN_TIME.date())
+    expected = queries.rental_next_in_stock(spark, odd_folder).join(
+        queries.rental_remaining_allowance(spark, odd_folder), "member_id"
+    )
+    answers = tables.members.selectExpr("member_id", "next_in_stock(member_id)", "remaining_allowance(member_id)")
+    assert_rows(answers, expected.select("member_id", "dvd_id", "allowance"))
+    assert_rows(spark.sql("SELECT next_in_stock(-1), remaining_allowance(-1)"), [(None, None)])
+
+
 def suggestions_by_member(rows, history, in_stock):
     """Check the form of the suggestions, and return each member's titles and their eligible ones by popularity."""
     renters = Counter(dvd for titles in history.values() for dvd in titles)

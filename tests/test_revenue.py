@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.revenue import alert, customers, daily, duplicates, forecast, queries, sql
 from tallyhouse.sources.tables import read_table
-from tests.charge_rows import CHARGE_SCHEMA, odd_charges
+from tallyhouse.streaming.revenue import CHARGE_SCHEMA
+from tests.charge_rows import odd_charges
 from tests.support import assert_matches_sql, assert_rows, data_folder, physical_plan, table, write_tables
 
 WITH_SQL = {
     queries.revenue_daily_local: sql.DAILY_LOCAL,
     queries.revenue_alert_message: sql.ALERT_MESSAGE,
+    queries.revenue_alert_backfill: sql.ALERT_BACKFILL,
     queries.revenue_expectation_calendar: sql.EXPECTATION_CALENDAR,
     queries.revenue_weekday_anomalies: sql.WEEKDAY_ANOMALIES,
     queries.revenue_late_restatement: sql.LATE_RESTATEMENT,

@@ -104,14 +104,17 @@ def test_database_chunks_lose_and_repeat_no_row(spark, mark):
 
 @pytest.mark.parametrize("case_sensitive_session", [False, True])
 def test_declared_xml_fields(spark, case_sensitive_session):
+    blank = (None, None)
     cases = {
-        '<R><M/><A x=" 1 " y="2"/><T>t</T></R>': (True, (True, [("1", "2")], "t")),
-        "<R><A x='0'/><T>early</T><M/><A><x>1</x><x>2</x><Y>3</Y></A><A/></R>": (True, (True, [("1", "3"), (None, None)], None)),
-        '<R><M/><a x="1"/><A X="1" z="a X=b"/><t>no</t><T>an X = "1" a/A </T></R>': (True, (True, [(None, None)], 'an X = "1" a/A')),
-        "<R/><R><M/></R>": (True, (False, [], None)),
-        "<r><M/></r>": (True, None),
-        "<R>": (False, None),
-        None: (False, None),
+        '<R><M/><A x=" 1 " y="2"/><T>t</T></R>': (True, True, ([("1", "2")], "t")),
+        "<R><A x='0'/><T>early</T><M/><A/></R>": (True, True, ([blank], None)),
+        "<R><M/><A><x>1</x><x>2</x><Y>3</Y></A></R>": (True, True, ([("1", "3")], None)),
+        '<R><M/><a x="1"/><A X="1" z="a X=b"/><t>no</t></R>': (True, True, ([blank], None)),
+        '<R><M/><T>an X = "1" A/a </T></R>': (True, True, ([], 'an X = "1" A/a')),
+        "<R/><R><M/></R>": (True, False, ([], None)),
+        "<r><M/></r>": (True, None, None),
+        "<R>": (False, None, None),
+        None: (False, None, None),
     }
     with session_settings(spark, {"spark.sql.caseSensitive": case_sensitive_session}):
         texts = table(spark, "xml string", [(xml,) for xml in cases])

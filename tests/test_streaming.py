@@ -12,17 +12,22 @@ from tallyhouse.plans.load.staging import REJECTED
 from tallyhouse.plans.load.tickets import TICKET_LAYOUT, TICKET_VERSION
 from tallyhouse.plans.load.warehouse import MAIN
 from tallyhouse.plans.rental.actions import judge_actions
-from tallyhouse.plans.rental.tables import REFUSED
+from tallyhouse.plans.rental.ledger import current_tables
+from tallyhouse.plans.rental.tables import REFUSED, RENTALS
 from tallyhouse.plans.revenue.daily import daily_totals
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.sources.xml_files import stream_xml_files
 from tallyhouse.streaming import credit, landed, rental, revenue
+from tallyhouse.streaming.credit import UPLOAD_SCHEMA
+from tallyhouse.streaming.landed import LINE_SCHEMA
+from tallyhouse.streaming.rental import ACTION_SCHEMA
+from tallyhouse.streaming.revenue import CHARGE_SCHEMA
 from tests import credit_by_hand
-from tests.charge_rows import CHARGE_SCHEMA, odd_charges
-from tests.credit_files import UPLOAD_SCHEMA, message, odd_uploads, report
-from tests.rental_by_hand import RUN_TIME, SCHEMAS, Service, assert_same_state, opening, random_tables
+from tests.charge_rows import odd_charges
+from tests.credit_files import message, odd_uploads, report
+from tests.rental_by_hand import RUN_TIME, Service, assert_same_state, opening, random_tables
 from tests.support import assert_matches_sql, assert_rows, table, write_tables
-from tests.ticket_rows import LINE_SCHEMA, ODD_LINES, as_line
+from tests.ticket_rows import ODD_LINES, as_line
 
 
 def in_disorder(rows, parts=3):
@@ -100,7 +105,7 @@ def test_an_older_line_never_replaces_a_newer_one(spark, store, deliver, tmp_pat
 def test_actions_are_judged_in_the_order_they_were_received(spark, store, deliver):
     tables = random_tables(spark, seed=4)
     reported, rentals = tables["rental_actions"], tables["rentals"]
-    deliver(SCHEMAS["rental_actions"], in_disorder(reported.collect()), lambda new: rental.stream_postings(new, rentals, store))
+    deliver(ACTION_SCHEMA, in_disorder(reported.collect()), lambda new: rental.stream_postings(new, rentals, store))
 
     judged = judge_actions(reported, rentals)
     expected = judged.where("outcome != 'not_held'").groupBy("member_id", "dvd_id")
@@ -115,12 +120,14 @@ def test_actions_are_judged_in_the_order_they_were_received(spark, store, delive
     assert_rows(store.appended(REFUSED), judged.where("outcome = 'not_held'"))
 
 
-def test_each_batch_is_refilled_from_what_the_last_one_left(spark, store, deliver):
+@pytest.mark.parametrize("rewrite_every", [2, 9])
+def test_each_batch_is_refilled_from_what_the_last_one_left(spark, store, deliver, rewrite_every):
     tables = random_tables(spark, seed=5)
     service = Service(tables)
-    first, second = service.actions[:120], service.actions[120:]
-    service.process(first)
-    service.process(second)
-    deliveries = [first, second + first[::3]]
-    deliver(SCHEMAS["rental_actions"], deliveries, lambda new: rental.stream_refills(new, opening(tables), store, RUN_TIME))
-    assert_same_state(store, service)
+    start, parts = opening(tables), [service.actions[:90], service.actions[90:170], service.actions[170:]]
+    for part in parts:
+        service.process(part)
+    parts[2] += service.actions[:170:3]
+    deliver(ACTION_SCHEMA, parts, lambda new: rental.stream_refills(new, start, store, RUN_TIME, rewrite_every))
+    assert len(store.folders(RENTALS)) == 3 // rewrite_every
+    assert_same_state(store, service, current_tables(start, store))

@@ -4,7 +4,6 @@ import json
 from datetime import date, datetime
 from decimal import Decimal
 
-LINE_SCHEMA = "line_id bigint, event_date date, raw_line binary"
 TICKET_SCHEMA = (
     "id bigint, created_at timestamp_ntz, updated_at timestamp_ntz, member_id bigint, status string, priority int, "
     "refund_amount decimal(10,2), subject string, body string, details string"
