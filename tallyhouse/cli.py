@@ -46,7 +46,7 @@ QUERIES = {
 def credit_documents(spark: SparkSession, args: Arguments) -> None:
     """Turn credit report files into one JSON document each."""
     uploads = read_xml_files(spark, args.input) if args.xml_files else spark.read.parquet(args.input)
-    write_documents(uploads, Store(spark, args.output), args.as_of or as_utc().date())
+    write_documents(uploads, Store(spark, args.output), args.as_of or as_utc().date(), args.file_per_name)
 
 
 def credit_stream(spark: SparkSession, args: Arguments) -> None:
@@ -128,6 +128,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 OPTIONS = {
     "--xml-files": {"action": "store_true", "help": "the input is a folder of XML files"},
+    "--file-per-name": {"action": "store_true", "help": "write a file for each document, not shared JSON lines"},
     "--archive": {"action": "store_true", "help": "the input is the root of a JSON archive"},
     "--strict-order": {"action": "store_true", "help": "refill after each action, not after the batch"},
     "--as-of": {"type": date.fromisoformat, "help": "the date that ages are counted to (default: today)"},
@@ -158,7 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
         command.set_defaults(job=job, **defaults)
 
-    add(credit_documents, "Parquet table of uploads", "--xml-files", "--as-of")
+    add(credit_documents, "Parquet table of uploads", "--xml-files", "--as-of", "--file-per-name")
     add(credit_stream, "landing folder of uploads", "--xml-files", "--as-of", "--every")
     add(incremental_load, "JSON list of source tables", "--run-date")
     add(landed_load, "Parquet table of landed lines", "--archive", "--table", "--layout", table="support_tickets")

@@ -33,3 +33,16 @@ def left_join_children(parents: DataFrame, children: DataFrame, key: str, foreig
     )
     padded = children.withColumn(_KEY, F.col(foreign_key)).unionByName(childless, allowMissingColumns=True)
     return parents.withColumn(_KEY, F.col(key)).join(padded, _KEY).drop(_KEY)
+
+
+def not_on_record(batch: DataFrame, record: DataFrame | None, identity: Sequence[str]) -> DataFrame:
+    """Keep the rows of ``batch`` that no row of a much longer ``record`` equals in ``identity``, null equal to null.
+
+    The first of those columns is an id that is never null and mostly rises over time. Only the batch's own
+    range of it is read from the record.
+    """
+    if record is None:
+        return batch
+    lowest, highest = batch.agg(F.min(identity[0]), F.max(identity[0])).first()
+    in_range = record.where(F.col(identity[0]).between(lowest, highest)).select(F.struct(*identity).alias(_KEY))
+    return batch.withColumn(_KEY, F.struct(*identity)).join(in_range, _KEY, "left_anti").drop(_KEY)

@@ -10,7 +10,7 @@ from tallyhouse.functions.text import snake_case_name
 from tallyhouse.operators.lineage import checkpoint
 from tallyhouse.operators.ordered import latest_per_key
 from tallyhouse.plans.credit import borrower, snapshot, trade_lines
-from tallyhouse.plans.credit.reports import QUARANTINE, doc_name, is_usable, quarantined, screen_uploads, verdicts
+from tallyhouse.plans.credit.reports import QUARANTINE, doc_name, is_usable, outcomes, quarantined, screen_uploads
 from tallyhouse.sources.store import Store
 
 DOCUMENTS = "documents"
@@ -50,7 +50,7 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd
 
 
 def convert_uploads(uploads: DataFrame, as_of: date) -> DataFrame:
-    """Return the verdict on every upload, and the JSON text of its ``document`` if it is usable."""
+    """Return the status of every upload, and its ``document`` if it is usable."""
     counted = F.concat(
         F.array(borrower.factor_types(), trade_lines.account_types()),
         trade_lines.code_lists(),
@@ -58,30 +58,39 @@ def convert_uploads(uploads: DataFrame, as_of: date) -> DataFrame:
     )
     screened = screen_uploads(uploads, REPORT_FIELDS, snapshot.SNAPSHOT_SPELLINGS)
     screened = screened.withColumn("counters", F.transform(counted, value_counts))
-    return verdicts(screened, doc_name(), F.when(is_usable(), _document(as_of)).alias("document"))
+    return outcomes(screened, doc_name(), F.when(is_usable(), _document(as_of)).alias("document"))
 
 
-def document_lines(converted: DataFrame) -> DataFrameWriter:
-    """Return a writer of the usable uploads' documents, one per line."""
-    return converted.where(is_usable()).select("document").write.format("text")
+def document_lines(converted: DataFrame, file_per_name: bool = False) -> DataFrameWriter:
+    """Return a writer of the usable uploads' documents as JSON lines, or each in a folder ``name=<doc_name>``."""
+    documents = converted.where(is_usable()).select("document.*")
+    if file_per_name:
+        return _as_json(documents.withColumn("name", F.col("doc_name"))).partitionBy("name")
+    return _as_json(documents)
 
 
 def read_documents(spark: SparkSession, folders: list[str]) -> DataFrame:
     """Read stored documents into typed columns."""
-    return spark.read.schema(DOCUMENT_SCHEMA).options(**_JSON_OPTIONS).json(folders, mode="FAILFAST")
+    reader = spark.read.schema(DOCUMENT_SCHEMA).options(**_JSON_OPTIONS)
+    return reader.json(folders, mode="FAILFAST", recursiveFileLookup=True)
 
 
-def write_documents(uploads: DataFrame, store: Store, as_of: date) -> DataFrame:
+def write_documents(uploads: DataFrame, store: Store, as_of: date, file_per_name: bool = False) -> DataFrame:
     """Replace the store's documents and its quarantine by those of ``uploads``, and return the documents.
 
     Each name gets the document of its latest usable upload. Only finished documents are shuffled, never XML.
+    ``file_per_name`` suits readers that fetch a document by its name, and costs one small file for each.
     """
     converted = checkpoint(convert_uploads(uploads, as_of))
     latest = latest_per_key(converted.where(is_usable()), ["doc_name"], UPLOAD_ORDER)
-    store.commit({DOCUMENTS: document_lines(latest), QUARANTINE: quarantined(converted)})
+    store.commit({DOCUMENTS: document_lines(latest, file_per_name), QUARANTINE: quarantined(converted)})
     return read_documents(store.spark, store.folders(DOCUMENTS)[-1:])
 
 
+def _as_json(documents: DataFrame) -> DataFrameWriter:
+    return documents.write.format("json").options(**_JSON_OPTIONS)
+
+
 def _document(as_of: date) -> Column:
     fields = {
         **snapshot.snapshot_figures(),
@@ -91,4 +100,4 @@ def _document(as_of: date) -> Column:
         **{name: F.expr(f"counters[{index}]") for index, name in enumerate(COUNTERS)},
     }
     named = (value.alias(name) for name, value in fields.items())
-    return F.to_json(F.struct(doc_name(), "upload_id", "uploaded_at", *named), _JSON_OPTIONS)
+    return F.struct(doc_name(), "upload_id", "uploaded_at", *named)

@@ -90,8 +90,8 @@ def is_usable() -> Column:
     return F.col("status") == OK
 
 
-def verdicts(screened: DataFrame, *more: Column) -> DataFrame:
-    """Cut screened uploads down to their verdict and ``more``; only a rejected file keeps its text."""
+def outcomes(screened: DataFrame, *more: Column) -> DataFrame:
+    """Cut screened uploads down to their status and ``more``; only a rejected file keeps its text."""
     return screened.select(
         "upload_id",
         "object_key",
@@ -103,13 +103,13 @@ def verdicts(screened: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def quarantined(judged: DataFrame) -> DataFrame:
-    """Return the rows of the quarantine table from ``verdicts``."""
-    return judged.where(~is_usable()).select("upload_id", "object_key", "uploaded_at", "status", "detail", "xml_text")
+def quarantined(checked: DataFrame) -> DataFrame:
+    """Return the rows of the quarantine table from ``outcomes``."""
+    return checked.where(~is_usable()).select("upload_id", "object_key", "uploaded_at", "status", "detail", "xml_text")
 
 
 def validate_files(uploads: DataFrame, store: Store) -> DataFrame:
     """Quarantine the unusable files with their text, and return the status of every upload."""
-    judged = checkpoint(verdicts(screen_uploads(uploads)))
-    store.commit({QUARANTINE: quarantined(judged)})
-    return judged.select("upload_id", "object_key", "status", "detail")
+    checked = checkpoint(outcomes(screen_uploads(uploads)))
+    store.commit({QUARANTINE: quarantined(checked)})
+    return checked.select("upload_id", "object_key", "status", "detail")

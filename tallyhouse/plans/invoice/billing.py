@@ -49,8 +49,11 @@ def monthly_billing(invoices: DataFrame) -> DataFrame:
         )
     )
     level = F.when(F.grouping("channel") == 0, "channel").when(F.grouping("billing_month") == 0, "month")
+    # A rollup of no rows has no total; this blank row gives it one.
+    blank = invoices.sparkSession.sql("SELECT 0 AS invoices, 0 AS unconverted")
     return (
-        per_customer.rollup("billing_month", "channel")
+        per_customer.unionByName(blank, allowMissingColumns=True)
+        .rollup("billing_month", "channel")
         .agg(
             level.otherwise("all").alias("level"),
             F.sum("invoices").alias("invoices"),
@@ -58,6 +61,7 @@ def monthly_billing(invoices: DataFrame) -> DataFrame:
             F.sum("unconverted").alias("unconverted"),
             *(cents_to_units(or_zero(F.sum(name))).alias(name) for name in amounts),
         )
+        .where("invoices > 0 OR level = 'all'")
         .select("level", "billing_month", "channel", "invoices", "customers", "unconverted", *amounts)
     )
 

@@ -16,7 +16,8 @@ from tallyhouse.sources.store import Store
 MODEL = "invoice_model"
 
 # The bookkeeping columns that the sync tool adds to its copies.
-SYNCED_AT, SYNC_DELETED, SYNC_ID = SYNC_COLUMNS = ("_fivetran_synced", "_fivetran_deleted", "_fivetran_id")
+SYNCED_AT, SYNC_DELETED, SYNC_ID = "_fivetran_synced", "_fivetran_deleted", "_fivetran_id"
+SYNC_COLUMNS = (SYNCED_AT, SYNC_DELETED, SYNC_ID)
 
 EPOCH, CENTS, AS_IS = "epoch", "cents", "as is"
 

@@ -89,12 +89,12 @@ def skipped_rows(lines: DataFrame, layout: Layout) -> DataFrame:
     """List the lines of good days that the mark passes over: ``already_loaded`` repeats, and ``late`` rows lost."""
     key = layout.key
     staged = checkpoint(staging_rows(lines, layout.narrowed_to()).select("line_id", "event_date", key, REJECTION))
-    judged = _on_good_days(staged, checkpoint(daily_marks(staged, key)))
+    checked = _on_good_days(staged, checkpoint(daily_marks(staged, key)))
     is_new = F.col(key) > F.col("_mark")
     # Marks never fall, so an id that is skipped on one day can only have been appended on an earlier one.
-    loaded = judged.where(is_new).select(key).distinct().withColumn("reason", F.lit("already_loaded"))
+    loaded = checked.where(is_new).select(key).distinct().withColumn("reason", F.lit("already_loaded"))
     return (
-        lookup(judged.where(~is_new), loaded, [key], "left")
+        lookup(checked.where(~is_new), loaded, [key], "left")
         .fillna("late", ["reason"])
         .select("line_id", "event_date", key, F.col("_mark").alias("mark"), "reason")
     )

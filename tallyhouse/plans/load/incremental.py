@@ -4,13 +4,14 @@ Every step starts from what is stored, so a run may stop anywhere and simply be
 
 * an archived batch is named by the mark it starts from, and is found again until it has been appended;
 * an append is one commit, which also moves the mark;
-* what is left in staging after an append lies at or below the mark, and cannot be appended twice.
+* staging is filled anew before each append, so whatever a stopped run left there is never used.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,14 @@ from tallyhouse.sources.store import Store
 log = logging.getLogger(__name__)
 
 
+class Step(Enum):
+    """The points of a run at which something new has been stored."""
+
+    ARCHIVED = auto()
+    STAGED = auto()
+    APPENDED = auto()
+
+
 class LoadError(RuntimeError):
     """A table could not be copied; its main table is as the last complete append left it."""
 
@@ -67,50 +76,53 @@ class TableCopy:
         self.archive = f"{root}/archive"
         self.target = WarehouseTable(spark, f"{root}/warehouse", source.name, source.key)
         self.layout = source.layout or Layout.like(source.schema(spark), source.key, source.widths)
+        self._fetched = 0
 
-    def run(self, run_date: date) -> int:
-        """Finish what a stopped run left, then copy the new rows; return the number fetched from the source."""
-        batch, fetched = self.extract(run_date, self.resume())
-        if fetched:
-            self.append(batch)
-        self.target.clear_staging()
-        return fetched
+    def run(self, run_date: date, stop_after: Step | None = None) -> int:
+        """Finish what a stopped run left, copy the new rows, and return the number fetched from the source.
+
+        ``stop_after`` breaks the run off as a crash at that point would, to rehearse recovery or inspect a step.
+        """
+        self._fetched = 0
+        for step in self._steps(run_date):
+            if step is stop_after:
+                break
+        return self._fetched
+
+    def main_table(self) -> DataFrame:
+        """Read the main table: the ``event_date`` of the run that brought each row, then the layout's columns."""
+        rows = self.target.rows()
+        if rows is not None:
+            return rows
+        columns = ", ".join(f"{quoted(field.name)} {field.type}" for field in self.layout.fields)
+        return self.spark.createDataFrame([], f"event_date date, {columns}")
 
-    def resume(self) -> int:
-        """Append the batch that was archived from the current mark, if there is one, and return the mark after it."""
+    def _steps(self, run_date: date) -> Iterator[Step]:
         mark = self.target.mark()
         unfinished = ArchiveBatch.find_complete(self.spark, self.archive, self.source.name, mark)
-        if unfinished is None:
-            return mark
-        self.append(unfinished)
-        return self.target.mark()
-
-    def extract(self, run_date: date, mark: int) -> tuple[ArchiveBatch, int]:
-        """Archive the source rows above ``mark`` and count them; if there are none, nothing is written."""
-        batch = ArchiveBatch(self.archive, self.source.name, run_date, mark)
-        rows = self.source.rows_above(self.spark, mark)
-        return batch, 0 if rows.isEmpty() else batch.write(rows)
-
-    def append(self, batch: ArchiveBatch) -> None:
+        if unfinished:
+            yield from self._load(unfinished)
+            mark = self.target.mark()
+        new_rows = self.source.rows_above(self.spark, mark)
+        if not new_rows.isEmpty():
+            batch = ArchiveBatch(self.archive, self.source.name, run_date, mark)
+            self._fetched = batch.write(new_rows)
+            yield Step.ARCHIVED
+            yield from self._load(batch)
+        self.target.clear_staging()
+
+    def _load(self, batch: ArchiveBatch) -> Iterator[Step]:
         """Stage a batch and append it to the main table. One bad line stops all of it, and is quarantined."""
-        label = f"above_{batch.mark}"
-        if self.target.store.has_commit(label):
-            return
         checked = Observation()
         parsed = staging_rows(batch.lines(self.spark), self.layout)
         staged = self.target.stage(parsed.observe(checked, F.count(REJECTION).alias("bad_lines")))
         if checked.get["bad_lines"]:
             self.target.store.commit({REJECTED: rejected(staged, self.layout)}, label="rolled_back")
             raise LoadError(f"{checked.get['bad_lines']} lines of {batch.path} cannot be loaded")
-        self.target.store.commit({MAIN: loadable(staged).where(F.col(quoted(self.source.key)) > batch.mark)}, label)
-
-    def main_table(self) -> DataFrame:
-        """Read the main table: the ``event_date`` of the run that brought each row, then the layout's columns."""
-        rows = self.target.rows()
-        if rows is not None:
-            return rows
-        columns = ", ".join(f"{quoted(field.name)} {field.type}" for field in self.layout.fields)
-        return self.spark.createDataFrame([], f"event_date date, {columns}")
+        yield Step.STAGED
+        above_mark = loadable(staged).where(F.col(quoted(self.source.key)) > batch.mark)
+        self.target.store.commit({MAIN: above_mark}, label=f"above_{batch.mark}")
+        yield Step.APPENDED
 
 
 def run_incremental(spark: SparkSession, sources: Sequence[Source], root: str, run_date: date | None = None) -> None:

@@ -10,7 +10,7 @@ from tallyhouse.operators.columns import standardize_timestamps
 from tallyhouse.operators.ordered import highest_key, latest_per_key
 from tallyhouse.operators.parallel import spread
 from tallyhouse.plans.load import audits, backlog, staging, upsert
-from tallyhouse.plans.load.incremental import Source, TableCopy, run_incremental
+from tallyhouse.plans.load.incremental import Source, Step, TableCopy, run_incremental
 from tallyhouse.plans.load.tickets import TICKET_LAYOUT, TICKET_VERSION, TICKET_WIDTHS
 from tallyhouse.plans.load.warehouse import MAIN, WarehouseTable
 from tallyhouse.sources.folders import new_workspace
@@ -52,19 +52,12 @@ def incremental_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each attempt is a new ``TableCopy`` that knows only what the earlier ones stored.
     """
     root, tickets = new_workspace(spark, "incremental-load"), _tickets(spark, sf_dir)
-    TableCopy(spark, tickets.as_of(PAST_RUNS[-1]), root).run(RUN_DATE)
-
-    stops_after_archiving = TableCopy(spark, tickets, root)
-    first_mark = stops_after_archiving.target.mark()
-    stops_after_archiving.extract(RUN_DATE, first_mark)
-
-    stops_after_appending = TableCopy(spark, tickets, root)
-    stops_after_appending.resume()
-
-    finishes = TableCopy(spark, tickets, root)
-    finishes.run(RUN_DATE)
-    run_no = F.when(F.col("id") <= first_mark, 1).otherwise(2).alias("run_no")
-    return finishes.main_table().select("id", run_no, "created_at", "updated_at", "member_id", "refund_amount")
+    first = TableCopy(spark, tickets.as_of(PAST_RUNS[-1]), root)
+    first.run(RUN_DATE)
+    run_no = F.when(F.col("id") <= first.target.mark(), 1).otherwise(2).alias("run_no")
+    for stop_after in (Step.ARCHIVED, Step.APPENDED, None):
+        TableCopy(spark, tickets, root).run(RUN_DATE, stop_after)
+    return first.main_table().select("id", run_no, "created_at", "updated_at", "member_id", "refund_amount")
 
 
 def load_incremental_extract(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ days AS (
     )) AS mark
     FROM outcomes today
 ),
-judged AS (FROM lines JOIN days USING (event_date))"""
+checked AS (FROM lines JOIN days USING (event_date))"""
 
 _WHOLE_SECONDS = "date_trunc('second', created_at) AS created_at, date_trunc('second', updated_at) AS updated_at"
 
@@ -67,7 +67,7 @@ MERGED_BACKLOG = f"""
 WITH {_DAYS}
 SELECT line_id, event_date, id, created_at, updated_at, {_fitted("status")} AS status,
        {_fitted("line ->> '$.subject'")} AS subject
-FROM judged
+FROM checked
 WHERE committed AND id > mark
 """
 
@@ -76,7 +76,7 @@ WITH {_DAYS}
 SELECT event_date, count(*) AS line_count, count(reason) AS bad_lines, committed, mark AS mark_before,
        count(*) FILTER (committed AND id > mark) AS appended, count(*) FILTER (committed AND id <= mark) AS skipped,
        greatest(mark, max(id) FILTER (committed)) AS mark_after
-FROM judged
+FROM checked
 GROUP BY event_date, committed, mark
 """
 
@@ -84,18 +84,18 @@ SKIPPED_ROWS = f"""
 WITH {_DAYS}
 SELECT line_id, event_date, id, mark,
        if(EXISTS (
-           FROM judged earlier
+           FROM checked earlier
            WHERE earlier.id = today.id AND earlier.event_date < today.event_date AND committed AND id > mark
        ), 'already_loaded', 'late') AS reason
-FROM judged today
+FROM checked today
 WHERE committed AND id <= mark
 """
 
 LOST_ROWS = f"""
 WITH {_DAYS}
 SELECT id, line_id, event_date, created_at, updated_at, status, if(committed, 'late', 'rolled_back') AS cause
-FROM judged
-WHERE reason IS NULL AND id NOT IN (SELECT id FROM judged WHERE committed AND id > mark)
+FROM checked
+WHERE reason IS NULL AND id NOT IN (SELECT id FROM checked WHERE committed AND id > mark)
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, line_id DESC) = 1
 """
 

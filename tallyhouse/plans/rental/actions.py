@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, not_on_record
 from tallyhouse.operators.lineage import checkpoint
 from tallyhouse.plans.rental.tables import ACCEPTED, PAIR, REFUSED
 from tallyhouse.sources.store import Store
@@ -22,7 +22,7 @@ def turn() -> Column:
 
 
 def is_refused() -> Column:
-    """Test a judged action for a refusal."""
+    """Test a checked action for a refusal."""
     return F.col("outcome").isin(*REFUSALS)
 
 
@@ -42,7 +42,7 @@ def held_pairs(rentals: DataFrame) -> DataFrame:
     return rentals.where(is_unreturned()).select(*PAIR).distinct()
 
 
-def judge_actions(actions: DataFrame, rentals: DataFrame) -> DataFrame:
+def classify_actions(actions: DataFrame, rentals: DataFrame) -> DataFrame:
     """Return each distinct action with its ``outcome``.
 
     A loss leaves the rental open, so only a pair's first return changes how later actions fare. That one
@@ -65,12 +65,12 @@ def judge_actions(actions: DataFrame, rentals: DataFrame) -> DataFrame:
     return lookup(distinct, pairs, PAIR, "left").select(*actions.columns, outcome.alias("outcome"))
 
 
-def by_verdict(judged: DataFrame) -> dict[str, DataFrame]:
-    """Split judged actions into the two tables that record them."""
-    return {ACCEPTED: judged.where(~is_refused()), REFUSED: judged.where(is_refused())}
+def action_records(checked: DataFrame) -> dict[str, DataFrame]:
+    """Split checked actions into the two tables that record them."""
+    return {ACCEPTED: checked.where(~is_refused()), REFUSED: checked.where(is_refused())}
 
 
-def judged_so_far(store: Store) -> DataFrame | None:
+def actions_on_record(store: Store) -> DataFrame | None:
     """Read all actions that the store has on record; None if it has none."""
     accepted = store.appended(ACCEPTED)
     return None if accepted is None else accepted.unionByName(store.appended(REFUSED))
@@ -78,11 +78,10 @@ def judged_so_far(store: Store) -> DataFrame | None:
 
 def unseen_actions(actions: DataFrame, store: Store) -> DataFrame:
     """Leave out the actions that the store has on record, so that none is posted twice."""
-    seen = judged_so_far(store)
-    return actions if seen is None else actions.join(seen, "action_id", "left_anti").select(*actions.columns)
+    return not_on_record(actions, actions_on_record(store), ["action_id"])
 
 
 def validate_actions(actions: DataFrame, rentals: DataFrame, store: Store) -> DataFrame:
     """Store the accepted and the refused actions apart, and return all on record."""
-    store.commit(by_verdict(checkpoint(judge_actions(unseen_actions(actions, store), rentals))))
-    return judged_so_far(store)
+    store.commit(action_records(checkpoint(classify_actions(unseen_actions(actions, store), rentals))))
+    return actions_on_record(store)

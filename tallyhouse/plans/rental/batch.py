@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lineage import checkpoint_as_table
-from tallyhouse.plans.rental.actions import RETURNED, is_refused, judge_actions, turn, unseen_actions
+from tallyhouse.plans.rental.actions import RETURNED, classify_actions, is_refused, turn, unseen_actions
 from tallyhouse.plans.rental.allocation import allocate
 from tallyhouse.plans.rental.allowance import allowances
 from tallyhouse.plans.rental.ledger import commit_batch, current_tables
@@ -29,10 +29,10 @@ def process_actions(
     once, in the order of their first, after all of the batch's returns are back on the shelf.
     """
     tables = current_tables(opening, store)
-    judged, fresh = checkpoint_as_table(judge_actions(unseen_actions(actions, store), tables.rentals))
+    checked, fresh = checkpoint_as_table(classify_actions(unseen_actions(actions, store), tables.rentals))
     if fresh or not store.folders(NEW_RENTALS):
-        picks = _refill(judged.where(~is_refused()), tables, run_time).withColumn("came_back", F.lit(False))
-        commit_batch(tables, judged, picks, store, run_time, label, write_tables)
+        picks = _refill(checked.where(~is_refused()), tables, run_time).withColumn("came_back", F.lit(False))
+        commit_batch(tables, checked, picks, store, run_time, label, write_tables)
     return store.appended(NEW_RENTALS)
 
 

@@ -1,6 +1,6 @@
 """The record of what batches of actions did, and the tables that follow from it.
 
-Every batch adds its judged actions, losses and new rentals to the store. The current tables are the last
+Every batch adds its checked actions, losses and new rentals to the store. The current tables are the last
 ones stored with the entries since then applied, so a stream of small batches need not rewrite them each time.
 """
 
@@ -14,7 +14,7 @@ from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.lineage import checkpoint
 from tallyhouse.operators.ordered import highest_key, number_rows
-from tallyhouse.plans.rental.actions import RETURNED, by_verdict
+from tallyhouse.plans.rental.actions import RETURNED, action_records
 from tallyhouse.plans.rental.postings import PICKED, close_rentals, loss_records, move_stock, stamped
 from tallyhouse.plans.rental.tables import (
     ACCEPTED,
@@ -39,7 +39,7 @@ def current_tables(opening: RentalTables, store: Store) -> RentalTables:
 
 def commit_batch(
     tables: RentalTables,
-    judged: DataFrame,
+    checked: DataFrame,
     picks: DataFrame,
     store: Store,
     run_time: datetime,
@@ -68,8 +68,8 @@ def commit_batch(
     )
     entries = {
         NEW_RENTALS: made,
-        LOSS_HISTORY: loss_records(judged, tables.members, tables.memberships, store.appended(LOSS_HISTORY)),
-        **by_verdict(stamped(judged, run_time, last_rental_id)),
+        LOSS_HISTORY: loss_records(checked, tables.members, tables.memberships, store.appended(LOSS_HISTORY)),
+        **action_records(stamped(checked, run_time, last_rental_id)),
     }
     if write_tables:
         after = _applied(tables, entries[ACCEPTED], made)

@@ -14,9 +14,9 @@ from tallyhouse.plans.rental.actions import (
     LOST,
     RETURN_CODE,
     RETURNED,
-    by_verdict,
+    action_records,
+    classify_actions,
     held_pairs,
-    judge_actions,
     unseen_actions,
 )
 from tallyhouse.plans.rental.allowance import member_plans
@@ -45,9 +45,9 @@ def stamped(actions: DataFrame, run_time: datetime, last_rental_id: int = 2**63
     return actions.withColumns({"posted_at": timestamp_literal(run_time), "last_rental_id": last})
 
 
-def loss_records(judged: DataFrame, members: DataFrame, plans: DataFrame, history: DataFrame | None) -> DataFrame:
+def loss_records(checked: DataFrame, members: DataFrame, plans: DataFrame, history: DataFrame | None) -> DataFrame:
     """Return a record, with the next ids and the plan's price, for each accepted loss that ``history`` lacks."""
-    losses = judged.where(F.col("outcome") == LOST)
+    losses = checked.where(F.col("outcome") == LOST)
     if history is not None:
         losses = losses.join(history, "action_id", "left_anti")
     numbered = number_rows(losses, [], ACTION_ORDER, "lost_dvd_record_id", highest_key(history, "lost_dvd_record_id"))
@@ -86,7 +86,7 @@ def post_losses(
     actions: DataFrame, rentals: DataFrame, members: DataFrame, plans: DataFrame, store: Store
 ) -> DataFrame:
     """Add the accepted losses that it does not have yet to the stored loss history, and return all of it."""
-    records = loss_records(judge_actions(actions, rentals), members, plans, store.appended(LOSS_HISTORY))
+    records = loss_records(classify_actions(actions, rentals), members, plans, store.appended(LOSS_HISTORY))
     store.commit({LOSS_HISTORY: records})
     return store.appended(LOSS_HISTORY)
 
@@ -98,6 +98,6 @@ def post_stock(actions: DataFrame, rentals: DataFrame, dvds: DataFrame, store: S
     """
     stored = store.latest(DVDS)
     current = dvds if stored is None else stored.drop(RETURNED, LOST)
-    judged = checkpoint(unseen_actions(judge_actions(actions, rentals), store))
-    store.commit({DVDS: move_stock(current, judged).drop(PICKED), **by_verdict(judged)})
+    checked = checkpoint(unseen_actions(classify_actions(actions, rentals), store))
+    store.commit({DVDS: move_stock(current, checked).drop(PICKED), **action_records(checked)})
     return store.latest(DVDS)

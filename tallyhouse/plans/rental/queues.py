@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.rental.actions import held_pairs
 from tallyhouse.plans.rental.tables import PAIR, QUEUE

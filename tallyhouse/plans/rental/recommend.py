@@ -15,6 +15,8 @@ from tallyhouse.plans.rental.tables import PAIR
 # Each taste is given this many imagined members who rent like everyone, so that small tastes stay sensible.
 PRIOR_MEMBERS = 20
 
+PLACES_PER_BLOCK = 10_000
+
 
 def recommend_titles(
     rentals: DataFrame, dvds: DataFrame, places: int = 5, tastes: int = 12, passes: int = 2
@@ -32,12 +34,20 @@ def recommend_titles(
     members, profiles = _title_profiles(history, members, tastes)
     scored = profiles.join(in_stock, "dvd_id").select("dvd_id", F.posexplode("scores").alias("taste", "score"))
     charts = number_rows(scored, ["taste"], [F.desc("score"), "dvd_id"], "chart_place")
-    candidates = members.withColumn("chart_place", F.explode(F.sequence(F.lit(1), F.col("titles") + places)))
-    unseen = lookup(candidates, charts, ["taste", "chart_place"]).join(history, list(PAIR), "left_anti")
+    candidates = lookup(_chart_places(members, places), charts, ["taste", "chart_place"])
+    unseen = candidates.join(history, list(PAIR), "left_anti")
     best = first_per_key(unseen, ["member_id"], ["chart_place"], places, "place")
     return best.select("member_id", "place", "dvd_id", "score")
 
 
+def _chart_places(members: DataFrame, places: int) -> DataFrame:
+    """List the chart places to try for each member, in blocks so that a very long list is shared among tasks."""
+    last = F.col("titles") + places
+    blocks = members.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_BLOCK))))
+    block = F.sequence("start", F.least(F.col("start") + PLACES_PER_BLOCK - 1, last))
+    return blocks.repartition("member_id", "start").withColumn("chart_place", F.explode(block))
+
+
 def _seed_tastes(history: DataFrame, tastes: int) -> DataFrame:
     """Found one taste on each of the most rented titles; a member starts in the rarest that they rented."""
     leaders = history.groupBy("dvd_id").count().orderBy(F.desc("count"), "dvd_id").take(tastes)

@@ -59,7 +59,7 @@ def replay_actions(
     if turn_count or not store.folders(NEW_RENTALS):
         slice_of = F.floor(F.col("turn_no") / turns_per_slice) if turn_count > turns_per_slice else None
         steps = _settle(checkpoint(_opening_facts(turns, tables.of_members(turns), run_time)), slice_of)
-        commit_batch(tables, checkpoint(_verdicts(turns, steps)), _picks(turns, steps), store, run_time, label)
+        commit_batch(tables, checkpoint(_outcomes(turns, steps)), _picks(turns, steps), store, run_time, label)
     return store.appended(NEW_RENTALS)
 
 
@@ -140,7 +140,7 @@ def _with_shelf_state(steps: DataFrame, slice_of: Column | None) -> DataFrame:
     return peaked.select(*walk.STEP_COLUMNS, (excess < F.greatest("peak_excess", F.lit(0))).alias("on_shelf"))
 
 
-def _verdicts(turns: DataFrame, steps: DataFrame) -> DataFrame:
+def _outcomes(turns: DataFrame, steps: DataFrame) -> DataFrame:
     accepted = steps.where(F.col("step").isin(walk.KEEPS, walk.RETURNS)).select("turn_no", "step")
     outcome = F.when(F.col("step").isNull(), NOT_HELD).otherwise(accepted_outcome())
     return turns.join(accepted, "turn_no", "left").withColumn("outcome", outcome).drop("turn_no", "step")

@@ -6,7 +6,7 @@ _HOLDS = """EXISTS (
     FROM rentals held WHERE held.member_id = a.member_id AND held.dvd_id = a.dvd_id AND rental_returned_date IS NULL
 )"""
 
-JUDGED_ACTIONS = f"""
+CLASSIFIED_ACTIONS = f"""
 SELECT *, CASE WHEN NOT is_held THEN 'not_held'
                WHEN count(*) FILTER (action_code = 0) OVER earlier > 0 THEN 'already_returned'
                WHEN action_code = 0 THEN 'returned' WHEN action_code = 1 THEN 'lost' ELSE 'no_posting' END AS outcome
@@ -16,7 +16,7 @@ WINDOW earlier AS (
 )
 """
 
-ACTION_VALIDATION = f"SELECT action_id, member_id, dvd_id, action_code, outcome FROM ({JUDGED_ACTIONS})"
+ACTION_VALIDATION = f"SELECT action_id, member_id, dvd_id, action_code, outcome FROM ({CLASSIFIED_ACTIONS})"
 
 NEXT_IN_STOCK = """
 SELECT member_id, dvd_id, queue_position
@@ -62,7 +62,7 @@ FROM (
 LOSS_HISTORY = f"""
 SELECT action_id, row_number() OVER (ORDER BY received_at, action_id) AS lost_dvd_record_id, member_id, dvd_id,
        lost_dvd_price AS charge_for_dvd
-FROM ({JUDGED_ACTIONS}) LEFT JOIN members USING (member_id) LEFT JOIN memberships USING (membership_id)
+FROM ({CLASSIFIED_ACTIONS}) LEFT JOIN members USING (member_id) LEFT JOIN memberships USING (membership_id)
 WHERE outcome = 'lost'
 """
 
@@ -71,7 +71,7 @@ SELECT dvd_id, returned, lost, dvd_quantity_on_hand + returned AS dvd_quantity_o
        dvd_quantity_on_rent::BIGINT AS dvd_quantity_on_rent, dvd_lost_quantity + lost AS dvd_lost_quantity
 FROM (
     SELECT dvds.*, count(*) FILTER (outcome = 'returned') AS returned, count(*) FILTER (outcome = 'lost') AS lost
-    FROM dvds LEFT JOIN ({JUDGED_ACTIONS}) USING (dvd_id)
+    FROM dvds LEFT JOIN ({CLASSIFIED_ACTIONS}) USING (dvd_id)
     GROUP BY ALL
 )
 """

@@ -42,7 +42,7 @@ def top_customers(charges: DataFrame, places: int = 10, rules: RevenueRules = HO
     )
 
 
-def lifetime_revenue(charges: DataFrame, large_share: float = 0.0001, large_rows: int = 10_000) -> DataFrame:
+def lifetime_revenue(charges: DataFrame, large_share: float = 0.00001, large_rows: int = 10_000) -> DataFrame:
     """Give each charge its customer's revenue and charge count up to and including that instant.
 
     Most customers need one shuffle and a window. Those with at least ``large_share`` of the charges and

@@ -71,7 +71,7 @@ FROM compared
 
 LATE_RESTATEMENT = f"""
 WITH {_RECURRING},
-judged AS (SELECT *, loaded_at <= revenue_date + INTERVAL 40 HOUR AS seen FROM recurring)
+checked AS (SELECT *, loaded_at <= revenue_date + INTERVAL 40 HOUR AS seen FROM recurring)
 SELECT revenue_date,
        count(charge_id) FILTER (seen) AS reported_orders,
        coalesce(sum(revenue) FILTER (seen), 0)::DECIMAL(20,2) AS reported_revenue,
@@ -79,7 +79,7 @@ SELECT revenue_date,
        coalesce(sum(revenue), 0)::DECIMAL(20,2) AS final_revenue,
        coalesce(sum(revenue) FILTER (NOT seen), 0)::DECIMAL(20,2) AS late_revenue,
        max(loaded_at) AS complete_at
-FROM judged
+FROM checked
 GROUP BY revenue_date
 """
 

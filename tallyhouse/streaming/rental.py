@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import as_utc
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.lineage import checkpoint
 from tallyhouse.plans.rental.actions import (
     LOSS_CODE,
     NOT_HELD,
     RETURN_CODE,
-    by_verdict,
+    action_records,
     held_pairs,
     is_refused,
     turn,
@@ -46,7 +47,7 @@ def stream_postings(actions: DataFrame, rentals: DataFrame, store: Store, every:
             earlier = lookup(store.appended(ACCEPTED), touched, PAIR, "left_semi")
             untouched = postings.join(touched, list(PAIR), "left_anti")
             postings = _postings(relevant.unionByName(earlier)).unionByName(untouched)
-        store.commit({POSTINGS: postings, **by_verdict(new)}, label)
+        store.commit({POSTINGS: postings, **action_records(new)}, label)
 
     run_stream(actions, store, post, every)
 
@@ -67,10 +68,9 @@ def stream_refills(
     """
 
     def refill(batch: DataFrame, label: str) -> None:
-        last_received = batch.agg(F.max("received_at")).first()[0]
-        if last_received is not None:
-            rewrite = (len(store.folders(NEW_RENTALS)) + 1) % rewrite_every == 0
-            process_actions(batch, opening, store, run_time or last_received, label, rewrite)
+        batch_time = as_utc(run_time or batch.agg(F.max("received_at")).first()[0])
+        rewrite = (len(store.folders(NEW_RENTALS)) + 1) % rewrite_every == 0
+        process_actions(batch, opening, store, batch_time, label, rewrite)
 
     run_stream(actions, store, refill, every)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import hour_start
 from tallyhouse.functions.numbers import money_sum
+from tallyhouse.operators.joins import not_on_record
 from tallyhouse.operators.lineage import checkpoint
 from tallyhouse.plans.revenue.daily import HOUSE_RULES, RevenueRules, daily_totals
 from tallyhouse.sources.store import Store
@@ -37,7 +38,7 @@ def stream_hourly_revenue(charges: DataFrame, store: Store, every: str | None =
     """
 
     def add_new_charges(batch: DataFrame, label: str) -> None:
-        new = checkpoint(_not_yet_counted(batch, store.appended(COUNTED)))
+        new = checkpoint(not_on_record(batch.distinct(), store.appended(COUNTED), _IDENTITY))
         hour = hour_start(F.col("charge_date")).alias("hour_start")
         parts, earlier = new.select(hour, "charge_type", F.lit(1).alias("charges"), "revenue"), store.latest(HOURLY)
         totals = (
@@ -48,12 +49,3 @@ def stream_hourly_revenue(charges: DataFrame, store: Store, every: str | None =
         store.commit({COUNTED: new, HOURLY: totals}, label)
 
     run_stream(charges.select(*_IDENTITY).dropna(subset=_REQUIRED), store, add_new_charges, every)
-
-
-def _not_yet_counted(batch: DataFrame, counted: DataFrame | None) -> DataFrame:
-    delivered = batch.select(F.struct(*_IDENTITY).alias("charge")).distinct()
-    if counted is not None:
-        lowest, highest = batch.agg(F.min("charge_id"), F.max("charge_id")).first()
-        in_range = counted.where(F.col("charge_id").between(lowest, highest))
-        delivered = delivered.join(in_range.select(F.struct(*_IDENTITY).alias("charge")), "charge", "left_anti")
-    return delivered.select("charge.*")

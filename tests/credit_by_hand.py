@@ -149,7 +149,7 @@ def profile(upload):
         report.at("Sources/Source") and (report.value("Sources/Source/InquiryDate") or ""),
         " ".join(filter(None, parts)) or None,
         moved and (AS_OF - moved).days,
-        len(report.every("Borrower/PreviousAddress")),
+        sum(not address.is_attribute for address in report.every("Borrower/PreviousAddress")),
         born and round((AS_OF - born).days / 365, 2),
     )
 
@@ -206,7 +206,8 @@ def credit_message_counts(uploads):
 
 
 def credit_tradeline_counts(uploads):
-    return [(u.id, name, *e) for u in usable(uploads) for name, counts in line_counts(u).items() for e in counts.items()]
+    for u in usable(uploads):
+        yield from ((u.id, name, *entry) for name, counts in line_counts(u).items() for entry in counts.items())
 
 
 def credit_pay_history_counts(uploads):
@@ -238,8 +239,8 @@ def credit_tradeline_table(uploads):
 def credit_snapshot_reconciliation(uploads):
     for u in usable(uploads):
         states = Counter((line.value("Tradeline/OpenClosed/abbreviation") or "").lower() for line in u.lines)
-        counts = {"TotalAccounts": len(u.lines), "OpenAccounts": states["open"], "totalClosedAccounts": states["closed"]}
-        for name, counted in counts.items():
+        found = {"TotalAccounts": len(u.lines), "OpenAccounts": states["open"], "totalClosedAccounts": states["closed"]}
+        for name, counted in found.items():
             if (stated := digits(u.root.value(f"Snapshot/{name}"))) != counted:
                 yield u.id, snake(name), stated, counted
 

@@ -1,6 +1,8 @@
 """Small credit report files with every oddity of the format. All people and figures are made up for the tests."""
 
+import random
 from datetime import datetime, timedelta
+from xml.sax.saxutils import escape, quoteattr
 
 
 def report(body="", snapshot="", before="", marker="<SB168Frozen>false</SB168Frozen>"):
@@ -50,13 +52,16 @@ USABLE = [
         before=message("XX") + borrower(("Early", "Bird"), score="1") + line() + "<Header><SB168Frozen/></Header>",
         marker='<SB168Frozen\n north="true"/>',
     ),
-    report(message("07") + "<SB168Frozen/>" + message("07") + message("ad") + message("") + "<Message><Code/></Message>"),
+    report(message("07") + "<SB168Frozen/>" + message("07") + message("ad")),
+    report(message("") + "<Message><Code/></Message>"),
     report(f"<OriginalData>\n<raw a=1 & {message('ZZ')}</OriginalData>{message('A')}<OriginalData></OriginalData>"),
-    report(borrower(("One", "First")) + borrower(("Two", "Second"), score="2"), '<Snapshot A="1"/><Snapshot A="2" B=""/>'),
+    report(borrower(("One", "First")) + borrower(("Two", "Second"), score="2")),
+    report(snapshot='<Snapshot A="1"/><Snapshot A="2" B=""/>'),
     report(
         "<borrower><Birth date='1999-01-01'/></borrower><MESSAGE><Code symbol='NO'/></MESSAGE>"
         "<Borrower><Birth DATE='1950-01-01' Date = \"1951-01-01\"/><CreditScore><RiskScore>1</RiskScore></CreditScore>"
-        '<Employer name="NAME = none"><dateUpdated><![CDATA[<NAME> <SB168Frozen/>]]></dateUpdated></Employer></Borrower>',
+        '<Employer name="NAME = none"><dateUpdated><![CDATA[<NAME> <SB168Frozen/>]]></dateUpdated></Employer>'
+        "</Borrower>",
         '<snapshot TotalAccounts="9"/><Snapshot TOTALACCOUNTS="8" openAccounts="3" TotalClosedAccounts="2"/>',
     ),
     report(
@@ -67,7 +72,8 @@ USABLE = [
         '<Sources><Source Bureau="north"/><Source InquiryDate="2024-01-01"/></Sources>'
     ),
     report(
-        '<Borrower><BorrowerName/><BorrowerName><Name first="Only" last="Later"/></BorrowerName><Birth date="1980-2-3"/>'
+        '<Borrower><BorrowerName/><BorrowerName><Name first="Only" last="Later"/></BorrowerName>'
+        '<Birth date="1980-2-3"/>'
         '<CreditScore riskScore="N/A"><CreditScoreFactor/><CreditScoreFactor FactorType=" "/></CreditScore></Borrower>'
     ),
     report(
@@ -83,7 +89,8 @@ USABLE = [
     report(snapshot='<Snapshot TotalAccounts="40" totalClosedAccounts="1" OpenAccounts="3" DerogatoryAccounts="0"/>'),
     report(snapshot='<Snapshot TotalAccounts="0" OpenAccounts="0" Utilization="00" LatePaymentPercentage="007"/>'),
     report(
-        snapshot='<Snapshot TotalBalances="-120" AvailableCredit="9223372036854775808" Utilization="0%" AgeOfCredit="٣">'
+        snapshot='<Snapshot TotalBalances="-120" AvailableCredit="9223372036854775808" '
+        'Utilization="0%" AgeOfCredit="٣">'
         "<BNPLAccounts> 2 </BNPLAccounts><Blank/><Nested a='1'/><BNPLAccounts>3</BNPLAccounts><Été>x</Été></Snapshot>"
     ),
     report('<x:Extra x:a="1" b="\\ &quot;q&quot;&#10;">mixed <b>child</b> text<c/><c>2</c></x:Extra>'),
@@ -111,3 +118,49 @@ def odd_uploads():
         (105, "other", "c/same.XML", start, report(message("4"))),
         (106, "other", "c/.xml", start, report(message("5"))),
     ]
+
+
+class RandomFiles:
+    """Files in which each field may be absent, repeated, miscased, attribute or element; some are corrupted."""
+
+    VALUES = ("", " ", "0", "007", "40", "+7", "-3", "9" * 19, "N/A", "1980-02-29", "2023-02-30", "Open", "BC", "C1U")
+    AWKWARD_VALUES = ("a & b", "<x>", "É😀", "\"q'", " pad ", "a\nb", "x]y", 'STATUS="1"', "a/status b", "\\$1", "null")
+    NOISE = ("<!-- <SB168Frozen/> -->", "<?note x?>", "stray", "<OriginalData>a<&</OriginalData>", "<New><b/></New>")
+
+    def __init__(self, paths):
+        self.rng, self.tree = random.Random(0), {}
+        for path in paths:
+            branch = self.tree
+            for step in path.split("/"):
+                branch = branch.setdefault(step.rstrip("*"), {})
+
+    def uploads(self, count):
+        return [(n, "lender", f"{n}.xml", datetime(2024, 1, 1) + timedelta(days=n), self._file()) for n in range(count)]
+
+    def _file(self):
+        text = self._content(self.tree)[1]
+        if text and self.rng.random() < 0.1:
+            at = self.rng.randrange(len(text))
+            return text[:at] + self.rng.choice(["<", "&", "]]>", "\x01"]) + text[at + 1 :]
+        return text
+
+    def _value(self):
+        return self.rng.choice(self.VALUES + self.AWKWARD_VALUES)
+
+    def _text(self):
+        value = self._value()
+        forms = [f"<![CDATA[{value}]]>", f"{escape(value[:1])}<!-- c -->{escape(value[1:])}"]
+        return self.rng.choice([*forms, "".join(f"&#{ord(c)};" for c in value), *[escape(value)] * 5])
+
+    def _content(self, tree):
+        attributes, children = {}, self.rng.choice([[self.rng.choice(self.NOISE)], *[[] for _ in range(8)]])
+        for declared, branch in tree.items():
+            for _ in range(self.rng.choice([0, 1, 1, 1, 1, 1, 1, 2])):
+                name = self.rng.choice([declared.upper(), f"{declared}X", f"p:{declared}", *[declared] * 60])
+                if branch or self.rng.random() < 0.5:
+                    own, inner = self._content(branch) if branch and self.rng.random() < 0.95 else ("", self._text())
+                    children.append(f"<{name}{own}>{inner}</{name} >" if inner else f"<{name}{own}/>")
+                else:
+                    attributes[name] = self._value()
+        self.rng.shuffle(children)
+        return "".join(f"\n{name} = {quoteattr(value)}" for name, value in attributes.items()), " ".join(children)

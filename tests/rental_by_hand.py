@@ -66,7 +66,7 @@ def opening(tables):
 
 def assert_same_state(store, service, current=None):
     """Assert that the records, and the stored or ``current`` tables, are as the service run by hand left them."""
-    dvds, queue, rentals = (getattr(current, name) if current else store.latest(name) for name in (DVDS, QUEUE, RENTALS))
+    dvds, queue, rentals = map(vars(current).get if current else store.latest, (DVDS, QUEUE, RENTALS))
     made = store.appended(NEW_RENTALS)
     assert_rows(made.select("action_id", "member_id", "pick_no", "dvd_id"), service.picks)
     assert_rows(store.appended(REFUSED).select("action_id"), service.refused)

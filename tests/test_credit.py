@@ -11,12 +11,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.credit import documents, models, queries, reports, sql, trade_lines
+from tallyhouse.plans.credit.snapshot import SNAPSHOT_FIELDS
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.xml_files import read_xml_files
 from tallyhouse.streaming.credit import UPLOAD_SCHEMA
 from tests import credit_by_hand as by_hand
-from tests.credit_files import UNUSABLE, USABLE, borrower, message, odd_uploads, report
-from tests.support import assert_matches_sql, assert_quantile, assert_rows, data_folder, physical_plan, table
+from tests.credit_files import UNUSABLE, USABLE, RandomFiles, borrower, message, odd_uploads, report
+from tests.support import (
+    assert_matches_sql,
+    assert_quantile,
+    assert_rows,
+    data_folder,
+    physical_plan,
+    table,
+    write_tables,
+)
 
 CHECKED_BY_HAND = [name for name in vars(by_hand) if name.startswith("credit_")]
 
@@ -37,7 +46,16 @@ def odd(spark, odd_folder):
     return read_table(spark, odd_folder, "credit_report_files")
 
 
-@pytest.fixture(scope="module", params=["odd_folder", "sample"])
+@pytest.fixture(scope="module")
+def random_folder(spark, tmp_path_factory):
+    monthly = f"{trade_lines.LINE}/{trade_lines.HISTORY}/MonthlyPayStatus/status"
+    fields = [*documents.REPORT_FIELDS, trade_lines.BALANCE_FIELD, monthly, "SB168Frozen/north", "Header/SB168Frozen"]
+    paths = [*(f"{reports.REPORT}/{path}" for path in fields), *(f"Snapshot/{name}" for name in SNAPSHOT_FIELDS)]
+    uploads = table(spark, UPLOAD_SCHEMA, RandomFiles(paths).uploads(500))
+    return write_tables(tmp_path_factory.mktemp("credit"), credit_report_files=uploads)
+
+
+@pytest.fixture(scope="module", params=["odd_folder", "random_folder", "sample"])
 def files(request, spark):
     folder = request.getfixturevalue(request.param)
     return folder, read_by_hand(spark, folder)
@@ -60,8 +78,8 @@ def test_every_upload_gets_a_status(spark, files):
 
 
 def test_rejected_files_are_quarantined_with_their_text(odd, store):
-    verdicts = reports.validate_files(odd.where("upload_id < 100"), store)
-    assert verdicts.where("status = 'ok'").count() == len(USABLE)
+    outcomes = reports.validate_files(odd.where("upload_id < 100"), store)
+    assert outcomes.where("status = 'ok'").count() == len(USABLE)
     assert_rows(store.latest(reports.QUARANTINE).select("upload_id", "xml_text"), enumerate(UNUSABLE))
 
 
@@ -83,7 +101,8 @@ def test_documents_from_a_folder_of_files(spark, store, tmp_path):
     (inbox / "retry" / "two.xml").write_text(report("\r\n" + message("AD")))
     (inbox / "cut.xml").write_text(report()[:-3])
 
-    written = documents.write_documents(read_xml_files(spark, str(inbox)), store, by_hand.AS_OF)
+    written = documents.write_documents(read_xml_files(spark, str(inbox)), store, by_hand.AS_OF, file_per_name=True)
+    assert sorted(path.parent.name for path in Path(store.path).rglob("*.json")) == ["name=one (copy)", "name=two"]
     expected = [("one (copy)", "Zoë Alder", {}), ("two", None, {"AD": 1})]
     assert_rows(written.select("doc_name", "username", "messages"), expected)
     assert_rows(store.latest(reports.QUARANTINE).select("status"), [("malformed",)])
@@ -94,8 +113,9 @@ def test_trade_line_table_is_replaced_by_a_rerun(odd, store):
     assert_rows(trade_lines.store_trade_lines(odd, store), first)
 
 
-def test_counting_parses_once_and_shuffles_nothing(odd):
-    plan = physical_plan(trade_lines.count_codes(odd))
+def test_counting_parses_once_and_shuffles_nothing(spark, odd):
+    well_split = odd.repartition(spark.sparkContext.defaultParallelism).checkpoint()
+    plan = physical_plan(trade_lines.count_codes(well_split))
     assert plan.count("from_xml(") == 1
     assert "Exchange" not in plan and "Python" not in plan
 

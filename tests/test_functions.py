@@ -55,7 +55,8 @@ def test_epoch_units(evaluate):
 
 def test_times_are_cut_and_never_rounded_or_shifted(evaluate):
     moments = [IN_DAYLIGHT_GAP, datetime(1969, 12, 31, 23, 59, 59, 500_000), None]
-    assert evaluate(dates.timestamp_text, "timestamp_ntz", moments) == ["2024-03-10 02:30:59", "1969-12-31 23:59:59", None]
+    texts = ["2024-03-10 02:30:59", "1969-12-31 23:59:59", None]
+    assert evaluate(dates.timestamp_text, "timestamp_ntz", moments) == texts
     assert evaluate(dates.whole_seconds, "timestamp_ntz", moments) == [m and m.replace(microsecond=0) for m in moments]
     hours = [m and m.replace(minute=0, second=0, microsecond=0) for m in moments]
     assert evaluate(dates.hour_start, "timestamp_ntz", moments) == hours
@@ -68,7 +69,7 @@ def test_seconds_between_ignores_daylight_saving(evaluate):
 
 
 def test_dates_and_times_are_read_strictly(evaluate):
-    bad_dates = ["2023-02-29", "2024-2-9", "2024-02-09 ", "2024-02-09\n", "0000-01-01", "2024-02-09T00", "2024", "", None]
+    bad_dates = ["2023-02-29", "2024-2-9", "0000-01-01", "2024", "", None, *(f"2024-02-09{end}" for end in " \nT")]
     assert_maps(evaluate, dates.strict_date, "string", {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(bad_dates))
     bad_times = [f"2024-03-10{rest}" for rest in ("", "T02:30:00", " 24:00:00", " 23:59:60", " 02:30:00.5", " 2:30:00")]
     cases = {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)} | dict.fromkeys(bad_times)
@@ -78,7 +79,8 @@ def test_dates_and_times_are_read_strictly(evaluate):
 @pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kathmandu"])
 def test_local_dates_follow_the_zone(evaluate, zone):
     days = [datetime(2024, 3, 10), datetime(2024, 11, 3), datetime(1969, 12, 30), datetime(2200, 7, 1)]
-    moments = [day + timedelta(minutes=15 * n, microseconds=-early) for day in days for n in range(192) for early in (0, 1)]
+    steps = [timedelta(minutes=15 * n, microseconds=-early) for n in range(192) for early in (0, 1)]
+    moments = [day + step for day in days for step in steps]
     expected = [moment.replace(tzinfo=timezone.utc).astimezone(ZoneInfo(zone)).date() for moment in moments]
     assert evaluate(lambda moment: dates.local_date(moment, zone), "timestamp_ntz", moments) == expected
     long_day = date(2024, 11, 3)
@@ -113,7 +115,8 @@ def test_each_invalid_byte_becomes_one_caret(evaluate):
     pieces = [b"a", b"\n", *(c.encode() for c in "é€😀�"), b"\xe9", b"\x80", b"\xe2\x82", b"\xf0\x9f\x98"]
     pieces += [b"\xed\xa0\x80", b"\xc0\xaf", b"\xe0\x80\x80", b"\xf4\x90\x80\x80"]
     rng = random.Random(0)
-    values = [b"".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in range(500)] + ["é".encode() * 200_000 + b"\xff"]
+    values = [b"".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in range(500)]
+    values.append("é".encode() * 200_000 + b"\xff")
     assert evaluate(text.repair_utf8, "binary", values) == [value.decode(errors="caret") for value in values]
 
 

@@ -91,10 +91,13 @@ def test_lines_are_rejected_for_the_first_reason_that_applies(spark, store):
 
 
 def test_a_layout_maps_paths_types_and_widths(spark, store):
-    layout = Layout(
-        (Field("no", "int", "$.meta.no"), Field("price", "decimal(4,2)"), Field("tag name", path="$.tags[1]", width=2)), "no"
-    )
-    lines = [b'{"meta":{"no":1},"price":1.5,"tags":["a","b c"]}', b'{"meta":{"no":2},"price":100}', b'{"meta":{"no":3000000000}}']
+    fields = Field("no", "int", "$.meta.no"), Field("price", "decimal(4,2)"), Field("a tag", path="$.tags[1]", width=2)
+    layout = Layout(fields, "no")
+    lines = [
+        b'{"meta":{"no":1},"price":1.5,"tags":["a","b c"]}',
+        b'{"meta":{"no":2},"price":100}',
+        b'{"meta":{"no":3000000000}}',
+    ]
     loaded = staging.copy_to_staging(table(spark, "raw_line binary", [(line,) for line in lines]), layout, store)
     assert_rows(loaded, [(1, Decimal("1.50"), "b")])
     assert_rows(store.latest(REJECTED), [("bad_value", lines[1]), ("bad_id", lines[2])])
@@ -114,7 +117,8 @@ def test_a_backlog_reports_bad_days_and_loads_only_once(spark, odd_lines, tmp_pa
     target = WarehouseTable(spark, str(tmp_path), "tickets")
     backlog.merge_backlog(odd_lines.where("day(event_date) <= 3"), TICKET_LAYOUT, target)
     for _ in range(2):
-        assert_rows(backlog.merge_backlog(odd_lines, TICKET_LAYOUT, target).select("id"), [(5,), (5,), (9,), (10,), (50,)])
+        main = backlog.merge_backlog(odd_lines, TICKET_LAYOUT, target)
+        assert_rows(main.select("id"), [(5,), (5,), (9,), (10,), (50,)])
     assert_rows(target.store.latest(backlog.ROLLED_BACK), [(date(2024, 11, 1), 2, 1), (date(2024, 11, 4), 3, 2)])
     assert_rows(target.store.latest(REJECTED).select("reason"), [("bad_json",), ("bad_id",), ("bad_timestamp",)])
     assert target.staged().isEmpty()
@@ -192,7 +196,8 @@ def test_all_column_types_survive_the_archive(spark, tmp_path):
 def test_copying_from_a_database(spark, tmp_path):
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
     source = Source("notes", DatabaseTable(url, "notes", '"id"'), widths={"note": 4})
-    for run_date, row in ((MONDAY, (1, "one  ", None)), (TUESDAY, (8, "too long", datetime(2025, 1, 1, 1, 1, 1, 999_999)))):
+    inserts = {MONDAY: (1, "one  ", None), TUESDAY: (8, "too long", datetime(2025, 1, 1, 1, 1, 1, 999_999))}
+    for run_date, row in inserts.items():
         table(spark, "id bigint, note string, at timestamp_ntz", [row]).write.jdbc(url, "notes", mode="append")
         run_incremental(spark, [source], str(tmp_path), run_date)
     loaded = TableCopy(spark, source, str(tmp_path)).main_table()

@@ -29,7 +29,8 @@ def events():
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(0, 120_000, numPartitions=8).selectExpr("if(id % 3 = 0, 1, id) AS key", "xxhash64(id) AS payload")
+    rows = spark.range(0, 120_000, numPartitions=8)
+    return rows.selectExpr("if(id % 3 = 0, 1, id) AS key", "xxhash64(id) AS payload")
 
 
 def by_key(events):
@@ -100,7 +101,9 @@ def test_components_of_no_edges(spark):
 
 
 def test_flattening_and_nesting_are_inverse(spark):
-    nested = spark.sql("SELECT 1 AS `row.id`, struct(1 AS x) AS Kept, struct(2 AS PartName, struct(3 AS y) AS b) AS Part")
+    nested = spark.sql(
+        "SELECT 1 AS `row.id`, struct(1 AS x) AS Kept, struct(2 AS PartName, struct(3 AS y) AS b) AS Part"
+    )
     flat = columns.flatten_structs(nested, keep=["Kept"])
     assert flat.columns == ["row.id", "Kept", "Part_PartName", "Part_b"]
     assert columns.snake_case_columns(flat).columns == ["row.id", "kept", "part_part_name", "part_b"]
@@ -109,5 +112,6 @@ def test_flattening_and_nesting_are_inverse(spark):
 
 
 def test_both_kinds_of_timestamp_become_utc_text(spark):
-    rows = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00.9' AS a, TIMESTAMP '2024-03-10 02:30:00.9Z' AS b, 1 AS c")
-    assert_rows(columns.standardize_timestamps(rows), [("2024-03-10 02:30:00", "2024-03-10 02:30:00", 1)])
+    second = "2024-03-10 02:30:00"
+    rows = spark.sql(f"SELECT TIMESTAMP_NTZ '{second}.9' AS a, TIMESTAMP '{second}.9Z' AS b, 1 AS c")
+    assert_rows(columns.standardize_timestamps(rows), [(second, second, 1)])

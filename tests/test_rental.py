@@ -219,7 +219,8 @@ def titles_in_stock(dvds):
 
 def test_recommendations_beat_popularity_on_later_rentals(spark, sample):
     tables, split = read_all(spark, sample), f"TIMESTAMP_NTZ '{queries.TRAINING_END}'"
-    history, later = (titles_by_member(tables["rentals"].where(f"rental_request_date {op} {split}")) for op in ("<", ">="))
+    history = titles_by_member(tables["rentals"].where(f"rental_request_date < {split}"))
+    later = titles_by_member(tables["rentals"].where(f"rental_request_date >= {split}"))
     rows = queries.rental_queue_recommendations(spark, sample).collect()
     hits = popular_hits = 0
     for member, suggested, eligible in suggestions_by_member(rows, history, titles_in_stock(tables["dvds"])):

@@ -85,12 +85,14 @@ def test_stored_facts_hold_each_id_once_and_all_rows_without_one(spark, odd_fold
 
 
 def test_lifetime_revenue_of_a_large_customer_in_slices(spark, odd_folder, as_if_large):
-    result = customers.lifetime_revenue(read_table(spark, odd_folder, "revenue_charges"), large_share=0.02, large_rows=1)
+    charges = read_table(spark, odd_folder, "revenue_charges")
+    result = customers.lifetime_revenue(charges, large_share=0.02, large_rows=1)
     assert_matches_sql(result, sql.CUSTOMER_RUNNING_TOTAL, odd_folder)
 
 
 def test_payer_estimates_are_close(spark, folder):
-    payments = daily.recurring_charges(read_table(spark, folder, "revenue_charges")).dropna(subset="customer_id").collect()
+    charges = read_table(spark, folder, "revenue_charges")
+    payments = daily.recurring_charges(charges).dropna(subset="customer_id").collect()
     periods, earliest = {}, min(row.revenue_date for row in payments)
     for row in payments:
         for period in (("day", row.revenue_date), ("month", row.revenue_date.replace(day=1)), ("all", earliest)):
@@ -102,9 +104,9 @@ def test_payer_estimates_are_close(spark, folder):
 
 def test_the_forecast_beats_the_mean_on_a_later_month(spark):
     folder = data_folder("sf0.1")
-    actual = {row.revenue_date: row.revenue for row in daily.daily_totals(read_table(spark, folder, "revenue_charges")).collect()}
+    actual = dict(daily.daily_totals(read_table(spark, folder, "revenue_charges")).drop("orders").collect())
     first = queries.FORECAST_PERIOD[0]
-    mean = statistics.fmean(amount for day, amount in actual.items() if day < first and day not in queries.ONE_OFF_SPIKES)
+    mean = statistics.fmean(actual[day] for day in actual if day < first and day not in queries.ONE_OFF_SPIKES)
     result = queries.revenue_expected_model(spark, folder).collect()
     december = [first + timedelta(days=n) for n in range(31)]
     assert_rows([row[:2] for row in result], [(day, actual.get(day, 0)) for day in december])
@@ -116,5 +118,6 @@ def test_the_forecast_beats_the_mean_on_a_later_month(spark):
 def test_the_forecast_with_little_history_ignores_its_own_period(spark, history, expected):
     charges = [(1, datetime(2024, 1, day, 20), amount) for day, amount in enumerate(history, 1)]
     charges += [(1, datetime(2024, 1, 20, 20), 10**6), (1, datetime(2024, 2, 1, 20), 10**6)]
-    result = forecast.forecast_revenue(recurring(spark, charges), date(2024, 2, 1), date(2024, 2, 2), [date(2024, 1, 20)])
+    period, spike = (date(2024, 2, 1), date(2024, 2, 2)), date(2024, 1, 20)
+    result = forecast.forecast_revenue(recurring(spark, charges), *period, one_offs=[spike])
     assert [math.isclose(row.expected, expected) for row in result.collect()] == [True, True]

@@ -18,7 +18,7 @@ from tests.support import assert_rows, physical_plan, session_settings, table
 
 
 def failing(spark):
-    return spark.range(4, numPartitions=4).select(F.when(F.col("id") < 3, 0).otherwise(F.raise_error("broken")).alias("id"))
+    return spark.range(4, numPartitions=4).selectExpr("if(id < 3, id, raise_error('broken')) AS id")
 
 
 def test_a_store_reads_the_last_version_or_all_appends(spark, store):
@@ -80,7 +80,8 @@ def test_an_archive_batch_replaces_only_its_own_files(spark, tmp_path):
         ArchiveBatch(str(tmp_path), "numbers", date(2025, 1, day), mark) for day, mark in ((1, 0), (1, 10), (2, 12))
     )
     for batch, end in ((first, 99), (second, 12), (next_day, 13), (first, 10)):
-        assert batch.write(spark.range(batch.mark + 1, end + 1, numPartitions=1), max_rows_per_file=4) == end - batch.mark
+        rows = spark.range(batch.mark + 1, end + 1, numPartitions=1)
+        assert batch.write(rows, max_rows_per_file=4) == end - batch.mark
     assert sorted(len(part.read_text().splitlines()) for part in Path(first.path).glob("*.json")) == [2, 4, 4]
     per_day = read_archive_lines(spark, str(tmp_path), "numbers").groupBy("event_date").count()
     assert_rows(per_day, [(date(2025, 1, 1), 12), (date(2025, 1, 2), 1)])
@@ -91,7 +92,8 @@ def test_an_archive_batch_replaces_only_its_own_files(spark, tmp_path):
 @pytest.mark.parametrize("mark", [-100, 3, 2**62])
 def test_database_chunks_lose_and_repeat_no_row(spark, mark):
     keys = [-5, 1, 2, 3, 4, 5, 900, 901, 10**12, 2**62]
-    rows = [(key, datetime(2024, 3, 10, 2, 30, 0, 123_456), " a ", Decimal("1.50")) for key in keys] + [(6, None, None, None)]
+    rows = [(key, datetime(2024, 3, 10, 2, 30, 0, 123_456), " a ", Decimal("1.50")) for key in keys]
+    rows.append((6, None, None, None))
     source = table(spark, "id bigint, at timestamp_ntz, note string, amount decimal(10,2)", rows)
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
     source.write.jdbc(f"{url};create=true", "tickets")

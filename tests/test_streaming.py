@@ -11,7 +11,7 @@ from tallyhouse.plans.load import sql as load_sql
 from tallyhouse.plans.load.staging import REJECTED
 from tallyhouse.plans.load.tickets import TICKET_LAYOUT, TICKET_VERSION
 from tallyhouse.plans.load.warehouse import MAIN
-from tallyhouse.plans.rental.actions import judge_actions
+from tallyhouse.plans.rental.actions import classify_actions
 from tallyhouse.plans.rental.ledger import current_tables
 from tallyhouse.plans.rental.tables import REFUSED, RENTALS
 from tallyhouse.plans.revenue.daily import daily_totals
@@ -24,6 +24,7 @@ from tallyhouse.streaming.rental import ACTION_SCHEMA
 from tallyhouse.streaming.revenue import CHARGE_SCHEMA
 from tests import credit_by_hand
 from tests.charge_rows import odd_charges
+from tests.credit_by_hand import AS_OF
 from tests.credit_files import message, odd_uploads, report
 from tests.rental_by_hand import RUN_TIME, Service, assert_same_state, opening, random_tables
 from tests.support import assert_matches_sql, assert_rows, table, write_tables
@@ -59,7 +60,7 @@ def deliver(spark, store, tmp_path, monkeypatch):
 
 
 def test_each_upload_is_converted_once(spark, store, deliver):
-    deliver(UPLOAD_SCHEMA, in_disorder(odd_uploads()), lambda new: credit.stream_documents(new, store, credit_by_hand.AS_OF))
+    deliver(UPLOAD_SCHEMA, in_disorder(odd_uploads()), lambda new: credit.stream_documents(new, store, AS_OF))
     uploads = [credit_by_hand.Upload(row) for row in table(spark, UPLOAD_SCHEMA, odd_uploads()).collect()]
     assert_rows(credit.upload_receipts(store), credit_by_hand.upload_receipts(uploads))
     assert_rows(credit.current_documents(store).drop("uploaded_at"), credit_by_hand.credit_report_documents(uploads))
@@ -81,8 +82,8 @@ def test_late_charges_correct_their_day(spark, store, deliver):
 
 
 def test_redelivered_charges_count_once(store, deliver):
-    only_unusable = [{"loaded_at": datetime(2024, 1, 1)}]
-    deliver(CHARGE_SCHEMA, [*in_disorder(odd_charges()), only_unusable], lambda new: revenue.stream_hourly_revenue(new, store))
+    deliveries = [*in_disorder(odd_charges()), [{"loaded_at": datetime(2024, 1, 1)}]]
+    deliver(CHARGE_SCHEMA, deliveries, lambda new: revenue.stream_hourly_revenue(new, store))
     hours = {}
     for _, moment, amount, kind in {row[:4] for row in odd_charges() if None not in (row[0], row[1], row[3])}:
         hours.setdefault((moment.replace(minute=0, second=0, microsecond=0), kind), []).append(amount or 0)
@@ -102,13 +103,13 @@ def test_an_older_line_never_replaces_a_newer_one(spark, store, deliver, tmp_pat
     assert len(list(Path(store.folders(MAIN)[-1].removeprefix("file:")).glob("key_bucket=*"))) == 1
 
 
-def test_actions_are_judged_in_the_order_they_were_received(spark, store, deliver):
+def test_actions_count_in_the_order_they_were_received(spark, store, deliver):
     tables = random_tables(spark, seed=4)
     reported, rentals = tables["rental_actions"], tables["rentals"]
     deliver(ACTION_SCHEMA, in_disorder(reported.collect()), lambda new: rental.stream_postings(new, rentals, store))
 
-    judged = judge_actions(reported, rentals)
-    expected = judged.where("outcome != 'not_held'").groupBy("member_id", "dvd_id")
+    checked = classify_actions(reported, rentals)
+    expected = checked.where("outcome != 'not_held'").groupBy("member_id", "dvd_id")
     assert_rows(
         store.latest(rental.POSTINGS),
         expected.agg(
@@ -117,7 +118,7 @@ def test_actions_are_judged_in_the_order_they_were_received(spark, store, delive
             F.expr("count_if(outcome = 'already_returned')"),
         ),
     )
-    assert_rows(store.appended(REFUSED), judged.where("outcome = 'not_held'"))
+    assert_rows(store.appended(REFUSED), checked.where("outcome = 'not_held'"))
 
 
 @pytest.mark.parametrize("rewrite_every", [2, 9])

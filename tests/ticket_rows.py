@@ -29,7 +29,7 @@ ODD_LINES = landed(
         [as_line(id=-1, desk="a"), as_line(id=0, desk=None)],
         [
             as_line(id=5, updated_at=EARLY, status="open  ", subject="😀" * 39 + "  cut", details={"tags": []}),
-            as_line(id=5, updated_at=EARLY, status=" again\t", details={"tags": ["a", "b"], "device": {"os": "x" * 50}}),
+            as_line(id=5, updated_at=EARLY, status=" new\t", details={"tags": ["a", "b"], "device": {"os": "x" * 50}}),
             b'{"id":9,"status":"caf\xe9 \xe2\x82","body":"\\u00e9\\n","details":null}',
         ],
         [as_line(id=70), as_line(id="71"), as_line(id=72, created_at="2024-11-05T10:15:00Z")],
