@@ -5,6 +5,7 @@ aggregate and a join that can be split, never a list.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +19,26 @@ from tallyhouse.operators.lineage import checkpoint, checkpoint_as_table
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``node`` and ``component``, its lowest connected node, for a table of two bigint columns.
 
-    Nodes that are the lowest of their component are left out.
+    Nodes that are the lowest of their component are left out. Finished components drop out after each pass,
+    and most finish in the first if related edges come next to each other.
     """
-    links = edges.toDF("node", "parent").where(F.col("node") != F.col("parent"))
+    links, finished = edges.toDF("node", "parent"), []
     while True:
-        links, _ = checkpoint_as_table(_shortcut_within_batches(links).distinct())
-        if _forms_stars(links):
-            return links.withColumnRenamed("parent", "component")
-        links = _small_star(checkpoint(_large_star(links)))
-
-
-def _forms_stars(links: DataFrame) -> bool:
-    """Tell whether every node that has a parent is in no other link."""
-    ends = links.select("node", F.lit(True).alias("is_child")).union(links.select("parent", F.lit(False)))
-    return ends.groupBy("node").agg((F.max("is_child") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+        # How rows fall into batches can differ when a task is retried, so this is stored before it is shuffled.
+        links = checkpoint_as_table(_shortcut_within_batches(links))[0].distinct()
+        open_parents, still_open = checkpoint_as_table(_open_parents(links))
+        finished.append(lookup(links, open_parents, ["parent"], "left_anti") if still_open else links)
+        if not still_open:
+            return reduce(DataFrame.union, finished).withColumnRenamed("parent", "component")
+        unfinished = checkpoint(lookup(links, open_parents, ["parent"], "left_semi"))
+        links = _small_star(checkpoint(_large_star(unfinished)))
+
+
+def _open_parents(links: DataFrame) -> DataFrame:
+    """Return the centres of the stars that share a node with another star."""
+    places = links.union(links.select("parent", "parent"))
+    shared = places.groupBy("node").agg((F.min("parent") != F.max("parent")).alias("shared")).where("shared")
+    return lookup(places, shared, ["node"], "left_semi").select("parent").distinct()
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -47,12 +47,14 @@ def link_borrowers(uploads: DataFrame) -> DataFrame:
     """Group the reports that are connected by shared identities, through any chain of former names.
 
     Each report is linked only to the first report of each of its identities, never to all the others.
+    Sorting the links by birth date and first name puts those of one borrower side by side.
     """
     identities = F.array_compact(F.transform(names(), identity)).alias("identities")
     reports = checkpoint(usable_reports(uploads, [*NAME_FIELDS, BIRTH_FIELD]).select("upload_id", identities))
     claims = reports.select("upload_id", F.explode("identities").alias("identity"))
     founders = claims.groupBy("identity").agg(F.min("upload_id").alias("founder"))
-    groups = connected_components(lookup(claims, founders, ["identity"]).select("upload_id", "founder").distinct())
+    links = lookup(claims, founders, ["identity"]).where("upload_id != founder")
+    groups = connected_components(links.orderBy("identity", "upload_id").select("upload_id", "founder"))
     assigned = reports.join(groups.toDF("upload_id", "component"), "upload_id", "left").select(
         "upload_id", F.coalesce("component", "upload_id").alias("borrower_id")
     )

@@ -17,7 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # What a member is told, in the order in which it comes within a turn. ``value`` is given for each.
 MONTH_ROOM = 0  # discs left under the monthly limit
 AT_ONCE = 1  # discs allowed at once
-HOLDS = 2  # copies held of ``dvd_id``; null stands for all open rentals that no action names
+HOLDS = 2  # copies held of ``dvd_id``; an open rental without a title holds 0 copies of null
 QUEUED = 3  # position of ``dvd_id``
 STOCK_NEWS = 4  # 1 if ``dvd_id`` is on the shelf at this turn, else 0
 ACTS = 5  # 1 if the action returns ``dvd_id``, else 0
@@ -64,11 +64,8 @@ def _walk(facts: Iterable[tuple]) -> Iterator[tuple]:
 
 
 def _allowance(limits: dict, held: dict) -> int:
-    month_room, at_once = limits.get(MONTH_ROOM), limits.get(AT_ONCE)
-    if not held or month_room is None or at_once is None or len(held) > at_once:
-        return 0
-    hand_room = at_once - sum(held.values())
-    return 0 if hand_room == month_room else max(0, min(hand_room, month_room))
+    month_room, hand_room = limits[MONTH_ROOM], limits[AT_ONCE] - sum(held.values())
+    return 0 if not held or hand_room == month_room else max(0, min(hand_room, month_room))
 
 
 def _refill(queue: dict, on_shelf: dict, allowance: int) -> list[tuple]:

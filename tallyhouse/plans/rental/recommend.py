@@ -19,7 +19,7 @@ PLACES_PER_BLOCK = 10_000
 
 
 def recommend_titles(
-    rentals: DataFrame, dvds: DataFrame, places: int = 5, tastes: int = 12, passes: int = 2
+    rentals: DataFrame, dvds: DataFrame, places: int = 5, tastes: int = 12, passes: int = 1
 ) -> DataFrame:
     """Return each member's ``places`` best scoring titles among those in stock that only others have rented.
 

@@ -8,6 +8,9 @@ Members affect one another only through the stock of titles, so the replay alter
 Members who went by wrong news go again with the right news. The earliest mistake can only move later, so
 the passes end, and a replay without a mistake is the serial one. The number of passes is the length of the
 longest chain of members affecting one another, not the number of actions.
+
+Until a member has room for a disc, nothing they do depends on the stock. Those actions, which are nearly all
+of an account that is far over its limits, are settled by joins beforehand.
 """
 
 import logging
@@ -26,7 +29,10 @@ from tallyhouse.plans.rental.actions import (
     ACTION_ORDER,
     NOT_HELD,
     RETURN_CODE,
+    RETURNED,
     accepted_outcome,
+    classify_actions,
+    is_refused,
     is_unreturned,
     turn,
     unseen_actions,
@@ -39,7 +45,7 @@ from tallyhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# A title has at most two steps in a turn, so this bounds what one task sees of the most wanted title.
+# A member has one action and a title at most two steps in a turn, so this bounds a slice of either.
 TURNS_PER_SLICE = 100_000
 
 
@@ -53,21 +59,65 @@ def replay_actions(
 ) -> DataFrame:
     """Apply the actions that the store has not seen one by one, and return all rentals it has made so far."""
     tables = current_tables(opening, store)
-    turns, turn_count = checkpoint_as_table(
-        number_rows(unseen_actions(actions, store).distinct(), [], ACTION_ORDER, "turn_no")
-    )
+    numbered = number_rows(unseen_actions(actions, store).distinct(), [], ACTION_ORDER, "turn_no")
+    turns, turn_count = checkpoint_as_table(numbered)
     if turn_count or not store.folders(NEW_RENTALS):
         slice_of = F.floor(F.col("turn_no") / turns_per_slice) if turn_count > turns_per_slice else None
-        steps = _settle(checkpoint(_opening_facts(turns, tables.of_members(turns), run_time)), slice_of)
-        commit_batch(tables, checkpoint(_outcomes(turns, steps)), _picks(turns, steps), store, run_time, label)
+        acting = tables.of_members(turns)
+        turns = checkpoint(_as_if_never_refilled(turns, acting, run_time, slice_of))
+        steps = _settle(_settled_returns(turns, tables.dvds), checkpoint(_opening_facts(turns, acting)), slice_of)
+        checked = checkpoint(_with_outcomes(turns, steps).select(*actions.columns, "outcome"))
+        commit_batch(tables, checked, _picks(turns, steps), store, run_time, label)
     return store.appended(NEW_RENTALS)
 
 
-def _settle(facts: DataFrame, slice_of: Column | None) -> DataFrame:
-    """Return the steps of all members once none of them goes by wrong news."""
+def _as_if_never_refilled(
+    turns: DataFrame, tables: RentalTables, run_time: datetime, slice_of: Column | None
+) -> DataFrame:
+    """Add the member's limits, and the action's ``outcome`` if no disc were given out.
+
+    That is its true outcome until the member ``has_room``: from the action that first brings them under both
+    limits, their actions have to be walked.
+    """
+    limits = allowances(tables.members, tables.memberships, tables.rentals, run_time.date())
+    checked = lookup(classify_actions(turns, tables.rentals), _holdings(tables), PAIR, "left")
+    given_back = {"given_back": F.when(F.col("outcome") == RETURNED, F.col("copies"))}
+    counted = scan_slices(checked, ["member_id"], ["turn_no"], slice_of, given_back)
+    has_room = F.expr("month_room > 0 AND out_now - given_back < dvd_at_time").eqNullSafe(True)
+    return lookup(counted, limits, ["member_id"], "left").withColumn("has_room", has_room)
+
+
+def _settled_returns(turns: DataFrame, dvds: DataFrame) -> DataFrame:
+    """Give the returns of members without room as steps of no member: they restock the shelf in every pass."""
+    returns = turns.where(~F.col("has_room") & (F.col("outcome") == RETURNED))
+    return _with_opening_stock(returns.select("turn_no", F.lit(walk.RETURNS).alias("step"), "dvd_id"), dvds)
+
+
+def _opening_facts(turns: DataFrame, tables: RentalTables) -> DataFrame:
+    """Return each member's limits, discs and queue when they first have room, and their actions from then on.
+
+    An action on a title that the member neither holds nor waits for can only be refused, and is left out.
+    """
+    limits = turns.where("has_room").select("member_id", "month_room", "dvd_at_time").distinct()
+    gone = turns.where(~F.col("has_room") & (F.col("outcome") == RETURNED))
+    in_hand = _facts(_holdings(tables).join(gone, list(PAIR), "left_anti"), walk.HOLDS, "copies")
+    queued = _facts(queue_entries(tables.rental_queue), walk.QUEUED, "queue_position")
+    titles = lookup(in_hand.union(queued), limits, ["member_id"], "left_semi")
+    facts = [
+        _facts(limits, walk.MONTH_ROOM, "month_room"),
+        _facts(limits, walk.AT_ONCE, "dvd_at_time"),
+        titles,
+        _facts(lookup(turns.where("has_room"), titles, PAIR, "left_semi"), walk.ACTS, f"action_code <=> {RETURN_CODE}"),
+    ]
+    stocked = _with_opening_stock(reduce(DataFrame.union, facts), tables.dvds)
+    return stocked.where((F.col("kind") != walk.QUEUED) | F.col("opening_stock").isNotNull())
+
+
+def _settle(settled: DataFrame, facts: DataFrame, slice_of: Column | None) -> DataFrame:
+    """Return the ``settled`` steps and those of all walks, once no member goes by wrong news."""
     step = F.col("step")
     mistaken = F.when(F.col("on_shelf"), step == walk.MISSES).otherwise(step == walk.PICKS)
-    steps = _walk(facts)
+    steps = _walk(facts).unionByName(settled, allowMissingColumns=True)
     for pass_no in count(1):
         answered, mistakes = checkpoint_as_table(_with_shelf_state(steps, slice_of), F.count_if(mistaken))
         log.info("pass %d: %d steps went by wrong news", pass_no, mistakes)
@@ -79,44 +129,6 @@ def _settle(facts: DataFrame, slice_of: Column | None) -> DataFrame:
         steps = lookup(answered.drop("on_shelf"), again, ["member_id"], "left_anti").unionByName(redone)
 
 
-def _opening_facts(turns: DataFrame, tables: RentalTables, run_time: datetime) -> DataFrame:
-    """Return the plans, holdings, queues and actions of the members in ``tables``, cut down to what can matter.
-
-    An action on a title that the member neither holds nor waits for can only be refused. Discs on which
-    there is no action only take up room, and are summed under no title.
-    """
-    holdings = tables.rentals.where(is_unreturned()).groupBy(*PAIR).agg(F.count("dvd_id").alias("copies"))
-    queued = queue_entries(tables.rental_queue)
-    acts = lookup(turns, holdings.select(*PAIR).union(queued.select(*PAIR)), PAIR, "left_semi")
-    acted_on = turns.select(*PAIR, F.col("dvd_id").alias("acted_on")).distinct()
-    in_hand = (
-        holdings.join(acted_on, list(PAIR), "left")
-        .groupBy("member_id", F.col("acted_on").alias("dvd_id"))
-        .agg(F.sum("copies").alias("copies"))
-    )
-    limits = allowances(tables.members, tables.memberships, tables.rentals, run_time.date())
-    facts = [
-        _facts(limits, walk.MONTH_ROOM, "month_room"),
-        _facts(limits, walk.AT_ONCE, "dvd_at_time"),
-        _facts(in_hand, walk.HOLDS, "copies"),
-        _facts(queued, walk.QUEUED, "queue_position"),
-        _facts(acts, walk.ACTS, f"action_code <=> {RETURN_CODE}"),
-    ]
-    stock = tables.dvds.select("dvd_id", F.col("dvd_quantity_on_hand").cast("bigint").alias("opening_stock"))
-    return (
-        reduce(DataFrame.unionByName, facts)
-        .drop("opening_stock")
-        .join(stock, "dvd_id", "left")
-        .where((F.col("kind") != walk.QUEUED) | F.col("opening_stock").isNotNull())
-    )
-
-
-def _facts(rows: DataFrame, kind: int, value: str) -> DataFrame:
-    """Shape rows as facts of one kind. What they lack is null, and a null turn sorts before all actions."""
-    sources = {**{name: name for name in rows.columns}, "kind": kind, "value": value}
-    return rows.selectExpr(*(f"bigint({sources.get(name, 'NULL')}) AS {name}" for name in walk.FACT_COLUMNS))
-
-
 def _walk(facts: DataFrame) -> DataFrame:
     in_order = facts.repartition("member_id").sortWithinPartitions(*walk.FACT_COLUMNS)
     return in_order.mapInArrow(walk.walk_members, ", ".join(f"{name} bigint" for name in walk.STEP_COLUMNS))
@@ -140,10 +152,11 @@ def _with_shelf_state(steps: DataFrame, slice_of: Column | None) -> DataFrame:
     return peaked.select(*walk.STEP_COLUMNS, (excess < F.greatest("peak_excess", F.lit(0))).alias("on_shelf"))
 
 
-def _outcomes(turns: DataFrame, steps: DataFrame) -> DataFrame:
-    accepted = steps.where(F.col("step").isin(walk.KEEPS, walk.RETURNS)).select("turn_no", "step")
-    outcome = F.when(F.col("step").isNull(), NOT_HELD).otherwise(accepted_outcome())
-    return turns.join(accepted, "turn_no", "left").withColumn("outcome", outcome).drop("turn_no", "step")
+def _with_outcomes(turns: DataFrame, steps: DataFrame) -> DataFrame:
+    walked = steps.where(F.col("step").isin(walk.KEEPS, walk.RETURNS)).select("turn_no", "step")
+    accepted = F.when(F.col("has_room"), F.isnotnull("step")).otherwise(~is_refused())
+    outcome = F.when(accepted, accepted_outcome()).otherwise(NOT_HELD)
+    return turns.join(walked, "turn_no", "left").withColumn("outcome", outcome)
 
 
 def _picks(turns: DataFrame, steps: DataFrame) -> DataFrame:
@@ -155,3 +168,18 @@ def _picks(turns: DataFrame, steps: DataFrame) -> DataFrame:
         .join(turns.select("turn_no", turn().alias("turn")), "turn_no")
         .select(*PAIR, "turn", F.col("pick_no").cast("int"), came_back.alias("came_back"))
     )
+
+
+def _holdings(tables: RentalTables) -> DataFrame:
+    return tables.rentals.where(is_unreturned()).groupBy(*PAIR).agg(F.count("dvd_id").alias("copies"))
+
+
+def _with_opening_stock(rows: DataFrame, dvds: DataFrame) -> DataFrame:
+    stock = dvds.select("dvd_id", F.col("dvd_quantity_on_hand").cast("bigint").alias("opening_stock"))
+    return lookup(rows.drop("opening_stock"), stock, ["dvd_id"], "left")
+
+
+def _facts(rows: DataFrame, kind: int, value: str) -> DataFrame:
+    """Shape rows as facts of one kind. What they lack is null, and a null turn sorts before all actions."""
+    sources = {**{name: name for name in rows.columns}, "kind": kind, "value": value}
+    return rows.selectExpr(*(f"bigint({sources.get(name, 'NULL')}) AS {name}" for name in walk.FACT_COLUMNS))
