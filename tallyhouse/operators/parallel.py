@@ -23,10 +23,8 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Sequ
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Share a scan out before costly per-row work, but only if it has fewer splits than there are cores.
 
-    Text that compresses well can put hours of parsing into a handful of splits. A large table has splits
+    Text that compresses well can put a lot of parsing into a handful of splits. A large table has splits
     enough and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() * 2 > cores:
-        return scan
-    return scan.repartition(cores, unique_key)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, unique_key)

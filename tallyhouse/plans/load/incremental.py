@@ -29,6 +29,8 @@ from tallyhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+LOADED_ON = "_loaded_on"
+
 
 class Step(Enum):
     """The points of a run at which something new has been stored."""
@@ -90,12 +92,12 @@ class TableCopy:
         return self._fetched
 
     def main_table(self) -> DataFrame:
-        """Read the main table: the ``event_date`` of the run that brought each row, then the layout's columns."""
+        """Read the main table: the date of the run that brought each row, then the layout's columns."""
         rows = self.target.rows()
         if rows is not None:
             return rows
         columns = ", ".join(f"{quoted(field.name)} {field.type}" for field in self.layout.fields)
-        return self.spark.createDataFrame([], f"event_date date, {columns}")
+        return self.spark.createDataFrame([], f"{LOADED_ON} date, {columns}")
 
     def _steps(self, run_date: date) -> Iterator[Step]:
         mark = self.target.mark()
@@ -114,7 +116,7 @@ class TableCopy:
     def _load(self, batch: ArchiveBatch) -> Iterator[Step]:
         """Stage a batch and append it to the main table. One bad line stops all of it, and is quarantined."""
         checked = Observation()
-        parsed = staging_rows(batch.lines(self.spark), self.layout)
+        parsed = staging_rows(batch.lines(self.spark).withColumnRenamed("event_date", LOADED_ON), self.layout)
         staged = self.target.stage(parsed.observe(checked, F.count(REJECTION).alias("bad_lines")))
         if checked.get["bad_lines"]:
             self.target.store.commit({REJECTED: rejected(staged, self.layout)}, label="rolled_back")

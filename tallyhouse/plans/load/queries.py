@@ -10,7 +10,7 @@ from tallyhouse.operators.columns import standardize_timestamps
 from tallyhouse.operators.ordered import highest_key, latest_per_key
 from tallyhouse.operators.parallel import spread
 from tallyhouse.plans.load import audits, backlog, staging, upsert
-from tallyhouse.plans.load.incremental import Source, Step, TableCopy, run_incremental
+from tallyhouse.plans.load.incremental import LOADED_ON, Source, Step, TableCopy, run_incremental
 from tallyhouse.plans.load.tickets import TICKET_LAYOUT, TICKET_VERSION, TICKET_WIDTHS
 from tallyhouse.plans.load.warehouse import MAIN, WarehouseTable
 from tallyhouse.sources.folders import new_workspace
@@ -40,8 +40,9 @@ def incremental_load_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     run_incremental(spark, sources, root, RUN_DATE)
 
     def loaded(source: Source) -> DataFrame:
-        identity = F.lit(source.name).alias("table_name"), F.col(source.key).alias("id")
-        return TableCopy(spark, source, root).main_table().select(*identity, "event_date", "created_at", "updated_at")
+        main = TableCopy(spark, source, root).main_table()
+        named = main.withColumnsRenamed({source.key: "id", LOADED_ON: "event_date"})
+        return named.select(F.lit(source.name).alias("table_name"), "id", "event_date", "created_at", "updated_at")
 
     return reduce(DataFrame.unionByName, map(loaded, sources))
 

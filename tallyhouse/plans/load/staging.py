@@ -66,6 +66,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     JSON lets an object name a field twice, and the last counts. Spark has only a session setting for that,
     which this turns on.
     """
+    if taken := [field.name for field in layout.fields if field.name in lines.columns]:
+        raise ValueError(f"the lines already have the columns {taken}; map those fields to other names")
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     texts = {field.name: F.col(f"{_TEXTS}.{quoted(field.name)}") for field in layout.fields}
     values = F.struct(*(_value(field, texts[field.name]).alias(field.name) for field in layout.fields))

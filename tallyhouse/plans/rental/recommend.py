@@ -4,6 +4,8 @@ Members are clustered into a fixed number of tastes, and a title scores the shar
 rented it. Nothing pairs titles with titles or members with all titles: the work is linear in the rentals.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,25 @@ PRIOR_MEMBERS = 20
 PLACES_PER_BLOCK = 10_000
 
 
+class TasteModel(NamedTuple):
+    """Who has which taste, and what each taste rents.
+
+    ``members`` has each member's ``taste``, number of ``titles``, and ``weight`` in the taste's scores.
+    ``titles`` has each title's ``overall`` share of members, and its ``scores``: its share within each taste.
+    """
+
+    members: DataFrame
+    titles: DataFrame
+
+
+def learn_tastes(history: DataFrame, tastes: int, passes: int) -> TasteModel:
+    """Cluster the members in a table of distinct members and titles, reassigning them ``passes`` times."""
+    model = _fit(history, _seed_tastes(history, tastes), tastes)
+    for _ in range(passes):
+        model = _fit(history, _closest_tastes(history, model, tastes), tastes)
+    return model
+
+
 def recommend_titles(
     rentals: DataFrame, dvds: DataFrame, places: int = 5, tastes: int = 12, passes: int = 1
 ) -> DataFrame:
@@ -25,29 +46,17 @@ def recommend_titles(
 
     The top is exact: a member who has rented n titles finds it within their taste's first n + ``places``.
     """
-    history = checkpoint(rentals.where(F.col("dvd_id").isNotNull()).select(*PAIR).distinct())
-    members = _seed_tastes(history, tastes)
-    for _ in range(passes):
-        members = _closest_tastes(history, members, tastes)
-
-    in_stock = dvds.where(F.col("dvd_quantity_on_hand") >= 1).select("dvd_id")
-    members, profiles = _title_profiles(history, members, tastes)
-    scored = profiles.join(in_stock, "dvd_id").select("dvd_id", F.posexplode("scores").alias("taste", "score"))
+    history = checkpoint(rentals.select(*PAIR).dropna().distinct())
+    model = learn_tastes(history, tastes, passes)
+    in_stock = model.titles.join(dvds.where(F.col("dvd_quantity_on_hand") >= 1), "dvd_id", "left_semi")
+    scored = in_stock.select("dvd_id", F.posexplode("scores").alias("taste", "score"))
     charts = number_rows(scored, ["taste"], [F.desc("score"), "dvd_id"], "chart_place")
-    candidates = lookup(_chart_places(members, places), charts, ["taste", "chart_place"])
+    candidates = lookup(_chart_places(model.members, places), charts, ["taste", "chart_place"])
     unseen = candidates.join(history, list(PAIR), "left_anti")
     best = first_per_key(unseen, ["member_id"], ["chart_place"], places, "place")
     return best.select("member_id", "place", "dvd_id", "score")
 
 
-def _chart_places(members: DataFrame, places: int) -> DataFrame:
-    """List the chart places to try for each member, in blocks so that a very long list is shared among tasks."""
-    last = F.col("titles") + places
-    blocks = members.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_BLOCK))))
-    block = F.sequence("start", F.least(F.col("start") + PLACES_PER_BLOCK - 1, last))
-    return blocks.repartition("member_id", "start").withColumn("chart_place", F.explode(block))
-
-
 def _seed_tastes(history: DataFrame, tastes: int) -> DataFrame:
     """Found one taste on each of the most rented titles; a member starts in the rarest that they rented."""
     leaders = history.groupBy("dvd_id").count().orderBy(F.desc("count"), "dvd_id").take(tastes)
@@ -56,28 +65,36 @@ def _seed_tastes(history: DataFrame, tastes: int) -> DataFrame:
     return history.groupBy("member_id").agg(taste.alias("taste"), F.count("*").alias("titles"))
 
 
-def _title_profiles(history: DataFrame, members: DataFrame, tastes: int) -> tuple[DataFrame, DataFrame]:
-    """Return the members, checkpointed and with their ``weight`` in their taste, and each title's ``scores``."""
-    in_taste = [f"count_if(taste = {taste})" for taste in range(tastes)]
-    members, (everyone, *sizes) = checkpoint_measuring(members, F.expr(f"array(count(*), {', '.join(in_taste)})"))
-    weights = [1 / (size + PRIOR_MEMBERS) for size in sizes]
-    overall = f"count(*) / {max(everyone, 1)}"
-    scores = (f"({renters} + {PRIOR_MEMBERS} * {overall}) * {weight}D" for renters, weight in zip(in_taste, weights))
-    profiles = (
+def _fit(history: DataFrame, members: DataFrame, tastes: int) -> TasteModel:
+    """Score the titles for a given assignment of members to tastes."""
+    per_taste = F.array(*(F.expr(f"count_if(taste = {taste})") for taste in range(tastes)))
+    members, (*sizes, everyone) = checkpoint_measuring(members, F.array_append(per_taste, F.count("*")))
+    weights = F.lit([1 / (size + PRIOR_MEMBERS) for size in sizes])
+    scores = F.zip_with("renters", weights, lambda n, weight: (n + PRIOR_MEMBERS * F.col("overall")) * weight)
+    titles = (
         lookup(history, members, ["member_id"])
         .groupBy("dvd_id")
-        .agg(F.expr(overall).alias("overall"), F.expr(f"array({', '.join(scores)})").alias("scores"))
+        .agg((F.count("*") / everyone).alias("overall"), per_taste.alias("renters"))
+        .select("dvd_id", "overall", scores.alias("scores"))
     )
-    return members.withColumn("weight", F.get(F.lit(weights), "taste")), profiles
+    return TasteModel(members.withColumn("weight", F.get(weights, "taste")), titles)
 
 
-def _closest_tastes(history: DataFrame, members: DataFrame, tastes: int) -> DataFrame:
+def _closest_tastes(history: DataFrame, model: TasteModel, tastes: int) -> DataFrame:
     """Move each member to the taste whose other members most exceed the average in renting their titles."""
-    members, profiles = _title_profiles(history, members, tastes)
-    lifts = ", ".join(f"sum((scores[{n}] - if(taste <=> {n}, weight, 0)) / overall)" for n in range(tastes))
+    lifts = (F.expr(f"sum((scores[{n}] - if(taste <=> {n}, weight, 0)) / overall)") for n in range(tastes))
+    best = (F.array_position("lifts", F.array_max("lifts")) - 1).cast("int")
     return (
-        lookup(lookup(history, members, ["member_id"]), profiles, ["dvd_id"])
+        lookup(lookup(history, model.members, ["member_id"]), model.titles, ["dvd_id"])
         .groupBy("member_id")
-        .agg(F.expr(f"array({lifts})").alias("lifts"), F.count("*").alias("titles"))
-        .select("member_id", (F.array_position("lifts", F.array_max("lifts")) - 1).cast("int").alias("taste"), "titles")
+        .agg(F.array(*lifts).alias("lifts"), F.count("*").alias("titles"))
+        .select("member_id", best.alias("taste"), "titles")
     )
+
+
+def _chart_places(members: DataFrame, places: int) -> DataFrame:
+    """List the chart places to try for each member, in blocks so that a very long list is shared among tasks."""
+    last = F.col("titles") + places
+    blocks = members.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_BLOCK))))
+    block = F.sequence("start", F.least(F.col("start") + PLACES_PER_BLOCK - 1, last))
+    return blocks.repartition("member_id", "start").withColumn("chart_place", F.explode(block))

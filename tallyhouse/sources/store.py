@@ -22,7 +22,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._schemas: dict[str, StructType] = {}
+        self._last_schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Store":
@@ -40,7 +40,7 @@ class Store:
         folder = f"{number:08d}-{_checked(label)}"
         with published_as(self.spark, f"{self.path}/{folder}") as draft:
             run_together(self.spark, lambda name: writers[name].save(f"{draft}/{name}"), list(writers))
-        self._schemas |= {f"{folder}/{name}": t.schema for name, t in tables.items() if isinstance(t, DataFrame)}
+        self._last_schemas = {f"{folder}/{name}": t.schema for name, t in tables.items() if isinstance(t, DataFrame)}
 
     def has_commit(self, label: str) -> bool:
         """Tell whether a step with this label went through, so that a replay can skip it."""
@@ -74,7 +74,7 @@ class Store:
         """Read folders with the columns of the last, so that columns added over time are null in older rows."""
         if not folders:
             return None
-        known = self._schemas.get("/".join(folders[-1].split("/")[-2:]))
+        known = self._last_schemas.get("/".join(folders[-1].split("/")[-2:]))
         return self.spark.read.schema(known or self.spark.read.parquet(folders[-1]).schema).parquet(*folders)
 
 

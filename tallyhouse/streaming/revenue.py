@@ -27,7 +27,11 @@ def stream_daily_revenue(
 ) -> None:
     """Keep the store's daily table current. The stream's state is one row per calendar day."""
     days = daily_totals(charges, rules).withColumn("expected", rules.expected_revenue(F.col("orders")))
-    run_stream(days, store, lambda table, label: store.commit({DAILY: table}, label), every, "complete")
+
+    def replace_table(table: DataFrame, label: str) -> None:
+        store.commit({DAILY: table}, label)
+
+    run_stream(days, store, replace_table, every, "complete", state_partitions=4)
 
 
 def stream_hourly_revenue(charges: DataFrame, store: Store, every: str | None = None) -> None:

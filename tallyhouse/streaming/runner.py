@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.session import session_settings
 from tallyhouse.sources.store import Store
 
 
@@ -13,12 +14,16 @@ def run_stream(
     apply_batch: Callable[[DataFrame, str], None],
     every: str | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Handle what has arrived since the last run and return; with ``every``, as ``"1 minute"``, keep running.
 
     ``apply_batch`` gets each batch and a label, and must make one commit under that label. Spark's progress
     is saved inside the store. If a run dies between the commit and the saving, Spark offers the batch again
     and the label shows that it is done.
+
+    A stream keeps one state store per shuffle partition and saves each for every batch. ``state_partitions``
+    sets their number for a stream whose state is known to be small.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -31,4 +36,7 @@ def run_stream(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.path}/_progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.foreachBatch(apply_once).start().awaitTermination()
+    own_settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with session_settings(stream.sparkSession, own_settings):
+        query = writer.foreachBatch(apply_once).start()
+    query.awaitTermination()

@@ -2,9 +2,9 @@
 
 import pytest
 
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, session_settings
 from tallyhouse.sources.store import Store
-from tests.support import data_folder, session_settings
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")

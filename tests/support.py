@@ -3,8 +3,8 @@
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import session_settings
+
 
 def data_folder(scale: str) -> str:
     """Return the folder of the sample tables at one scale."""
@@ -28,22 +30,6 @@ def table(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Assert that two results hold the same rows in any order; floats may differ in their last digits."""
     left, right = (

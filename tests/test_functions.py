@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import arrays, dates, numbers, sql_macros, text
-from tests.support import session_settings, table
+from tallyhouse.session import session_settings
+from tests.support import table
 
 codecs.register_error("caret", lambda error: ("^", error.start + 1))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.load import audits, backlog, queries, sql, staging, upsert
-from tallyhouse.plans.load.incremental import LoadError, Source, TableCopy, run_incremental
+from tallyhouse.plans.load.incremental import LOADED_ON, LoadError, Source, TableCopy, run_incremental
 from tallyhouse.plans.load.run_log import RUN_LOG
 from tallyhouse.plans.load.staging import REJECTED, Field, Layout
 from tallyhouse.plans.load.tickets import TICKET_LAYOUT
@@ -178,19 +178,19 @@ def test_one_bad_value_rolls_the_whole_batch_back(spark, tmp_path):
     assert copy.main_table().isEmpty()
     assert_rows(copy.target.store.latest(REJECTED), [(MONDAY, "bad_value", b'{"id":3,"size":150}')])
     copy.run(TUESDAY)
-    assert_rows(copy.main_table().drop("event_date"), rows)
+    assert_rows(copy.main_table().drop(LOADED_ON), rows)
 
 
 def test_all_column_types_survive_the_archive(spark, tmp_path):
     rows = spark.sql(
-        """SELECT 1 AS id, true AS flag, 0.1D AS ratio, 1e300 AS huge, DATE '2024-02-29' AS day, X'00FF' AS bytes,
+        """SELECT 1 AS id, true AS flag, 0.1D AS ratio, 1e300 AS huge, DATE '2024-02-29' AS event_date, X'00FF' AS bin,
                   TIMESTAMP '2024-11-03 06:30:00Z' AS instant, array(1, NULL) AS list, struct('a' AS b) AS nested,
                   map('k', 1) AS pairs, 12345678901234567890.123456789BD AS exact, ' text' AS `odd.name`"""
     )
     copy = TableCopy(spark, Source("everything", rows), str(tmp_path))
     copy.run(MONDAY)
-    assert copy.main_table().drop("event_date").dtypes == rows.dtypes
-    assert_rows(copy.main_table().drop("event_date"), rows)
+    assert copy.main_table().drop(LOADED_ON).dtypes == rows.dtypes
+    assert_rows(copy.main_table().drop(LOADED_ON), rows)
 
 
 def test_copying_from_a_database(spark, tmp_path):

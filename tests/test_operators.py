@@ -10,7 +10,8 @@ from tallyhouse.operators import columns, ordered
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frequent import frequent_keys
 from tallyhouse.operators.joins import left_join_children, lookup
-from tests.support import assert_rows, physical_plan, session_settings, table
+from tallyhouse.session import session_settings
+from tests.support import assert_rows, physical_plan, table
 
 SPLIT_SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,

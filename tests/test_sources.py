@@ -9,12 +9,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.session import session_settings
 from tallyhouse.sources.catalog import materialize
 from tallyhouse.sources.database import DatabaseTable
 from tallyhouse.sources.folders import new_workspace, shared_folder
 from tallyhouse.sources.json_archive import ArchiveBatch, read_archive_lines
 from tallyhouse.sources.xml_text import Marker, parse_xml
-from tests.support import assert_rows, physical_plan, session_settings, table
+from tests.support import assert_rows, physical_plan, table
 
 
 def failing(spark):
