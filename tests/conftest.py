@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xms2g -Dderby.system.home={scratch}",
         },
     )
     session.sparkContext.setLogLevel("OFF")
