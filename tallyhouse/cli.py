@@ -142,7 +142,7 @@ OPTIONS = {
     "--tables": {"required": True, "help": "the folder of the service's Parquet tables"},
     "--discounts": {"required": True, "help": "Parquet table of invoice discounts"},
     "--epoch-unit": {"choices": list(EPOCH_UNITS), "default": "s", "help": "the unit of the sources' times"},
-    "--name": {"required": True, "choices": list(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "--name": {"required": True, "choices": list(QUERIES), "metavar": "NAME", "help": "one of the queries below"},
 }
 
 
@@ -173,6 +173,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(rental_posting_stream, "landing folder of actions", "--tables", "--every")
     add(rental_refill_stream, "landing folder of actions", "--tables", "--every")
     add(query, "folder of Parquet tables", "--name")
+    summaries = (f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
+    jobs.choices["query"].epilog = "\n".join(summaries)
+    jobs.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

@@ -29,7 +29,8 @@ def process_actions(
     once, in the order of their first, after all of the batch's returns are back on the shelf.
     """
     tables = current_tables(opening, store)
-    checked, fresh = checkpoint_as_table(classify_actions(unseen_actions(actions, store), tables.rentals))
+    held = tables.of_members(actions).rentals
+    checked, fresh = checkpoint_as_table(classify_actions(unseen_actions(actions, store), held))
     if fresh or not store.folders(NEW_RENTALS):
         picks = _refill(checked.where(~is_refused()), tables, run_time).withColumn("came_back", F.lit(False))
         commit_batch(tables, checked, picks, store, run_time, label, write_tables)

@@ -51,7 +51,8 @@ def commit_batch(
     ``picks`` are the discs given out: member, title, the ``turn`` of the action that led to it, ``pick_no``,
     and whether the disc ``came_back`` within the batch.
     """
-    last_rental_id, now = highest_key(tables.rentals, "rental_id"), timestamp_literal(run_time)
+    last_rental_id = highest_key(store.latest(NEW_RENTALS), "rental_id") or highest_key(tables.rentals, "rental_id")
+    now = timestamp_literal(run_time)
     made = checkpoint(
         number_rows(picks, [], ["turn", "pick_no"], "rental_id", last_rental_id)
         .join(tables.dvds, "dvd_id")

@@ -36,7 +36,8 @@ def stream_postings(actions: DataFrame, rentals: DataFrame, store: Store, every:
     """
 
     def post(batch: DataFrame, label: str) -> None:
-        held = held_pairs(rentals).withColumn("outcome", F.lit("held"))
+        concerned = lookup(rentals, batch.select(*PAIR).distinct(), PAIR, "left_semi")
+        held = held_pairs(concerned).withColumn("outcome", F.lit("held"))
         checked = lookup(unseen_actions(batch.distinct(), store), held, PAIR, "left")
         new = checkpoint(checked.fillna(NOT_HELD, "outcome"))
         relevant, postings = new.where(~is_refused()), store.latest(POSTINGS)
