@@ -3,7 +3,8 @@
 import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -30,6 +31,20 @@ def table(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+class Collected(list):
+    """The rows of a result, with the names of its columns."""
+
+    def __init__(self, result: DataFrame):
+        super().__init__(result.collect())
+        self.columns = result.columns
+
+
+def run_queries(spark: SparkSession, folder: str, queries: Iterable[Callable]) -> dict[Callable, Future]:
+    """Run queries side by side, since each leaves most cores idle; a query's error is raised by its ``result()``."""
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda run: Collected(run(spark, folder)), query) for query in queries}
+
+
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Assert that two results hold the same rows in any order; floats may differ in their last digits."""
     left, right = (
@@ -41,7 +56,7 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     assert len(left) == len(right), f"found {len(left)} rows, expected {len(right)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | Collected, sql: str, folder: str) -> None:
     """Assert that a result has the columns and rows that DuckDB gives for ``sql`` over the folder's tables."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):

@@ -23,11 +23,12 @@ from tests.support import (
     assert_rows,
     data_folder,
     physical_plan,
+    run_queries,
     table,
     write_tables,
 )
 
-CHECKED_BY_HAND = [name for name in vars(by_hand) if name.startswith("credit_")]
+BY_HAND = {getattr(queries, name): function for name, function in vars(by_hand).items() if name.startswith("credit_")}
 
 
 def read_by_hand(spark, folder):
@@ -61,10 +62,14 @@ def files(request, spark):
     return folder, read_by_hand(spark, folder)
 
 
-@pytest.mark.parametrize("name", CHECKED_BY_HAND)
-def test_query_equals_reading_by_hand(spark, files, name):
-    folder, uploads = files
-    assert_rows(getattr(queries, name)(spark, folder), getattr(by_hand, name)(uploads))
+@pytest.fixture(scope="module")
+def results(spark, files):
+    return run_queries(spark, files[0], BY_HAND)
+
+
+@pytest.mark.parametrize("query", BY_HAND, ids=lambda query: query.__name__)
+def test_query_equals_reading_by_hand(files, results, query):
+    assert_rows(results[query].result(), BY_HAND[query](files[1]))
 
 
 def test_cleanup_equals_sql(spark, files):

@@ -13,7 +13,7 @@ from tallyhouse.plans.invoice import billing, late_payment, model, queries, sql
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.streaming.revenue import CHARGE_SCHEMA
 from tests.charge_rows import odd_charges
-from tests.support import assert_matches_sql, assert_quantile, assert_rows, table, write_tables
+from tests.support import assert_matches_sql, assert_quantile, assert_rows, run_queries, table, write_tables
 
 WITH_SQL = {
     queries.invoice_model_table: sql.MODEL_TABLE,
@@ -76,14 +76,19 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    return run_queries(spark, folder, WITH_SQL)
+
+
 @pytest.fixture
 def sources(spark, odd_folder):
     return read_tables(spark, odd_folder, "invoices", "invoice_discounts")
 
 
 @pytest.mark.parametrize("query", WITH_SQL, ids=lambda query: query.__name__)
-def test_query_equals_sql(spark, folder, query):
-    assert_matches_sql(query(spark, folder), WITH_SQL[query], folder)
+def test_query_equals_sql(folder, results, query):
+    assert_matches_sql(results[query].result(), WITH_SQL[query], folder)
 
 
 def test_new_source_columns_pass_through(sources):

@@ -17,7 +17,7 @@ from tallyhouse.sources.database import DatabaseTable
 from tallyhouse.sources.json_archive import read_archive_lines
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.landed import LINE_SCHEMA
-from tests.support import assert_matches_sql, assert_rows, physical_plan, table, write_tables
+from tests.support import assert_matches_sql, assert_rows, physical_plan, run_queries, table, write_tables
 from tests.ticket_rows import MEMBER_SCHEMA, ODD_LINES, ODD_TICKETS, TICKET_SCHEMA, landed
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -58,6 +58,11 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    return run_queries(spark, folder, WITH_SQL)
+
+
 def numbers(spark, up_to):
     return Source("numbers", spark.range(1, up_to + 1))
 
@@ -68,8 +73,8 @@ def archived_ids(spark, root):
 
 
 @pytest.mark.parametrize("query", WITH_SQL, ids=lambda query: query.__name__)
-def test_query_equals_sql(spark, folder, query):
-    assert_matches_sql(query(spark, folder), WITH_SQL[query], folder)
+def test_query_equals_sql(folder, results, query):
+    assert_matches_sql(results[query].result(), WITH_SQL[query], folder)
 
 
 def test_lines_are_rejected_for_the_first_reason_that_applies(spark, store):

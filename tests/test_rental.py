@@ -10,7 +10,7 @@ from tallyhouse.plans.rental.member_functions import register_member_functions
 from tallyhouse.plans.rental.tables import ACCEPTED, DVDS, REFUSED
 from tallyhouse.sources.tables import read_table
 from tests.rental_by_hand import RUN_TIME, SCHEMAS, Service, assert_same_state, opening, random_tables
-from tests.support import assert_matches_sql, assert_rows, table, write_tables
+from tests.support import assert_matches_sql, assert_rows, run_queries, table, write_tables
 
 WITH_SQL = {
     queries.rental_next_in_stock: sql.NEXT_IN_STOCK,
@@ -39,13 +39,18 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    return run_queries(spark, folder, WITH_SQL)
+
+
 def read_all(spark, folder):
     return {name: read_table(spark, folder, name) for name in SCHEMAS}
 
 
 @pytest.mark.parametrize("query", WITH_SQL, ids=lambda query: query.__name__)
-def test_query_equals_sql(spark, folder, query):
-    assert_matches_sql(query(spark, folder), WITH_SQL[query], folder)
+def test_query_equals_sql(folder, results, query):
+    assert_matches_sql(results[query].result(), WITH_SQL[query], folder)
 
 
 @pytest.mark.parametrize(

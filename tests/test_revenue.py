@@ -12,7 +12,7 @@ from tallyhouse.plans.revenue import alert, customers, daily, duplicates, foreca
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.revenue import CHARGE_SCHEMA
 from tests.charge_rows import odd_charges
-from tests.support import assert_matches_sql, assert_rows, data_folder, physical_plan, table, write_tables
+from tests.support import assert_matches_sql, assert_rows, data_folder, physical_plan, run_queries, table, write_tables
 
 WITH_SQL = {
     queries.revenue_daily_local: sql.DAILY_LOCAL,
@@ -37,14 +37,19 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder):
+    return run_queries(spark, folder, WITH_SQL)
+
+
 def recurring(spark, charges):
     rows = [{"charge_id": n, "charge_date": at, "revenue": amount, "charge_type": "type1"} for n, at, amount in charges]
     return table(spark, CHARGE_SCHEMA, rows)
 
 
 @pytest.mark.parametrize("query", WITH_SQL, ids=lambda query: query.__name__)
-def test_query_equals_sql(spark, folder, query):
-    assert_matches_sql(query(spark, folder), WITH_SQL[query], folder)
+def test_query_equals_sql(folder, results, query):
+    assert_matches_sql(results[query].result(), WITH_SQL[query], folder)
 
 
 def test_daily_revenue_prunes_its_scan_and_shuffles_once(spark, sample):
