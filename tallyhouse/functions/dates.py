@@ -30,11 +30,6 @@ def as_utc(moment: datetime | None = None) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def epoch_seconds(moment: datetime) -> int:
-    """Return the whole seconds from the Unix epoch to ``moment``."""
-    return (as_utc(moment) - UNIX_EPOCH) // timedelta(seconds=1)
-
-
 def timestamp_literal(moment: datetime) -> Column:
     """Return ``moment`` as a zoneless UTC literal."""
     return F.lit(as_utc(moment).isoformat(" ")).cast("timestamp_ntz")

@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import epoch_seconds
+from tallyhouse.functions.dates import epoch_to_timestamp, timestamp_literal
 from tallyhouse.functions.numbers import or_zero, signed_log
 from tallyhouse.operators.lineage import checkpoint_measuring
 from tallyhouse.plans.invoice.billing import UNKNOWN, live_invoices
@@ -25,13 +25,12 @@ def predict_late_payment(invoices: DataFrame, train_before: datetime, due_before
     Features are hashed, so unseen channels and currencies need no dictionary. If history shows only one
     outcome, or there is none, every invoice gets the smoothed base rate.
     """
-    settled = live_invoices(invoices).where(
-        F.col("invoice_date").isNotNull() & (F.col("due_date") < epoch_seconds(due_before))
-    )
+    issued, due = epoch_to_timestamp(F.col("invoice_date")), epoch_to_timestamp(F.col("due_date"))
+    settled = live_invoices(invoices).where(issued.isNotNull() & (due < timestamp_literal(due_before)))
     described = settled.select(
         "id",
         F.coalesce(F.col("paid_at") > F.col("due_date"), F.lit(True)).alias("late"),
-        (F.col("invoice_date") < epoch_seconds(train_before)).alias("is_history"),
+        (issued < timestamp_literal(train_before)).alias("is_history"),
         *(F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN)).alias(name) for name in CATEGORIES),
         *(F.round(signed_log(or_zero(name)), 1).alias(name) for name in AMOUNTS),
     )

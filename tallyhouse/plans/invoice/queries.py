@@ -1,6 +1,5 @@
 """The invoice jobs, run on a folder that holds ``invoices``, ``invoice_discounts`` and ``revenue_charges``."""
 
-import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from tallyhouse.plans.invoice import billing, checks, late_payment, model, subsc
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table
 
+PREVIEW_TABLE = "invoice_model_preview"
 AGING_DATE = date(2025, 1, 1)
 FIRST_BUILD_TIME = datetime(2024, 10, 1)
 TRAINING_END, OUTCOMES_KNOWN_UNTIL = datetime(2024, 9, 1), datetime(2025, 1, 1)
@@ -23,9 +23,8 @@ def _sources(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def invoice_model_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The invoice model, built into a catalog table with a name of its own and read back."""
-    table = f"{model.MODEL}_{uuid.uuid4().hex}"
-    return model.rebuild_model(*_sources(spark, sf_dir), Store.scratch(spark, "invoice-model"), table)
+    """The invoice model, rebuilt into the catalog table ``invoice_model_preview`` and read back."""
+    return model.rebuild_model(*_sources(spark, sf_dir), Store.scratch(spark, "invoice-model"), PREVIEW_TABLE)
 
 
 def invoice_source_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ class _Declared:
 
     def add(self, path: str) -> "_Declared":
         step, _, rest = path.partition("/")
-        child = self.children.setdefault(step, _Declared(step.rstrip("*").split("|"), step.endswith("*")))
+        spellings = list(dict.fromkeys(step.rstrip("*").split("|")))
+        child = self.children.setdefault(step, _Declared(spellings, step.endswith("*")))
         return child.add(rest) if rest else child
 
     def descendants(self) -> Iterator["_Declared"]:

@@ -87,6 +87,7 @@ USABLE = [
         '<Snapshot TotalAccounts="006" OpenAccounts="2"/>',
     ),
     report(snapshot='<Snapshot TotalAccounts="40" totalClosedAccounts="1" OpenAccounts="3" DerogatoryAccounts="0"/>'),
+    report(snapshot='<Snapshot total_accounts="4" Open_Accounts="1"><utilization>05</utilization></Snapshot>'),
     report(snapshot='<Snapshot TotalAccounts="0" OpenAccounts="0" Utilization="00" LatePaymentPercentage="007"/>'),
     report(
         snapshot='<Snapshot TotalBalances="-120" AvailableCredit="9223372036854775808" '

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.credit import documents, models, queries, reports, sql, trade_lines
 from tallyhouse.plans.credit.snapshot import SNAPSHOT_FIELDS
+from tallyhouse.session import session_settings
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.xml_files import read_xml_files
 from tallyhouse.streaming.credit import UPLOAD_SCHEMA
@@ -99,6 +100,12 @@ def test_documents_keep_null_fields_and_a_rerun_adds_none(odd, store):
     assert [document["messages"] for document in stored if document["doc_name"] == "same"] == [{"3": 1}]
 
 
+def test_documents_are_the_same_in_a_case_sensitive_session(spark, odd_folder):
+    with session_settings(spark, {"spark.sql.caseSensitive": True}):
+        written = queries.credit_report_documents(spark, odd_folder)
+        assert_rows(written, by_hand.credit_report_documents(read_by_hand(spark, odd_folder)))
+
+
 def test_documents_from_a_folder_of_files(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     (inbox / "retry").mkdir(parents=True)

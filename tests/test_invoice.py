@@ -1,6 +1,7 @@
 """The invoice jobs against SQL, on the sample tables and on small ones full of odd values."""
 
 import random
+from calendar import timegm
 from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
@@ -8,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import SECONDS_PER_DAY, epoch_seconds
+from tallyhouse.functions.dates import CALENDAR_END, SECONDS_PER_DAY
 from tallyhouse.plans.invoice import billing, late_payment, model, queries, sql
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.streaming.revenue import CHARGE_SCHEMA
@@ -28,7 +29,7 @@ WITH_SQL = {
     queries.invoice_cohort_retention: sql.COHORT_RETENTION,
 }
 
-NEW_YEAR = epoch_seconds(datetime(2025, 1, 1))
+NEW_YEAR = timegm(datetime(2025, 1, 1).timetuple())
 EPOCHS = [NEW_YEAR - days * SECONDS_PER_DAY - early for days in (0, 30, 31, 60, 61, 90, 150, 200) for early in (0, 1)]
 EPOCH_COLUMNS = ("invoice_date", "generated_at", "due_date", "paid_at", "updated_at", "resource_version")
 
@@ -137,7 +138,7 @@ def test_every_later_invoice_is_scored_whatever_its_outcome(sources, train_befor
     def predict(invoices):
         return late_payment.predict_late_payment(invoices, train_before, datetime(2025, 1, 1))
 
-    is_later = F.col("invoice_date") >= epoch_seconds(train_before)
+    is_later = F.col("invoice_date").between(timegm(train_before.timetuple()), CALENDAR_END - 1)
     invoices = sources[0].withColumn("channel", F.when(is_later, "unseen").otherwise(F.col("channel")))
     scored = predict(invoices).where("late_probability BETWEEN 0 AND 1")
     due = billing.live_invoices(invoices).where(is_later & (F.col("due_date") < NEW_YEAR))
