@@ -26,7 +26,7 @@ from tallyhouse.plans.rental.replay import replay_actions
 from tallyhouse.plans.rental.tables import RENTALS, RentalTables
 from tallyhouse.plans.revenue import queries as revenue_queries
 from tallyhouse.plans.revenue.alert import send_alert
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, session_settings
 from tallyhouse.sources.json_archive import read_archive_lines
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table, stream_table
@@ -35,6 +35,9 @@ from tallyhouse.streaming import credit, landed, rental, revenue
 
 Arguments = argparse.Namespace
 
+# With this setting Spark's XML parser tells names apart by case itself, which saves a pass over the text.
+FAST_XML = {"spark.sql.caseSensitive": True}
+
 QUERIES = {
     name: function
     for module in (credit_queries, load_queries, invoice_queries, revenue_queries, rental_queries)
@@ -46,13 +49,15 @@ QUERIES = {
 def credit_documents(spark: SparkSession, args: Arguments) -> None:
     """Turn credit report files into one JSON document each."""
     uploads = read_xml_files(spark, args.input) if args.xml_files else spark.read.parquet(args.input)
-    write_documents(uploads, Store(spark, args.output), args.as_of or as_utc().date(), args.file_per_name)
+    with session_settings(spark, FAST_XML):
+        write_documents(uploads, Store(spark, args.output), args.as_of or as_utc().date(), args.file_per_name)
 
 
 def credit_stream(spark: SparkSession, args: Arguments) -> None:
     """Turn newly landed credit report files into documents."""
     uploads = stream_xml_files(spark, args.input) if args.xml_files else _landing(spark, args, credit.UPLOAD_SCHEMA)
-    credit.stream_documents(uploads, Store(spark, args.output), args.as_of, args.every)
+    with session_settings(spark, FAST_XML):
+        credit.stream_documents(uploads, Store(spark, args.output), args.as_of, args.every)
 
 
 def incremental_load(spark: SparkSession, args: Arguments) -> None:

@@ -11,7 +11,8 @@ from tallyhouse.sources.store import Store
 RETURN_CODE, LOSS_CODE = 0, 1
 
 RETURNED, LOST, NO_POSTING = "returned", "lost", "no_posting"
-NOT_HELD, ALREADY_RETURNED = REFUSALS = ("not_held", "already_returned")
+NOT_HELD, ALREADY_RETURNED = "not_held", "already_returned"
+REFUSALS = (NOT_HELD, ALREADY_RETURNED)
 
 ACTION_ORDER = ("received_at", "action_id")
 

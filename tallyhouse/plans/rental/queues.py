@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.rental.actions import held_pairs
 from tallyhouse.plans.rental.tables import PAIR, QUEUE
@@ -27,7 +28,7 @@ def next_in_stock(members: DataFrame, queue: DataFrame, dvds: DataFrame) -> Data
 
 def unmet_demand(queue: DataFrame, dvds: DataFrame) -> DataFrame:
     """List the titles that are the first choice of more members than there are copies on hand."""
-    known = queue.join(dvds, "dvd_id", "left_semi")
+    known = lookup(queue, dvds, ["dvd_id"], "left_semi")
     waiting = known.groupBy("dvd_id").agg(F.count_distinct("member_id").alias("waiting"))
     first_choices = (
         known.groupBy("member_id")

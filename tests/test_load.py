@@ -108,6 +108,11 @@ def test_a_layout_maps_paths_types_and_widths(spark, store):
     assert_rows(store.latest(REJECTED), [("bad_value", lines[1]), ("bad_id", lines[2])])
 
 
+def test_a_layout_may_not_reuse_a_column_of_the_lines(odd_lines):
+    with pytest.raises(ValueError, match="event_date"):
+        staging.parse_lines(odd_lines, Layout((Field("id", "bigint"), Field("event_date"))))
+
+
 def test_each_line_is_parsed_once(odd_lines):
     assert physical_plan(staging.loadable(staging.staging_rows(odd_lines, TICKET_LAYOUT))).count("parseJson") == 1
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import columns, ordered
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frequent import frequent_keys
-from tallyhouse.operators.joins import left_join_children, lookup
+from tallyhouse.operators.joins import left_join_children, lookup, not_on_record
 from tallyhouse.session import session_settings
 from tests.support import assert_rows, physical_plan, table
 
@@ -84,6 +84,13 @@ def test_a_parent_with_very_many_children_is_split(spark, skewed):
         assert "skew=true" in physical_plan(result)
 
 
+def test_rows_on_record_are_left_out_with_null_equal_to_null(spark):
+    batch = table(spark, "id int, amount int", [(2, None), (3, 1), (4, None)])
+    record = table(spark, "id int, amount int", [(1, 1), (2, None), (3, 2), (4, 0)])
+    assert_rows(not_on_record(batch, record, ["id", "amount"]), [(3, 1), (4, None)])
+    assert not_on_record(batch.limit(0), record, ["id"]).isEmpty()
+
+
 def test_frequent_keys_include_those_exactly_at_the_share(spark):
     rows = table(spark, "key int", [(1,)] * 7 + [(2,)] * 6 + [(n,) for n in range(3, 90)])
     assert_rows(frequent_keys(rows, ["key"], 0.07), [(1, 7, 100)])

@@ -3,6 +3,7 @@
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import batched
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -99,10 +100,13 @@ def test_database_chunks_lose_and_repeat_no_row(spark, mark):
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
     source.write.jdbc(f"{url};create=true", "tickets")
 
-    result = DatabaseTable(url, "tickets", '"id"', rows_per_chunk=2, max_connections=3).rows_above(spark, mark)
+    tickets = DatabaseTable(url, "tickets", '"id"', rows_per_chunk=2, max_connections=3)
+    result = tickets.rows_above(spark, mark)
     assert result.dtypes == source.dtypes
     assert_rows(result, [row for row in rows if row[0] > mark])
-    assert mark == max(keys) or f"*GreaterThan(id,{mark})" in physical_plan(result)
+    assert "Filter " not in physical_plan(result) and result.rdd.getNumPartitions() <= 3
+    new_keys = sorted(row[0] for row in rows if row[0] > mark)
+    assert tickets.chunk_ends(spark, mark) == [chunk[-1] for chunk in batched(new_keys, 2)]
 
 
 @pytest.mark.parametrize("case_sensitive_session", [False, True])
