@@ -52,21 +52,7 @@ def commit_batch(
     and whether the disc ``came_back`` within the batch.
     """
     last_rental_id = highest_key(store.latest(NEW_RENTALS), "rental_id") or highest_key(tables.rentals, "rental_id")
-    now = timestamp_literal(run_time)
-    made = checkpoint(
-        number_rows(picks, [], ["turn", "pick_no"], "rental_id", last_rental_id)
-        .join(tables.dvds, "dvd_id")
-        .select(
-            "turn.action_id",
-            "member_id",
-            "pick_no",
-            "dvd_id",
-            "dvd_title",
-            "rental_id",
-            now.alias("rental_request_date"),
-            F.when(F.col("came_back"), now).alias("rental_returned_date"),
-        )
-    )
+    made = checkpoint(_new_rentals(picks, tables.dvds, last_rental_id, run_time))
     entries = {
         NEW_RENTALS: made,
         LOSS_HISTORY: loss_records(checked, tables.members, tables.memberships, store.appended(LOSS_HISTORY)),
@@ -78,7 +64,24 @@ def commit_batch(
     store.commit(entries, label)
 
 
+def _new_rentals(picks: DataFrame, dvds: DataFrame, last_rental_id: int, run_time: datetime) -> DataFrame:
+    """Number the picks in the order in which they were made, and add their titles and dates."""
+    numbered = number_rows(picks, [], ["turn", "pick_no"], "rental_id", last_rental_id)
+    now = timestamp_literal(run_time)
+    return numbered.join(dvds, "dvd_id").select(
+        "turn.action_id",
+        "member_id",
+        "pick_no",
+        "dvd_id",
+        "dvd_title",
+        "rental_id",
+        now.alias("rental_request_date"),
+        F.when(F.col("came_back"), now).alias("rental_returned_date"),
+    )
+
+
 def _applied(tables: RentalTables, accepted: DataFrame, made: DataFrame) -> RentalTables:
+    """Return the tables after the accepted actions and new rentals of any number of batches."""
     rentals = tables.rentals.unionByName(made.drop("action_id", "pick_no", "dvd_title"), allowMissingColumns=True)
     movements = accepted.select("dvd_id", "outcome").union(made.select("dvd_id", F.lit(PICKED)))
     return replace(

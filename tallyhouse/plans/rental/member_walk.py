@@ -12,6 +12,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark import cloudpickle
 
+# This module travels with the tasks that use it, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # What a member is told, in the order in which it comes within a turn. ``value`` is given for each.
