@@ -33,7 +33,7 @@ REPEATING = frozenset(
 OK = "ok"
 REJECTIONS = {
     "no_text": "the file is missing or empty",
-    "malformed": "the text is not well-formed XML",
+    "malformed": "the text is not well-formed XML, or exceeds the limits of the parser",
     "no_report": f"there is no top-level {REPORT}",
     "no_marker": f"the report has no child {MARKER}",
 }

@@ -3,6 +3,9 @@
 On its own ``from_xml`` wants a field to be either an attribute or an element, keeps the last of a repeated
 name, ignores the case of names, and does not tell in what order different siblings came. ``parse_xml``
 declares a wider schema and prepares the text so that none of that shows.
+
+The parser's safety limits remain. It is sure to take 1,000 levels of nesting, 1,000 attributes on an element and
+524,288 characters in an attribute; text well beyond that counts as not well-formed.
 """
 
 import re

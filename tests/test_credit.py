@@ -17,7 +17,7 @@ from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.xml_files import read_xml_files
 from tallyhouse.streaming.credit import UPLOAD_SCHEMA
 from tests import credit_by_hand as by_hand
-from tests.credit_files import UNUSABLE, USABLE, RandomFiles, borrower, message, odd_uploads, report
+from tests.credit_files import UNUSABLE, USABLE, RandomFiles, borrower, line, message, odd_uploads, report
 from tests.support import (
     assert_matches_sql,
     assert_quantile,
@@ -120,6 +120,25 @@ def test_documents_from_a_folder_of_files(spark, store, tmp_path):
     assert_rows(store.latest(reports.QUARANTINE).select("status"), [("malformed",)])
 
 
+def test_a_very_large_file_is_read_whole(spark):
+    payload = f"<OriginalData>{'<a & <b>' * 100_000}</OriginalData>"
+    text = report(payload + "".join(line(codes=f'<IndustryCode abbreviation="c{n}"/>') for n in range(5_000)))
+    counts = trade_lines.count_codes(table(spark, UPLOAD_SCHEMA, [(1, "b", "k", datetime(2024, 1, 1), text)]))
+    assert_rows(counts, [(1, "account_type", "Card", 5_000), *((1, "industry_code", f"c{n}", 1) for n in range(5_000))])
+
+
+def test_files_beyond_the_limits_of_the_parser_are_quarantined(spark, store):
+    def files(times_the_limit):
+        levels, attributes, characters = (limit * times_the_limit for limit in (998, 1_000, 524_288))
+        yield report("<a>" * levels + "</a>" * levels)
+        yield report("<a " + " ".join(f'f{n}=""' for n in range(attributes)) + "/>")
+        yield report(f'<a b="{"x" * characters}"/>')
+
+    uploads = [(times, "b", "k", datetime(2024, 1, 1), text) for times in (1, 2) for text in files(times)]
+    checked = reports.validate_files(table(spark, UPLOAD_SCHEMA, uploads), store)
+    assert_rows(checked.select("upload_id", "status"), [(1, "ok"), (2, "malformed")] * 3)
+
+
 def test_trade_line_table_is_replaced_by_a_rerun(odd, store):
     first = trade_lines.store_trade_lines(odd, store).collect()
     assert_rows(trade_lines.store_trade_lines(odd, store), first)
