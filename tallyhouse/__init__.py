@@ -1,3 +1,10 @@
 """Back-office data jobs on Spark: credit reports, incremental loads, billing, revenue and rentals."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Functions of this package travel with the tasks that use them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -34,6 +34,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _small_star(checkpoint(_large_star(unfinished)))
 
 
+def merge_trees(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Given each node's lowest connected node, return it after adding the links that are the columns of ``ends``."""
+    root = root.copy()
+    while (ends := root[ends[:, root[ends[0]] != root[ends[1]]]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _open_parents(links: DataFrame) -> DataFrame:
     """Return the centres of the stars that share a node with another star."""
     places = links.union(links.select("parent", "parent"))
@@ -60,11 +70,7 @@ def _shortcut_within_batches(links: DataFrame) -> DataFrame:
     def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, ends = np.unique(np.concatenate([batch["node"], batch["parent"]]), return_inverse=True)
-            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
+            root = merge_trees(np.arange(len(nodes)), ends.reshape(2, -1))
             has_parent = root != np.arange(len(nodes))
             yield pa.record_batch({"node": nodes[has_parent], "parent": nodes[root[has_parent]]})
 

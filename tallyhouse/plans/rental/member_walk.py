@@ -4,16 +4,11 @@ It runs inside tasks, on rows that Spark has partitioned by member and sorted. T
 held is one member's distinct titles.
 """
 
-import sys
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# This module travels with the tasks that use it, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # What a member is told, in the order in which it comes within a turn. ``value`` is given for each.
 MONTH_ROOM = 0  # discs left under the monthly limit

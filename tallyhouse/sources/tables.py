@@ -1,6 +1,11 @@
 """Source tables kept as Parquet in one folder."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.parallel import run_together
@@ -16,6 +21,15 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return run_together(spark, lambda name: read_table(spark, folder, name), names)
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Hand a few rows to Spark as a table whose size it knows and that it can read without starting Python."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    if not records:
+        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in struct))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def stream_table(
     spark: SparkSession, landing: str, schema: StructType | str, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:

@@ -4,7 +4,6 @@
 hand a document's structure to Spark instead. Each gives null for text that is not well-formed.
 """
 
-import sys
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from json.encoder import encode_basestring as json_string
@@ -12,15 +11,11 @@ from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers.expat import ExpatError, ParserCreate
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# This module travels with the tasks that use it, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 WHITE_SPACE = " \t\r\n"
 
 
