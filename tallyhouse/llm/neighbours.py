@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, chunks, offsets, ranges
-from tallyhouse.llm.stable_hash import Tuning, tune
+from tallyhouse.llm.stable_hash import Tuning, single_bucket, tune
 from tallyhouse.llm.tiles import search_cells
+from tallyhouse.operators.lineage import checkpoint_as_table
 from tallyhouse.operators.ordered import first_per_key
 
 _NUMBERS_PER_STEP = 1 << 19
@@ -55,7 +56,8 @@ def nearest_neighbours(
     Both tables have an integer ``vec_id`` and an ``embedding``. The score is the inner product in double precision,
     ties go to the smaller id, and a query never finds its own id. Rows with a null id, and vectors that are null, zero
     or have a null or non-finite component, take no part. Short vectors are padded with zeros, repeated rows count
-    once, and queries with the same id share one list.
+    once, and queries with the same id share one list. A query whose buckets hold fewer than ``k`` vectors is compared
+    with all.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     size, dimension, largest_norm = vectors.agg(F.count("*"), F.max(F.size("embedding")), F.max("norm")).first()
@@ -63,7 +65,18 @@ def nearest_neighbours(
     vectors, queries = vectors.drop("norm"), queries.drop("norm")
     tuning = _tune_on_sample(vectors, queries, k, dimension, largest_norm or 1.0, settings)
     cells = max(1, math.ceil(2 * size / settings.vectors_per_tile))
+    found, _ = checkpoint_as_table(_search(vectors, queries, k, tuning, dimension, cells, settings))
+    complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    isolated, isolated_count = checkpoint_as_table(queries.join(complete, "vec_id", "left_anti"))
+    if not isolated_count:
+        return found
+    exact = _search(vectors, isolated, k, single_bucket(dimension), dimension, 1, settings)
+    return found.join(isolated.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(exact)
 
+
+def _search(
+    vectors: DataFrame, queries: DataFrame, k: int, tuning: Tuning, dimension: int, cells: int, settings: SearchSettings
+) -> DataFrame:
     entries = vectors.mapInArrow(
         lambda batches: _index(batches, tuning, dimension, cells),
         f"{vectors.schema.toDDL()}, cell bigint, bucket bigint",

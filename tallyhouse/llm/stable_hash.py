@@ -74,7 +74,7 @@ def tune(
 ) -> Tuning:
     """Return the most selective tables in which ``queries[owners]`` find the share ``recall`` of ``neighbours``.
 
-    If hashing cannot reach that, the result is a single bucket, which finds everything.
+    If hashing cannot reach that, the result is a single bucket.
     """
     dimension = queries.shape[1]
     if len(owners):
@@ -90,7 +90,12 @@ def tune(
             if found[-1] >= recall:
                 last_probe = int(np.argmax(found >= recall))
                 return Tuning(drawn, last_probe + 1, float(found[last_probe]))
-    return Tuning(HashTables.draw(1, 0, dimension, 1.0, largest_norm, seed), 1, 1.0)
+    return single_bucket(dimension)
+
+
+def single_bucket(dimension: int) -> Tuning:
+    """Return a table without hashes, in which every query finds every vector."""
+    return Tuning(HashTables.draw(1, 0, dimension, width=1.0, largest_norm=1.0, seed=0), probes=1, recall=1.0)
 
 
 def _lift(vectors: np.ndarray, largest_norm: float) -> np.ndarray:
