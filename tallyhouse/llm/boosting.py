@@ -9,7 +9,7 @@ FEATURE_VALUES = 64
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per row; node n has the children 2n and 2n + 1, the second for values above its cut."""
+    """Complete binary trees, one per row; node n leads to 2n, or to 2n + 1 for a value above its cut."""
 
     features: np.ndarray
     cuts: np.ndarray

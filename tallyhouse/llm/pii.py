@@ -110,19 +110,18 @@ def _matrix(described: list) -> np.ndarray:
 
 
 def _select(text: str, scored: list[tuple[float, Span]]) -> tuple[list[Span], list[Span]]:
-    """Of overlapping candidates take the longest, then the likeliest, and add it unless certain spans cover it."""
+    """Of overlapping candidates take the longest, then the likeliest, that cuts through no certain span."""
     certain = certain_spans(text)
     if not scored:
         return certain, certain
-    covered, taken, added = np.zeros(len(text), bool), np.zeros(len(text), bool), []
+    inside, taken, spans = np.zeros(len(text) + 1, bool), np.zeros(len(text), bool), {}
     for span in certain:
-        covered[span.start : span.end] = True
+        inside[span.start + 1 : span.end] = True
     for _, span in sorted(scored, key=lambda pair: (pair[1].start - pair[1].end, -pair[0], pair[1])):
-        if not taken[span.start : span.end].any():
-            taken[span.start : span.end] = True
-            if not covered[span.start : span.end].all():
-                added.append(span)
-    return certain, sorted(certain + added, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
+        if not (inside[span.start] or inside[span.end] or taken[span.start : span.end].any()):
+            taken[span.start : span.end], spans[span.start, span.end] = True, span
+    spans |= {(span.start, span.end): span for span in certain}
+    return certain, sorted(spans.values(), key=lambda span: (KINDS.index(span.kind), span.start, span.end))
 
 
 def _redacted(text: str, spans: list[Span]) -> str:

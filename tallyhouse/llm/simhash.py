@@ -22,7 +22,7 @@ SHINGLE_WORDS, MAX_DISTANCE, HASH_SEED = 4, 4, 42
 def simhash(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
     """Return the 64-bit fingerprint of a text: a bit is set if it is in the XXH64 of over half of the shingles.
 
-    The text is lower-cased from A to Z and split at ASCII white space. Shingles are joined by a space, and repeated ones
+    The text is lower-cased from A to Z and split at ASCII white space. Shingles are joined by a space, and repeats
     count again. A text with too few words is one shingle. One with none, or null, has the fingerprint 0.
     """
     encoded = F.coalesce(text, F.lit("")).cast("binary")
