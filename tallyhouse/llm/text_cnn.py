@@ -11,6 +11,7 @@ from tallyhouse.llm.batches import offsets, plain_words, ranges, word_hashes
 
 _PADDING = 0
 _STEM_CHARACTERS = 5
+_FEWEST_TEXTS, _FREQUENT_SHARE = 10, 0.01
 _GRID = 256
 
 
@@ -18,7 +19,7 @@ _GRID = 256
 class NetworkSettings:
     """The shape of the network and the course of its training."""
 
-    buckets: int = 1 << 19
+    buckets: int = 1 << 18
     dimension: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
@@ -33,9 +34,11 @@ class NetworkSettings:
 class TextNetwork:
     """Embeddings, filters of several widths, the maximum of each filter over the text, and a logistic output.
 
-    ``kernels[offset, dimension, filter]`` is 0 beyond a filter's width.
+    ``kernels[offset, dimension, filter]`` is 0 beyond a filter's width. Each bucket serves only its owner, the most
+    frequent of the hashes that fall into it, since among the words of a long text some would share it by chance.
     """
 
+    owners: np.ndarray
     embeddings: np.ndarray
     kernels: np.ndarray
     biases: np.ndarray
@@ -43,7 +46,7 @@ class TextNetwork:
     output_bias: np.ndarray
 
     def probabilities(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Score texts, given the buckets of their words end to end and the number of words in each."""
+        """Score texts, given the hashes of their words end to end and the number of words in each."""
         _, bounds, responses = self._convolve(words, counts)
         return self._decide(np.maximum.reduceat(responses, bounds[:-1], axis=1).T)[1]
 
@@ -66,12 +69,17 @@ class TextNetwork:
         """Return all weights but the embeddings."""
         return [self.kernels, self.biases, self.output, self.output_bias]
 
+    def buckets(self, hashes: np.ndarray) -> np.ndarray:
+        """Return the row of the embeddings for each hash; that of the padding, all zeros, if it owns none."""
+        buckets = _home(hashes, len(self.owners))
+        return np.where(self.owners[buckets] == hashes, buckets, _PADDING)
+
     def _convolve(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pad both ends of each text, so that no window spans two, and apply every filter at every position."""
         margin = len(self.kernels)
         bounds = offsets(counts + 2 * margin)
         padded = np.full((bounds[-1] + margin, 2), _PADDING)
-        padded[ranges(bounds[:-1] + margin, counts)] = words
+        padded[ranges(bounds[:-1] + margin, counts)] = self.buckets(words)
         embedded = self.embeddings.take(padded[:, 0], axis=0) + self.embeddings.take(padded[:, 1], axis=0)
         responses = self.kernels[0].T @ embedded[: bounds[-1]].T
         for offset in range(1, margin):
@@ -83,29 +91,36 @@ class TextNetwork:
         return hidden, 0.5 + 0.5 * np.tanh((hidden @ self.output + self.output_bias) / 2)
 
 
-def encode_words(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the two buckets whose embeddings add up to each word's, and the number of words per text.
+def encode_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the two hashes whose embeddings add up to each word's, and the number of words per text.
 
-    One bucket is the word's own. The other is its stem's, through which it learns from its other forms.
+    One hash is the word's own. The other is its stem's, through which it learns from its other forms.
     """
     words, counts = plain_words(texts)
     hashes = np.column_stack([word_hashes(words), ~word_hashes(words, _STEM_CHARACTERS)])
-    return (hashes.astype(np.uint32) % (buckets - 1) + 1).view(np.int32), counts
+    return hashes.astype(np.int32), counts
 
 
 def train_network(texts: Sequence[np.ndarray], labels: np.ndarray, settings: NetworkSettings) -> TextNetwork:
-    """Fit a network to texts given as word buckets, on batches that hold both labels equally often.
+    """Fit a network to texts given as word hashes, on batches that hold both labels equally often.
 
-    Without examples of both labels, every text scores the smoothed share of positives.
+    Without examples of both labels, every text scores 0.5.
     """
     random = np.random.default_rng(settings.seed)
     network = _initial_network(settings, random)
     by_label = [np.flatnonzero(~labels), np.flatnonzero(labels)]
     if not all(map(len, by_label)):
-        network.output[:], network.output_bias[:] = 0, np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
+        network.output[:] = network.output_bias[:] = 0
         return network
 
-    network.embeddings[:, 0] = _evidence(texts, labels, settings.buckets)
+    network.owners = _most_frequent_hashes(np.concatenate(texts), settings.buckets)
+    seen = np.zeros((2, settings.buckets))
+    for words, label in zip(texts, labels.astype(int)):
+        seen[label, network.buckets(words)] += 1
+    # Rare words start at 0, so that a long text gathers no noise from them.
+    frequent = seen.sum(axis=0) >= max(_FEWEST_TEXTS, _FREQUENT_SHARE * len(texts))
+    network.embeddings[frequent] = random.normal(0, 0.02, (frequent.sum(), settings.dimension))
+    network.embeddings[:, 0] = _evidence(seen)
     moments = [np.zeros((2, *weights.shape)) for weights in network.dense_weights()]
     for step in range(1, settings.steps + 1):
         batch = np.concatenate([random.choice(members, settings.batch // 2) for members in by_label])
@@ -129,18 +144,29 @@ def _initial_network(settings: NetworkSettings, random: np.random.Generator) ->
     kernels[:, 0] = np.abs(kernels[:, 0]) + 0.5 / widths
     kernels *= np.arange(widths.max())[:, None, None] < widths
     embeddings = np.zeros((settings.buckets, settings.dimension), np.float32)
+    owners, biases = np.zeros(settings.buckets, np.int32), np.full(len(widths), 0.1)
     output = random.normal(0.1, 0.1, len(widths))
-    return TextNetwork(embeddings, kernels.astype(np.float32), np.full(len(widths), 0.1), output, np.array([-1.0]))
+    return TextNetwork(owners, embeddings, kernels.astype(np.float32), biases, output, np.array([-1.0]))
+
+
+def _home(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return hashes % (buckets - 1) + 1
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, buckets: int, z: float = 2.0) -> np.ndarray:
+def _most_frequent_hashes(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    distinct, counts = np.unique(hashes, return_counts=True)
+    ranked = distinct[np.argsort(-counts, kind="stable")]
+    taken, first = np.unique(_home(ranked, buckets), return_index=True)
+    owners = np.zeros(buckets, np.int32)
+    owners[taken] = ranked[first]
+    return owners
+
+
+def _evidence(seen: np.ndarray, z: float = 2.0) -> np.ndarray:
     """Return how surely each bucket marks positive texts: the Wilson lower bound of their share, above the base rate.
 
     Starting from this, a few dozen positive examples suffice; from noise, pooling would memorise their rare words.
     """
-    seen = np.zeros((2, buckets))
-    for words, label in zip(texts, labels.astype(int)):
-        seen[label, words] += 1
     total = seen.sum(axis=0)
     lower = (seen[1] + z**2 / 2 - z * np.sqrt(seen[0] * seen[1] / np.maximum(total, 1) + z**2 / 4)) / (total + z**2)
     return np.maximum(lower - seen[1].sum() / max(total.sum(), 1), 0) * 2

@@ -50,7 +50,7 @@ def fit_toxicity_model(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch["text"]):
-                words, counts = encode_words(batch["text"][chunk], settings.buckets)
+                words, counts = encode_words(batch["text"][chunk])
                 yield batch[chunk].drop_columns("text").append_column("words", as_lists(words.ravel(), 2 * counts))
 
     examples, _ = checkpoint_as_table(
@@ -70,7 +70,7 @@ def toxicity_score(model: TextNetwork, text: Column | str = "text") -> Column:
     """Return the probability that a whole text is toxic."""
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.probabilities(*encode_words(texts, len(model.embeddings))))
+        return pa.array(model.probabilities(*encode_words(texts)))
 
     return over_texts(score, whole_text(text), "double")
 
