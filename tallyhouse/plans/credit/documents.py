@@ -15,6 +15,9 @@ from tallyhouse.sources.store import Store
 
 DOCUMENTS = "documents"
 
+# The columns that say where a stored document came from.
+ORIGIN = ("doc_name", "upload_id", "uploaded_at")
+
 # Of several uploads with one document name, the highest in these columns counts.
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
@@ -31,7 +34,7 @@ REPORT_FIELDS = (
 
 COUNTERS = ("factor_type_counts", "account_type_counts", *trade_lines.CODES, "pay_status_history", "messages")
 
-# A stored line: the three columns that say where the document came from, then its 50 fields.
+# A stored line: its origin, then the 50 fields.
 DOCUMENT_SCHEMA = ", ".join(
     [
         "doc_name string, upload_id bigint, uploaded_at timestamp_ntz",

@@ -30,9 +30,6 @@ SCORE_FIGURES = (
 )
 SEGMENT_FIGURES = ("TotalAccounts", "OpenAccounts", "DerogatoryAccounts", "NumberOfInquiries", "AgeOfCredit")
 
-# No count, percentage or age in months is believed beyond this, so that one typing error cannot bend the model.
-LARGEST_FIGURE = 1_000.0
-
 
 def predict_scores(uploads: DataFrame, train_before: datetime) -> DataFrame:
     """Learn the risk score from the reports uploaded before ``train_before``, and predict it for the others.
@@ -88,7 +85,7 @@ def segment_reports(uploads: DataFrame, segments: int = 5, starts: int = 3) -> D
 
 
 def _score_features() -> Column:
-    """Return each figure as itself, as its logarithm and as a flag for its absence."""
+    """Return each figure's logarithm, the square of that, and a flag for its absence; a typing error stays small."""
     histories = lines(f"{HISTORY}/status")
     months = F.array_join(histories, "")
     late_months = F.length(months) - F.length(F.translate(months, "".join(LATE_CODES), ""))
@@ -100,8 +97,8 @@ def _score_features() -> Column:
     )
 
     def views(figure: Column) -> Column:
-        believed = F.when(F.abs(figure) <= LARGEST_FIGURE, figure)
-        return F.array(or_zero(believed), signed_log(or_zero(believed)), believed.isNull().cast("double"))
+        magnitude = signed_log(or_zero(figure))
+        return F.array(magnitude, magnitude * magnitude, figure.isNull().cast("double"))
 
     return array_to_vector(F.flatten(F.transform(figures, views)))
 

@@ -1,6 +1,6 @@
 """From uploaded files to parsed reports.
 
-Each job names the fields that it needs, and only those are built. The file is parsed once, inside the JVM.
+Each job names the fields that it needs, and only those are built. The file is parsed once.
 """
 
 from collections.abc import Sequence
@@ -33,7 +33,8 @@ REPEATING = frozenset(
 OK = "ok"
 REJECTIONS = {
     "no_text": "the file is missing or empty",
-    "malformed": "the text is not well-formed XML, or exceeds the limits of the parser",
+    "bad_encoding": "the bytes are not valid UTF-8",
+    "malformed": "the text is not well-formed XML",
     "no_report": f"there is no top-level {REPORT}",
     "no_marker": f"the report has no child {MARKER}",
 }
@@ -69,6 +70,7 @@ def screen_uploads(
     parsed = parse_xml(spread(uploads, "upload_id"), without_payloads(), paths, Marker(REPORT, MARKER))
     status = (
         F.when(or_zero(F.octet_length("xml_text")) == 0, "no_text")
+        .when(~F.is_valid_utf8("xml_text"), "bad_encoding")
         .when(~F.col("well_formed"), "malformed")
         .when(F.isnull("marked"), "no_report")
         .when(~F.col("marked"), "no_marker")

@@ -37,8 +37,8 @@ SNAPSHOT_FIELDS = (
     "AgeOfCredit",
 )
 
-# A field counts by its snake_case name, so its first letter may be in either case, or it may be sent as that name.
-SNAPSHOT_SPELLINGS = tuple(f"{name}|{name[0].swapcase()}{name[1:]}|{snake_case_name(name)}" for name in SNAPSHOT_FIELDS)
+# A field counts by its snake_case name, however it is spelled.
+SNAPSHOT_SPELLINGS = tuple(f"~{name}" for name in SNAPSHOT_FIELDS)
 
 # The fields that stay text; the others are whole numbers.
 TEXT_FIELDS = ("Utilization", "OnTimePaymentPercentage", "LatePaymentPercentage", "DateOfOldestTrade")

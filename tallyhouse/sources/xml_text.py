@@ -1,32 +1,24 @@
-"""Reading declared fields from XML text with Spark's own parser.
+"""Reading declared fields from XML text.
 
-On its own ``from_xml`` wants a field to be either an attribute or an element, keeps the last of a repeated
-name, ignores the case of names, and does not tell in what order different siblings came. ``parse_xml``
-declares a wider schema and prepares the text so that none of that shows.
-
-The parser's safety limits remain. It is sure to take 1,000 levels of nesting, 1,000 attributes on an element and
-524,288 characters in an attribute; text well beyond that counts as not well-formed.
+Spark's ``from_xml`` ignores the case of names, keeps the last of a repeated name, lets markup into values, and takes
+long or deep documents for malformed. So declared fields come from the same tree as undeclared ones: there is one
+meaning of well-formed and of a field's text, no limit, and time in proportion to the text.
 """
 
 import re
-from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass, field
-from itertools import groupby
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
+from xml.etree.ElementTree import Element
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lineage import with_column_once
+from tallyhouse.functions.text import snake_case_name
+from tallyhouse.sources.xml_tree import WHITE_SPACE, leaf_text, per_document
 
-# The parser stops at the end of the root, so the root gets a name that no text will close early.
-_ROOT = "tallyhouse.fragment"
-_TEXT, _PARSED, _CORRUPT, _FLAG = "_text", "_parsed", "_corrupt", "tallyhouse.flag"
-_OPTIONS = {"attributePrefix": "@", "columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_PARSED = "_parsed"
 
-_END_OF_TAG_NAME = r"(?=[\s/>])"
-_REST_OF_TAG = r"""(?=(?:\s*=\s*(?:"[^"<]*"|'[^'<]*')\s*[^\s=<>/]*)++/?>)"""
-_OUTSIDE_CDATA = r"(?!(?:[^\[\]]++|(?<!<!)\[|\](?!\]>))*+\]\]>)"
+Declared = dict[str, "Declared"]
 
 
 class Marker(NamedTuple):
@@ -36,31 +28,6 @@ class Marker(NamedTuple):
     name: str
 
 
-@dataclass
-class _Declared:
-    """A declared element or text field."""
-
-    spellings: list[str]
-    repeats: bool = False
-    holds_marker: bool = False
-    children: dict[str, "_Declared"] = field(default_factory=dict)
-
-    @property
-    def is_text(self) -> bool:
-        return not (self.children or self.repeats or self.holds_marker)
-
-    def add(self, path: str) -> "_Declared":
-        step, _, rest = path.partition("/")
-        spellings = list(dict.fromkeys(step.rstrip("*").split("|")))
-        child = self.children.setdefault(step, _Declared(spellings, step.endswith("*")))
-        return child.add(rest) if rest else child
-
-    def descendants(self) -> Iterator["_Declared"]:
-        for child in self.children.values():
-            yield child
-            yield from child.descendants()
-
-
 def block_pattern(tag: str) -> str:
     """Return the pattern for a span from ``<tag>`` to the next ``</tag>``, whatever lies between."""
     name = re.escape(tag)
@@ -72,94 +39,86 @@ def with_root(fragment: Column, root: str = "root") -> Column:
     return F.concat(F.lit(f"<{root}>"), fragment, F.lit(f"</{root}>"))
 
 
-def parse_xml(rows: DataFrame, fragment: Column, paths: Sequence[str], marker: Marker | None = None) -> DataFrame:
-    """Add ``well_formed``, and a column for each top-level name in ``paths``.
-
-    A path such as ``Report/Line*/Code/symbol|Symbol`` leads through elements to a text field, which may have
-    several spellings and be written as an attribute or as a child. Elements become structs, null if absent,
-    and starred ones arrays of structs, empty if absent. If another name repeats, the first counts. What is
-    not declared is checked but not built. With a ``marker``, the column ``marked`` says whether it was found,
-    and is null if there is no parent.
+def parse_xml(rows: DataFrame, fragment: Column, paths: Sequence[str], marker: Marker) -> DataFrame:
+    """Add ``well_formed``, ``marked``, and a column for each top-level name in ``paths``.
 
-    Names are case-sensitive. A session with ``spark.sql.caseSensitive`` saves a pass over the text for that.
+    A path such as ``Report/Line*/Code/symbol`` leads through elements to a text field, written as an attribute or as a
+    child; a child with fields of its own has no text. Elements become structs, null if absent, and starred ones arrays
+    of structs, empty if absent. If another name repeats, the first counts. Names are case-sensitive, but a field
+    declared as ``~Name`` goes by any name with the same snake case. ``marked`` says whether the marker was found, and
+    is null if it has no parent.
     """
-    root, text = _Declared([_ROOT]), F.col(_TEXT)
+    declared: Declared = {}
     for path in paths:
-        root.add(path)
-    if marker:
-        root.add(marker.parent).holds_marker = True
-        text = _flag_marker(text, marker.name, root.add(marker.parent))
-    if rows.sparkSession.conf.get("spark.sql.caseSensitive").lower() != "true":
-        text = _hide_miscased(text, {name for declared in root.descendants() for name in declared.spellings})
-        for declared in root.descendants():
-            first, *others = declared.spellings
-            declared.spellings = [first, *sorted({name.lower() for name in others} - {first.lower()})]
-
-    schema = ", ".join([*_wide_fields(root), f"{_CORRUPT} string"])
-    parsed = F.from_xml(with_root(text, _ROOT), schema, _OPTIONS)
-    columns = {"well_formed": f"{_PARSED} IS NOT NULL AND {_PARSED}.{_CORRUPT} IS NULL"}
-    if marker:
-        parent = f"get({_PARSED}.`{marker.parent}`, 0)"
-        columns["marked"] = f"if({parent} IS NULL, NULL, {parent}.`{_FLAG}` IS NOT NULL)"
-    columns.update(_narrow_fields(_PARSED, root))
-    return with_column_once(rows.withColumn(_TEXT, fragment), _PARSED, parsed).selectExpr(
-        f"* EXCEPT ({_TEXT}, {_PARSED})", *(f"{value} AS `{name}`" for name, value in columns.items())
+        node = declared
+        for step in path.split("/"):
+            node = node.setdefault(step, {})
+    read_fields = _element_reader(declared)
+
+    def read(root: Element) -> tuple:
+        return _cut_before(root, marker), read_fields(root)
+
+    parsed = per_document(with_root(fragment), read, f"struct<marked boolean, fields {_element_type(declared)}>")
+    return rows.withColumn(_PARSED, parsed).selectExpr(
+        f"* EXCEPT ({_PARSED})",
+        f"{_PARSED} IS NOT NULL AS well_formed",
+        f"{_PARSED}.marked",
+        *(f"{_PARSED}.fields.`{step.strip('~*')}`" for step in declared),
     )
 
 
-def _flag_marker(text: Column, name: str, parent: _Declared) -> Column:
-    """Put a flagged copy of each declared sibling before the marker, to show where in its list the marker fell."""
-    tags = [_FLAG, *(tag for sibling in parent.children.values() for tag in sibling.spellings)]
-    flags = "".join(f'<{tag} {_FLAG}="">{_FLAG}</{tag}>' for tag in tags)
-    opening = f"<{re.escape(name)}{_END_OF_TAG_NAME}"
-    careful, quick = (F.regexp_replace(text, pattern, f"{flags}$0") for pattern in (opening + _OUTSIDE_CDATA, opening))
-    return F.when(text.contains("[CDATA["), careful).otherwise(quick)
-
-
-def _hide_miscased(text: Column, names: Collection[str]) -> Column:
-    """Rename the elements and attributes that differ from a declared name only in case."""
-    in_any_case = rf"(?=(?i:{_any_of({name.lower() for name in names})})[ \t\r\n=/>])"
-    not_exactly = rf"(?!(?:{_any_of(names)})[\s=/>])"
-    as_a_name = rf"(?=(?<=<|</)[^\s=/>]++{_END_OF_TAG_NAME}|(?<=\s)[^\s=/>]++{_REST_OF_TAG})"
-    return F.regexp_replace(text, rf"[</ \t\r\n]{in_any_case}{not_exactly}{as_a_name}{_OUTSIDE_CDATA}", "$0other.")
-
-
-def _any_of(names: Collection[str]) -> str:
-    """Return a pattern for the names, grouped by first letter so that a mismatch is found early."""
-    groups = groupby(sorted(names), lambda name: name[0])
-    return "|".join(f"{first}(?:{'|'.join(re.escape(name[1:]) for name in group)})" for first, group in groups)
-
-
-def _wide_fields(parent: _Declared) -> Iterator[str]:
-    """Declare every element as repeating, and every text field both as an attribute and as an element."""
-    if parent.holds_marker:
-        yield f"`{_FLAG}` array<string>"
-    for child in parent.children.values():
-        if child.is_text:
-            yield from (f"`@{name}` string, `{name}` array<string>" for name in child.spellings)
-        else:
-            flag = [f"`@{_FLAG}` string"] if parent.holds_marker or not child.children else []
-            yield f"`{child.spellings[0]}` array<struct<{', '.join([*_wide_fields(child), *flag])}>>"
-
-
-def _narrow_fields(wide: str, parent: _Declared) -> Iterator[tuple[str, str]]:
-    """Yield the name and SQL expression of each declared field of the parsed struct ``wide``."""
-    if not parent.children:
-        yield "present", "true"
-    for child in parent.children.values():
-        lists = [f"{wide}.`{name}`" for name in child.spellings]
-        if parent.holds_marker:
-            is_flag = f"e = '{_FLAG}'" if child.is_text else f"e.`@{_FLAG}` IS NOT NULL"
-            lists = [_after_first_flag(found, is_flag) for found in lists]
-        if child.is_text:
-            attributes = [] if parent.holds_marker else [f"{wide}.`@{name}`" for name in child.spellings]
-            yield child.spellings[0], f"coalesce({', '.join([*attributes, *(f'get({found}, 0)' for found in lists)])})"
-        else:
-            fields = ", ".join(f"'{name}', {value}" for name, value in _narrow_fields("e", child))
-            elements = f"transform({lists[0]}, e -> named_struct({fields}))"
-            yield child.spellings[0], f"coalesce({elements}, array())" if child.repeats else f"get({elements}, 0)"
-
-
-def _after_first_flag(found: str, is_flag: str) -> str:
-    first_flag = f"greatest(1, int(array_position(transform({found}, e -> {is_flag}), true)))"
-    return f"filter(slice({found}, {first_flag}, array_size({found})), e -> NOT ({is_flag}))"
+def _cut_before(root: Element, marker: Marker) -> bool | None:
+    """Remove all that the marker's parent has before the marker, and tell whether there is one."""
+    parent = root.find(marker.parent)
+    if parent is None:
+        return None
+    start = next((index for index, child in enumerate(parent) if child.tag == marker.name), None)
+    parent.attrib.clear()
+    del parent[:start]
+    return start is not None
+
+
+def _element_type(declared: Declared) -> str:
+    def field_type(step: str, inner: Declared) -> str:
+        if step.endswith("*"):
+            return f"array<{_element_type(inner)}>"
+        return _element_type(inner) if inner else "string"
+
+    fields = ", ".join(f"`{step.strip('~*')}` {field_type(step, inner)}" for step, inner in declared.items())
+    return f"struct<{fields or 'present boolean'}>"
+
+
+def _element_reader(declared: Declared) -> Callable[[Element], tuple]:
+    readers = [_field_reader(step, inner) for step, inner in declared.items()] or [lambda element: True]
+    spellings = {snake_case_name(step[1:]): step[1:] for step in declared if step.startswith("~")}
+
+    def read(element: Element) -> tuple:
+        if spellings:
+            _respell(element, spellings)
+        return tuple([reader(element) for reader in readers])
+
+    return read
+
+
+def _field_reader(step: str, inner: Declared) -> Callable[[Element], object]:
+    name, read_inner = step.strip("~*"), _element_reader(inner)
+
+    def every_element(parent: Element) -> list[tuple]:
+        return [read_inner(child) for child in parent.findall(name)]
+
+    def first_element(parent: Element) -> tuple | None:
+        return None if (child := parent.find(name)) is None else read_inner(child)
+
+    def text(parent: Element) -> str | None:
+        if (value := parent.get(name)) is not None:
+            return value.strip(WHITE_SPACE)
+        return None if (child := parent.find(name)) is None else leaf_text(child)
+
+    return every_element if step.endswith("*") else first_element if inner else text
+
+
+def _respell(element: Element, spellings: dict[str, str]) -> None:
+    """Give fields their declared names. Of two attributes that then have the same name, the first stays."""
+    element.attrib = {spellings.get(snake_case_name(name), name): value for name, value in reversed(element.items())}
+    for child in element:
+        child.tag = spellings.get(snake_case_name(child.tag), child.tag)

@@ -29,20 +29,21 @@ def outline(xml: Column, levels: Sequence[Collection[str] | None]) -> Column:
     for _ in levels:
         result_type = f"array<struct<name string, is_attribute boolean, text string{nested}>>"
         nested = f", fields {result_type}"
-    return _per_document(xml, lambda root: _fields(root, levels), result_type)
+    return per_document(xml, lambda root: _fields(root, levels), result_type)
 
 
 def leaf_values(xml: Column) -> Column:
     """Return an array of each leaf's ``path`` below the root, with all the ``values`` found there."""
-    return _per_document(xml, _leaves, "array<struct<path string, values array<string>>>")
+    return per_document(xml, _leaves, "array<struct<path string, values array<string>>>")
 
 
 def xml_to_json(xml: Column, repeating: Collection[str]) -> Column:
     """Return the document as compact JSON with sorted keys; names in ``repeating`` are always arrays."""
-    return _per_document(xml, lambda root: _json(root, repeating), "string")
+    return per_document(xml, lambda root: _json(root, repeating), "string")
 
 
-def _per_document(xml: Column, read: Callable[[Element], object], result_type: str) -> Column:
+def per_document(xml: Column, read: Callable[[Element], object], result_type: str) -> Column:
+    """Return what ``read`` makes of each document's root; null for text that is not valid UTF-8 or not well-formed."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def read_documents(texts: pa.Array) -> pa.Array:
@@ -50,7 +51,7 @@ def _per_document(xml: Column, read: Callable[[Element], object], result_type: s
         return pa.array([None if root is None else read(root) for root in roots], arrow_type)
 
     # Marked so that a filter on the result does not parse the text a second time.
-    return F.arrow_udf(read_documents, result_type).asNondeterministic()(xml)
+    return F.arrow_udf(read_documents, result_type).asNondeterministic()(F.try_validate_utf8(xml))
 
 
 def _parse(text: str | None) -> Element | None:
@@ -65,7 +66,8 @@ def _parse(text: str | None) -> Element | None:
     return builder.close()
 
 
-def _leaf_text(element: Element) -> str | None:
+def leaf_text(element: Element) -> str | None:
+    """Return an element's trimmed text; an element with attributes or children has none."""
     return None if len(element) or element.keys() else (element.text or "").strip(WHITE_SPACE)
 
 
@@ -75,7 +77,7 @@ def _fields(element: Element, levels: Sequence[Collection[str] | None]) -> list[
         (name, True, value.strip(WHITE_SPACE), []) for name, value in element.items() if not wanted or name in wanted
     ]
     found += [
-        (child.tag, False, _leaf_text(child), deeper and _fields(child, deeper))
+        (child.tag, False, leaf_text(child), deeper and _fields(child, deeper))
         for child in element
         if not wanted or child.tag in wanted
     ]
@@ -88,7 +90,7 @@ def _leaves(root: Element) -> list[tuple[str, list[str]]]:
     for path, element in pending:
         for name, value in element.items():
             values[f"{path}/{name}"].append(value.strip(WHITE_SPACE))
-        if (text := _leaf_text(element)) is not None:
+        if (text := leaf_text(element)) is not None:
             values[path].append(text)
         pending += [(f"{path}/{child.tag}", child) for child in element]
     return list(values.items())

@@ -38,7 +38,7 @@ class Node:
 
     def value(self, path):
         node = self.at(path)
-        return node.text if node else None
+        return node.text if node and not node.fields else None
 
     def every(self, path):
         parent, _, name = path.rpartition("/")
@@ -128,7 +128,7 @@ def account_type(line):
 
 
 def figures(upload):
-    given = {snake(field.name): field.text for field in reversed(upload.root.firsts("Snapshot"))}
+    given = {snake(f.name): None if f.fields else f.text for f in reversed(upload.root.firsts("Snapshot"))}
     typed = {}
     for name in SNAPSHOT_FIELDS:
         text = given.get(snake(name))
@@ -156,7 +156,7 @@ def profile(upload):
 
 def employer_map(upload):
     return {
-        f"employer_{number}": tuple(e.value(f) if e.at(f) else "Unknown" for f in ("name", "dateUpdated"))
+        f"employer_{number}": tuple("Unknown" if e.value(f) is None else e.value(f) for f in ("name", "dateUpdated"))
         for number, e in enumerate(upload.report.every("Borrower/Employer"), 1)
     }
 
@@ -370,7 +370,9 @@ def credit_lender_quality(uploads):
         groups[u.lender, u.uploaded_at.date().replace(day=1)].append(u)
     for key, found in groups.items():
         outcomes = Counter(u.status for u in found)
-        counts = [outcomes[status] for status in ("ok", "no_text", "malformed", "no_report", "no_marker")]
+        counts = [
+            outcomes[status] for status in ("ok", "no_text", "bad_encoding", "malformed", "no_report", "no_marker")
+        ]
         yield *key, len(found), *counts, outcomes["ok"] - len({u.doc_name for u in usable(found)})
 
 

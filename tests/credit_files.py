@@ -56,6 +56,13 @@ USABLE = [
     report(message("") + "<Message><Code/></Message>"),
     report(f"<OriginalData>\n<raw a=1 & {message('ZZ')}</OriginalData>{message('A')}<OriginalData></OriginalData>"),
     report(borrower(("One", "First")) + borrower(("Two", "Second"), score="2")),
+    report(snapshot='<Snapshot TOTALACCOUNTS="9"/><!-- ]]> -->'),
+    report('<N a="]]>"/><M><![CDATA[x]]></M>'),
+    report(
+        borrower(more="<Employer><name><b>Acme</b></name></Employer>"),
+        "<Snapshot><Utilization><v>5</v></Utilization></Snapshot>",
+    ),
+    report(snapshot='<Snapshot Total_accounts="9" TotalAccounts="8"><_open_accounts>3</_open_accounts></Snapshot>'),
     report(snapshot='<Snapshot A="1"/><Snapshot A="2" B=""/>'),
     report(
         "<borrower><Birth date='1999-01-01'/></borrower><MESSAGE><Code symbol='NO'/></MESSAGE>"

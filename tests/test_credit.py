@@ -3,6 +3,7 @@
 import json
 import math
 import statistics
+import time
 from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
@@ -127,16 +128,24 @@ def test_a_very_large_file_is_read_whole(spark):
     assert_rows(counts, [(1, "account_type", "Card", 5_000), *((1, "industry_code", f"c{n}", 1) for n in range(5_000))])
 
 
-def test_files_beyond_the_limits_of_the_parser_are_quarantined(spark, store):
-    def files(times_the_limit):
-        levels, attributes, characters = (limit * times_the_limit for limit in (998, 1_000, 524_288))
-        yield report("<a>" * levels + "</a>" * levels)
-        yield report("<a " + " ".join(f'f{n}=""' for n in range(attributes)) + "/>")
-        yield report(f'<a b="{"x" * characters}"/>')
+def test_length_and_depth_never_reject_a_file(spark, store):
+    bodies = [
+        "<a>" * 50_000 + "</a>" * 50_000,
+        "<a " + " ".join(f'f{n}=""' for n in range(20_000)) + "/>",
+        f'<a b="{"x" * 3_000_000}"/>',
+    ]
+    uploads = [(1, "b", "k", datetime(2024, 1, 1), report(body)) for body in bodies]
+    assert_rows(reports.validate_files(table(spark, UPLOAD_SCHEMA, uploads), store).select("status"), [("ok",)] * 3)
 
-    uploads = [(times, "b", "k", datetime(2024, 1, 1), text) for times in (1, 2) for text in files(times)]
-    checked = reports.validate_files(table(spark, UPLOAD_SCHEMA, uploads), store)
-    assert_rows(checked.select("upload_id", "status"), [(1, "ok"), (2, "malformed")] * 3)
+
+def test_miscased_names_take_no_longer_than_others(spark):
+    def seconds(text):
+        started = time.perf_counter()
+        trade_lines.count_codes(table(spark, UPLOAD_SCHEMA, [(1, "b", "k", datetime(2024, 1, 1), text)])).collect()
+        return time.perf_counter() - started
+
+    large = report(line() * 6_000)
+    assert 5 * seconds(large) > seconds(large.replace("Tradeline", "TradeLine"))
 
 
 def test_trade_line_table_is_replaced_by_a_rerun(odd, store):
@@ -147,8 +156,8 @@ def test_trade_line_table_is_replaced_by_a_rerun(odd, store):
 def test_counting_parses_once_and_shuffles_nothing(spark, odd):
     well_split = odd.repartition(spark.sparkContext.defaultParallelism).checkpoint()
     plan = physical_plan(trade_lines.count_codes(well_split))
-    assert plan.count("from_xml(") == 1
-    assert "Exchange" not in plan and "Python" not in plan
+    assert plan.count("ArrowEvalPython") == plan.count("read_documents(") == 1
+    assert "Exchange" not in plan
 
 
 def test_one_borrower_with_many_reports_and_names(spark, tmp_path, as_if_large):
