@@ -1,8 +1,10 @@
 """Folders on whatever file system the cluster shares."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -21,6 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,6 +40,31 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _file_system(spark, path).globStatus(path) or ())
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Return a path as an absolute URI, on the session's default file system unless it names another."""
+    given = _hadoop_path(spark, str(path))
+    return _file_system(spark, given).makeQualified(given).toUri().toASCIIString()
+
+
+def total_bytes(spark: SparkSession, folders: Iterable[str]) -> int:
+    """Return the size of all files in the folders."""
+    paths = (_hadoop_path(spark, folder) for folder in folders)
+    return sum(_file_system(spark, path).getContentSummary(path).getLength() for path in paths)
+
+
+class Disposable:
+    """A new workspace that its maker can remove again."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = new_workspace(spark, purpose)
+        self._made = _hadoop_path(spark, self.path)
+        self._file_system = _file_system(spark, self._made)
+
+    def remove(self) -> None:
+        """Remove the workspace with all that was written to it."""
+        self._file_system.delete(self._made, True)
+
+
 @contextmanager
 def published_as(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a new hidden folder to fill, and rename it to ``target`` when the block succeeds.

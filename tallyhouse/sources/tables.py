@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.parallel import run_together
 
+_FOR_EVER = f"{10_000 * 366}d"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
@@ -33,6 +35,9 @@ def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> D
 def stream_table(
     spark: SparkSession, landing: str, schema: StructType | str, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
-    """Follow a folder into which Parquet files land, giving the rows of each file once."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    """Follow a folder into which Parquet files land, giving the rows of each file once, however old its time.
+
+    By default Spark would ignore a file that is over a week older than the newest one it has seen.
+    """
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_FOR_EVER)
     return reader.parquet(landing, recursiveFileLookup=True)

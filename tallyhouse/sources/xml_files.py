@@ -1,33 +1,27 @@
-"""A folder of XML files, one document each, as a table or a stream of uploads."""
+"""A folder of XML files, one document each, as a table of uploads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_to_timestamp
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_OPTIONS = {"recursiveFileLookup": "true"}
+from tallyhouse.sources.files import list_files, read_files
 
 
 def read_xml_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all files below ``folder`` as ``upload_id``, ``object_key``, ``uploaded_at`` and ``xml_text``.
-
-    Spark's file sources pass over files of length 0 and names that begin with ``_`` or ``.``.
-    """
-    return _as_uploads(spark.read.format("binaryFile").options(**_OPTIONS).load(folder))
-
+    """Read every file below ``folder`` as ``upload_id``, ``object_key``, ``uploaded_at`` and ``xml_text``."""
+    return as_uploads(read_files(list_files(spark, folder), folder))
 
-def stream_xml_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Follow ``folder``, giving each new file once, in the columns of ``read_xml_files``."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_uploads(reader.options(**_OPTIONS, maxFilesPerTrigger=files_per_batch).load(folder))
 
-
-def _as_uploads(files: DataFrame) -> DataFrame:
-    modified = F.unix_micros("modificationTime")
+def as_uploads(files: DataFrame, object_key: Column | None = None) -> DataFrame:
+    """Shape files as uploads, with their path as the default key. The text is the file's bytes, valid UTF-8 or not."""
     return files.select(
-        F.xxhash64("path", modified).alias("upload_id"),
-        F.col("path").alias("object_key"),
-        epoch_to_timestamp(modified, "us").alias("uploaded_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("xml_text"),
+        upload_id(),
+        (F.col("path") if object_key is None else object_key).alias("object_key"),
+        epoch_to_timestamp(F.expr("modified_ns DIV 1000"), "us").alias("uploaded_at"),
+        F.col("content").cast("string").alias("xml_text"),
     )
+
+
+def upload_id() -> Column:
+    """Identify one version of a listed file."""
+    return F.xxhash64("path", "modified_ns", "file_bytes").alias("upload_id")

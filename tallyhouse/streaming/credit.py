@@ -16,12 +16,17 @@ from tallyhouse.streaming.runner import run_stream
 UPLOAD_SCHEMA = "upload_id bigint, bucket_name string, object_key string, uploaded_at timestamp_ntz, xml_text string"
 
 
-def stream_documents(uploads: DataFrame, store: Store, as_of: date | None = None, every: str | None = None) -> None:
-    """Add each new upload to the store, as a document or to the quarantine; ``as_of`` defaults to each batch's day."""
+def stream_documents(
+    uploads: DataFrame, store: Store, as_of: date | None = None, every: str | None = None, file_per_name: bool = False
+) -> None:
+    """Add each new upload to the store, as a document or to the quarantine; ``as_of`` defaults to each batch's day.
+
+    With ``file_per_name`` a batch writes the documents of each name to a folder ``name=<doc_name>`` of their own.
+    """
 
     def convert(batch: DataFrame, label: str) -> None:
         converted = checkpoint(convert_uploads(batch, as_of or as_utc().date()))
-        store.commit({DOCUMENTS: document_lines(converted), QUARANTINE: quarantined(converted)}, label)
+        store.commit({DOCUMENTS: document_lines(converted, file_per_name), QUARANTINE: quarantined(converted)}, label)
 
     run_stream(uploads, store, convert, every)
 
