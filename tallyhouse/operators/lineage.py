@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.folders import new_workspace, shared_folder
+from tallyhouse.sources.folders import Disposable, new_workspace, shared_folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -26,9 +26,22 @@ def checkpoint_as_table(rows: DataFrame, measure: Column | None = None) -> tuple
     A plain checkpoint keeps Spark's size estimate of its plan, which joins multiply from pass to pass of a
     loop until planning stalls. A table has its true size, by which Spark also decides whether to broadcast it.
     """
-    path, observation = new_workspace(rows.sparkSession, "checkpoint"), Observation()
-    rows.observe(observation, (F.count("*") if measure is None else measure).alias("value")).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["value"]
+    return _write_table(rows, new_workspace(rows.sparkSession, "checkpoint"), measure)
+
+
+class PassTable:
+    """A table that each pass of a loop writes anew. Only its last version takes up room."""
+
+    def __init__(self):
+        self._version: Disposable | None = None
+
+    def replace(self, rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+        """Do as ``checkpoint_as_table``, then remove the version before, which ``rows`` may still have read."""
+        earlier, self._version = self._version, Disposable(rows.sparkSession, "pass")
+        written = _write_table(rows, self._version.path, measure)
+        if earlier:
+            earlier.remove()
+        return written
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -38,3 +51,9 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(costly)))
+
+
+def _write_table(rows: DataFrame, path: str, measure: Column | None) -> tuple[DataFrame, Any]:
+    observation = Observation()
+    rows.observe(observation, (F.count("*") if measure is None else measure).alias("value")).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["value"]

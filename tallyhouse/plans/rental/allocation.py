@@ -1,53 +1,106 @@
 """Sharing limited stock out among queues, first come first served.
 
-The result is that of serving one member after another, but it is reached by deferred acceptance (Gale and
-Shapley, 1962), in passes over all members at once:
+The result is that of serving one member after another, but it is reached by deferred acceptance (Gale and Shapley,
+1962) between blocks of consecutive members:
 
-1. every member claims the first titles of their queue that are still open to them;
+1. each block serves its members in order from the titles still open to them, as if it had the stock to itself;
 2. every title with as many claims as copies closes to all members after the one who gets its last copy.
 
-A title only ever closes earlier, so the passes end, and they end when no claim is turned down. Their number
-is the length of the longest chain of members displacing one another, not the number of members.
+A block never sees less stock than there really is, so what it passes over is really gone, and a title only ever closes
+earlier. Only the blocks with a claim turned down are served again. Members who want the same titles cost no further
+pass within a block, and however they displace one another, each pass settles at least the first unsettled block.
 """
 
 import logging
+from collections import Counter
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.lineage import checkpoint_as_table
-from tallyhouse.operators.ordered import first_per_key
-from tallyhouse.plans.rental.queues import QUEUE_ORDER, queue_entries
+from tallyhouse.operators.lineage import PassTable, checkpoint_as_table
+from tallyhouse.operators.ordered import first_per_key, number_rows
+from tallyhouse.plans.rental.queues import QUEUE_DEPTH, QUEUE_ORDER, queue_entries
 
 log = logging.getLogger(__name__)
 
+MEMBERS_PER_BLOCK = 20_000
 
-def allocate(claimants: DataFrame, queue: DataFrame, dvds: DataFrame) -> DataFrame:
+_SERVED = ("block", "turn_no", "allowance", "place", "dvd_id", "copies")
+
+
+def allocate(
+    claimants: DataFrame,
+    queue: DataFrame,
+    dvds: DataFrame,
+    members_per_block: int = MEMBERS_PER_BLOCK,
+    depth: int = QUEUE_DEPTH,
+) -> DataFrame:
     """Return the ``member_id``, ``turn``, ``pick_no`` and ``dvd_id`` of every disc given out.
 
-    ``claimants`` has one row per member, with an ``allowance`` and a unique ``turn`` of any ordered type.
+    ``claimants`` has one row per member, with an ``allowance`` and a unique ``turn`` of any ordered type. A block is
+    sent the first ``depth`` open titles of each queue, and more only if a member gets to the end of them.
     """
-    entitled = claimants.where(F.col("allowance") > 0).select("member_id", "turn", "allowance")
+    entitled, _ = checkpoint_as_table(claimants.where(F.col("allowance") > 0).select("member_id", "turn", "allowance"))
+    in_line = number_rows(entitled, [], ["turn"], "turn_no", after=-1)
+    in_line = in_line.withColumn("block", F.floor(F.col("turn_no") / members_per_block))
     stock = dvds.select("dvd_id", F.col("dvd_quantity_on_hand").alias("copies")).where(F.col("copies") > 0)
-    entries, (most_allowed, most_copies) = checkpoint_as_table(
-        lookup(queue_entries(queue), entitled, ["member_id"]).join(stock, "dvd_id"),
-        F.array(or_zero(F.max("allowance")), or_zero(F.max("copies"))),
+    entries, (last_block, most_copies) = checkpoint_as_table(
+        lookup(queue_entries(queue), in_line, ["member_id"]).join(stock, "dvd_id").sortWithinPartitions("block"),
+        F.array(or_zero(F.max("block")), or_zero(F.max("copies"))),
     )
-    place, copies = F.col("place"), F.col("copies")
-    at_the_end = (place - copies).between(0, 1)
-    open_entries = entries
+    claim_table, closing_table, block_table = PassTable(), PassTable(), PassTable()
+    claims, too_late = _claims(entries, depth), (F.col("turn_no") > F.col("last_turn")).eqNullSafe(True)
     for pass_no in count(1):
-        ranked = first_per_key(open_entries, ["member_id"], QUEUE_ORDER, most_allowed, "pick_no")
-        claims = ranked.where(F.col("pick_no") <= F.col("allowance"))
-        lines = first_per_key(claims.select("dvd_id", "turn", "copies"), ["dvd_id"], ["turn"], most_copies + 1, "place")
-        line_ends, overbooked = checkpoint_as_table(lines.where(at_the_end), F.count_if(place > copies))
-        log.info("pass %d: %d titles overbooked", pass_no, overbooked)
-        if not overbooked:
-            return claims.select("member_id", "turn", "pick_no", "dvd_id")
-        closings = line_ends.where(place == copies).select("dvd_id", F.col("turn").alias("last_turn"))
-        open_entries = lookup(entries, closings, ["dvd_id"], "left").where(
-            F.col("last_turn").isNull() | (F.col("turn") <= F.col("last_turn"))
+        claims, cut_short = claim_table.replace(claims, F.count_if(F.isnull("pick_no")))
+        if not (last_block or cut_short):
+            break
+        closings, _ = closing_table.replace(_closings(claims, most_copies))
+        failed = lookup(claims, closings, ["dvd_id"], "left").where(too_late | F.isnull("pick_no"))
+        unsettled, (blocks, first, last) = block_table.replace(
+            failed.select("block").distinct(), F.array(F.count("*"), F.min("block"), F.max("block"))
         )
+        log.info("pass %d: %d of %d blocks are to be served again", pass_no, blocks, last_block + 1)
+        if not blocks:
+            break
+        depth *= 2 if cut_short else 1
+        waiting = lookup(entries.where(F.col("block").between(first, last)), unsettled, ["block"], "left_semi")
+        still_open = lookup(waiting, closings, ["dvd_id"], "left").where(~too_late).drop("last_turn")
+        claims = lookup(claims, unsettled, ["block"], "left_anti").unionByName(_claims(still_open, depth))
+    return claims.select("member_id", "turn", "pick_no", "dvd_id")
+
+
+def _claims(entries: DataFrame, depth: int) -> DataFrame:
+    """Return the entries that blocks take, with ``pick_no``; it is null where a member needs more of their queue."""
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current_block, taken, picked = None, Counter(), Counter()
+        for batch in batches:
+            pick_numbers = {}
+            columns = (batch[name].to_pylist() for name in _SERVED)
+            for row, (block, member, allowance, place, title, copies) in enumerate(zip(*columns)):
+                if block != current_block:
+                    current_block, taken, picked = block, Counter(), Counter()
+                if picked[member] < allowance and place > depth:
+                    pick_numbers[row] = None
+                elif picked[member] < allowance and taken[title] < copies:
+                    taken[title] += 1
+                    picked[member] += 1
+                    pick_numbers[row] = picked[member]
+            chosen = batch.take(pa.array(list(pick_numbers), pa.int64()))
+            yield chosen.append_column("pick_no", pa.array(pick_numbers.values(), pa.int32()))
+
+    heads = first_per_key(entries, ["member_id"], QUEUE_ORDER, depth + 1, "place")
+    in_order = heads.repartition("block").sortWithinPartitions("turn_no", "place")
+    return in_order.mapInArrow(serve, f"{in_order.schema.toDDL()}, pick_no int")
+
+
+def _closings(claims: DataFrame, most_copies: int) -> DataFrame:
+    """Return the turn at which each title's last copy is claimed."""
+    picks = claims.dropna(subset=["pick_no"]).select("dvd_id", "turn_no", "copies")
+    lines = first_per_key(picks, ["dvd_id"], ["turn_no"], most_copies, "place")
+    return lines.where(F.col("place") == F.col("copies")).select("dvd_id", F.col("turn_no").alias("last_turn"))

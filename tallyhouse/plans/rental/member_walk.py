@@ -1,75 +1,84 @@
-"""One member's actions in order: the only step of a replay that is serial by nature.
+"""The actions of one block of members in order: the only step of a replay that is serial by nature.
 
-It runs inside tasks, on rows that Spark has partitioned by member and sorted. They are streamed; what is
-held is one member's distinct titles.
+It runs inside tasks, on rows that Spark has partitioned by block and sorted. They are streamed; what is held is the
+discs and the heads of the queues of one block.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import batched, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 
-# What a member is told, in the order in which it comes within a turn. ``value`` is given for each.
-MONTH_ROOM = 0  # discs left under the monthly limit
+# What a block is told, in the order in which it comes within a turn. ``value`` is given for each.
+MONTH_ROOM = 0  # discs left under the member's monthly limit
 AT_ONCE = 1  # discs allowed at once
-HOLDS = 2  # copies held of ``dvd_id``; an open rental without a title holds 0 copies of null
-QUEUED = 3  # position of ``dvd_id``
-STOCK_NEWS = 4  # 1 if ``dvd_id`` is on the shelf at this turn, else 0
-ACTS = 5  # 1 if the action returns ``dvd_id``, else 0
+HAS_MORE = 2  # first place of the queue that is not given
+HOLDS = 3  # copies held of ``dvd_id``; an open rental without a title holds 0 copies of null
+QUEUED = 4  # place of ``dvd_id``
+STOCK_NEWS = 5  # copies of ``dvd_id`` on the shelf as this turn begins, given everyone's last walk
+OWN_CHANGE = 6  # what this turn added to them in the block's last walk
+ACTS = 7  # 1 if the action returns ``dvd_id``, else 0
 
 # What a member does, in the order in which it happens within a turn.
-KEEPS, RETURNS, PICKS, MISSES, ASKS = range(5)
+KEEPS, RETURNS, PICKS, MISSES, ASKS, NEEDS_MORE = range(6)
 
-FACT_COLUMNS = ("member_id", "turn_no", "kind", "value", "dvd_id", "opening_stock")
-STEP_COLUMNS = ("member_id", "turn_no", "step", "dvd_id", "opening_stock", "pick_no")
+FACT_COLUMNS = ("block", "turn_no", "kind", "value", "member_id", "dvd_id", "opening_stock")
+STEP_COLUMNS = ("block", "member_id", "turn_no", "step", "dvd_id", "opening_stock", "pick_no")
 
 MIN_LOOKAHEAD = 8
 STEPS_PER_BATCH = 20_000
 
 
-def walk_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def walk_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn sorted batches of ``FACT_COLUMNS`` into batches of ``STEP_COLUMNS``, all 64-bit integers."""
     facts = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in FACT_COLUMNS)))
-    steps = (step for _, own in groupby(facts, itemgetter(0)) for step in _walk(own))
-    while chunk := list(islice(steps, STEPS_PER_BATCH)):
+    steps = ((block, *step) for block, own in groupby(facts, itemgetter(0)) for step in _walk(own))
+    for chunk in batched(steps, STEPS_PER_BATCH):
         yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*chunk)], names=STEP_COLUMNS)
 
 
 def _walk(facts: Iterable[tuple]) -> Iterator[tuple]:
-    """Follow a member through their actions, going by the last they heard of each title's stock."""
-    limits, held, queue, on_shelf = {}, {}, {}, {}
-    for member, turn_no, kind, value, dvd, opening_stock in facts:
+    """Follow a block through its actions. Its shelf is the last news, corrected by what it now does differently."""
+    limits, held, queues = defaultdict(dict), defaultdict(Counter), defaultdict(dict)
+    shelf, differences = Counter(), Counter()
+    for _, turn_no, kind, value, member, dvd, opening_stock in facts:
         if kind == QUEUED:
-            queue[dvd], on_shelf[dvd] = opening_stock, opening_stock > 0
+            queues[member][dvd] = shelf[dvd] = opening_stock
         elif kind == STOCK_NEWS:
-            on_shelf[dvd] = value
+            shelf[dvd] = value + differences[dvd]
+        elif kind == OWN_CHANGE:
+            differences[dvd] -= value
         elif kind == HOLDS:
-            held[dvd] = value
+            held[member][dvd] = value
         elif kind != ACTS:
-            limits[kind] = value
-        elif dvd in held:
+            limits[member][kind] = value
+        elif dvd in held[member]:
             if value:
-                del held[dvd]
+                del held[member][dvd]
+                shelf[dvd] += 1
+                differences[dvd] += 1
             yield member, turn_no, RETURNS if value else KEEPS, dvd, opening_stock, None
-            for step, title, pick_no in _refill(queue, on_shelf, _allowance(limits, held)):
-                yield member, turn_no, step, title, queue[title], pick_no
+            for step, title, pick_no in _refill(queues[member], shelf, limits[member], held[member]):
+                yield member, turn_no, step, title, queues[member].get(title), pick_no
                 if step == PICKS:
-                    held[title] = held.get(title, 0) + 1
-                    del queue[title]
+                    del queues[member][title]
+                    held[member][title] += 1
+                    shelf[title] -= 1
+                    differences[title] -= 1
 
 
-def _allowance(limits: dict, held: dict) -> int:
-    month_room, hand_room = limits[MONTH_ROOM], limits[AT_ONCE] - sum(held.values())
-    return 0 if not held or hand_room == month_room else max(0, min(hand_room, month_room))
-
-
-def _refill(queue: dict, on_shelf: dict, allowance: int) -> list[tuple]:
+def _refill(queue: dict, shelf: Counter, limits: dict, held: Counter) -> list[tuple]:
     """Go down the queue until the allowance is used, then ask about the next titles in case a pick fails."""
-    steps, picked, titles = [], 0, iter(queue if allowance else ())
+    month_room, hand_room = limits[MONTH_ROOM], limits[AT_ONCE] - held.total()
+    allowance = min(hand_room, month_room)
+    if not held or hand_room == month_room or allowance <= 0:
+        return []
+    steps, picked, titles = [], 0, iter(queue)
     for title in titles:
-        picked += on_shelf[title]
-        steps.append((PICKS, title, picked) if on_shelf[title] else (MISSES, title, None))
+        picked += shelf[title] > 0
+        steps.append((PICKS, title, picked) if shelf[title] > 0 else (MISSES, title, None))
         if picked == allowance:
-            break
-    return steps + [(ASKS, title, None) for title in islice(titles, max(MIN_LOOKAHEAD, len(steps)))]
+            return steps + [(ASKS, later, None) for later in islice(titles, max(MIN_LOOKAHEAD, len(steps)))]
+    return steps + [(NEEDS_MORE, None, None)] * (HAS_MORE in limits)

@@ -12,6 +12,9 @@ from tallyhouse.sources.store import Store
 # A member's preference. Ascending order puts a null position first, in a sort and inside a struct alike.
 QUEUE_ORDER = ("queue_position", "dvd_id")
 
+# How much of a queue is sent to be served at first. Spark trims this many rows per member before the shuffle.
+QUEUE_DEPTH = 499
+
 
 def queue_entries(queue: DataFrame) -> DataFrame:
     """Collapse a title that a member has queued repeatedly into its first position, null being the first."""

@@ -2,12 +2,12 @@
 
 Members affect one another only through the stock of titles, so the replay alternates between two views:
 
-1. each member goes through their own actions, trusting what they last heard about the stock;
-2. each title lines up all returns and requests, and works out when it really was on the shelf.
+1. each block of members goes through its own actions, trusting what it last heard of what the others do;
+2. each title lines up all returns and requests, and works out how many copies really were on the shelf.
 
-Members who went by wrong news go again with the right news. The earliest mistake can only move later, so
-the passes end, and a replay without a mistake is the serial one. The number of passes is the length of the
-longest chain of members affecting one another, not the number of actions.
+Blocks that went by wrong news go again with the right news, and only the titles whose steps changed are lined up
+again. The earliest mistake can only move later, so the passes end, and a replay without a mistake is the serial one.
+Members are put into blocks by their first turn, and those of one block who want the same titles cost no further pass.
 
 Until a member has room for a disc, nothing they do depends on the stock. Those actions, which are nearly all
 of an account that is far over its limits, are settled by joins beforehand.
@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.lineage import checkpoint, checkpoint_as_table
-from tallyhouse.operators.ordered import MAX, number_rows, scan_slices
+from tallyhouse.operators.lineage import PassTable, checkpoint, checkpoint_as_table
+from tallyhouse.operators.ordered import MAX, first_per_key, number_rows, scan_slices
 from tallyhouse.plans.rental import member_walk as walk
 from tallyhouse.plans.rental.actions import (
     ACTION_ORDER,
@@ -37,9 +37,10 @@ from tallyhouse.plans.rental.actions import (
     turn,
     unseen_actions,
 )
+from tallyhouse.plans.rental.allocation import MEMBERS_PER_BLOCK
 from tallyhouse.plans.rental.allowance import allowances
 from tallyhouse.plans.rental.ledger import commit_batch, current_tables
-from tallyhouse.plans.rental.queues import queue_entries
+from tallyhouse.plans.rental.queues import QUEUE_DEPTH, queue_entries
 from tallyhouse.plans.rental.tables import NEW_RENTALS, PAIR, RentalTables
 from tallyhouse.sources.store import Store
 
@@ -56,8 +57,14 @@ def replay_actions(
     run_time: datetime,
     label: str = "replay",
     turns_per_slice: int = TURNS_PER_SLICE,
+    members_per_block: int = MEMBERS_PER_BLOCK,
+    depth: int = QUEUE_DEPTH,
 ) -> DataFrame:
-    """Apply the actions that the store has not seen one by one, and return all rentals it has made so far."""
+    """Apply the actions that the store has not seen one by one, and return all rentals it has made so far.
+
+    A block is sent the first ``depth`` titles of each queue, and more only if a member gets to the end of them. None
+    of the three sizes changes the result.
+    """
     tables = current_tables(opening, store)
     numbered = number_rows(unseen_actions(actions, store).distinct(), [], ACTION_ORDER, "turn_no")
     turns, turn_count = checkpoint_as_table(numbered)
@@ -65,7 +72,8 @@ def replay_actions(
         slice_of = F.floor(F.col("turn_no") / turns_per_slice) if turn_count > turns_per_slice else None
         acting = tables.of_members(turns)
         turns = checkpoint(_as_if_never_refilled(turns, acting, run_time, slice_of))
-        steps = _settle(_settled_returns(turns, tables.dvds), checkpoint(_opening_facts(turns, acting)), slice_of)
+        facts = checkpoint(_opening_facts(turns, acting, members_per_block))
+        steps = _settle(_settled_returns(turns, tables.dvds), facts, slice_of, depth)
         checked = checkpoint(_with_outcomes(turns, steps).select(*actions.columns, "outcome"))
         commit_batch(tables, checked, _picks(turns, steps), store, run_time, label)
     return store.appended(NEW_RENTALS)
@@ -93,12 +101,13 @@ def _settled_returns(turns: DataFrame, dvds: DataFrame) -> DataFrame:
     return _with_opening_stock(returns.select("turn_no", F.lit(walk.RETURNS).alias("step"), "dvd_id"), dvds)
 
 
-def _opening_facts(turns: DataFrame, tables: RentalTables) -> DataFrame:
+def _opening_facts(turns: DataFrame, tables: RentalTables, members_per_block: int) -> DataFrame:
     """Return each member's limits, discs and queue when they first have room, and their actions from then on.
 
     An action on a title that the member neither holds nor waits for can only be refused, and is left out.
     """
-    limits = turns.where("has_room").select("member_id", "month_room", "dvd_at_time").distinct()
+    block = F.floor(F.min("turn_no") / members_per_block).alias("block")
+    limits = turns.where("has_room").groupBy("member_id", "month_room", "dvd_at_time").agg(block)
     gone = turns.where(~F.col("has_room") & (F.col("outcome") == RETURNED))
     in_hand = _facts(_holdings(tables).join(gone, list(PAIR), "left_anti"), walk.HOLDS, "copies")
     queued = _facts(queue_entries(tables.rental_queue), walk.QUEUED, "queue_position")
@@ -109,33 +118,69 @@ def _opening_facts(turns: DataFrame, tables: RentalTables) -> DataFrame:
         titles,
         _facts(lookup(turns.where("has_room"), titles, PAIR, "left_semi"), walk.ACTS, f"action_code <=> {RETURN_CODE}"),
     ]
-    stocked = _with_opening_stock(reduce(DataFrame.union, facts), tables.dvds)
+    in_blocks = lookup(reduce(DataFrame.union, facts).drop("block"), limits.select("member_id", "block"), ["member_id"])
+    stocked = _with_opening_stock(in_blocks, tables.dvds)
     return stocked.where((F.col("kind") != walk.QUEUED) | F.col("opening_stock").isNotNull())
 
 
-def _settle(settled: DataFrame, facts: DataFrame, slice_of: Column | None) -> DataFrame:
-    """Return the ``settled`` steps and those of all walks, once no member goes by wrong news."""
-    step = F.col("step")
-    mistaken = F.when(F.col("on_shelf"), step == walk.MISSES).otherwise(step == walk.PICKS)
-    steps = _walk(facts).unionByName(settled, allowMissingColumns=True)
+def _settle(settled: DataFrame, facts: DataFrame, slice_of: Column | None, depth: int) -> DataFrame:
+    """Return the ``settled`` steps and those of all walks, once no block goes by wrong news."""
+    step, answered_table, redone_table, title_table = F.col("step"), PassTable(), PassTable(), PassTable()
+    cut_short = step == walk.NEEDS_MORE
+    mistaken = F.when(F.col("on_shelf") > 0, step == walk.MISSES).otherwise(step == walk.PICKS) | cut_short
+    steps = _with_shelf_state(_walk(facts, depth).unionByName(settled, allowMissingColumns=True), slice_of)
     for pass_no in count(1):
-        answered, mistakes = checkpoint_as_table(_with_shelf_state(steps, slice_of), F.count_if(mistaken))
+        answered, (mistakes, short) = answered_table.replace(
+            steps, F.array(F.count_if(mistaken), F.count_if(cut_short))
+        )
         log.info("pass %d: %d steps went by wrong news", pass_no, mistakes)
         if not mistakes:
             return answered
-        again = answered.where(mistaken).select("member_id").distinct()
-        news = _facts(answered.where(step >= walk.PICKS), walk.STOCK_NEWS, "on_shelf")
-        redone = _walk(lookup(facts.unionByName(news), again, ["member_id"], "left_semi"))
-        steps = lookup(answered.drop("on_shelf"), again, ["member_id"], "left_anti").unionByName(redone)
+        depth *= 2 if short else 1
+        again = answered.where(mistaken).select("block").distinct()
+        outdated = lookup(answered, again, ["block"], "left_semi")
+        told = lookup(facts, again, ["block"], "left_semi").unionByName(_news(outdated))
+        redone, _ = redone_table.replace(_walk(told, depth))
+        changed, titles = title_table.replace(_changed_titles(outdated.drop("on_shelf"), redone))
+        log.info("%d titles are lined up again", titles)
+        current = lookup(answered.drop("on_shelf"), again, ["block"], "left_anti").unionByName(redone)
+        lined_up = _with_shelf_state(current.join(changed, _is_changed_title(), "left_semi"), slice_of)
+        steps = answered.join(changed, _is_changed_title(), "left_anti").unionByName(lined_up)
+
+
+def _walk(facts: DataFrame, depth: int) -> DataFrame:
+    """Walk every block, with the first ``depth`` titles of each queue and word of whether there are more."""
+    is_queued = F.col("kind") == walk.QUEUED
+    heads = first_per_key(facts.where(is_queued), ["member_id"], ["value", "dvd_id"], depth + 1, "value")
+    heads = heads.withColumn("kind", F.when(F.col("value") > depth, walk.HAS_MORE).otherwise(walk.QUEUED))
+    in_order = facts.where(~is_queued).unionByName(heads).repartition("block").sortWithinPartitions(*walk.FACT_COLUMNS)
+    return in_order.mapInArrow(walk.walk_blocks, ", ".join(f"{name} bigint" for name in walk.STEP_COLUMNS))
+
+
+def _news(answered: DataFrame) -> DataFrame:
+    """Tell blocks how the titles that they dealt with stood as each turn began, and what the turn did to them."""
+    got_one = F.col("step").isin(walk.PICKS, walk.MISSES) & (F.col("on_shelf") > 0)
+    change = F.count_if(F.col("step") == walk.RETURNS) - F.count_if(got_one)
+    per_turn = (
+        answered.dropna(subset=["on_shelf"])
+        .groupBy("block", "turn_no", "dvd_id")
+        .agg(F.min_by("on_shelf", "step").alias("on_shelf"), change.alias("change"))
+    )
+    return _facts(per_turn, walk.STOCK_NEWS, "on_shelf").union(_facts(per_turn, walk.OWN_CHANGE, "change"))
+
+
+def _changed_titles(before: DataFrame, after: DataFrame) -> DataFrame:
+    only_once = before.unionByName(after).groupBy(*walk.STEP_COLUMNS).count().where("count = 1")
+    return only_once.select(F.struct("dvd_id").alias("changed")).distinct()
 
 
-def _walk(facts: DataFrame) -> DataFrame:
-    in_order = facts.repartition("member_id").sortWithinPartitions(*walk.FACT_COLUMNS)
-    return in_order.mapInArrow(walk.walk_members, ", ".join(f"{name} bigint" for name in walk.STEP_COLUMNS))
+def _is_changed_title() -> Column:
+    """Match a step with ``_changed_titles``; in a struct, the steps without a title match too."""
+    return F.struct("dvd_id") == F.col("changed")
 
 
 def _with_shelf_state(steps: DataFrame, slice_of: Column | None) -> DataFrame:
-    """Add ``on_shelf``: whether the step's title had a copy left, given all steps before it.
+    """Add ``on_shelf``: the copies that the step's title had left, given all steps before it.
 
     A request that finds the shelf empty takes nothing. The number of such requests so far is the largest
     amount by which requests have ever exceeded supply, so two running aggregates replace the serial count.
@@ -146,10 +191,11 @@ def _with_shelf_state(steps: DataFrame, slice_of: Column | None) -> DataFrame:
     returning = (F.col("step") == walk.RETURNS).cast("int")
     requesting = F.col("step").isin(walk.PICKS, walk.MISSES).cast("int")
     counted = scan_slices(steps, ["dvd_id"], order, slice_of, {"returns": returning, "requests": requesting})
-    supply = F.greatest(F.col("opening_stock") + F.col("returns") - returning, F.lit(0))
-    excess = F.col("requests") - requesting - supply
+    supply = F.col("opening_stock") + F.col("returns") - returning
+    excess = F.col("requests") - requesting - F.greatest(supply, F.lit(0))
     peaked = scan_slices(counted, ["dvd_id"], order, slice_of, {"peak_excess": excess}, MAX)
-    return peaked.select(*walk.STEP_COLUMNS, (excess < F.greatest("peak_excess", F.lit(0))).alias("on_shelf"))
+    granted = F.col("requests") - requesting - F.greatest("peak_excess", F.lit(0))
+    return peaked.select(*walk.STEP_COLUMNS, (supply - granted).alias("on_shelf"))
 
 
 def _with_outcomes(turns: DataFrame, steps: DataFrame) -> DataFrame:

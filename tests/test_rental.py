@@ -1,11 +1,12 @@
 """The rental jobs against SQL, and against running the procedure one action at a time."""
 
+import logging
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from tallyhouse.plans.rental import actions, allowance, batch, postings, queries, recommend, replay, sql
+from tallyhouse.plans.rental import actions, allocation, allowance, batch, postings, queries, recommend, replay, sql
 from tallyhouse.plans.rental.member_functions import register_member_functions
 from tallyhouse.plans.rental.tables import ACCEPTED, DVDS, REFUSED
 from tallyhouse.sources.tables import read_table
@@ -75,6 +76,63 @@ def test_allocation_in_slices(spark, odd_folder, as_if_large):
     assert_rows(queries.rental_fulfil_queues(spark, odd_folder), [pick[1:] for pick in service.picks])
 
 
+def shared_queues(spark, members=30):
+    """Return a service in which everyone has room for one disc, reports once, and wants the same one-copy titles."""
+    everyone = range(members)
+    rows = {
+        "rentals": [(member, member, 999, None, None, None) for member in everyone],
+        "dvds": [(title, "Bestseller", 1, 0, 0) for title in everyone],
+        "rental_queue": [(member, title, title) for member in everyone for title in everyone],
+        "members": [(member, 1) for member in everyone],
+        "memberships": [(1, 9, 2, None)],
+        "rental_actions": [(member, member, 999, None, RUN_TIME) for member in everyone],
+    }
+    return {name: table(spark, SCHEMAS[name], content) for name, content in rows.items()}
+
+
+def passes(caplog):
+    return sum(message.startswith("pass ") for message in caplog.messages)
+
+
+@pytest.mark.parametrize("members_per_block, most_passes", [(allocation.MEMBERS_PER_BLOCK, 1), (10, 3)])
+def test_shared_queues_take_a_pass_per_block_not_per_member(spark, caplog, members_per_block, most_passes):
+    caplog.set_level(logging.INFO, "tallyhouse")
+    tables = shared_queues(spark)
+    claimants = tables["members"].selectExpr("member_id", "member_id AS turn", "1 AS allowance")
+    given = allocation.allocate(claimants, tables["rental_queue"], tables["dvds"], members_per_block)
+    assert_rows(given, [(n, n, 1, n) for n in range(30)])
+    assert passes(caplog) <= most_passes
+
+
+def test_allocation_in_small_blocks_that_see_little_of_each_queue(spark):
+    tables = random_tables(spark, seed=6, titles=30)
+    service = Service(tables)
+    allowed = [(member, member, service.allowance(member)) for member in service.plans]
+    claimants = table(spark, "member_id bigint, turn bigint, allowance int", allowed)
+    service.serve_everyone()
+    given = allocation.allocate(claimants, tables["rental_queue"], tables["dvds"], members_per_block=3, depth=2)
+    assert_rows(given.drop("turn"), [pick[1:] for pick in service.picks])
+
+
+@pytest.mark.parametrize("members_per_block, most_passes", [(allocation.MEMBERS_PER_BLOCK, 1), (11, 6)])
+def test_a_replay_of_shared_queues_takes_few_passes(spark, store, caplog, members_per_block, most_passes):
+    caplog.set_level(logging.INFO, "tallyhouse")
+    tables = shared_queues(spark)
+    made = replay.replay_actions(
+        tables["rental_actions"], opening(tables), store, RUN_TIME, members_per_block=members_per_block
+    )
+    assert_rows(made.select("member_id", "dvd_id"), [(n, n) for n in range(30)])
+    assert passes(caplog) <= most_passes
+
+
+def test_a_replay_in_small_blocks_that_see_little_of_the_busiest_queue(spark, store):
+    tables = random_tables(spark, seed=7, titles=30)
+    service = Service(tables)
+    service.replay(service.actions)
+    replay.replay_actions(tables["rental_actions"], opening(tables), store, RUN_TIME, members_per_block=25, depth=4)
+    assert_same_state(store, service)
+
+
 def test_batch_equals_the_procedure_and_a_rerun_posts_nothing(spark, folder, store):
     tables = read_all(spark, folder)
     service = Service(tables)
@@ -97,7 +155,9 @@ def test_replay_in_slices(spark, store, as_if_large):
     tables = random_tables(spark, seed=2, members=15, titles=6, actions=90)
     service = Service(tables)
     service.replay(service.actions)
-    replay.replay_actions(tables["rental_actions"], opening(tables), store, RUN_TIME, turns_per_slice=7)
+    replay.replay_actions(
+        tables["rental_actions"], opening(tables), store, RUN_TIME, turns_per_slice=7, members_per_block=9
+    )
     assert_same_state(store, service)
 
 
@@ -111,7 +171,8 @@ def test_replay_in_two_parts_equals_replay_in_one(spark, store):
     assert_same_state(store, service)
 
 
-def test_one_copy_passes_down_a_chain_of_members(spark, store):
+def test_one_copy_passes_down_a_chain_of_members_and_no_other_title_is_lined_up_again(spark, store, caplog):
+    caplog.set_level(logging.INFO, "tallyhouse")
     noon, chain = datetime(2024, 12, 31, 12), range(1, 5)
     steps = [step for member in chain for step in ((member, 100, None), (member, 7, 0))]
     rows = {
@@ -123,9 +184,10 @@ def test_one_copy_passes_down_a_chain_of_members(spark, store):
         "rental_actions": [(n, *step, noon + timedelta(minutes=n)) for n, step in enumerate(steps)],
     }
     tables = {name: table(spark, SCHEMAS[name], content) for name, content in rows.items()}
-    made = replay.replay_actions(tables["rental_actions"], opening(tables), store, RUN_TIME)
+    made = replay.replay_actions(tables["rental_actions"], opening(tables), store, RUN_TIME, members_per_block=1)
     assert_rows(made.select("member_id", "dvd_id"), [(member, 7) for member in chain])
     assert_rows(store.latest(DVDS), [(7, "Only copy", 1, 4, 0)])
+    assert {message for message in caplog.messages if "lined up" in message} == {"1 titles are lined up again"}
 
 
 @pytest.mark.parametrize("job", [batch.process_actions, replay.replay_actions])
