@@ -1,11 +1,14 @@
 """Joins shaped so that adaptive execution can split a hot key over many tasks."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY = "_lookup_key"
+_MOST_RANGES = 32
 
 
 def lookup(facts: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,14 +38,24 @@ def left_join_children(parents: DataFrame, children: DataFrame, key: str, foreig
     return parents.withColumn(_KEY, F.col(key)).join(padded, _KEY).drop(_KEY)
 
 
+def near_ids_of(batch: DataFrame, column: str) -> Column:
+    """Return a test that all of a batch's ids pass, as a few ranges by which a scan of a longer table can skip.
+
+    One stray id adds a range of its own instead of stretching the others.
+    """
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
+    width = ((highest or 0) - (lowest or 0)) // _MOST_RANGES + 1
+    parts = batch.dropna(subset=[column]).groupBy(F.floor(F.col(column) / width)).agg(F.min(column), F.max(column))
+    return reduce(or_, (F.col(column).between(low, high) for _, low, high in parts.collect()), F.lit(False))
+
+
 def not_on_record(batch: DataFrame, record: DataFrame | None, identity: Sequence[str]) -> DataFrame:
     """Keep the rows of ``batch`` that no row of a much longer ``record`` equals in ``identity``, null equal to null.
 
     The first of those columns is an id that is never null and mostly rises over time. Only the batch's own
-    range of it is read from the record.
+    ranges of it are read from the record.
     """
     if record is None:
         return batch
-    lowest, highest = batch.agg(F.min(identity[0]), F.max(identity[0])).first()
-    in_range = record.where(F.col(identity[0]).between(lowest, highest)).select(F.struct(*identity).alias(_KEY))
-    return batch.withColumn(_KEY, F.struct(*identity)).join(in_range, _KEY, "left_anti").drop(_KEY)
+    nearby = record.where(near_ids_of(batch, identity[0])).select(F.struct(*identity).alias(_KEY))
+    return batch.withColumn(_KEY, F.struct(*identity)).join(nearby, _KEY, "left_anti").drop(_KEY)

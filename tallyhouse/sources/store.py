@@ -7,7 +7,7 @@ A store has one writer at a time.
 
 import posixpath
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -46,9 +46,10 @@ class Store:
         """Tell whether a step with this label went through, so that a replay can skip it."""
         return bool(find(self.spark, f"{self.path}/{'[0-9]' * 8}-{_checked(label)}"))
 
-    def folders(self, table: str) -> list[str]:
-        """Return the folders of a table, oldest commit first."""
-        return find(self.spark, self._pattern(table))
+    def folders(self, table: str, since: str | None = None) -> list[str]:
+        """Return the folders of a table, oldest commit first: all, or those after the last of the table ``since``."""
+        start = max(map(posixpath.dirname, self.folders(since)), default="") if since else ""
+        return [folder for folder in find(self.spark, self._pattern(table)) if posixpath.dirname(folder) > start]
 
     def latest(self, table: str) -> DataFrame | None:
         """Read a table that each commit replaces; None before the first."""
@@ -59,13 +60,7 @@ class Store:
 
         The result is None if there is no such commit.
         """
-        start = max(map(posixpath.dirname, self.folders(since)), default="") if since else ""
-        return self._read([folder for folder in self.folders(table) if posixpath.dirname(folder) > start])
-
-    def latest_partitions(self, table: str, only: Collection[str] | None = None) -> DataFrame | None:
-        """Read a partitioned table of which each commit replaces some partitions; ``only`` names their folders."""
-        newest = {posixpath.basename(path): path for path in find(self.spark, f"{self._pattern(table)}/*=*")}
-        return self._read(sorted(path for name, path in newest.items() if only is None or name in only))
+        return self._read(self.folders(table, since))
 
     def _pattern(self, table: str) -> str:
         return f"{self.path}/[0-9]*-*/{_checked(table)}"
@@ -74,8 +69,10 @@ class Store:
         """Read folders with the columns of the last, so that columns added over time are null in older rows."""
         if not folders:
             return None
-        known = self._last_schemas.get("/".join(folders[-1].split("/")[-2:]))
-        return self.spark.read.schema(known or self.spark.read.parquet(folders[-1]).schema).parquet(*folders)
+        last = "/".join(folders[-1].split("/")[-2:])
+        if last not in self._last_schemas:
+            self._last_schemas[last] = self.spark.read.parquet(folders[-1]).schema
+        return self.spark.read.schema(self._last_schemas[last]).parquet(*folders)
 
 
 def _checked(name: str) -> str:

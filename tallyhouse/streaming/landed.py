@@ -3,43 +3,33 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.lineage import checkpoint_measuring
-from tallyhouse.operators.ordered import latest_per_key
-from tallyhouse.plans.load.staging import REJECTED, REJECTION, Layout, loadable, rejected, staging_rows
+from tallyhouse.operators.lineage import checkpoint
+from tallyhouse.plans.load.staging import REJECTED, Layout, loadable, rejected, staging_rows
 from tallyhouse.plans.load.warehouse import MAIN
 from tallyhouse.sources.store import Store
+from tallyhouse.streaming.keyed import KeyedTable
 from tallyhouse.streaming.runner import run_stream
 
 LINE_SCHEMA = "line_id bigint, event_date date, raw_line binary"
 
-# Runs of 2**24 consecutive keys are dealt out to this many partitions. A store must keep its first values.
-KEY_RUN_BITS, KEY_BUCKETS = 24, 1_024
-
 
 def stream_newest_versions(
     lines: DataFrame, layout: Layout, version: Sequence[str], store: Store, every: str | None = None
 ) -> None:
     """Keep the row with the highest ``version`` columns of each key in the main table, and quarantine bad lines.
 
-    New and changed rows cluster at recent keys, so a batch rewrites only the few partitions it touches.
+    A batch writes only its own newest rows, and does not read the main table unless it is time to fold them in.
     """
-    bucket = F.pmod(F.shiftright(layout.key, KEY_RUN_BITS), KEY_BUCKETS)
+    main = KeyedTable(store, MAIN, [layout.key], version)
 
     def merge(batch: DataFrame, label: str) -> None:
-        staged, touched = checkpoint_measuring(
-            staging_rows(batch, layout), F.collect_set(F.when(F.col(REJECTION).isNull(), bucket))
-        )
-        stored = store.latest_partitions(MAIN, {f"key_bucket={number}" for number in touched})
-        versions = loadable(staged) if stored is None else loadable(staged).unionByName(stored)
-        newest = latest_per_key(versions, [layout.key], version).withColumn("key_bucket", bucket)
-        partitions = newest.write.format("parquet").partitionBy("key_bucket")
-        store.commit({MAIN: partitions, REJECTED: rejected(staged, layout)}, label)
+        staged = checkpoint(staging_rows(batch, layout))
+        store.commit({**main.to_commit(loadable(staged)), REJECTED: rejected(staged, layout)}, label)
 
     run_stream(lines, store, merge, every)
 
 
-def newest_versions(store: Store) -> DataFrame | None:
-    """Read the main table; None until a line has been loaded."""
-    return store.latest_partitions(MAIN)
+def newest_versions(store: Store, key: str, version: Sequence[str]) -> DataFrame | None:
+    """Read the main table as of the last batch; None before the first."""
+    return KeyedTable(store, MAIN, [key], version).read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import as_utc
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, near_ids_of
 from tallyhouse.operators.lineage import checkpoint
 from tallyhouse.plans.rental.actions import (
     LOSS_CODE,
@@ -21,38 +21,47 @@ from tallyhouse.plans.rental.actions import (
 from tallyhouse.plans.rental.batch import process_actions
 from tallyhouse.plans.rental.tables import ACCEPTED, NEW_RENTALS, PAIR, RentalTables
 from tallyhouse.sources.store import Store
+from tallyhouse.streaming.keyed import KeyedTable
 from tallyhouse.streaming.runner import run_stream
 
 ACTION_SCHEMA = "action_id bigint, member_id bigint, dvd_id bigint, action_code int, received_at timestamp_ntz"
 
-POSTINGS = "postings"
+POSTINGS, HELD = "postings", "held_pairs"
 
 
 def stream_postings(actions: DataFrame, rentals: DataFrame, store: Store, every: str | None = None) -> None:
     """Keep one posting per held disc with actions: when it came back, its losses, and the actions after that.
 
     Actions count in the order they were received, not delivered. A late one can overturn a posting, so the
-    postings that a batch touches are worked out again from all their actions on record.
+    postings that a batch touches are worked out again from all their actions on record, and only they are written.
+
+    The first batch stores which discs ``rentals`` has out. That table and the record are sorted by member, so that
+    later batches skip the parts without any of theirs.
     """
 
     def post(batch: DataFrame, label: str) -> None:
-        concerned = lookup(rentals, batch.select(*PAIR).distinct(), PAIR, "left_semi")
-        held = held_pairs(concerned).withColumn("outcome", F.lit("held"))
-        checked = lookup(unseen_actions(batch.distinct(), store), held, PAIR, "left")
-        new = checkpoint(checked.fillna(NOT_HELD, "outcome"))
-        relevant, postings = new.where(~is_refused()), store.latest(POSTINGS)
-        if postings is None:
-            postings = _postings(relevant)
-        else:
-            touched = relevant.select(*PAIR).distinct()
-            earlier = lookup(store.appended(ACCEPTED), touched, PAIR, "left_semi")
-            untouched = postings.join(touched, list(PAIR), "left_anti")
-            postings = _postings(relevant.unionByName(earlier)).unionByName(untouched)
-        store.commit({POSTINGS: postings, **action_records(new)}, label)
+        tables, held, near = {}, store.latest(HELD), near_ids_of(batch, "member_id")
+        if held is None:
+            held = tables[HELD] = checkpoint(held_pairs(rentals).orderBy(*PAIR))
+        concerned = held.where(near).withColumn("outcome", F.lit("held"))
+        checked = lookup(unseen_actions(batch.distinct(), store), concerned, PAIR, "left")
+        new = checkpoint(checked.fillna(NOT_HELD, "outcome").sortWithinPartitions(*PAIR))
+        relevant, record = new.where(~is_refused()), store.appended(ACCEPTED)
+        if record is not None:
+            earlier = lookup(record.where(near), relevant.select(*PAIR).distinct(), PAIR, "left_semi")
+            relevant = relevant.unionByName(earlier)
+        changes = _postings(relevant).withColumn("batch_no", F.lit(len(store.folders(ACCEPTED))))
+        store.commit(tables | _posting_table(store).to_commit(changes) | action_records(new), label)
 
     run_stream(actions, store, post, every)
 
 
+def current_postings(store: Store) -> DataFrame | None:
+    """Read the postings as of the last batch; None before the first."""
+    postings = _posting_table(store).read()
+    return None if postings is None else postings.drop("batch_no")
+
+
 def stream_refills(
     actions: DataFrame,
     opening: RentalTables,
@@ -76,6 +85,10 @@ def stream_refills(
     run_stream(actions, store, refill, every)
 
 
+def _posting_table(store: Store) -> KeyedTable:
+    return KeyedTable(store, POSTINGS, PAIR, ["batch_no"])
+
+
 def _postings(actions: DataFrame) -> DataFrame:
     code = F.col("action_code")
     first_returns = actions.where(code == RETURN_CODE).groupBy(*PAIR).agg(F.min(turn()).alias("first_return"))

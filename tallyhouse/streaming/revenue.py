@@ -38,7 +38,7 @@ def stream_hourly_revenue(charges: DataFrame, store: Store, every: str | None =
     """Keep the store's totals per hour and type current, counting a charge once however often it is delivered.
 
     The memory of counted charges can never expire, so it is a table and not streaming state. A batch reads
-    only the part of it that lies within the batch's own range of ids.
+    only the part of it that lies within the batch's own ranges of ids.
     """
 
     def add_new_charges(batch: DataFrame, label: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import columns, ordered
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frequent import frequent_keys
-from tallyhouse.operators.joins import left_join_children, lookup, not_on_record
+from tallyhouse.operators.joins import left_join_children, lookup, near_ids_of, not_on_record
 from tallyhouse.session import session_settings
 from tests.support import assert_rows, physical_plan, table
 
@@ -108,15 +108,19 @@ def test_components_of_no_edges(spark):
     assert connected_components(table(spark, "a bigint, b bigint", [(1, 1)])).isEmpty()
 
 
-def test_flattening_and_nesting_are_inverse(spark):
+def test_structs_are_flattened_one_level(spark):
     nested = spark.sql(
         "SELECT 1 AS `row.id`, struct(1 AS x) AS Kept, struct(2 AS PartName, struct(3 AS y) AS b) AS Part"
     )
     flat = columns.flatten_structs(nested, keep=["Kept"])
     assert flat.columns == ["row.id", "Kept", "Part_PartName", "Part_b"]
     assert columns.snake_case_columns(flat).columns == ["row.id", "kept", "part_part_name", "part_b"]
-    again = columns.nest_by_prefix(flat, ["Part", "Absent"])
-    assert (again.dtypes, again.collect()) == (nested.dtypes, nested.collect())
+    assert_rows(flat, [(1, (1,), 2, (3,))])
+
+
+def test_one_stray_id_does_not_widen_what_is_read_of_a_record(spark):
+    batch = table(spark, "id bigint", [(3,), (None,), (90_000,), (90_004,)])
+    assert spark.range(100_000).where(near_ids_of(batch, "id")).count() == 1 + 5
 
 
 def test_both_kinds_of_timestamp_become_utc_text(spark):

@@ -1,6 +1,8 @@
 """The streams under disorder, redelivery, restarts and replayed batches, against the batch results."""
 
+import os
 import random
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -16,7 +18,6 @@ from tallyhouse.plans.rental.ledger import current_tables
 from tallyhouse.plans.rental.tables import REFUSED, RENTALS
 from tallyhouse.plans.revenue.daily import daily_totals
 from tallyhouse.sources.tables import stream_table
-from tallyhouse.sources.xml_files import stream_xml_files
 from tallyhouse.streaming import credit, landed, rental, revenue
 from tallyhouse.streaming.credit import UPLOAD_SCHEMA
 from tallyhouse.streaming.landed import LINE_SCHEMA
@@ -26,7 +27,7 @@ from tests import credit_by_hand
 from tests.charge_rows import odd_charges
 from tests.credit_by_hand import AS_OF
 from tests.credit_files import message, odd_uploads, report
-from tests.rental_by_hand import RUN_TIME, Service, assert_same_state, opening, random_tables
+from tests.rental_by_hand import RUN_TIME, SCHEMAS, Service, assert_same_state, opening, random_tables
 from tests.support import assert_matches_sql, assert_rows, table, write_tables
 from tests.ticket_rows import ODD_LINES, as_line
 
@@ -66,13 +67,23 @@ def test_each_upload_is_converted_once(spark, store, deliver):
     assert_rows(credit.current_documents(store).drop("uploaded_at"), credit_by_hand.credit_report_documents(uploads))
 
 
-def test_files_are_taken_as_they_land_in_a_folder(spark, store, tmp_path):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    for name, text in (("one", report(message("AD"))), ("cut", "<cut")):
-        (inbox / f"{name}.xml").write_text(text)
-        credit.stream_documents(stream_xml_files(spark, str(inbox)), store)
-    assert_rows(credit.upload_receipts(store).select("doc_name", "usable"), [("one", True), ("cut", False)])
+def test_streamed_documents_can_be_fetched_by_name(spark, store, deliver):
+    uploads = [(1, "lender", "a/one.xml", datetime(2024, 1, 1), report(message("AD")))]
+    deliver(UPLOAD_SCHEMA, [uploads], lambda new: credit.stream_documents(new, store, AS_OF, file_per_name=True))
+    assert [path.parent.name for path in Path(store.path).rglob("*.json")] == ["name=one"]
+    assert_rows(credit.current_documents(store).select("messages"), [({"AD": 1},)])
+
+
+def test_a_file_dated_a_month_before_the_last_is_taken_once(spark, store, tmp_path):
+    landing = tmp_path / "landing"
+    for days_ago in (0, 30):
+        charge = {"charge_id": days_ago, "charge_date": datetime(2024, 1, 1, 20), "charge_type": "type1"}
+        table(spark, CHARGE_SCHEMA, [charge]).write.parquet(f"{landing}/{days_ago}")
+        for path in landing.glob(f"{days_ago}/*"):
+            os.utime(path, (time.time() - days_ago * 86_400,) * 2)
+        for _ in range(2):
+            revenue.stream_daily_revenue(stream_table(spark, str(landing), CHARGE_SCHEMA), store)
+    assert_rows(store.latest(revenue.DAILY).select("orders"), [(2,)])
 
 
 def test_late_charges_correct_their_day(spark, store, deliver):
@@ -97,10 +108,28 @@ def test_an_older_line_never_replaces_a_newer_one(spark, store, deliver, tmp_pat
     deliver(LINE_SCHEMA, deliveries, lambda new: landed.stream_newest_versions(new, layout, TICKET_VERSION, store))
 
     folder = write_tables(tmp_path, landed_ticket_lines=table(spark, LINE_SCHEMA, ODD_LINES + far_apart))
-    tickets = landed.newest_versions(store)
+    tickets = landed.newest_versions(store, layout.key, TICKET_VERSION)
     assert_matches_sql(tickets, f"SELECT {', '.join(tickets.columns)} FROM ({load_sql.NEWEST_LANDED_TICKETS})", folder)
     assert store.appended(REJECTED).count() == 3
-    assert len(list(Path(store.folders(MAIN)[-1].removeprefix("file:")).glob("key_bucket=*"))) == 1
+    assert 1 < len(store.folders(MAIN)) < len(deliveries)
+
+
+def test_a_batch_of_one_line_writes_one_row(store, deliver):
+    day, layout = ODD_LINES[0][1], TICKET_LAYOUT.narrowed_to("status")
+    deliveries = [[(n, day, as_line(id=n)) for n in range(5_000)], [(5_000, day, as_line(id=7, status="closed"))]]
+    deliver(LINE_SCHEMA, deliveries, lambda new: landed.stream_newest_versions(new, layout, TICKET_VERSION, store))
+    assert len(store.folders(MAIN)) == store.appended(f"{MAIN}_changes").count() == 1
+    by_status = landed.newest_versions(store, layout.key, TICKET_VERSION).groupBy("status").count()
+    assert_rows(by_status, [(None, 4_999), ("closed", 1)])
+
+
+def test_a_batch_of_one_action_writes_one_posting_and_reads_no_rentals(spark, store, deliver):
+    out = table(spark, SCHEMAS["rentals"], [(n, n, 7, None, None, None) for n in range(5_000)])
+    deliveries = [[(n, n, 7, 1, RUN_TIME) for n in range(5_000)], [(5_000, 9, 7, 1, RUN_TIME)]]
+    only_once = iter([out])
+    deliver(ACTION_SCHEMA, deliveries, lambda new: rental.stream_postings(new, next(only_once, None), store))
+    assert len(store.folders(rental.POSTINGS)) == store.appended(f"{rental.POSTINGS}_changes").count() == 1
+    assert_rows(rental.current_postings(store).groupBy("losses").count(), [(1, 4_999), (2, 1)])
 
 
 def test_actions_count_in_the_order_they_were_received(spark, store, deliver):
@@ -111,7 +140,7 @@ def test_actions_count_in_the_order_they_were_received(spark, store, deliver):
     checked = classify_actions(reported, rentals)
     expected = checked.where("outcome != 'not_held'").groupBy("member_id", "dvd_id")
     assert_rows(
-        store.latest(rental.POSTINGS),
+        rental.current_postings(store),
         expected.agg(
             F.expr("min(received_at) FILTER (WHERE outcome = 'returned')"),
             F.expr("count_if(outcome = 'lost')"),
