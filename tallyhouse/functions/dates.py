@@ -19,6 +19,7 @@ EPOCH_UNITS = {"s": ("SECOND", 1), "ms": ("MILLISECOND", 1_000), "us": ("MICROSE
 CALENDAR_START, CALENDAR_END = -62_135_596_800, 253_402_300_800
 
 SECONDS_PER_DAY = 86_400
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -74,9 +75,12 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 
-def strict_timestamp(text: Column) -> Column:
-    """Read a real time written exactly ``yyyy-MM-dd HH:mm:ss``; anything else is null."""
-    return F.when(text.rlike(rf"\A{_DATE} {_TIME}\z"), text.try_cast("timestamp_ntz"))
+def strict_timestamp(text: Column, time_format: str = TIME_FORMAT) -> Column:
+    """Read a real time written exactly in a zoneless format; anything else is null."""
+    if time_format == TIME_FORMAT:
+        return F.when(text.rlike(rf"\A{_DATE} {_TIME}\z"), text.try_cast("timestamp_ntz"))
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
+    return epoch_to_timestamp(F.unix_micros(in_utc), "us")
 
 
 def local_date(utc_moment: Column, zone: str) -> Column:

@@ -19,14 +19,15 @@ _UTF8_SEQUENCES = (
 _UP_TO_INVALID_BYTE = rf"\G((?:{'|'.join(_UTF8_SEQUENCES)})*+)[\x80-\xFF]"
 
 
-def repair_utf8(raw: Column) -> Column:
-    """Read bytes as UTF-8, with a ``^`` in place of each invalid byte.
+def repair_utf8(raw: Column, replacement: str = "^") -> Column:
+    """Read bytes as UTF-8, with ``replacement`` in place of each invalid byte.
 
     ``make_valid_utf8`` would fold a cut sequence into one mark, and its marks could not be told from
     replacement characters that were really sent. Only damaged values pay for the pattern.
     """
     text = raw.cast("string")
-    repaired = F.regexp_replace(F.decode(raw, "ISO-8859-1"), _UP_TO_INVALID_BYTE, "$1^")
+    literally = "".join(f"\\{chr(byte)}" for byte in replacement.encode())
+    repaired = F.regexp_replace(F.decode(raw, "ISO-8859-1"), _UP_TO_INVALID_BYTE, f"$1{literally}")
     return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(repaired, "ISO-8859-1").cast("string"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import whole_seconds
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.lineage import checkpoint, checkpoint_measuring
-from tallyhouse.plans.load.staging import RECORD, REJECTION, Layout, loadable, parse_lines, staging_rows
+from tallyhouse.plans.load.staging import NULL_BY_NAME, REJECTION, Layout, loadable, parse_lines, staging_rows
 
 
 def reconcile_with_source(source: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
@@ -37,11 +37,11 @@ def field_drift(lines: DataFrame, layout: Layout) -> DataFrame:
     fields = checkpoint(
         parse_lines(lines, layout.narrowed_to())
         .where(F.col(REJECTION).isNull())
-        .select("event_date", F.explode(F.col(RECORD).cast("map<string,variant>")).alias("field", "value"))
+        .select("event_date", F.explode(NULL_BY_NAME).alias("field", "is_null"))
         .groupBy("field")
         .agg(
             F.count("*").alias("line_count"),
-            F.count_if(F.is_variant_null("value")).alias("null_count"),
+            F.count_if("is_null").alias("null_count"),
             F.min("event_date").alias("first_date"),
             F.max("event_date").alias("last_date"),
         )

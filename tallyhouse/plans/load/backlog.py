@@ -18,7 +18,7 @@ from tallyhouse.operators.lineage import checkpoint
 from tallyhouse.operators.ordered import latest_per_key
 from tallyhouse.plans.load.run_log import RUN_LOG, run_times
 from tallyhouse.plans.load.staging import REJECTED, REJECTION, Layout, loadable, rejected, staging_rows
-from tallyhouse.plans.load.warehouse import MAIN, WarehouseTable
+from tallyhouse.plans.load.warehouse import REPAIRS, WarehouseTable
 from tallyhouse.sources.store import Store
 
 DAY_LOG, ROLLED_BACK = "day_log", "rolled_back_days"
@@ -48,13 +48,11 @@ def merge_backlog(lines: DataFrame, layout: Layout, target: WarehouseTable) -> D
     """
     staged = target.stage(staging_rows(lines, layout))
     days = checkpoint(daily_marks(staged, layout.key, target.mark()))
-    target.store.commit(
-        {
-            MAIN: _on_good_days(staged, days).where(F.col(layout.key) > F.col("_mark")).drop("_mark"),
-            ROLLED_BACK: days.where("NOT committed").select("event_date", "line_count", "bad_lines"),
-            REJECTED: rejected(staged, layout),
-        }
-    )
+    reports = {
+        ROLLED_BACK: days.where("NOT committed").select("event_date", "line_count", "bad_lines"),
+        REJECTED: rejected(staged, layout),
+    }
+    target.append(_on_good_days(staged, days).where(F.col(layout.key) > F.col("_mark")).drop("_mark"), reports=reports)
     target.clear_staging()
     return target.rows()
 
@@ -81,7 +79,7 @@ def log_days(lines: DataFrame, layout: Layout, store: Store) -> DataFrame:
         "mark_after",
     )
     store.commit({DAY_LOG: entries})
-    store.commit({RUN_LOG: run_times(lines.sparkSession, started_at)})
+    store.commit({RUN_LOG: store.spark.range(1, numPartitions=1).select(run_times(started_at))})
     return store.latest(DAY_LOG)
 
 
@@ -108,10 +106,26 @@ def lost_rows(lines: DataFrame, layout: Layout, version: Sequence[str]) -> DataF
     key = layout.key
     staged = checkpoint(staging_rows(lines, layout))
     days = checkpoint(daily_marks(staged, key))
-    loaded = _on_good_days(staged, days).where(F.col(key) > F.col("_mark")).select(key).distinct()
-    never_loaded = latest_per_key(loadable(staged), [key], version).join(loaded, key, "left_anti")
+    return _never_loaded(staged, days, _on_good_days(staged, days).where(F.col(key) > F.col("_mark")), key, version)
+
+
+def repair(lines: DataFrame, layout: Layout, version: Sequence[str], target: WarehouseTable) -> DataFrame:
+    """Add the newest loadable line of each key that the stored main table lacks, and return that table.
+
+    Its ``origin`` is ``daily`` for what the loads appended, and otherwise the cause of the loss: ``rolled_back`` or
+    ``late``. The same commit stores the repair list. Repairing again adds nothing.
+    """
+    staged = checkpoint(staging_rows(lines, layout))
+    stored, days = target.rows() or staged.limit(0), daily_marks(staged, layout.key)
+    missing = checkpoint(_never_loaded(staged, days, stored, layout.key, version).withColumnRenamed("cause", "origin"))
+    target.append(missing, "repair", {REPAIRS: missing})
+    return target.rows().fillna("daily", ["origin"])
+
+
+def _never_loaded(staged: DataFrame, days: DataFrame, loaded: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    missing = latest_per_key(loadable(staged), [key], version).join(loaded.select(key).distinct(), key, "left_anti")
     causes = days.select("event_date", F.when(F.col("committed"), "late").otherwise("rolled_back").alias("cause"))
-    return never_loaded.join(F.broadcast(causes), "event_date").select(*map(quoted, never_loaded.columns), "cause")
+    return missing.join(F.broadcast(causes), "event_date").select(*map(quoted, missing.columns), "cause")
 
 
 def _on_good_days(staged: DataFrame, days: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ from tallyhouse.sources.database import DatabaseTable
 
 
 def read_layout(path: str) -> Layout:
-    """Read ``{"key": "id", "fields": [{"name": ..., "type": ..., "path": ..., "width": ...}, ...]}``."""
-    settings = json.loads(Path(path).read_text(encoding="utf-8"))
-    return _layout(settings["fields"], settings.get("key", "id"))
+    """Read ``{"key": "id", "fields": [{"name": ..., "type": ..., "path": ..., "width": ...}, ...]}``.
+
+    The object may also set the ``time_format``, ``replacement`` and ``trim_blanks`` of a ``Layout``.
+    """
+    return _layout(**json.loads(Path(path).read_text(encoding="utf-8")))
 
 
 def read_sources(spark: SparkSession, path: str) -> list[Source]:
@@ -38,7 +40,7 @@ def _source(
     if (parquet is None) == (database is None):
         raise ValueError(f"source {name} needs either parquet or database")
     table = spark.read.parquet(parquet) if parquet else _database(**{"table": name, "key": key, **database})
-    return Source(name, table, key, widths or {}, _layout(fields, key) if fields else None)
+    return Source(name, table, key, widths or {}, _layout(fields, key=key) if fields else None)
 
 
 def _database(options: dict | None = None, options_from_env: dict | None = None, **settings) -> DatabaseTable:
@@ -46,5 +48,5 @@ def _database(options: dict | None = None, options_from_env: dict | None = None,
     return DatabaseTable(options=(options or {}) | secrets, **settings)
 
 
-def _layout(fields: list[dict], key: str) -> Layout:
-    return Layout(tuple(Field(**field) for field in fields), key)
+def _layout(fields: list[dict], **settings) -> Layout:
+    return Layout(tuple(Field(**field) for field in fields), **settings)

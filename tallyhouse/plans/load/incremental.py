@@ -5,54 +5,60 @@ Every step starts from what is stored, so a run may stop anywhere and simply be
 * an archived batch is named by the mark it starts from, and is found again until it has been appended;
 * an append is one commit, which also moves the mark;
 * staging is filled anew before each append, so whatever a stopped run left there is never used.
+
+A batch that fails to stage stays in the archive but is given up: the next run fetches its rows again, as they are then.
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass, field, replace
 from datetime import date, datetime
-from enum import Enum, auto
+from enum import Enum
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import as_utc, timestamp_literal
 from tallyhouse.operators.columns import quoted
 from tallyhouse.operators.parallel import run_together
-from tallyhouse.plans.load.run_log import RUN_LOG, run_times
-from tallyhouse.plans.load.staging import REJECTED, REJECTION, Layout, loadable, rejected, staging_rows
-from tallyhouse.plans.load.warehouse import MAIN, WarehouseTable
+from tallyhouse.plans.load.feed import LoadError, stage_batch
+from tallyhouse.plans.load.run_log import RUN_LOG, TABLE_RUN_SCHEMA, TableRun, run_times
+from tallyhouse.plans.load.staging import Layout
+from tallyhouse.plans.load.warehouse import WarehouseTable
 from tallyhouse.sources.database import DatabaseTable
 from tallyhouse.sources.json_archive import ArchiveBatch
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 LOADED_ON = "_loaded_on"
+GIVEN_UP = "given_up_batches"
 
 
 class Step(Enum):
     """The points of a run at which something new has been stored."""
 
-    ARCHIVED = auto()
-    STAGED = auto()
-    APPENDED = auto()
-
-
-class LoadError(RuntimeError):
-    """A table could not be copied; its main table is as the last complete append left it."""
+    ARCHIVED = "extract"
+    STAGED = "staging"
+    APPENDED = "append"
 
 
 @dataclass(frozen=True)
 class Source:
-    """A table to copy. Text columns are cut to ``widths``; a ``layout`` replaces the mapping by column name."""
+    """A table to copy. Text columns are cut to ``widths``; a ``layout`` replaces the mapping by column name.
+
+    ``check`` is shown each run's staged rows, even if there are none, and fails the staging by raising an error.
+    """
 
     name: str
     table: DataFrame | DatabaseTable
     key: str = "id"
     widths: Mapping[str, int] = field(default_factory=dict)
     layout: Layout | None = None
+    check: Callable[[DataFrame], None] | None = None
 
     def schema(self, spark: SparkSession) -> StructType:
         """Return the columns that the source has now."""
@@ -77,75 +83,99 @@ class TableCopy:
         self.source = source
         self.archive = f"{root}/archive"
         self.target = WarehouseTable(spark, f"{root}/warehouse", source.name, source.key)
-        self.layout = source.layout or Layout.like(source.schema(spark), source.key, source.widths)
-        self._fetched = 0
+        self.report = TableRun(source.name)
+        self._next_step = Step.ARCHIVED
+
+    @cached_property
+    def layout(self) -> Layout:
+        return self.source.layout or Layout.like(self.source.schema(self.spark), self.source.key, self.source.widths)
 
     def run(self, run_date: date, stop_after: Step | None = None) -> int:
         """Finish what a stopped run left, copy the new rows, and return the number fetched from the source.
 
-        ``stop_after`` breaks the run off as a crash at that point would, to rehearse recovery or inspect a step.
+        ``report`` then says what happened, also after a ``LoadError``. ``stop_after`` breaks the run off as a crash at
+        that point would, to rehearse recovery or inspect a step.
         """
-        self._fetched = 0
-        for step in self._steps(run_date):
-            if step is stop_after:
-                break
-        return self._fetched
+        self.report = TableRun(self.source.name, "loaded")
+        try:
+            for step in self._steps(run_date):
+                if step is stop_after:
+                    break
+        except Exception as error:
+            self.report = replace(self.report, status="failed", failed_step=self._next_step.value, error=str(error))
+            raise LoadError(f"the copy of {self.source.name} failed: {error}") from error
+        log.info("%s: fetched %d rows, appended %d", self.source.name, self.report.fetched, self.report.appended)
+        return self.report.fetched
 
     def main_table(self) -> DataFrame:
-        """Read the main table: the date of the run that brought each row, then the layout's columns."""
-        rows = self.target.rows()
-        if rows is not None:
-            return rows
+        """Read the main table: the date of the run that brought each row, then every column that it ever had."""
+        return self.target.rows() or self._no_rows()
+
+    def _no_rows(self) -> DataFrame:
         columns = ", ".join(f"{quoted(field.name)} {field.type}" for field in self.layout.fields)
-        return self.spark.createDataFrame([], f"{LOADED_ON} date, {columns}")
+        return small_table(self.spark, f"{LOADED_ON} date, {columns}", [])
 
     def _steps(self, run_date: date) -> Iterator[Step]:
-        mark = self.target.mark()
-        unfinished = ArchiveBatch.find_complete(self.spark, self.archive, self.source.name, mark)
-        if unfinished:
+        self.report.mark_before = self.report.mark_after = self.target.mark()
+        unfinished = ArchiveBatch.find_complete(self.spark, self.archive, self.source.name, self.report.mark_before)
+        if unfinished and not self.target.store.has_commit(_given_up(unfinished)):
             yield from self._load(unfinished)
-            mark = self.target.mark()
-        new_rows = self.source.rows_above(self.spark, mark)
+        self._next_step = Step.ARCHIVED
+        new_rows = self.source.rows_above(self.spark, self.report.mark_after)
         if not new_rows.isEmpty():
-            batch = ArchiveBatch(self.archive, self.source.name, run_date, mark)
-            self._fetched = batch.write(new_rows)
+            batch = ArchiveBatch(self.archive, self.source.name, run_date, self.report.mark_after)
+            self.report.fetched = batch.write(new_rows)
             yield Step.ARCHIVED
             yield from self._load(batch)
+        elif self.source.check:
+            self._next_step = Step.STAGED
+            self.source.check(self._no_rows())
         self.target.clear_staging()
 
     def _load(self, batch: ArchiveBatch) -> Iterator[Step]:
         """Stage a batch and append it to the main table. One bad line stops all of it, and is quarantined."""
-        checked = Observation()
-        parsed = staging_rows(batch.lines(self.spark).withColumnRenamed("event_date", LOADED_ON), self.layout)
-        staged = self.target.stage(parsed.observe(checked, F.count(REJECTION).alias("bad_lines")))
-        if checked.get["bad_lines"]:
-            self.target.store.commit({REJECTED: rejected(staged, self.layout)}, label="rolled_back")
-            raise LoadError(f"{checked.get['bad_lines']} lines of {batch.path} cannot be loaded")
+        self._next_step = Step.STAGED
+        try:
+            lines = batch.lines(self.spark).withColumnRenamed("event_date", LOADED_ON)
+            staged = stage_batch(lines, self.layout, self.target, batch.mark)
+            if self.source.check:
+                self.source.check(staged.rows)
+        except Exception:
+            self.target.store.commit(
+                {GIVEN_UP: small_table(self.spark, "path string", [[batch.path]])}, _given_up(batch)
+            )
+            self.target.clear_staging()
+            raise
         yield Step.STAGED
-        above_mark = loadable(staged).where(F.col(quoted(self.source.key)) > batch.mark)
-        self.target.store.commit({MAIN: above_mark}, label=f"above_{batch.mark}")
+        self._next_step = Step.APPENDED
+        self.target.append(staged.rows, f"above_{batch.mark}")
+        self.report.appended += staged.count
+        self.report.mark_after = staged.next_mark
         yield Step.APPENDED
 
 
-def run_incremental(spark: SparkSession, sources: Sequence[Source], root: str, run_date: date | None = None) -> None:
-    """Copy the new rows of all sources, side by side, and add a row per table to the log in ``<root>/runs``.
+def run_incremental(
+    spark: SparkSession, sources: Sequence[Source], root: str, run_date: date | None = None, in_order: bool = False
+) -> None:
+    """Copy the new rows of all sources, and add a row per table to the log in ``<root>/runs``, whatever happens.
 
-    ``run_date`` is today by default. A table that fails ends the run with a ``LoadError``.
+    ``run_date`` is today by default. Tables are copied side by side, and one that fails ends the run with a
+    ``LoadError`` once the others are done. ``in_order`` copies one after another, and skips all after a failure.
     """
     started_at = as_utc()
     run_date = run_date or started_at.date()
-
-    def copy(source: Source) -> int:
-        try:
-            fetched = TableCopy(spark, source, root).run(run_date)
-        except Exception as error:
-            raise LoadError(f"the copy of {source.name} failed: {error}") from error
-        log.info("%s: fetched %d rows", source.name, fetched)
-        return fetched
-
-    counts = run_together(spark, copy, sources)
-    fetched = F.map_from_arrays(F.lit([source.name for source in sources]), F.lit(counts).cast("array<bigint>"))
-    entries = run_times(spark, started_at).select(
-        F.lit(run_date).alias("event_date"), F.explode(fetched).alias("table_name", "rows_fetched"), "*"
-    )
-    Store(spark, f"{root}/runs").commit({RUN_LOG: entries}, label=run_date.isoformat())
+    copies = [TableCopy(spark, source, root) for source in sources]
+    try:
+        for wave in [[copy] for copy in copies] if in_order else [copies]:
+            run_together(spark, lambda copy: copy.run(run_date), wave)
+    finally:
+        for copy in copies:
+            if copy.report.status == "skipped":
+                copy.report.mark_before = copy.report.mark_after = copy.target.mark()
+        entries = small_table(spark, TABLE_RUN_SCHEMA, [astuple(copy.report) for copy in copies]).coalesce(1)
+        entries = entries.select(F.lit(run_date).alias("run_date"), "*", *run_times(started_at))
+        Store(spark, f"{root}/runs").commit({RUN_LOG: entries}, label=run_date.isoformat())
+
+
+def _given_up(batch: ArchiveBatch) -> str:
+    return f"given_up_{batch.event_date}_{batch.mark}"

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.columns import standardize_timestamps
 from tallyhouse.operators.ordered import highest_key, latest_per_key
 from tallyhouse.operators.parallel import spread
-from tallyhouse.plans.load import audits, backlog, staging, upsert
+from tallyhouse.plans.load import audits, backlog, history, staging, upsert
 from tallyhouse.plans.load.incremental import LOADED_ON, Source, Step, TableCopy, run_incremental
-from tallyhouse.plans.load.tickets import TICKET_LAYOUT, TICKET_VERSION, TICKET_WIDTHS
+from tallyhouse.plans.load.tickets import HISTORY_LAYOUT, TICKET_LAYOUT, TICKET_VERSION, TICKET_WIDTHS, TRACKED
 from tallyhouse.plans.load.warehouse import MAIN, WarehouseTable
 from tallyhouse.sources.folders import new_workspace
 from tallyhouse.sources.json_archive import ArchiveBatch
@@ -103,6 +103,23 @@ def load_lost_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backlog.lost_rows(_lines(spark, sf_dir), TICKET_LAYOUT.narrowed_to("status").uncut(), TICKET_VERSION)
 
 
+def load_repair_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main ticket table after the daily loads and a repair that adds the tickets they lost."""
+    lines, layout = _lines(spark, sf_dir), TICKET_LAYOUT.narrowed_to("status", "subject")
+    target = WarehouseTable(spark, new_workspace(spark, "warehouse"), TICKETS)
+    loaded = backlog.merge_backlog(lines, layout, target)
+    return backlog.repair(lines, layout, TICKET_VERSION, target).select(*loaded.columns, "origin")
+
+
+def load_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of each ticket with its period, stored for November and then merged with the later days."""
+    lines, store = _lines(spark, sf_dir), Store.scratch(spark, "ticket-history")
+    is_early = F.col("event_date") < PAST_RUNS[0].date()
+    for days in (is_early, ~is_early):
+        versions = history.merge_history(lines.where(days), HISTORY_LAYOUT, TICKET_VERSION, TRACKED, store)
+    return versions.select("id", "version_no", "line_id", *TRACKED, "valid_from", "valid_to")
+
+
 def load_upsert_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest landed version of each ticket, merged with the live table by update time."""
     landed = staging.loadable(staging.staging_rows(_lines(spark, sf_dir), TICKET_LAYOUT.narrowed_to("status").uncut()))

@@ -1,20 +1,40 @@
-"""When a load ran, and for how long."""
+"""What a load did to each table, when it ran, and for how long."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import as_utc, timestamp_literal
 
 RUN_LOG = "run_log"
 
+TABLE_RUN_SCHEMA = (
+    "table_name string, status string, fetched bigint, appended bigint, mark_before bigint, mark_after bigint, "
+    "failed_step string, error string"
+)
 
-def run_times(spark: SparkSession, started_at: datetime) -> DataFrame:
-    """Return one row with the start, end and elapsed seconds of a run that ends now."""
+
+@dataclass
+class TableRun:
+    """One table's part in a run. Its ``status`` is ``loaded``, ``failed`` or, if it was not tried, ``skipped``."""
+
+    table_name: str
+    status: str = "skipped"
+    fetched: int = 0
+    appended: int = 0
+    mark_before: int | None = None
+    mark_after: int | None = None
+    failed_step: str | None = None
+    error: str | None = None
+
+
+def run_times(started_at: datetime) -> list[Column]:
+    """Return the start, end and elapsed seconds of a run that ends now."""
     ended_at = as_utc()
-    return spark.range(1, numPartitions=1).select(
+    return [
         timestamp_literal(started_at).alias("started_at"),
         timestamp_literal(ended_at).alias("ended_at"),
         F.lit((ended_at - started_at).total_seconds()).alias("elapsed_seconds"),
-    )
+    ]

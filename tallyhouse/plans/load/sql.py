@@ -177,3 +177,34 @@ WITH loaded AS (
 )
 SELECT id, run_no, {_WHOLE_SECONDS}, member_id, refund_amount FROM loaded WHERE run_no IS NOT NULL
 """
+
+REPAIRED_TABLE = f"""
+WITH {_DAYS},
+daily AS (SELECT *, 'daily' AS origin FROM checked WHERE committed AND id > mark),
+added AS (
+    SELECT *, if(committed, 'late', 'rolled_back') FROM checked
+    WHERE reason IS NULL AND id NOT IN (SELECT id FROM daily)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, line_id DESC) = 1
+)
+SELECT line_id, event_date, id, created_at, updated_at, {_fitted("status")} AS status,
+       {_fitted("line ->> '$.subject'")} AS subject, origin
+FROM (FROM daily UNION ALL FROM added)
+"""
+
+VERSION_HISTORY = f"""
+WITH {_LINES},
+states AS (
+    SELECT id, line_id, updated_at, status, event_date AS valid_from,
+           if(json_type(line, '$.priority') LIKE '%BIGINT', try_cast(line ->> '$.priority' AS INT), NULL) AS priority
+    FROM loadable
+    QUALIFY row_number() OVER (PARTITION BY id, event_date ORDER BY updated_at DESC NULLS LAST, line_id DESC) = 1
+),
+openings AS (
+    FROM states WINDOW by_date AS (PARTITION BY id ORDER BY valid_from)
+    QUALIFY row_number() OVER by_date = 1 OR updated_at IS DISTINCT FROM lag(updated_at) OVER by_date
+        OR status IS DISTINCT FROM lag(status) OVER by_date OR priority IS DISTINCT FROM lag(priority) OVER by_date
+)
+SELECT id, row_number() OVER by_date AS version_no, line_id, updated_at, status, priority, valid_from,
+       lead(valid_from) OVER by_date AS valid_to
+FROM openings WINDOW by_date AS (PARTITION BY id ORDER BY valid_from)
+"""

@@ -1,52 +1,66 @@
 """Bulk loading of JSON lines into typed columns, by a mapping of JSON paths."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.dates import strict_timestamp
+from tallyhouse.functions.dates import TIME_FORMAT, strict_timestamp
 from tallyhouse.functions.text import fit_width, repair_utf8
 from tallyhouse.operators.columns import quoted
 from tallyhouse.operators.lineage import checkpoint, with_column_once
+from tallyhouse.sources.long_json import read_long_object
 from tallyhouse.sources.store import Store
 
 STAGING, REJECTED = "staging", "rejected_lines"
 
-DEFAULT_TEXT_WIDTH = 65_535
 TIME_TYPES = ("timestamp_ntz", "timestamp")
+INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
-RECORD, REJECTION, REJECTED_LINE = "_record", "_rejection", "_rejected_line"
-_SEALED, _TEXTS = "_sealed", "_texts"
+NULL_BY_NAME, REJECTION, REJECTED_LINE = "_null_by_name", "_rejection", "_rejected_line"
+_SEALED, _LONG, _TEXTS = "_sealed", "_long", "_texts"
 
 
 @dataclass(frozen=True)
 class Field:
-    """A staging column: its Spark type, its JSON path if that is not its name, and its width if it has one."""
+    """A staging column: its Spark type, its JSON path if that is not its name, and its width if it has one.
+
+    A value that does not fit the type rejects the line, unless the field is ``lenient``: then it is null, and an
+    integer type takes nothing but a JSON integer.
+    """
 
     name: str
     type: str = "string"
     path: str | None = None
     width: int | None = None
+    lenient: bool = False
+
+    @property
+    def json_path(self) -> str:
+        return self.path or f'$["{self.name}"]'
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a staging table. ``key`` names the one that must be a JSON integer."""
+    """The columns of a staging table, and how an exporter's lines are read into them.
+
+    ``key`` names the column that must be a JSON integer. Each invalid byte becomes the ``replacement``. A text is cut
+    only if its field has a width, and then loses its trailing spaces; ``trim_blanks`` does that for all texts.
+    """
 
     fields: tuple[Field, ...]
     key: str = "id"
+    time_format: str = TIME_FORMAT
+    replacement: str = "^"
+    trim_blanks: bool = True
 
     @classmethod
     def like(cls, schema: StructType, key: str, widths: Mapping[str, int]) -> "Layout":
         """Map each column of a source table to the JSON field of the same name."""
-        fields = []
-        for column in schema:
-            width = widths.get(column.name, DEFAULT_TEXT_WIDTH) if isinstance(column.dataType, StringType) else None
-            fields.append(Field(column.name, column.dataType.simpleString(), width=width))
-        return cls(tuple(fields), key)
+        return cls(tuple(Field(c.name, c.dataType.simpleString(), width=widths.get(c.name)) for c in schema), key)
 
     def narrowed_to(self, *texts: str) -> "Layout":
         """Leave out all text columns but those named. Texts reject no line, so the same lines load."""
@@ -54,47 +68,50 @@ class Layout:
 
     def uncut(self) -> "Layout":
         """Keep texts as they were sent, neither cut nor trimmed."""
-        return replace(self, fields=tuple(replace(f, width=None) for f in self.fields))
+        return replace(self, fields=tuple(replace(f, width=None) for f in self.fields), trim_blanks=False)
+
+    def extended_by(self, *fields: Field) -> "Layout":
+        """Add columns at the end."""
+        return replace(self, fields=(*self.fields, *fields))
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's columns to rows with the bytes of a ``raw_line``.
 
-    ``RECORD`` holds the line as a variant. ``REJECTION`` is null for a loadable line, and otherwise the first
-    of ``bad_json``, ``bad_id``, ``bad_timestamp`` and ``bad_value`` that applies.
+    ``NULL_BY_NAME`` maps each name of the line's object to whether its value is null. ``REJECTION`` is null for a
+    loadable line, and otherwise the first of ``bad_json``, ``bad_id``, ``bad_timestamp`` and ``bad_value`` that
+    applies. Length and depth never make a line ``bad_json``.
 
-    JSON lets an object name a field twice, and the last counts. Spark has only a session setting for that,
-    which this turns on.
+    JSON lets an object name a field twice, and the last counts. Spark's parser refuses that by default, so such lines
+    take the slower second reading too, unless the session sets ``spark.sql.variant.allowDuplicateKeys``.
     """
     if taken := [field.name for field in layout.fields if field.name in lines.columns]:
         raise ValueError(f"the lines already have the columns {taken}; map those fields to other names")
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    texts = {field.name: F.col(f"{_TEXTS}.{quoted(field.name)}") for field in layout.fields}
-    values = F.struct(*(_value(field, texts[field.name]).alias(field.name) for field in layout.fields))
-    found = F.struct(*(_get(field, "string").alias(field.name) for field in layout.fields))
-    typed = with_column_once(_with_sealed_record(lines), _TEXTS, found).select("*", F.inline(F.array(values)))
+    found = F.struct(*(_get(layout, field, "string").alias(field.name) for field in layout.fields))
+    values = F.struct(*(_value(layout, field).alias(field.name) for field in layout.fields))
+    typed = with_column_once(_with_readings(lines, layout), _TEXTS, found).select("*", F.inline(F.array(values)))
 
     def any_lost(fields: list[Field]) -> Column:
-        lost = (f"{name} IS NULL AND {_TEXTS}.{name} IS NOT NULL" for name in (quoted(f.name) for f in fields))
-        return F.expr(" OR ".join(lost) or "false")
+        names = (quoted(field.name) for field in fields if not field.lenient)
+        return F.expr(" OR ".join(f"{name} IS NULL AND {_TEXTS}.{name} IS NOT NULL" for name in names) or "false")
 
     key = next(field for field in layout.fields if field.name == layout.key)
-    is_one_object = F.try_variant_get(_SEALED, "$[1]", "bigint").eqNullSafe(_seal())
-    is_integer = F.schema_of_variant(_get(key, "variant")).eqNullSafe("BIGINT")
+    is_one_object = F.try_variant_get(_SEALED, "$[1]", "bigint").eqNullSafe(_seal()) | F.isnotnull(_LONG)
     rejection = (
         F.when(~is_one_object, "bad_json")
-        .when(~is_integer | F.isnull(quoted(key.name)), "bad_id")
+        .when(~_is_integer(layout, key) | F.isnull(quoted(key.name)), "bad_id")
         .when(any_lost([field for field in layout.fields if field.type in TIME_TYPES]), "bad_timestamp")
         .when(any_lost([field for field in layout.fields if field.type != "string"]), "bad_value")
     )
-    record = F.when(is_one_object, F.try_variant_get(_SEALED, "$[0]", "variant"))
-    return typed.withColumns({RECORD: record, REJECTION: rejection}).drop(_SEALED, _TEXTS)
+    members = f"try_variant_get({_SEALED}, '$[0]', 'map<string, variant>')"
+    is_null = F.expr(f"coalesce({_LONG}.is_null, transform_values({members}, (name, value) -> is_variant_null(value)))")
+    return typed.withColumns({NULL_BY_NAME: is_null, REJECTION: rejection}).drop(_SEALED, _LONG, _TEXTS)
 
 
 def staging_rows(lines: DataFrame, layout: Layout) -> DataFrame:
     """Parse lines into rows fit for storing: the original bytes stay only on lines that are rejected."""
     evidence = F.when(F.col(REJECTION).isNotNull(), F.col("raw_line"))
-    return parse_lines(lines, layout).withColumn(REJECTED_LINE, evidence).drop(RECORD, "raw_line")
+    return parse_lines(lines, layout).withColumn(REJECTED_LINE, evidence).drop(NULL_BY_NAME, "raw_line")
 
 
 def loadable(staged: DataFrame) -> DataFrame:
@@ -125,35 +142,52 @@ def record_rejected_lines(lines: DataFrame, layout: Layout, store: Store) -> Dat
     return store.latest(REJECTED)
 
 
-def _with_sealed_record(lines: DataFrame) -> DataFrame:
+def _with_readings(lines: DataFrame, layout: Layout) -> DataFrame:
     """Parse each line that opens an object as the first element of an array, followed by a seal.
 
     Spark's parser ignores whatever follows the first value. The seal is the line's own hash, which trailing
-    text cannot imitate, so it comes second only if the line is exactly one object.
+    text cannot imitate, so it comes second only if the line is exactly one object. Only the lines that the parser
+    refuses are handed to Python for a second reading.
     """
     text = F.col("_text")
     sealed = F.concat(F.lit("["), text, F.lit(","), _seal().cast("string"), F.lit("]"))
     opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    repaired = lines.withColumn("_text", repair_utf8(F.col("raw_line")))
-    return with_column_once(repaired, _SEALED, F.when(opens_object, F.try_parse_json(sealed))).drop("_text")
+    repaired = repair_utf8(F.col("raw_line"), json.dumps(layout.replacement)[1:-1])
+    once = with_column_once(
+        lines.withColumn("_text", repaired), _SEALED, F.when(opens_object, F.try_parse_json(sealed))
+    )
+    second_reading = read_long_object(F.when(F.isnull(_SEALED), repaired), [f.json_path for f in layout.fields])
+    return once.drop("_text").withColumn(_LONG, second_reading)
 
 
 def _seal() -> Column:
     return F.xxhash64("raw_line")
 
 
-def _get(field: Field, as_type: str) -> Column:
-    path = field.path or f'$["{field.name}"]'
-    return F.try_variant_get(_SEALED, f"$[0]{path.removeprefix('$')}", as_type)
+def _get(layout: Layout, field: Field, as_type: str) -> Column:
+    """Return a field's value from whichever reading took the line."""
+    found = f"{_LONG}.found[{layout.fields.index(field)}]"
+    variant = f"if({found}.is_string, {found}.text::variant, try_parse_json({found}.text))"
+    second = F.expr(f"{found}.text") if as_type == "string" else F.try_variant_get(F.expr(variant), "$", as_type)
+    return F.coalesce(F.try_variant_get(_SEALED, f"$[0]{field.json_path.removeprefix('$')}", as_type), second)
+
+
+def _is_integer(layout: Layout, field: Field) -> Column:
+    return F.schema_of_variant(_get(layout, field, "variant")).eqNullSafe("BIGINT")
 
 
-def _value(field: Field, text: Column) -> Column:
+def _value(layout: Layout, field: Field) -> Column:
+    text = F.col(f"{_TEXTS}.{quoted(field.name)}")
+    if field.type == "string" and field.width is not None:
+        return fit_width(text, field.width)
     if field.type == "string":
-        return text if field.width is None else fit_width(text, field.width)
+        return F.rtrim(text) if layout.trim_blanks else text
     if field.type == "timestamp_ntz":
-        return strict_timestamp(text)
+        return strict_timestamp(text, layout.time_format)
     if field.type == "timestamp":
-        return F.concat(strict_timestamp(text).cast("string"), F.lit("Z")).cast("timestamp")
+        return F.concat(strict_timestamp(text, layout.time_format).cast("string"), F.lit("Z")).cast("timestamp")
     if field.type == "binary":
         return F.try_to_binary(text, F.lit("base64"))
-    return _get(field, field.type)
+    if field.lenient and field.type in INTEGER_TYPES:
+        return F.when(_is_integer(layout, field), _get(layout, field, field.type))
+    return _get(layout, field, field.type)

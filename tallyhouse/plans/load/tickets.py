@@ -15,5 +15,9 @@ TICKET_LAYOUT = Layout(
     )
 )
 
+# A change in one of these columns opens a new version in a ticket's history.
+TRACKED = ("updated_at", "status", "priority")
+HISTORY_LAYOUT = TICKET_LAYOUT.narrowed_to("status").uncut().extended_by(Field("priority", "int", lenient=True))
+
 # Of several lines for one ticket, the highest in these columns is its newest version.
 TICKET_VERSION = ("updated_at", "line_id")

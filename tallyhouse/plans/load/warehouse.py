@@ -1,13 +1,16 @@
 """A warehouse table that grows by appends above its high-water mark, and its staging table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tallyhouse.operators.ordered import highest_key
 from tallyhouse.sources.folders import find
 from tallyhouse.sources.store import Store
 
-MAIN = "main"
+MAIN, REPAIRS = "main", "repair_list"
 
 
 class WarehouseTable:
@@ -24,9 +27,18 @@ class WarehouseTable:
         return self.store.appended(MAIN)
 
     def mark(self) -> int:
-        """Read the main table's highest key. It lies in the last append, unless that one was empty."""
+        """Read the main table's highest key. It lies in the last append, unless that was empty or a repair."""
+        if not self.store.folders(MAIN, since=REPAIRS):
+            return highest_key(self.rows(), self.key)
         return highest_key(self.store.latest(MAIN), self.key) or highest_key(self.rows(), self.key)
 
+    def append(self, rows: DataFrame, label: str = "run", reports: Mapping[str, DataFrame] | None = None) -> None:
+        """Add rows to the main table, in one commit with any ``reports``. A column that they lack stays, as null."""
+        last = self.store.latest(MAIN)
+        present = {name.lower() for name in rows.columns}
+        dropped = [] if last is None else [field for field in last.schema if field.name.lower() not in present]
+        self.store.commit({MAIN: rows.select("*", *map(_blank, dropped)), **(reports or {})}, label)
+
     def stage(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of staging, and return them as stored."""
         rows.write.mode("overwrite").parquet(self._staging_path)
@@ -41,5 +53,8 @@ class WarehouseTable:
         """Truncate staging, keeping its columns."""
         staged = self.staged()
         if staged is not None:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in staged.schema]
-            self.stage(self.spark.range(0).select(*blanks))
+            self.stage(self.spark.range(0).select(*map(_blank, staged.schema)))
+
+
+def _blank(field: StructField) -> Column:
+    return F.lit(None).cast(field.dataType).alias(field.name)

@@ -7,18 +7,19 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.load import audits, backlog, queries, sql, staging, upsert
-from tallyhouse.plans.load.incremental import LOADED_ON, LoadError, Source, TableCopy, run_incremental
+from tallyhouse.plans.load import audits, backlog, history, queries, sql, staging, upsert
+from tallyhouse.plans.load.feed import LoadError, load_feed
+from tallyhouse.plans.load.incremental import LOADED_ON, Source, TableCopy, run_incremental
 from tallyhouse.plans.load.run_log import RUN_LOG
 from tallyhouse.plans.load.staging import REJECTED, Field, Layout
-from tallyhouse.plans.load.tickets import TICKET_LAYOUT
+from tallyhouse.plans.load.tickets import HISTORY_LAYOUT, TICKET_LAYOUT, TICKET_VERSION, TRACKED
 from tallyhouse.plans.load.warehouse import WarehouseTable
 from tallyhouse.sources.database import DatabaseTable
 from tallyhouse.sources.json_archive import read_archive_lines
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.landed import LINE_SCHEMA
 from tests.support import assert_matches_sql, assert_rows, physical_plan, run_queries, table, write_tables
-from tests.ticket_rows import MEMBER_SCHEMA, ODD_LINES, ODD_TICKETS, TICKET_SCHEMA, landed
+from tests.ticket_rows import MEMBER_SCHEMA, ODD_LINES, ODD_TICKETS, TICKET_SCHEMA, as_line, landed
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 
@@ -32,6 +33,8 @@ WITH_SQL = {
     queries.load_run_metrics: sql.DAY_LOG,
     queries.load_skipped_rows: sql.SKIPPED_ROWS,
     queries.load_lost_rows: sql.LOST_ROWS,
+    queries.load_repair_run: sql.REPAIRED_TABLE,
+    queries.load_version_history: sql.VERSION_HISTORY,
     queries.load_upsert_latest: sql.UPSERTED_TICKETS,
     queries.load_source_reconciliation: sql.SOURCE_RECONCILIATION,
     queries.load_field_drift: sql.FIELD_DRIFT,
@@ -95,6 +98,63 @@ def test_lines_are_rejected_for_the_first_reason_that_applies(spark, store):
     assert_rows(store.latest(REJECTED).select("reason", "raw_line"), expected)
 
 
+def test_length_and_depth_never_make_a_line_bad(spark, store):
+    extras = [
+        b'"body":"%s"' % (b"x" * 21_000_000),
+        b'"deep":' + b'{"a":[' * 20_000 + b"]}" * 20_000,
+        b'"number":' + b"9" * 5_000,
+        b'"%s":null' % (b"k" * 60_000),
+    ]
+    valid = [b'{"id":%d,"details":{"tags":["[{\\"",2]},%s}' % pair for pair in enumerate(extras)]
+    # Deliberately broken lines, made up for the test.
+    broken = [
+        valid[2] + b"{}", valid[2][:-1] + b"]", valid[2].replace(b",2]", b",NaN]"), valid[2].replace(b"2,", b'"2",', 1)
+    ]
+    lines = table(spark, LINE_SCHEMA, landed([valid, broken]))
+    loaded = staging.copy_to_staging(lines, TICKET_LAYOUT.uncut(), store).select("id", F.length("body"), "first_tag")
+    assert_rows(loaded, [(n, None if n else 21_000_000, '[{"') for n in range(4)])
+    assert_rows(store.latest(REJECTED).select("reason"), [("bad_json",)] * 3 + [("bad_id",)])
+    assert audits.field_drift(lines, TICKET_LAYOUT).where("null_count = 1").first().field == "k" * 60_000
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_a_feed_has_its_own_time_format_and_replacement(spark, tmp_path):
+    fields = Field("id", "bigint"), Field("at", "timestamp_ntz"), Field("note")
+    layout, target = Layout(fields, "id", "dd/MM/yyyy HH:mm:ss", "$"), WarehouseTable(spark, str(tmp_path), "notes")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    (feed / "a.json").write_bytes(b'{"id":1,"at":"10/03/2024 02:30:00","note":"caf\xe9 ^  "}\n{"id":0}\n')
+    for _ in range(2):
+        assert_rows(load_feed(str(feed), layout, target), [(1, datetime(2024, 3, 10, 2, 30), "caf$ ^")])
+    (feed / "b.json").write_bytes(b'{"id":2}\n{"id":3,"at":"2024-03-10 02:30:00"}\n{"id":4,"at":"30/02/2024 00:00:00"}')
+    with pytest.raises(LoadError, match="2 lines"):
+        load_feed(str(feed), layout, target)
+    assert_rows(target.store.latest(REJECTED).select("reason"), [("bad_timestamp",)] * 2)
+    assert target.rows().count() == 1 and target.staged().isEmpty()
+
+
+def test_a_repair_adds_each_lost_key_once_and_never_lowers_the_mark(spark, tmp_path):
+    days = [[as_line(id=3), b"cut"], [as_line(id=9)], [as_line(id=4), as_line(id=4), as_line(id=9)]]
+    lines, target = table(spark, LINE_SCHEMA, landed(days)), WarehouseTable(spark, str(tmp_path), "tickets")
+    lost = [(3, 0, "rolled_back"), (4, 4, "late")]
+    assert_rows(backlog.lost_rows(lines, TICKET_LAYOUT, TICKET_VERSION).select("id", "line_id", "cause"), lost)
+    for _ in range(2):
+        backlog.merge_backlog(lines, TICKET_LAYOUT, target)
+        repaired = backlog.repair(lines, TICKET_LAYOUT, TICKET_VERSION, target)
+        assert_rows(repaired.select("id", "line_id", "origin"), [(9, 2, "daily"), *lost])
+
+
+def test_a_history_takes_days_in_any_order_and_again(spark, store):
+    states = [("open", 1), ("open", 1), ("open", "1"), ("open", 1.5), ("open", 1)]
+    lines = table(spark, LINE_SCHEMA, landed([as_line(id=1, status=status, priority=p)] for status, p in states))
+    for days in ("1, 5", "2, 3, 4", "3"):
+        part = lines.where(f"day(event_date) IN ({days})")
+        versions = history.merge_history(part, HISTORY_LAYOUT, TICKET_VERSION, TRACKED, store)
+    periods = versions.select("version_no", "priority", F.day("valid_from"), F.day("valid_to"))
+    assert_rows(periods, [(1, 1, 1, 3), (2, None, 3, 5), (3, 1, 5, None)])
+    assert store.appended(history.DAILY_STATES).count() == len(states)
+
+
 def test_a_layout_maps_paths_types_and_widths(spark, store):
     fields = Field("no", "int", "$.meta.no"), Field("price", "decimal(4,2)"), Field("a tag", path="$.tags[1]", width=2)
     layout = Layout(fields, "no")
@@ -114,7 +174,8 @@ def test_a_layout_may_not_reuse_a_column_of_the_lines(odd_lines):
 
 
 def test_each_line_is_parsed_once(odd_lines):
-    assert physical_plan(staging.loadable(staging.staging_rows(odd_lines, TICKET_LAYOUT))).count("parseJson") == 1
+    plan = physical_plan(staging.loadable(staging.staging_rows(odd_lines, TICKET_LAYOUT)))
+    assert plan.count("parseJson(concat(") == plan.count("read_lines(") == 1
 
 
 def test_the_last_of_a_repeated_field_counts(spark):
@@ -154,7 +215,7 @@ def test_runs_are_logged_and_one_without_new_rows_changes_nothing(spark, tmp_pat
     assert_rows(TableCopy(spark, numbers(spark, 3), root).main_table(), loaded)
     assert_rows(archived_ids(spark, root), loaded)
     runs = Store(spark, f"{root}/runs").appended(RUN_LOG).where("elapsed_seconds > 0")
-    assert_rows(runs.select("event_date", "rows_fetched"), [(MONDAY, 2), (MONDAY, 1), (TUESDAY, 0)])
+    assert_rows(runs.select("run_date", "fetched"), [(MONDAY, 2), (MONDAY, 1), (TUESDAY, 0)])
 
 
 @pytest.mark.parametrize(
@@ -162,11 +223,11 @@ def test_runs_are_logged_and_one_without_new_rows_changes_nothing(spark, tmp_pat
 )
 def test_a_stopped_run_is_finished_the_next_day(spark, tmp_path, monkeypatch, stop_at):
     def stop(*_arguments, **_options):
-        raise OSError("stopped")
+        raise SystemExit("stopped")
 
     root = str(tmp_path)
     run_incremental(spark, [numbers(spark, 1)], root, MONDAY)
-    with monkeypatch.context() as patch, pytest.raises(LoadError, match="numbers failed: stopped"):
+    with monkeypatch.context() as patch, pytest.raises(SystemExit, match="stopped"):
         patch.setattr(*stop_at, stop)
         run_incremental(spark, [numbers(spark, 3)], root, MONDAY)
     copy = TableCopy(spark, numbers(spark, 4), root)
@@ -191,6 +252,34 @@ def test_one_bad_value_rolls_the_whole_batch_back(spark, tmp_path):
     assert_rows(copy.main_table().drop(LOADED_ON), rows)
 
 
+@pytest.mark.parametrize("in_order, last", [(True, ("skipped", 0, 0, 0)), (False, ("loaded", 2, 2, 2))])
+def test_a_failed_run_logs_what_it_did_to_every_table(spark, tmp_path, in_order, last):
+    def refuse(_staged):
+        raise ValueError("too few rows")
+
+    first, second, third = (Source(name, spark.range(1, 3), check=refuse if name == "b" else None) for name in "abc")
+    with pytest.raises(LoadError, match="b failed: too few rows"):
+        run_incremental(spark, [first, second, third], str(tmp_path), MONDAY, in_order)
+    logged = Store(spark, f"{tmp_path}/runs").appended(RUN_LOG)
+    assert_rows(
+        logged.select("table_name", "status", "fetched", "appended", "mark_after", "failed_step", "error"),
+        [
+            ("a", "loaded", 2, 2, 2, None, None),
+            ("b", "failed", 2, 0, 0, "staging", "too few rows"),
+            ("c", *last, None, None),
+        ],
+    )
+    assert TableCopy(spark, second, str(tmp_path)).target.staged().isEmpty()
+
+
+def test_a_long_text_survives_even_when_its_column_is_dropped_at_the_source(spark, tmp_path):
+    wide = Source("numbers", spark.range(1, 2).withColumn("details", F.repeat(F.lit("x"), 70_000)))
+    for source in (wide, numbers(spark, 2), numbers(spark, 3)):
+        copy = TableCopy(spark, source, str(tmp_path))
+        copy.run(MONDAY)
+    assert_rows(copy.main_table().select("id", F.length("details")), [(1, 70_000), (2, None), (3, None)])
+
+
 def test_all_column_types_survive_the_archive(spark, tmp_path):
     rows = spark.sql(
         """SELECT 1 AS id, true AS flag, 0.1D AS ratio, 1e300 AS huge, DATE '2024-02-29' AS event_date, X'00FF' AS bin,
