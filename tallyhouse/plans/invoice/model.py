@@ -107,9 +107,9 @@ def refresh_model(
 ) -> DataFrame:
     """Bring the stored model up to date with the rows synced from ``since`` on and before ``until``.
 
-    An invoice is touched if it or one of its coupons is among those rows. All its model rows are then
-    built anew and flagged ``refreshed``; the other rows are carried over. Without ``since``, or with
-    nothing stored yet, the model is built in full.
+    An invoice's rows are built anew if it or any of its discounts is among those rows, since a coupon may have been
+    synced again as something else. They are flagged ``refreshed`` if it or one of its present coupons is. The other
+    rows are carried over. Without ``since``, or with nothing stored yet, the model is built in full.
     """
     if until is not None:
         arrived = F.col(SYNCED_AT) < timestamp_literal(until)
@@ -119,10 +119,11 @@ def refresh_model(
         model = invoice_model(invoices, discounts, epoch_unit).withColumn("refreshed", F.lit(False))
     else:
         is_new = F.col(SYNCED_AT) >= timestamp_literal(since)
-        new_ids = invoices.where(is_new).select("id").union(discounts.where(is_coupon() & is_new).select("invoice_id"))
-        touched = checkpoint(new_ids.distinct())
+        synced = invoices.where(is_new).select("id", F.lit(True).alias("refreshed"))
+        synced = synced.union(discounts.where(is_new).select("invoice_id", is_coupon().eqNullSafe(True)))
+        touched = checkpoint(synced.groupBy("id").agg(F.max("refreshed").alias("refreshed")))
         rebuilt = invoice_model(invoices.join(touched, "id", "left_semi"), discounts, epoch_unit)
         carried = lookup(stored, touched, ["id"], "left_anti").withColumn("refreshed", F.lit(False))
-        model = carried.unionByName(rebuilt.withColumn("refreshed", F.lit(True)))
+        model = carried.unionByName(lookup(rebuilt, touched, ["id"]))
     store.commit({MODEL: model})
     return store.latest(MODEL)

@@ -1,43 +1,40 @@
 """Removing charges that were loaded more than once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MONEY, money_sum, or_zero
+from tallyhouse.operators.lineage import checkpoint_as_table
 from tallyhouse.sources.store import Store
 
 FACTS, DUPLICATES = "revenue_charges", "duplicate_charges"
 
 
-def without_copies(charges: DataFrame) -> DataFrame:
-    """Keep one row per ``charge_id``. Rows without an id are no copies and skip the shuffle."""
-    kept = charges.dropna(subset="charge_id").groupBy("charge_id").agg(_kept(F.struct(*charges.columns)).alias("kept"))
-    return kept.select("kept.*").unionByName(charges.where(F.isnull("charge_id")))
-
+def remove_duplicates(charges: DataFrame, store: Store) -> DataFrame:
+    """Store the facts with one row per ``charge_id``, and store and return the report on the charges that had more.
 
-def duplicate_report(charges: DataFrame) -> DataFrame:
-    """List the charges with several rows, and the revenue that all but the kept row overstate."""
-    kept_revenue = _kept(F.col("revenue"))
-    return (
+    The row loaded first is kept, then that with the highest revenue; the report says what the others overstated.
+    One aggregate gives both tables. Rows without an id are no copies and skip its shuffle.
+    """
+    row = F.struct(*charges.columns).alias("row")
+    per_charge, _ = checkpoint_as_table(
         charges.dropna(subset="charge_id")
         .groupBy("charge_id")
         .agg(
+            F.min(F.struct("loaded_at", F.isnull("revenue"), F.negative("revenue"), row))["row"].alias("kept"),
             F.count("*").alias("copies"),
-            F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
-            kept_revenue.alias("kept_revenue"),
-            (money_sum("revenue") - or_zero(kept_revenue)).cast(MONEY).alias("excess_revenue"),
+            money_sum("revenue").alias("total"),
         )
-        .where("copies > 1")
     )
-
-
-def remove_duplicates(charges: DataFrame, store: Store) -> DataFrame:
-    """Store the facts without their copies, together with the report on those, and return the report."""
-    store.commit({FACTS: without_copies(charges), DUPLICATES: duplicate_report(charges)})
+    report = per_charge.where("copies > 1").select(
+        "charge_id",
+        "copies",
+        F.col("kept.loaded_at").alias("first_loaded_at"),
+        "last_loaded_at",
+        F.col("kept.revenue").alias("kept_revenue"),
+        (F.col("total") - or_zero("kept.revenue")).cast(MONEY).alias("excess_revenue"),
+    )
+    facts = per_charge.select("kept.*").unionByName(charges.where(F.isnull("charge_id")))
+    store.commit({FACTS: facts, DUPLICATES: report})
     return store.latest(DUPLICATES)
-
-
-def _kept(value: Column) -> Column:
-    """Take ``value`` from the copy loaded first, then with the highest revenue; the value itself breaks ties."""
-    return F.min(F.struct("loaded_at", F.isnull("revenue"), F.negative("revenue"), value.alias("value")))["value"]

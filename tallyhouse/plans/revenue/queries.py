@@ -1,14 +1,21 @@
 """The revenue jobs, run on a folder that holds the table ``revenue_charges``."""
 
 from datetime import date, datetime
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.plans.revenue import alert, customers, daily, duplicates, forecast
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table
 
 ALERT_RUN_TIME = datetime(2024, 11, 4, 16)
+SCHEDULED_RUNS = (datetime(2024, 11, 3, 16), datetime(2024, 11, 4, 16), datetime(2024, 11, 5, 7, 30))
+CHANNELS = {
+    alert.HOUSE_CHANNEL: daily.HOUSE_RULES,
+    "#alerts-east": daily.RevenueRules("America/New_York", ("type1", "type2"), goal=400_000, goal_with_retry=900_000),
+}
 FORECAST_PERIOD = (date(2024, 12, 1), date(2024, 12, 31))
 ONE_OFF_SPIKES = (date(2024, 11, 2), date(2024, 11, 3))
 
@@ -24,7 +31,18 @@ def revenue_daily_local(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def revenue_alert_message(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alert of the run on 4 November 2024, as written to the outbox."""
-    return alert.send_alert(_charges(spark, sf_dir), Store.scratch(spark, "revenue-alert"), ALERT_RUN_TIME)
+    queued = alert.send_alert(_charges(spark, sf_dir), Store.scratch(spark, "revenue-alert"), ALERT_RUN_TIME)
+    return queued.drop("channel", "run_at")
+
+
+def revenue_alert_outbox(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The outbox of two channels after three scheduled runs, each of which saw the charges loaded by then."""
+    charges, store = _charges(spark, sf_dir), Store.scratch(spark, "revenue-alert")
+    for run_time, (channel, rules) in product(SCHEDULED_RUNS, CHANNELS.items()):
+        loaded = charges.where(charges["loaded_at"] <= timestamp_literal(run_time))
+        queued = alert.send_alert(loaded, store, run_time, rules, channel)
+    outbox = store.appended(alert.OUTBOX) or queued
+    return outbox.select("channel", "revenue_date", "run_at", "revenue", "count", "expected", "message")
 
 
 def revenue_alert_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:

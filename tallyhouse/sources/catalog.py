@@ -5,29 +5,29 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.columns import quoted
 from tallyhouse.sources.store import Store
 
+_OWNER_COMMENT = "Published by tallyhouse"
+
 
 def materialize(rows: DataFrame, store: Store, table: str) -> DataFrame:
-    """Replace the catalog table ``table`` or ``schema.table`` by ``rows``, and return it as stored.
+    """Replace what the catalog has under ``table`` or ``schema.table`` by ``rows``, and return it as stored.
 
-    ``saveAsTable`` drops the old table before it writes the new one. Here the rows are committed to the
-    store first and the name is moved to them afterwards, so a failed build leaves the old table readable.
+    ``saveAsTable`` drops the old table before it writes the new one. Here the rows are committed to the store first,
+    and the name is a view that one step then points at them, even if the columns changed. Wherever a build stops, the
+    name shows a whole table.
     """
     spark = rows.sparkSession
     *schema, name = table.split(".")
     identifier = ".".join(map(quoted, [*schema, name]))
     exists = spark.catalog.tableExists(identifier)
-    if exists and spark.catalog.getTable(identifier).tableType != "EXTERNAL":
-        raise ValueError(f"{table} is a view or a managed table, which this job does not own")
+    if exists and spark.catalog.getTable(identifier).description != _OWNER_COMMENT:
+        raise ValueError(f"{table} is a table or view that this job does not own; drop it or choose another name")
 
     store.commit({name: rows})
-    location = store.folders(name)[-1]
-    if exists and spark.table(identifier).dtypes == rows.dtypes:
-        spark.sql(f"ALTER TABLE {identifier} SET LOCATION {{location}}", location=location)
-        spark.catalog.refreshTable(identifier)
-        return spark.table(identifier)
-
+    stored = f"SELECT * FROM parquet.{quoted(store.folders(name)[-1])}"
     if exists:
-        spark.sql(f"DROP TABLE {identifier}")
-    elif schema:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {'.'.join(map(quoted, schema))}")
-    return spark.catalog.createTable(identifier, location, "parquet", rows.schema)
+        spark.sql(f"ALTER VIEW {identifier} AS {stored}")
+    else:
+        if schema:
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {'.'.join(map(quoted, schema))}")
+        spark.sql(f"CREATE VIEW {identifier} COMMENT '{_OWNER_COMMENT}' AS {stored}")
+    return spark.table(identifier)

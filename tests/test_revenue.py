@@ -79,6 +79,22 @@ def test_the_alert_runs_now_by_default_and_is_silent_without_charges(spark, stor
     assert store.appended(alert.OUTBOX).count() == 1
 
 
+def test_each_channel_gets_one_message_per_date_however_often_the_job_runs(spark, tmp_path):
+    columns = ("charge_date", "loaded_at", "charge_type", "revenue")
+    rows = [
+        (datetime(2024, 11, 3, 5), datetime(2024, 11, 3, 16), "type1", Decimal(1)),
+        (datetime(2024, 11, 3, 20), datetime(2024, 11, 3, 20), "type2", Decimal(20)),
+        (datetime(2024, 11, 3, 20), datetime(2024, 11, 4, 17), "type1", Decimal(300)),
+    ]
+    charges = table(spark, CHARGE_SCHEMA, [dict(zip(columns, row)) for row in rows])
+    outbox = queries.revenue_alert_outbox(spark, write_tables(tmp_path, revenue_charges=charges))
+    (west, east), (first, second, third) = queries.CHANNELS, queries.SCHEDULED_RUNS
+    assert_rows(
+        outbox.select("channel", F.day("revenue_date"), "run_at", "revenue", F.col("message").contains("$400,000")),
+        [(west, 2, first, 1, False), (east, 3, second, 21, True), (west, 3, third, 300, False)],
+    )
+
+
 def test_stored_facts_hold_each_id_once_and_all_rows_without_one(spark, odd_folder, store):
     charges = read_table(spark, odd_folder, "revenue_charges")
     excess = duplicates.remove_duplicates(charges, store).agg(F.sum("excess_revenue")).first()[0]

@@ -6,10 +6,12 @@ from decimal import Decimal
 from itertools import batched
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lineage import PassTable
 from tallyhouse.session import session_settings
 from tallyhouse.sources.catalog import materialize
 from tallyhouse.sources.database import DatabaseTable
@@ -70,6 +72,27 @@ def test_a_named_table_is_replaced_whole_and_survives_a_failed_build(spark, stor
     assert_rows(spark.table(name), [(0, "x")])
 
 
+def test_a_name_is_never_without_a_table_while_its_columns_change(spark, store, monkeypatch):
+    name, run, seen = "finance.changing", spark.sql, []
+    materialize(spark.range(3), store, name)
+
+    def run_and_look(*arguments, **options):
+        run(*arguments, **options)
+        seen.append(spark.table(name).columns)
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    materialize(spark.range(1).toDF("renamed"), store, name)
+    assert seen == [["renamed"]]
+
+
+def test_only_the_last_pass_of_a_loop_takes_up_room(spark):
+    passes = PassTable()
+    first, _ = passes.replace(spark.range(3))
+    files = [Path(urlsplit(uri).path) for uri in first.inputFiles()]
+    second, count = passes.replace(first.where("id > 0"))
+    assert count == second.count() == 2 and not any(path.exists() for path in files)
+
+
 def test_a_managed_table_is_not_taken_over(spark, store):
     spark.range(2).write.saveAsTable("someone_elses")
     with pytest.raises(ValueError, match="does not own"):
@@ -125,5 +148,5 @@ def test_declared_xml_fields(spark, case_sensitive_session):
     }
     with session_settings(spark, {"spark.sql.caseSensitive": case_sensitive_session}):
         texts = table(spark, "xml string", [(xml,) for xml in cases])
-        parsed = parse_xml(texts, F.col("xml"), ["R/A*/x", "R/A*/y|Y", "R/T"], Marker("R", "M"))
+        parsed = parse_xml(texts, F.col("xml"), ["R/A*/x", "R/A*/~y", "R/T"], Marker("R", "M"))
         assert_rows(parsed, [(xml, *result) for xml, result in cases.items()])
