@@ -15,29 +15,30 @@ from tallyhouse.plans.credit.documents import write_documents
 from tallyhouse.plans.invoice import queries as invoice_queries
 from tallyhouse.plans.invoice.model import MODEL, rebuild_model, refresh_model
 from tallyhouse.plans.load import queries as load_queries
-from tallyhouse.plans.load.backlog import merge_backlog
+from tallyhouse.plans.load.backlog import merge_backlog, repair
 from tallyhouse.plans.load.config import read_layout, read_sources
+from tallyhouse.plans.load.feed import load_feed
+from tallyhouse.plans.load.history import merge_history
 from tallyhouse.plans.load.incremental import run_incremental
-from tallyhouse.plans.load.tickets import TICKET_LAYOUT, TICKET_VERSION
+from tallyhouse.plans.load.tickets import HISTORY_LAYOUT, TICKET_LAYOUT, TICKET_VERSION, TRACKED
 from tallyhouse.plans.load.warehouse import WarehouseTable
 from tallyhouse.plans.rental import queries as rental_queries
 from tallyhouse.plans.rental.batch import process_actions
 from tallyhouse.plans.rental.replay import replay_actions
 from tallyhouse.plans.rental.tables import RENTALS, RentalTables
 from tallyhouse.plans.revenue import queries as revenue_queries
-from tallyhouse.plans.revenue.alert import send_alert
-from tallyhouse.session import build_session, session_settings
+from tallyhouse.plans.revenue.alert import HOUSE_CHANNEL, send_alert
+from tallyhouse.plans.revenue.daily import HOUSE_RULES, RevenueRules
+from tallyhouse.session import build_session
 from tallyhouse.sources.json_archive import read_archive_lines
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table, stream_table
-from tallyhouse.sources.xml_files import read_xml_files, stream_xml_files
+from tallyhouse.sources.xml_files import read_xml_files
 from tallyhouse.streaming import credit, landed, rental, revenue
+from tallyhouse.streaming.credit_folder import ingest_folder
 
 Arguments = argparse.Namespace
 
-# With this setting Spark's XML parser tells names apart by case itself, which saves a pass over the text.
-FAST_XML = {"spark.sql.caseSensitive": True}
-
 QUERIES = {
     name: function
     for module in (credit_queries, load_queries, invoice_queries, revenue_queries, rental_queries)
@@ -49,20 +50,28 @@ QUERIES = {
 def credit_documents(spark: SparkSession, args: Arguments) -> None:
     """Turn credit report files into one JSON document each."""
     uploads = read_xml_files(spark, args.input) if args.xml_files else spark.read.parquet(args.input)
-    with session_settings(spark, FAST_XML):
-        write_documents(uploads, Store(spark, args.output), args.as_of or as_utc().date(), args.file_per_name)
+    write_documents(uploads, Store(spark, args.output), args.as_of or as_utc().date(), args.file_per_name)
 
 
 def credit_stream(spark: SparkSession, args: Arguments) -> None:
-    """Turn newly landed credit report files into documents."""
-    uploads = stream_xml_files(spark, args.input) if args.xml_files else _landing(spark, args, credit.UPLOAD_SCHEMA)
-    with session_settings(spark, FAST_XML):
-        credit.stream_documents(uploads, Store(spark, args.output), args.as_of, args.every)
+    """Turn newly landed tables of credit report uploads into documents."""
+    uploads = _landing(spark, args, credit.UPLOAD_SCHEMA)
+    credit.stream_documents(uploads, Store(spark, args.output), args.as_of, args.every, args.file_per_name)
+
+
+def credit_folder(spark: SparkSession, args: Arguments) -> None:
+    """Turn the new and overwritten XML files of a folder into documents."""
+    ingest_folder(args.input, Store(spark, args.output), args.as_of, args.publish, args.every)
 
 
 def incremental_load(spark: SparkSession, args: Arguments) -> None:
     """Copy the new rows of the listed tables through the archive into the warehouse."""
-    run_incremental(spark, read_sources(spark, args.input), args.output, args.run_date)
+    run_incremental(spark, read_sources(spark, args.input), args.output, args.run_date, args.in_order)
+
+
+def feed_load(spark: SparkSession, args: Arguments) -> None:
+    """Load a folder of another exporter's JSON lines into a warehouse table, all or nothing."""
+    load_feed(args.input, args.layout, WarehouseTable(spark, args.output, args.table, args.layout.key))
 
 
 def landed_load(spark: SparkSession, args: Arguments) -> None:
@@ -72,6 +81,18 @@ def landed_load(spark: SparkSession, args: Arguments) -> None:
     merge_backlog(spread(lines, "raw_line"), args.layout, target)
 
 
+def landed_repair(spark: SparkSession, args: Arguments) -> None:
+    """Add the landed rows that the high-water mark and rolled-back days kept out of a warehouse table."""
+    target = WarehouseTable(spark, args.output, args.table, args.layout.key)
+    repair(spread(spark.read.parquet(args.input), "raw_line"), args.layout, args.version, target)
+
+
+def landed_history(spark: SparkSession, args: Arguments) -> None:
+    """Merge days of landed JSON lines into a history of every row's versions."""
+    lines = spread(spark.read.parquet(args.input), "raw_line")
+    merge_history(lines, args.layout, args.version, args.tracked, Store(spark, args.output))
+
+
 def landed_stream(spark: SparkSession, args: Arguments) -> None:
     """Merge newly landed JSON lines into a table of each key's newest version."""
     lines = _landing(spark, args, landed.LINE_SCHEMA)
@@ -91,8 +112,10 @@ def invoice_refresh(spark: SparkSession, args: Arguments) -> None:
 
 
 def revenue_alert(spark: SparkSession, args: Arguments) -> None:
-    """Write the alert on yesterday's recurring revenue to the outbox, and print it."""
-    alert = send_alert(spark.read.parquet(args.input), Store(spark, args.output), args.run_time).first()
+    """Queue a channel's alert on yesterday's recurring revenue unless it has one, and print it."""
+    rules = RevenueRules(args.zone, tuple(args.charge_types), goal=args.goal, goal_with_retry=args.goal_with_retry)
+    charges = spark.read.parquet(args.input)
+    alert = send_alert(charges, Store(spark, args.output), args.run_time, rules, args.channel).first()
     if alert:
         print(alert.message)
 
@@ -134,6 +157,8 @@ def query(spark: SparkSession, args: Arguments) -> None:
 OPTIONS = {
     "--xml-files": {"action": "store_true", "help": "the input is a folder of XML files"},
     "--file-per-name": {"action": "store_true", "help": "write a file for each document, not shared JSON lines"},
+    "--publish": {"action": "store_true", "help": "keep each name's document in published/<name>.json"},
+    "--in-order": {"action": "store_true", "help": "copy one table after another, and none after a failure"},
     "--archive": {"action": "store_true", "help": "the input is the root of a JSON archive"},
     "--strict-order": {"action": "store_true", "help": "refill after each action, not after the batch"},
     "--as-of": {"type": date.fromisoformat, "help": "the date that ages are counted to (default: today)"},
@@ -143,6 +168,12 @@ OPTIONS = {
     "--every": {"help": 'keep running, with a batch every e.g. "1 minute" (default: stop when caught up)'},
     "--layout": {"type": read_layout, "default": TICKET_LAYOUT, "help": "JSON field mapping (default: tickets)"},
     "--version": {"nargs": "+", "default": TICKET_VERSION, "help": "the columns that tell which line is newest"},
+    "--tracked": {"nargs": "+", "default": TRACKED, "help": "the columns whose change opens a new version"},
+    "--channel": {"default": HOUSE_CHANNEL, "help": "who the alert is for (default: %(default)s)"},
+    "--zone": {"default": HOUSE_RULES.zone, "help": "where days begin (default: %(default)s)"},
+    "--charge-types": {"nargs": "+", "default": HOUSE_RULES.charge_types, "help": "the types that count"},
+    "--goal": {"type": int, "default": HOUSE_RULES.goal, "help": "dollars on a day without a big retry"},
+    "--goal-with-retry": {"type": int, "default": HOUSE_RULES.goal_with_retry, "help": "dollars on a day with one"},
     "--table": {"help": "the name of the table to write (default: %(default)s)"},
     "--tables": {"required": True, "help": "the folder of the service's Parquet tables"},
     "--discounts": {"required": True, "help": "Parquet table of invoice discounts"},
@@ -156,7 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyhouse", description=__doc__)
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def add(job: Callable[[SparkSession, Arguments], None], reads: str, *options: str, **defaults: str) -> None:
+    def add(job: Callable[[SparkSession, Arguments], None], reads: str, *options: str, **defaults) -> None:
         command = jobs.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.add_argument("input", help=reads)
         command.add_argument("output", help="the folder that the job writes to")
@@ -165,13 +196,18 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job, **defaults)
 
     add(credit_documents, "Parquet table of uploads", "--xml-files", "--as-of", "--file-per-name")
-    add(credit_stream, "landing folder of uploads", "--xml-files", "--as-of", "--every")
-    add(incremental_load, "JSON list of source tables", "--run-date")
+    add(credit_stream, "landing folder of uploads", "--as-of", "--every", "--file-per-name")
+    add(credit_folder, "folder of XML files", "--as-of", "--every", "--publish")
+    add(incremental_load, "JSON list of source tables", "--run-date", "--in-order")
+    add(feed_load, "folder of JSON-lines files", "--table", "--layout", table="support_tickets")
     add(landed_load, "Parquet table of landed lines", "--archive", "--table", "--layout", table="support_tickets")
+    add(landed_repair, "Parquet table of landed lines", "--table", "--layout", "--version", table="support_tickets")
+    add(landed_history, "Parquet table of landed lines", "--layout", "--version", "--tracked", layout=HISTORY_LAYOUT)
     add(landed_stream, "landing folder of lines", "--layout", "--version", "--every")
     add(invoice_model, "Parquet table of invoices", "--discounts", "--table", "--epoch-unit", table=MODEL)
     add(invoice_refresh, "Parquet table of invoices", "--discounts", "--since", "--epoch-unit")
-    add(revenue_alert, "Parquet table of charges", "--run-time")
+    channel = ("--channel", "--zone", "--charge-types", "--goal", "--goal-with-retry")
+    add(revenue_alert, "Parquet table of charges", "--run-time", *channel)
     add(revenue_daily_stream, "landing folder of charges", "--every")
     add(revenue_hourly_stream, "landing folder of charges", "--every")
     add(rental_actions, "Parquet table of actions", "--tables", "--run-time", "--strict-order")

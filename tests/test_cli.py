@@ -22,10 +22,12 @@ def tables():
     "job, source, options, written",
     [
         ("landed-load", "landed_ticket_lines", "", "support_tickets/main"),
+        ("landed-repair", "landed_ticket_lines", "", "support_tickets/repair_list"),
+        ("landed-history", "landed_ticket_lines", "--tracked status", "history"),
         ("landed-stream", "landed_ticket_lines", "", "main"),
         ("invoice-model", "invoices", "--discounts {}/invoice_discounts.parquet --table models.billed", "billed"),
         ("invoice-refresh", "invoices", "--discounts {}/invoice_discounts.parquet", "invoice_model"),
-        ("revenue-alert", "revenue_charges", "--run-time 2024-11-04T16:00", "outbox"),
+        ("revenue-alert", "revenue_charges", "--run-time 2024-11-04T16:00 --zone UTC --goal 9", "outbox"),
         ("revenue-daily-stream", "revenue_charges", "", "daily_revenue"),
         ("revenue-hourly-stream", "revenue_charges", "", "hourly_revenue"),
         ("rental-actions", "rental_actions", "--tables {} --run-time 2024-12-31T23:00", "new_rentals"),
@@ -42,11 +44,11 @@ def test_job_writes_its_table(spark, tables, tmp_path, job, source, options, wri
     assert not Store(spark, f"{output}/{folder}").latest(name).isEmpty()
 
 
-@pytest.mark.parametrize("job", ["credit-documents", "credit-stream"])
-def test_documents_from_xml_files(spark, tmp_path, job):
+@pytest.mark.parametrize("job, option", [("credit-documents", "--xml-files"), ("credit-folder", "--publish")])
+def test_documents_from_xml_files(spark, tmp_path, job, option):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "one.xml").write_text(report())
-    main([job, str(tmp_path / "inbox"), str(tmp_path / "output"), "--xml-files", "--as-of", "2025-01-01"])
+    main([job, str(tmp_path / "inbox"), str(tmp_path / "output"), option, "--as-of", "2025-01-01"])
     assert_rows(spark.read.json(f"{tmp_path}/output/*/documents").select("doc_name"), [("one",)])
 
 
