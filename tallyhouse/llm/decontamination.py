@@ -37,7 +37,7 @@ class OverlapRule:
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """Return a row for each alignment on which a document overlaps an item (``item_id``, ``text``) of the benchmark.
+    """Return a row for each stretch in which a document overlaps an item (``item_id``, ``text``) of the benchmark.
 
     The columns are ``doc_id``, ``item_id``, the overlap's ``start`` and exclusive ``end`` among the document's words,
     ``matched_words`` and ``substitutions``. Repeated rows are reported once. Null and empty texts overlap nothing.
