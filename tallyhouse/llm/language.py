@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 GRAM_BYTES, HASHES = (3, 5), 3
 
 _BITS_PER_GRAM, _FEWEST_ADDRESS_BITS, _MOST_LANGUAGES = 8, 10, 1024
-_COUNTING_CHUNK_BYTES = 4 << 20
+_GRAMS_PER_LOOKUP, _GRAMS_PER_COUNT = 1 << 18, 1 << 22
 _SPACE = ord(" ")
 _LETTER_OR_SPACE = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
 
@@ -45,7 +45,7 @@ class LanguageFilters:
         address_bits = self.masks.shape[1].bit_length() - 1
         bits_of_mask = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
         hits, totals = np.zeros((len(texts), len(self.masks), 8)), np.zeros((len(texts), 1))
-        for grams, owners in _grams(texts):
+        for grams, owners in _grams(texts, _GRAMS_PER_LOOKUP):
             keys = scramble(grams)
             places = [slots(keys, number, address_bits) for number in range(HASHES)]
             for eight, masks in enumerate(self.masks):
@@ -131,14 +131,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for chunk in text_chunks(texts, _COUNTING_CHUNK_BYTES):
-                for grams, _ in _grams(texts[chunk]):
+            for chunk in text_chunks(texts, _GRAMS_PER_COUNT):
+                for grams, _ in _grams(texts[chunk], _GRAMS_PER_COUNT):
                     distinct, counts = np.unique(grams.view(np.int64), return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "gram": distinct, "count": counts})
 
 
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield for each length the n-grams of all texts, packed into integers, and the index of each one's text."""
+def _grams(texts: pa.Array, step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the n-grams of all texts, ``step`` at a time and packed into integers, with the index of their text."""
     padded = [b" %b " % text for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist()]
     letters = _LETTER_OR_SPACE[np.frombuffer(b"".join(padded), np.uint8)]
     owners = np.repeat(np.arange(len(padded), dtype=np.int32), list(map(len, padded)))
@@ -149,4 +149,6 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     next_eight = np.ndarray(len(letters), "<u8", np.append(letters, np.zeros(8, np.uint8)), strides=1)
     for size in GRAM_BYTES:
         inside = owners[: 1 - size] == owners[size - 1 :]
-        yield next_eight[: 1 - size][inside] & (1 << 8 * size) - 1, owners[: 1 - size][inside]
+        for start in range(0, len(inside), step):
+            part = slice(start, min(start + step, len(inside)))
+            yield next_eight[part][inside[part]] & (1 << 8 * size) - 1, owners[part][inside[part]]
