@@ -3,12 +3,12 @@
 The result is that of serving one member after another, but it is reached by deferred acceptance (Gale and Shapley,
 1962) between blocks of consecutive members:
 
-1. each block serves its members in order from the titles still open to them, as if it had the stock to itself;
-2. every title with as many claims as copies closes to all members after the one who gets its last copy.
+1. each block serves its members in order, from the copies that earlier blocks had not claimed in the last pass;
+2. the claims on each title are added up block by block, and a block that claimed more than was left is served again.
 
-A block never sees less stock than there really is, so what it passes over is really gone, and a title only ever closes
-earlier. Only the blocks with a claim turned down are served again. Members who want the same titles cost no further
-pass within a block, and however they displace one another, each pass settles at least the first unsettled block.
+A block never sees less stock than there really is, so what it passes over is really gone. Members who want the same
+titles cost no further pass within a block, and the first unsettled block always sees the true stock, so however members
+displace one another there are no more passes than blocks.
 """
 
 import logging
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 MEMBERS_PER_BLOCK = 20_000
 
-_SERVED = ("block", "turn_no", "allowance", "place", "dvd_id", "copies")
+_SERVED = ("block", "turn_no", "allowance", "place", "dvd_id", "copies_left")
 
 
 def allocate(
@@ -49,28 +49,29 @@ def allocate(
     in_line = number_rows(entitled, [], ["turn"], "turn_no", after=-1)
     in_line = in_line.withColumn("block", F.floor(F.col("turn_no") / members_per_block))
     stock = dvds.select("dvd_id", F.col("dvd_quantity_on_hand").alias("copies")).where(F.col("copies") > 0)
-    entries, (last_block, most_copies) = checkpoint_as_table(
+    entries, last_block = checkpoint_as_table(
         lookup(queue_entries(queue), in_line, ["member_id"]).join(stock, "dvd_id").sortWithinPartitions("block"),
-        F.array(or_zero(F.max("block")), or_zero(F.max("copies"))),
+        or_zero(F.max("block")),
     )
-    claim_table, closing_table, block_table = PassTable(), PassTable(), PassTable()
-    claims, too_late = _claims(entries, depth), (F.col("turn_no") > F.col("last_turn")).eqNullSafe(True)
+    claim_table, block_table = PassTable(), PassTable()
+    claims = _claims(entries.withColumn("copies_left", F.col("copies")), depth)
     for pass_no in count(1):
         claims, cut_short = claim_table.replace(claims, F.count_if(F.isnull("pick_no")))
         if not (last_block or cut_short):
             break
-        closings, _ = closing_table.replace(_closings(claims, most_copies))
-        failed = lookup(claims, closings, ["dvd_id"], "left").where(too_late | F.isnull("pick_no"))
+        overbooked = _copies_left(claims).where(F.col("claimed") > F.col("copies_left")).select("block")
         unsettled, (blocks, first, last) = block_table.replace(
-            failed.select("block").distinct(), F.array(F.count("*"), F.min("block"), F.max("block"))
+            overbooked.union(claims.where(F.isnull("pick_no")).select("block")).distinct(),
+            F.array(F.count("*"), F.min("block"), F.max("block")),
         )
         log.info("pass %d: %d of %d blocks are to be served again", pass_no, blocks, last_block + 1)
         if not blocks:
             break
         depth *= 2 if cut_short else 1
         waiting = lookup(entries.where(F.col("block").between(first, last)), unsettled, ["block"], "left_semi")
-        still_open = lookup(waiting, closings, ["dvd_id"], "left").where(~too_late).drop("last_turn")
-        claims = lookup(claims, unsettled, ["block"], "left_anti").unionByName(_claims(still_open, depth))
+        in_stock = _copies_left(claims.unionByName(waiting, True)).where("copies_left > 0").drop("claimed")
+        served_again = _claims(lookup(waiting, in_stock, ["dvd_id", "block"]), depth)
+        claims = lookup(claims, unsettled, ["block"], "left_anti").unionByName(served_again)
     return claims.select("member_id", "turn", "pick_no", "dvd_id")
 
 
@@ -99,8 +100,9 @@ def _claims(entries: DataFrame, depth: int) -> DataFrame:
     return in_order.mapInArrow(serve, f"{in_order.schema.toDDL()}, pick_no int")
 
 
-def _closings(claims: DataFrame, most_copies: int) -> DataFrame:
-    """Return the turn at which each title's last copy is claimed."""
-    picks = claims.dropna(subset=["pick_no"]).select("dvd_id", "turn_no", "copies")
-    lines = first_per_key(picks, ["dvd_id"], ["turn_no"], most_copies, "place")
-    return lines.where(F.col("place") == F.col("copies")).select("dvd_id", F.col("turn_no").alias("last_turn"))
+def _copies_left(entries: DataFrame) -> DataFrame:
+    """Return per title and block the copies ``claimed`` there, and the ``copies_left`` by the blocks before it."""
+    earlier_blocks = Window.partitionBy("dvd_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    copies_left = F.greatest(F.col("copies") - or_zero(F.sum("claimed").over(earlier_blocks)), F.lit(0))
+    per_block = entries.groupBy("dvd_id", "block", "copies").agg(F.count("pick_no").alias("claimed"))
+    return per_block.select("dvd_id", "block", "claimed", copies_left.alias("copies_left"))

@@ -104,6 +104,17 @@ def test_shared_queues_take_a_pass_per_block_not_per_member(spark, caplog, membe
     assert passes(caplog) <= most_passes
 
 
+def test_a_chain_of_displacements_through_titles_with_several_copies_takes_a_pass_per_block(spark, caplog):
+    caplog.set_level(logging.INFO, "tallyhouse")
+    # The first block takes one copy of each title. In the second, each member then pushes the next one title along.
+    entries = [(n, n, 1) for n in range(20)] + [(20 + n, n + step, step) for n in range(19) for step in (0, 1)]
+    dvds = table(spark, SCHEMAS["dvds"], [(n, None, 2 if n else 1, 0, 0) for n in range(20)])
+    claimants = spark.range(39).selectExpr("id AS member_id", "id AS turn", "1 AS allowance")
+    given = allocation.allocate(claimants, table(spark, SCHEMAS["rental_queue"], entries), dvds, members_per_block=20)
+    assert_rows(given.select("member_id", "dvd_id"), [(n, n if n < 20 else n - 19) for n in range(39)])
+    assert passes(caplog) == 2
+
+
 def test_allocation_in_small_blocks_that_see_little_of_each_queue(spark):
     tables = random_tables(spark, seed=6, titles=30)
     service = Service(tables)
@@ -171,8 +182,7 @@ def test_replay_in_two_parts_equals_replay_in_one(spark, store):
     assert_same_state(store, service)
 
 
-def test_one_copy_passes_down_a_chain_of_members_and_no_other_title_is_lined_up_again(spark, store, caplog):
-    caplog.set_level(logging.INFO, "tallyhouse")
+def test_one_copy_passes_down_a_chain_of_members(spark, store):
     noon, chain = datetime(2024, 12, 31, 12), range(1, 5)
     steps = [step for member in chain for step in ((member, 100, None), (member, 7, 0))]
     rows = {
@@ -187,7 +197,15 @@ def test_one_copy_passes_down_a_chain_of_members_and_no_other_title_is_lined_up_
     made = replay.replay_actions(tables["rental_actions"], opening(tables), store, RUN_TIME, members_per_block=1)
     assert_rows(made.select("member_id", "dvd_id"), [(member, 7) for member in chain])
     assert_rows(store.latest(DVDS), [(7, "Only copy", 1, 4, 0)])
-    assert {message for message in caplog.messages if "lined up" in message} == {"1 titles are lined up again"}
+
+
+def test_only_the_contested_titles_are_lined_up_again(spark, store, caplog):
+    caplog.set_level(logging.INFO, "tallyhouse")
+    tables = shared_queues(spark)
+    tables["rental_queue"] = tables["rental_queue"].where("dvd_id = member_id OR member_id = 1 AND dvd_id = 0")
+    made = replay.replay_actions(tables["rental_actions"], opening(tables), store, RUN_TIME, members_per_block=1)
+    assert_rows(made.select("member_id", "dvd_id"), [(n, n) for n in range(30)])
+    assert [message for message in caplog.messages if "lined up" in message] == ["2 titles are lined up again"]
 
 
 @pytest.mark.parametrize("job", [batch.process_actions, replay.replay_actions])
