@@ -12,6 +12,7 @@ from tallyhouse.llm.mixing import mix_documents, plan_mix
 from tallyhouse.llm.pii import fit_detector, redact_personal_data
 from tallyhouse.llm.pii_examples import generated_examples
 from tallyhouse.llm.queries import SOURCE_WEIGHTS
+from tallyhouse.llm.rows import unused_name
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity_model
 from tallyhouse.operators.lineage import checkpoint_as_table
@@ -35,9 +36,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its personal data replaced by placeholders and ``n_chars`` brought up to date."""
-    redacted = redact_personal_data(docs, fit_detector(generated_examples(spark)))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    """Keep every row, with its personal data replaced by placeholders; ``n_chars`` follows a text that changed."""
+    before = unused_name(docs, "before")
+    redacted = redact_personal_data(docs.withColumn(before, F.col("text")), fit_detector(generated_examples(spark)))
+    n_chars = F.when(F.col("text") != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(before)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,6 +54,5 @@ def search_cells(
             return arrow_schema.empty_table()
         return search(tile[0].as_py(), own_entries, own_probes)
 
-    return by_tile(entries, "entry", "probe").cogroup(by_tile(probes, "probe", "entry")).applyInArrow(
-        search_tile, schema
-    )
+    tiles = by_tile(entries, "entry", "probe").cogroup(by_tile(probes, "probe", "entry"))
+    return tiles.applyInArrow(search_tile, schema)
