@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MULTIPLIERS = np.random.default_rng(2).integers(0, 2**64, 6, np.uint64) | 1
@@ -40,6 +40,16 @@ class BloomFilter:
             keys, positions = keys[held], positions[held]
         return positions
 
+    def holds(self, hashes: Column) -> Column:
+        """Test a column of hashes, none of them null."""
+
+        def test(keys: pa.Array) -> pa.Array:
+            held = np.zeros(len(keys), bool)
+            held[self.positions_in(keys.to_numpy().view(np.uint64))] = True
+            return pa.array(held)
+
+        return F.arrow_udf(test, "boolean")(hashes)
+
 
 def build_bloom_filter(hashes: DataFrame, count: int) -> BloomFilter:
     """Put a column of about ``count`` hashes into a filter. It never exceeds 64 MB, and errs more often instead."""

@@ -13,6 +13,7 @@ _PADDING = 0
 _STEM_CHARACTERS = 5
 _FEWEST_TEXTS, _FREQUENT_SHARE = 10, 0.01
 _GRID = 256
+_POSITIONS_PER_STEP = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -47,14 +48,21 @@ class TextNetwork:
 
     def probabilities(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Score texts, given the hashes of their words end to end and the number of words in each."""
-        _, bounds, responses = self._convolve(words, counts)
-        return self._decide(np.maximum.reduceat(responses, bounds[:-1], axis=1).T)[1]
+        padded, bounds = self._pad(words, counts)
+        pooled = np.full((len(counts), len(self.biases)), -np.inf)
+        for start in range(0, bounds[-1], _POSITIONS_PER_STEP):
+            responses = self._convolve(padded[start : start + _POSITIONS_PER_STEP + len(self.kernels)])
+            first, last = np.searchsorted(bounds, [start, start + responses.shape[1] - 1], "right")
+            peaks = np.maximum.reduceat(responses, np.maximum(bounds[first - 1 : last] - start, 0), axis=1)
+            pooled[first - 1 : last] = np.maximum(pooled[first - 1 : last], peaks.T)
+        return self._decide(pooled)[1]
 
     def gradients(
         self, words: np.ndarray, counts: np.ndarray, labels: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Return the gradients of the mean log loss: of ``dense_weights``, then some buckets and their embeddings'."""
-        padded, bounds, responses = self._convolve(words, counts)
+        padded, bounds = self._pad(words, counts)
+        responses = self._convolve(padded)
         peaks = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in pairwise(bounds)])
         hidden, probabilities = self._decide(np.take_along_axis(responses, peaks.T, 1).T)
         errors = (probabilities - labels) / len(labels)
@@ -74,17 +82,19 @@ class TextNetwork:
         buckets = _home(hashes, len(self.owners))
         return np.where(self.owners[buckets] == hashes, buckets, _PADDING)
 
-    def _convolve(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pad both ends of each text, so that no window spans two, and apply every filter at every position."""
+    def _pad(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the buckets with both ends of each text padded, so that no window spans two, and the texts' bounds."""
         margin = len(self.kernels)
         bounds = offsets(counts + 2 * margin)
-        padded = np.full((bounds[-1] + margin, 2), _PADDING)
+        padded = np.full((bounds[-1] + margin, 2), _PADDING, np.int32)
         padded[ranges(bounds[:-1] + margin, counts)] = self.buckets(words)
+        return padded, bounds
+
+    def _convolve(self, padded: np.ndarray) -> np.ndarray:
+        """Return the response of every filter at every position that has a full margin after it."""
         embedded = self.embeddings.take(padded[:, 0], axis=0) + self.embeddings.take(padded[:, 1], axis=0)
-        responses = self.kernels[0].T @ embedded[: bounds[-1]].T
-        for offset in range(1, margin):
-            responses += self.kernels[offset].T @ embedded[offset : offset + bounds[-1]].T
-        return padded, bounds, responses
+        positions = len(padded) - len(self.kernels)
+        return sum(kernel.T @ embedded[offset : offset + positions].T for offset, kernel in enumerate(self.kernels))
 
     def _decide(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.biases, 0)
@@ -113,7 +123,7 @@ def train_network(texts: Sequence[np.ndarray], labels: np.ndarray, settings: Net
         network.output[:] = network.output_bias[:] = 0
         return network
 
-    network.owners = _most_frequent_hashes(np.concatenate(texts), settings.buckets)
+    network.owners = _most_frequent_hashes(texts, settings.buckets)
     seen = np.zeros((2, settings.buckets))
     for words, label in zip(texts, labels.astype(int)):
         seen[label, network.buckets(words)] += 1
@@ -153,8 +163,8 @@ def _home(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return hashes % (buckets - 1) + 1
 
 
-def _most_frequent_hashes(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    distinct, counts = np.unique(hashes, return_counts=True)
+def _most_frequent_hashes(texts: Sequence[np.ndarray], buckets: int) -> np.ndarray:
+    distinct, counts = map(np.asarray, pa.chunked_array([words.ravel() for words in texts]).value_counts().flatten())
     ranked = distinct[np.argsort(-counts, kind="stable")]
     taken, first = np.unique(_home(ranked, buckets), return_index=True)
     owners = np.zeros(buckets, np.int32)

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, over_texts, text_chunks, whole_text
+from tallyhouse.llm.bloom import build_bloom_filter
 from tallyhouse.llm.calibration import calibrate_thresholds
-from tallyhouse.llm.rows import row_key, without_keys
+from tallyhouse.llm.rows import row_key, unused_name
 from tallyhouse.llm.text_cnn import NetworkSettings, TextNetwork, encode_words, train_network
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.lineage import checkpoint_as_table
@@ -31,9 +32,8 @@ def fit_toxicity_model(
     max_bytes: int = 48 << 20,
 ) -> TextNetwork:
     """Train on whole, distinct labelled texts: a seeded sample of at most ``max_examples`` and ``max_bytes``."""
-    sized = docs.select(row_key().alias("key"), F.octet_length(whole_text()).alias("bytes"))
     drawn = (
-        _labelled(sized, labels)
+        _labelled(docs, labels, row_key().alias("key"), F.octet_length(whole_text()).alias("bytes"))
         .groupBy("key.text_hash")
         .agg(F.min("key.id"), F.max("label"), F.max("bytes").alias("bytes"))
         .where(F.col("bytes") <= max_bytes)
@@ -81,26 +81,27 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, model: TextNetwork) -> D
     A language's threshold makes the fewest errors on all its labelled documents; null is a language of its own. With
     fewer than five examples of either label it is 0.7. Labels that the model was not fitted on give the best estimate.
     """
-    return _verdicts(docs, labels, model).selectExpr("key.id AS doc_id", "score", "threshold", "rejected")
+    judged = _with_verdict(docs.select("doc_id", "text", "lang"), labels, model, "verdict")
+    return judged.select("doc_id", "verdict.*").withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, model: TextNetwork) -> DataFrame:
-    """Keep the rows that ``toxicity_report`` does not reject."""
-    return without_keys(docs, checkpoint_as_table(_verdicts(docs, labels, model).where("rejected").select("key"))[0])
-
-
-def _verdicts(docs: DataFrame, labels: DataFrame, model: TextNetwork) -> DataFrame:
-    language = F.coalesce("lang", F.lit("")).alias("group")
-    scored, _ = checkpoint_as_table(docs.select(row_key().alias("key"), language, toxicity_score(model).alias("score")))
-    thresholds, _ = checkpoint_as_table(calibrate_thresholds(_labelled(scored, labels), DEFAULT_THRESHOLD))
-    return (
-        lookup(scored, thresholds, ["group"], "left")
-        .fillna({"threshold": DEFAULT_THRESHOLD})
-        .withColumn("rejected", F.col("score") >= F.col("threshold"))
-    )
+    """Keep the rows that ``toxicity_report`` does not reject, without shuffling them."""
+    name = unused_name(docs, "verdict")
+    return _with_verdict(docs, labels, model, name).where(F.col(name)["score"] < F.col(name)["threshold"]).drop(name)
+
+
+def _with_verdict(docs: DataFrame, labels: DataFrame, model: TextNetwork, name: str) -> DataFrame:
+    language, score = F.coalesce("lang", F.lit("")), toxicity_score(model).alias("score")
+    calibrated = calibrate_thresholds(_labelled(docs, labels, language.alias("group"), score), DEFAULT_THRESHOLD)
+    thresholds, _ = checkpoint_as_table(calibrated.select(F.struct("*").alias(name)))
+    threshold = F.coalesce(F.col(name)["threshold"], F.lit(DEFAULT_THRESHOLD)).alias("threshold")
+    return docs.join(thresholds, language == F.col(name)["group"], "left").withColumn(name, F.struct(score, threshold))
 
 
-def _labelled(keyed: DataFrame, labels: DataFrame) -> DataFrame:
-    is_toxic = F.max(F.col("toxic").cast("boolean")).alias("label")
-    per_document = labels.groupBy(F.col("doc_id").cast("bigint").alias("id")).agg(is_toxic).dropna()
-    return lookup(keyed.withColumn("id", F.col("key.id")), per_document, ["id"])
+def _labelled(docs: DataFrame, labels: DataFrame, *columns: Column) -> DataFrame:
+    """Return ``columns`` and the ``label`` of the labelled documents; a filter keeps the others out of the join."""
+    doc_id, is_toxic = F.col("doc_id").cast("bigint"), F.max(F.col("toxic").cast("boolean")).alias("label")
+    per_document, count = checkpoint_as_table(labels.groupBy(doc_id.alias("id")).agg(is_toxic).dropna())
+    may_be_labelled = build_bloom_filter(per_document.select(F.xxhash64("id")), count).holds(F.xxhash64(doc_id))
+    return lookup(docs.where(may_be_labelled).select(doc_id.alias("id"), *columns), per_document, ["id"])
