@@ -1,11 +1,16 @@
 """Computing something once: reliable checkpoints, and a fence against repeated parsing."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.folders import Disposable, new_workspace, shared_folder
+from tallyhouse.sources.folders import Disposable, shared_folder
+
+_TO_RELEASE: ContextVar[list["PassTable"]] = ContextVar("tables_to_release")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -26,7 +31,7 @@ def checkpoint_as_table(rows: DataFrame, measure: Column | None = None) -> tuple
     A plain checkpoint keeps Spark's size estimate of its plan, which joins multiply from pass to pass of a
     loop until planning stalls. A table has its true size, by which Spark also decides whether to broadcast it.
     """
-    return _write_table(rows, new_workspace(rows.sparkSession, "checkpoint"), measure)
+    return PassTable().replace(rows, measure)
 
 
 class PassTable:
@@ -34,14 +39,34 @@ class PassTable:
 
     def __init__(self):
         self._version: Disposable | None = None
+        _TO_RELEASE.get([]).append(self)
 
     def replace(self, rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
         """Do as ``checkpoint_as_table``, then remove the version before, which ``rows`` may still have read."""
-        earlier, self._version = self._version, Disposable(rows.sparkSession, "pass")
-        written = _write_table(rows, self._version.path, measure)
-        if earlier:
-            earlier.remove()
-        return written
+        version, observation = Disposable(rows.sparkSession, "checkpoint"), Observation()
+        measure = F.count("*") if measure is None else measure
+        rows.observe(observation, measure.alias("value")).write.parquet(version.path)
+        self.release()
+        self._version = version
+        return rows.sparkSession.read.schema(rows.schema).parquet(version.path), observation.get["value"]
+
+    def release(self) -> None:
+        """Remove the last version."""
+        if self._version:
+            self._version.remove()
+            self._version = None
+
+
+@contextmanager
+def releasing_tables() -> Iterator[None]:
+    """Remove the intermediate tables that a block made, when it ends; what it needs afterwards it stores elsewhere."""
+    token = _TO_RELEASE.set(made := [])
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(token)
+        for table in made:
+            table.release()
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -51,9 +76,3 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(costly)))
-
-
-def _write_table(rows: DataFrame, path: str, measure: Column | None) -> tuple[DataFrame, Any]:
-    observation = Observation()
-    rows.observe(observation, (F.count("*") if measure is None else measure).alias("value")).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["value"]

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lineage import checkpoint_as_table
+from tallyhouse.operators.lineage import checkpoint_as_table, releasing_tables
 from tallyhouse.plans.rental.actions import RETURNED, classify_actions, is_refused, turn, unseen_actions
 from tallyhouse.plans.rental.allocation import allocate
 from tallyhouse.plans.rental.allowance import allowances
@@ -15,6 +15,7 @@ from tallyhouse.plans.rental.tables import NEW_RENTALS, RentalTables
 from tallyhouse.sources.store import Store
 
 
+@releasing_tables()
 def process_actions(
     actions: DataFrame,
     opening: RentalTables,

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.lineage import PassTable, checkpoint, checkpoint_as_table
+from tallyhouse.operators.lineage import PassTable, checkpoint, checkpoint_as_table, releasing_tables
 from tallyhouse.operators.ordered import MAX, first_per_key, number_rows, scan_slices
 from tallyhouse.plans.rental import member_walk as walk
 from tallyhouse.plans.rental.actions import (
@@ -50,6 +50,7 @@ log = logging.getLogger(__name__)
 TURNS_PER_SLICE = 100_000
 
 
+@releasing_tables()
 def replay_actions(
     actions: DataFrame,
     opening: RentalTables,
@@ -104,7 +105,8 @@ def _settled_returns(turns: DataFrame, dvds: DataFrame) -> DataFrame:
 def _opening_facts(turns: DataFrame, tables: RentalTables, members_per_block: int) -> DataFrame:
     """Return each member's limits, discs and queue when they first have room, and their actions from then on.
 
-    An action on a title that the member neither holds nor waits for can only be refused, and is left out.
+    An action on a title that the member does not wait for, and does not hold or has given back, can only be refused.
+    It is left out, so no task sees it.
     """
     block = F.floor(F.min("turn_no") / members_per_block).alias("block")
     limits = turns.where("has_room").groupBy("member_id", "month_room", "dvd_at_time").agg(block)
@@ -112,11 +114,13 @@ def _opening_facts(turns: DataFrame, tables: RentalTables, members_per_block: in
     in_hand = _facts(_holdings(tables).join(gone, list(PAIR), "left_anti"), walk.HOLDS, "copies")
     queued = _facts(queue_entries(tables.rental_queue), walk.QUEUED, "queue_position")
     titles = lookup(in_hand.union(queued), limits, ["member_id"], "left_semi")
+    may_come_again = lookup(turns.where(is_refused()), queued, PAIR, "left_semi")
+    possible = turns.where(~is_refused()).unionByName(may_come_again).where("has_room")
     facts = [
         _facts(limits, walk.MONTH_ROOM, "month_room"),
         _facts(limits, walk.AT_ONCE, "dvd_at_time"),
         titles,
-        _facts(lookup(turns.where("has_room"), titles, PAIR, "left_semi"), walk.ACTS, f"action_code <=> {RETURN_CODE}"),
+        _facts(possible, walk.ACTS, f"action_code <=> {RETURN_CODE}"),
     ]
     in_blocks = lookup(reduce(DataFrame.union, facts).drop("block"), limits.select("member_id", "block"), ["member_id"])
     stocked = _with_opening_stock(in_blocks, tables.dvds)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lineage import checkpoint_as_table
+from tallyhouse.operators.lineage import checkpoint_as_table, releasing_tables
 from tallyhouse.operators.ordered import highest_key, latest_per_key
 from tallyhouse.sources.files import list_files, read_files
 from tallyhouse.sources.store import Store
@@ -29,6 +29,7 @@ def follow_folder(
     committed together with the progress, so each version of a file takes effect once, however old its time.
     """
 
+    @releasing_tables()
     def catch_up() -> None:
         new, taken = list_files(store.spark, folder), store.appended(TAKEN)
         if taken is not None:

@@ -42,7 +42,8 @@ def stream_hourly_revenue(charges: DataFrame, store: Store, every: str | None =
     """
 
     def add_new_charges(batch: DataFrame, label: str) -> None:
-        new = checkpoint(not_on_record(batch.distinct(), store.appended(COUNTED), _IDENTITY))
+        unseen = not_on_record(batch.distinct(), store.appended(COUNTED), _IDENTITY)
+        new = checkpoint(unseen.sortWithinPartitions("charge_id"))
         hour = hour_start(F.col("charge_date")).alias("hour_start")
         parts, earlier = new.select(hour, "charge_type", F.lit(1).alias("charges"), "revenue"), store.latest(HOURLY)
         totals = (

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.lineage import releasing_tables
 from tallyhouse.session import session_settings
 from tallyhouse.sources.store import Store
 
@@ -26,6 +27,7 @@ def run_stream(
     sets their number for a stream whose state is known to be small.
     """
 
+    @releasing_tables()
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch_{batch_id}"
         if store.has_commit(label):

@@ -11,7 +11,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lineage import PassTable
+from tallyhouse.operators.lineage import PassTable, checkpoint_as_table, releasing_tables
 from tallyhouse.session import session_settings
 from tallyhouse.sources.catalog import materialize
 from tallyhouse.sources.database import DatabaseTable
@@ -93,6 +93,15 @@ def test_only_the_last_pass_of_a_loop_takes_up_room(spark):
     assert count == second.count() == 2 and not any(path.exists() for path in files)
 
 
+def test_a_block_releases_only_the_tables_that_it_made(spark):
+    outer = PassTable()
+    with releasing_tables():
+        inner, _ = checkpoint_as_table(spark.range(3))
+        files = [Path(urlsplit(uri).path) for uri in inner.inputFiles()]
+        kept, _ = outer.replace(inner)
+    assert kept.count() == 3 and not any(path.exists() for path in files)
+
+
 def test_a_managed_table_is_not_taken_over(spark, store):
     spark.range(2).write.saveAsTable("someone_elses")
     with pytest.raises(ValueError, match="does not own"):
