@@ -15,7 +15,7 @@ from tallyhouse.llm.queries import SOURCE_WEIGHTS
 from tallyhouse.llm.rows import unused_name
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity_model
-from tallyhouse.operators.lineage import checkpoint_as_table
+from tallyhouse.operators.lineage import PassTable, releasing_tables
 from tallyhouse.sources.tables import read_table
 
 
@@ -59,8 +59,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each result is written as Parquet to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents. Each result replaces the last as Parquet in the shared folder."""
+    docs, kept = read_table(spark, sf_dir, "documents"), PassTable()
     for _, stage in STAGES:
-        docs, _ = checkpoint_as_table(stage(spark, docs, sf_dir))
+        with releasing_tables():
+            docs, _ = kept.replace(stage(spark, docs, sf_dir))
     return docs
