@@ -9,8 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.rows import unused_name
+
 _MULTIPLIERS = np.random.default_rng(2).integers(0, 2**64, 6, np.uint64) | 1
 _BITS_PER_KEY, _FEWEST_ADDRESS_BITS, _MOST_ADDRESS_BITS = 64, 16, 29
+_MOST_BLOCKS = 1 << 20
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:
@@ -40,16 +43,6 @@ class BloomFilter:
             keys, positions = keys[held], positions[held]
         return positions
 
-    def holds(self, hashes: Column) -> Column:
-        """Test a column of hashes, none of them null."""
-
-        def test(keys: pa.Array) -> pa.Array:
-            held = np.zeros(len(keys), bool)
-            held[self.positions_in(keys.to_numpy().view(np.uint64))] = True
-            return pa.array(held)
-
-        return F.arrow_udf(test, "boolean")(hashes)
-
 
 def build_bloom_filter(hashes: DataFrame, count: int) -> BloomFilter:
     """Put a column of about ``count`` hashes into a filter. It never exceeds 64 MB, and errs more often instead."""
@@ -66,3 +59,24 @@ def build_bloom_filter(hashes: DataFrame, count: int) -> BloomFilter:
     bits = np.zeros(1 << (address_bits - 6), np.int64)
     bits[words[0].to_numpy()] = words[1].to_numpy()
     return BloomFilter(bits, address_bits)
+
+
+def roughly_among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """Keep the rows whose ``key`` is in the one column of ``keys``, and a few more, without shuffling them.
+
+    The filter is a table of at most a million blocks of 64 bits, of which a key sets three in one block.
+    """
+
+    def block(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), _MOST_BLOCKS)
+
+    def bits(value: Column) -> Column:
+        one, two, three = (
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(value, F.lit(n))) for n in range(3)
+        )
+        return one.bitwiseOR(two).bitwiseOR(three)
+
+    name = unused_name(rows, "filter")
+    blocks = keys.groupBy(block(keys[0]).alias("block")).agg(F.bit_or(bits(keys[0])).alias("bits"))
+    held = (block(key) == F.col(name)["block"]) & (F.col(name)["bits"].bitwiseAND(bits(key)) == bits(key))
+    return rows.join(F.broadcast(blocks.select(F.struct("*").alias(name))), held, "left_semi")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, over_texts, text_chunks, whole_text
-from tallyhouse.llm.bloom import build_bloom_filter
+from tallyhouse.llm.bloom import roughly_among
 from tallyhouse.llm.calibration import calibrate_thresholds
 from tallyhouse.llm.rows import row_key, unused_name
 from tallyhouse.llm.text_cnn import NetworkSettings, TextNetwork, encode_words, train_network
@@ -102,6 +102,6 @@ def _with_verdict(docs: DataFrame, labels: DataFrame, model: TextNetwork, name:
 def _labelled(docs: DataFrame, labels: DataFrame, *columns: Column) -> DataFrame:
     """Return ``columns`` and the ``label`` of the labelled documents; a filter keeps the others out of the join."""
     doc_id, is_toxic = F.col("doc_id").cast("bigint"), F.max(F.col("toxic").cast("boolean")).alias("label")
-    per_document, count = checkpoint_as_table(labels.groupBy(doc_id.alias("id")).agg(is_toxic).dropna())
-    may_be_labelled = build_bloom_filter(per_document.select(F.xxhash64("id")), count).holds(F.xxhash64(doc_id))
-    return lookup(docs.where(may_be_labelled).select(doc_id.alias("id"), *columns), per_document, ["id"])
+    per_document = labels.groupBy(doc_id.alias("id")).agg(is_toxic).dropna()
+    likely = roughly_among(docs, doc_id, labels.select(doc_id))
+    return lookup(likely.select(doc_id.alias("id"), *columns), per_document, ["id"])
