@@ -1,5 +1,6 @@
 """Loading one batch of JSON lines into a warehouse table, all of it or none."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -23,15 +24,20 @@ class StagedBatch(NamedTuple):
 
 
 def stage_batch(lines: DataFrame, layout: Layout, target: WarehouseTable, mark: int) -> StagedBatch:
-    """Fill the staging table. Bad lines are stored as ``rejected_lines`` with their reasons, and fail the load."""
-    key, seen = F.col(quoted(layout.key)), Observation()
+    """Fill the staging table. Bad lines are stored as ``rejected_lines`` with their reasons, and fail the load.
+
+    A batch is expected to be clean, so it is read in the JVM alone, and again in full only if that refuses a line.
+    """
+    key = F.col(quoted(layout.key))
     measures = F.count(REJECTION).alias("bad"), F.count_if(key > mark).alias("new"), F.max(key).alias("highest")
-    staged = target.stage(staging_rows(lines, layout).observe(seen, *measures))
-    bad, new, highest = (seen.get[name] for name in ("bad", "new", "highest"))
-    if bad:
-        target.store.commit({REJECTED: rejected(staged, layout)}, label="rejected")
-        raise LoadError(f"{bad} lines cannot be loaded; see {REJECTED} in {target.store.path}")
-    return StagedBatch(loadable(staged).where(key > mark), new, int(highest) if new else mark)
+    for reading in (replace(layout, second_reading=False), layout):
+        seen = Observation()
+        staged = target.stage(staging_rows(lines, reading).observe(seen, *measures))
+        bad, new, highest = (seen.get[name] for name in ("bad", "new", "highest"))
+        if not bad:
+            return StagedBatch(loadable(staged).where(key > mark), new, int(highest) if new else mark)
+    target.store.commit({REJECTED: rejected(staged, layout)}, label="rejected")
+    raise LoadError(f"{bad} lines cannot be loaded; see {REJECTED} in {target.store.path}")
 
 
 def load_feed(folder: str, layout: Layout, target: WarehouseTable) -> DataFrame:

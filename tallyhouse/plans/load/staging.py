@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import TIME_FORMAT, strict_timestamp
 from tallyhouse.functions.text import fit_width, repair_utf8
 from tallyhouse.operators.columns import quoted
 from tallyhouse.operators.lineage import checkpoint, with_column_once
-from tallyhouse.sources.long_json import read_long_object
+from tallyhouse.sources.long_json import LONG_OBJECT, read_long_object
 from tallyhouse.sources.store import Store
 
 STAGING, REJECTED = "staging", "rejected_lines"
@@ -48,7 +48,8 @@ class Layout:
     """The columns of a staging table, and how an exporter's lines are read into them.
 
     ``key`` names the column that must be a JSON integer. Each invalid byte becomes the ``replacement``. A text is cut
-    only if its field has a width, and then loses its trailing spaces; ``trim_blanks`` does that for all texts.
+    only if its field has a width, and then loses its trailing spaces; ``trim_blanks`` does that for all texts. Without
+    ``second_reading`` no line goes to Python, and one beyond the limits of Spark's parser is ``bad_json``.
     """
 
     fields: tuple[Field, ...]
@@ -56,6 +57,7 @@ class Layout:
     time_format: str = TIME_FORMAT
     replacement: str = "^"
     trim_blanks: bool = True
+    second_reading: bool = True
 
     @classmethod
     def like(cls, schema: StructType, key: str, widths: Mapping[str, int]) -> "Layout":
@@ -157,7 +159,8 @@ def _with_readings(lines: DataFrame, layout: Layout) -> DataFrame:
         lines.withColumn("_text", repaired), _SEALED, F.when(opens_object, F.try_parse_json(sealed))
     )
     second_reading = read_long_object(F.when(F.isnull(_SEALED), repaired), [f.json_path for f in layout.fields])
-    return once.drop("_text").withColumn(_LONG, second_reading)
+    nothing = F.lit(None).cast(LONG_OBJECT)
+    return once.drop("_text").withColumn(_LONG, second_reading if layout.second_reading else nothing)
 
 
 def _seal() -> Column:

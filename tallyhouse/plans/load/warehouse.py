@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.operators.ordered import highest_key
 from tallyhouse.sources.folders import find
@@ -21,6 +21,7 @@ class WarehouseTable:
         self.key = key
         self.store = Store(spark, f"{warehouse}/{name}")
         self._staging_path = f"{self.store.path}/staging"
+        self._staged_schema: StructType | None = None
 
     def rows(self) -> DataFrame | None:
         """Read the main table; None if nothing was ever appended."""
@@ -42,10 +43,13 @@ class WarehouseTable:
     def stage(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of staging, and return them as stored."""
         rows.write.mode("overwrite").parquet(self._staging_path)
-        return self.spark.read.schema(rows.schema).parquet(self._staging_path)
+        self._staged_schema = rows.schema
+        return self.staged()
 
     def staged(self) -> DataFrame | None:
         """Read staging; None if it was never filled."""
+        if self._staged_schema:
+            return self.spark.read.schema(self._staged_schema).parquet(self._staging_path)
         filled = find(self.spark, f"{self._staging_path}/*.parquet")
         return self.spark.read.parquet(self._staging_path) if filled else None
 

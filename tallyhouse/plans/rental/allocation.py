@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.lineage import PassTable, checkpoint_as_table
-from tallyhouse.operators.ordered import first_per_key, number_rows
+from tallyhouse.operators.ordered import first_per_key, number_rows, scan_slices
 from tallyhouse.plans.rental.queues import QUEUE_DEPTH, QUEUE_ORDER, queue_entries
 
 log = logging.getLogger(__name__)
@@ -45,9 +45,7 @@ def allocate(
     ``claimants`` has one row per member, with an ``allowance`` and a unique ``turn`` of any ordered type. A block is
     sent the first ``depth`` open titles of each queue, and more only if a member gets to the end of them.
     """
-    entitled, _ = checkpoint_as_table(claimants.where(F.col("allowance") > 0).select("member_id", "turn", "allowance"))
-    in_line = number_rows(entitled, [], ["turn"], "turn_no", after=-1)
-    in_line = in_line.withColumn("block", F.floor(F.col("turn_no") / members_per_block))
+    in_line = _in_blocks(claimants.where(F.col("allowance") > 0), members_per_block)
     stock = dvds.select("dvd_id", F.col("dvd_quantity_on_hand").alias("copies")).where(F.col("copies") > 0)
     entries, last_block = checkpoint_as_table(
         lookup(queue_entries(queue), in_line, ["member_id"]).join(stock, "dvd_id").sortWithinPartitions("block"),
@@ -75,6 +73,15 @@ def allocate(
     return claims.select("member_id", "turn", "pick_no", "dvd_id")
 
 
+def _in_blocks(claimants: DataFrame, size: int) -> DataFrame:
+    entitled, members = checkpoint_as_table(claimants.select("member_id", "turn", "allowance"))
+    if members > size:
+        numbered = number_rows(entitled, [], ["turn"], "turn_no")
+    else:
+        numbered = scan_slices(entitled, [], ["turn"], None, {"turn_no": F.lit(1)})
+    return numbered.withColumn("block", F.floor((F.col("turn_no") - 1) / size))
+
+
 def _claims(entries: DataFrame, depth: int) -> DataFrame:
     """Return the entries that blocks take, with ``pick_no``; it is null where a member needs more of their queue."""
 

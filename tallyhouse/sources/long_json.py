@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_RESULT = "struct<is_null map<string, boolean>, found array<struct<text string, is_string boolean>>>"
+LONG_OBJECT = "struct<is_null map<string, boolean>, found array<struct<text string, is_string boolean>>>"
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]')
 _PATH_STEP = re.compile(r"""\.([^.\[]+)|\[["'](.*?)["']\]|\[([0-9]+)\]""")
 
@@ -34,7 +34,7 @@ def read_long_object(text: Column, paths: Sequence[str]) -> Column:
     ``text`` there: a string's content, or any other value as it is written.
     """
     steps = [[int(index) if index else dotted or name for dotted, name, index in _PATH_STEP.findall(p)] for p in paths]
-    arrow_type = to_arrow_type(DataType.fromDDL(_RESULT))
+    arrow_type = to_arrow_type(DataType.fromDDL(LONG_OBJECT))
 
     def read(line: str | None) -> tuple | None:
         if line is None or (root := _parse(line)) is None:
@@ -47,7 +47,7 @@ def read_long_object(text: Column, paths: Sequence[str]) -> Column:
             return pa.nulls(len(lines), arrow_type)
         return pa.array([read(line.as_py()) for line in lines], arrow_type)
 
-    return F.arrow_udf(read_lines, _RESULT).asNondeterministic()(text)
+    return F.arrow_udf(read_lines, LONG_OBJECT).asNondeterministic()(text)
 
 
 def _parse(text: str) -> _Value | None:

@@ -273,11 +273,11 @@ def test_a_failed_run_logs_what_it_did_to_every_table(spark, tmp_path, in_order,
 
 
 def test_a_long_text_survives_even_when_its_column_is_dropped_at_the_source(spark, tmp_path):
-    wide = Source("numbers", spark.range(1, 2).withColumn("details", F.repeat(F.lit("x"), 70_000)))
+    wide = Source("numbers", spark.range(1, 2).withColumn("details", F.repeat(F.lit("x"), F.col("id") * 21_000_000)))
     for source in (wide, numbers(spark, 2), numbers(spark, 3)):
         copy = TableCopy(spark, source, str(tmp_path))
         copy.run(MONDAY)
-    assert_rows(copy.main_table().select("id", F.length("details")), [(1, 70_000), (2, None), (3, None)])
+    assert_rows(copy.main_table().select("id", F.length("details")), [(1, 21_000_000), (2, None), (3, None)])
 
 
 def test_all_column_types_survive_the_archive(spark, tmp_path):
