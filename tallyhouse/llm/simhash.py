@@ -63,7 +63,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Dat
     distinct, count = checkpoint_as_table(
         rows.groupBy("fingerprint").agg(F.min(by_id).alias("first"), F.count("*").alias("copies"))
     )
-    links = close_fingerprints(distinct.select("fingerprint"), count, max_distance)
+    links, _ = checkpoint_as_table(close_fingerprints(distinct.select("fingerprint"), count, max_distance))
     roots = connected_components(links).toDF("fingerprint", "root")
 
     def with_root(table: DataFrame) -> DataFrame:
