@@ -58,7 +58,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: OverlapRul
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Keep the rows that overlap no item; with an empty benchmark, all."""
-    return without_keys(docs, checkpoint_as_table(_overlaps(docs, benchmark, rule).select("key").distinct())[0])
+    return without_keys(docs, _overlaps(docs, benchmark, rule))
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:

@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lineage import checkpoint_as_table
+
+_MOST_KEYS_TO_BROADCAST = 500_000
+
 
 def row_key(id_column: str = "doc_id") -> Column:
     """Return a key that is never null and that only rows with the same id and the same text share."""
@@ -18,9 +22,11 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def without_keys(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop the documents whose ``row_key`` is in the column ``key`` of ``rejected``."""
+    """Drop the documents whose ``row_key`` is a ``key`` of ``rejected``; they are shuffled only if those are many."""
     name = unused_name(docs, "key")
-    return docs.join(rejected.select(F.col("key").alias(name)), row_key() == F.col(name), "left_anti")
+    keys, count = checkpoint_as_table(rejected.select(F.col("key").alias(name)).distinct())
+    keys = F.broadcast(keys) if count <= _MOST_KEYS_TO_BROADCAST else keys
+    return docs.join(keys, row_key() == F.col(name), "left_anti")
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.batches import over_texts
 from tallyhouse.llm.pigeonhole import close_fingerprints
-from tallyhouse.llm.rows import row_key, unused_name
+from tallyhouse.llm.rows import row_key, unused_name, without_keys
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.lineage import checkpoint_as_table
@@ -37,7 +37,7 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a group is all that links
     reach. Its ``component_id`` is its smallest id, null only if it has no other. Texts without words form a group too.
     """
-    return _groups(docs, shingle_words, max_distance)[0].select(
+    return _groups(docs, shingle_words, max_distance).select(
         F.col("key.id").alias("doc_id"), "fingerprint", F.col("first.id").alias("component_id"), "group_size"
     )
 
@@ -46,16 +46,26 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep exactly one row of each group: that with the smallest ``doc_id``, a null id coming last."""
+    contested, repeated_keepers = checkpoint_as_table(
+        _groups(docs, shingle_words, max_distance)
+        .where("group_size > 1")
+        .groupBy("key")
+        .agg(F.max(F.col("key") == F.col("first")).alias("stays"), F.count("*").alias("rows"))
+        .where("NOT stays OR rows > 1"),
+        F.count_if("stays"),
+    )
+    kept = without_keys(docs, contested)
+    if not repeated_keepers:
+        return kept
     key, rank = unused_name(docs, "key"), unused_name(docs, "rank")
-    kept = _groups(docs, shingle_words, max_distance)[1].select(F.col("first").alias(key))
+    repeated = docs.join(contested.where("stays").select(F.col("key").alias(key)), row_key() == F.col(key))
     # Rows that agree in id and text are told apart by their other columns.
-    others = F.to_json(F.struct(F.expr("* EXCEPT (text)")))
-    distinct = first_per_key(docs.withColumns({rank: others, key: row_key()}), [key], [rank], 1, rank)
-    return distinct.join(kept, key, "left_semi").drop(key, rank)
+    ranked = repeated.withColumn(rank, F.to_json(F.struct(F.expr("* EXCEPT (text)"))))
+    return kept.union(first_per_key(ranked, [key], [rank], 1, rank).drop(key, rank))
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Return the rows with their groups, and the groups. Copies share a fingerprint, which is searched for once."""
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Return each row's ``key`` with the ``first`` of its group. Copies share a fingerprint, searched for once."""
     rows, _ = checkpoint_as_table(
         docs.select(row_key().alias("key"), simhash("text", shingle_words).alias("fingerprint"))
     )
@@ -72,7 +82,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Dat
     groups = with_root(distinct).groupBy("root").agg(
         F.min("first")["key"].alias("first"), F.sum("copies").alias("group_size")
     )
-    return lookup(with_root(rows), groups, ["root"]), groups
+    return lookup(with_root(rows), groups, ["root"])
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -12,7 +12,7 @@ from tallyhouse.llm.pigeonhole import allocate_thresholds, close_fingerprints, g
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.sources.tables import read_table
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
-from tests.support import assert_rows, data_folder, table, write_tables
+from tests.support import assert_rows, data_folder, physical_plan, table, write_tables
 
 
 def fingerprint(text):
@@ -89,3 +89,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     ]
     docs = with_clashing_columns(documents(spark, [*copies, *kept, *kept]))
     assert_rows(drop_near_duplicates(docs), with_clashing_columns(documents(spark, kept)))
+
+
+def test_dropping_a_few_copies_shuffles_no_text(spark, as_if_large):
+    remaining = drop_near_duplicates(documents(spark, [prose(1), prose(2), prose(1)]))
+    assert "Exchange hashpartitioning" not in physical_plan(remaining)
+    assert_rows(remaining.select("doc_id"), [(0,), (1,)])
