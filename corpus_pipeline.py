@@ -4,6 +4,9 @@ A stage takes the documents that the one before kept, and the folder that holds
 ``benchmark``. In every stage a null text counts as empty, other columns pass through, and no rows give no rows.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,25 +19,46 @@ from tallyhouse.llm.rows import unused_name
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.toxicity import drop_toxic, fit_toxicity_model
 from tallyhouse.operators.lineage import PassTable, releasing_tables
+from tallyhouse.session import session_settings
 from tallyhouse.sources.tables import read_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# Tasks work through a megabyte of text at a time, so larger Arrow batches only take up memory outside the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Make a stage limit the session's Arrow batches. The limit stays for writing its result; ``run`` takes it back."""
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
 
+@in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reach their language's toxicity threshold; none, unless both labels have examples."""
     labels = read_table(spark, sf_dir, "labels")
     return drop_toxic(docs, labels, fit_toxicity_model(docs, labels))
 
 
+@in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group, that with the smallest id; texts without words are one group."""
     return drop_near_duplicates(docs)
 
 
+@in_small_batches
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark, exactly or with a few words replaced."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with its personal data replaced by placeholders; ``n_chars`` follows a text that changed."""
     before = unused_name(docs, "before")
@@ -62,6 +86,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result replaces the last as Parquet in the shared folder."""
     docs, kept = read_table(spark, sf_dir, "documents"), PassTable()
     for _, stage in STAGES:
-        with releasing_tables():
+        with releasing_tables(), session_settings(spark, {BATCH_SETTING: BATCH_BYTES}):
             docs, _ = kept.replace(stage(spark, docs, sf_dir))
     return docs

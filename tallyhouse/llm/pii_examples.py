@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.pii_spans import CUES, KINDS, OTHER_NUMBER_CUES, Span, iban_remainder, is_valid, luhn_remainder
+from tallyhouse.operators.lineage import checkpoint
 
 SPANS = "array<struct<kind string, start int, end int>>"
 SPANS_IN_ARROW = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -59,7 +60,8 @@ def generated_examples(spark: SparkSession, count: int = 6000, seed: int = 0) ->
             texts, spans = zip(*(_sentence(Random(f"{seed}/{number}")) for number in batch["id"].to_pylist()))
             yield pa.record_batch({"text": pa.array(texts), "spans": pa.array(spans, SPANS_IN_ARROW)})
 
-    return spark.range(count).mapInArrow(generate, f"text string, spans {SPANS}")
+    # Stored, so that a task that goes on to read them does not need two Python workers at once.
+    return checkpoint(spark.range(count).mapInArrow(generate, f"text string, spans {SPANS}"))
 
 
 def _sentence(random: Random) -> tuple[str, list[Span]]:
