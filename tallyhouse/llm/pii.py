@@ -65,7 +65,8 @@ def fit_detector(annotated: DataFrame, max_examples: int = 20_000, false_alarm_c
     def score(described: pa.Array) -> pa.Array:
         return pa.array(trees.probabilities(_matrix(described.to_pylist())))
 
-    scored = candidates.where("for_calibration").withColumn("score", F.arrow_udf(score, "double")("features"))
+    score_once = F.arrow_udf(score, "double").asNondeterministic()
+    scored = candidates.where("for_calibration").withColumn("score", score_once("features"))
     return Detector(trees, dict(calibrate_thresholds(scored, DEFAULT_THRESHOLD, false_alarm_cost).collect()))
 
 
