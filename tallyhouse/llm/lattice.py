@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.batches import chunks, offsets, ranges
+from tallyhouse.llm.batches import chunks, offsets
 
 END = ""
 
@@ -70,7 +70,7 @@ class Speller:
 
     def log_marginals(self, words: pa.Array) -> np.ndarray:
         """Return the natural logarithm of each word's probability, summed over all its segmentations."""
-        return np.concatenate([[], *(lattice.forward()[lattice.last_nodes] for _, lattice in self._lattices(words))])
+        return np.concatenate([[], *(lattice.log_marginals() for _, lattice in self._lattices(words))])
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """Return how often each piece is expected to be used in spelling each word ``counts`` times."""
@@ -91,21 +91,32 @@ class Speller:
 class _Lattice:
     """The lattices of many words: a node per byte boundary, and an edge per occurrence of a piece.
 
-    Edges are layered by how far into their word they end, so that one step advances all words at once.
+    Every segmentation passes through a boundary that no piece spans, so a word falls there into stretches whose
+    probabilities multiply. Edges are layered by how far into their stretch they end, and one step advances all
+    stretches at once: a text that is written without spaces takes no more steps than its longest stretch has bytes.
     """
 
     def __init__(
         self, lengths: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, scores: np.ndarray
     ):
-        depths = ranges(np.zeros_like(lengths), lengths + 1)[ends].astype(np.min_scalar_type(lengths.max()))
+        word_bounds = offsets(lengths + 1)
+        spanning = np.cumsum(np.bincount(starts + 1, None, word_bounds[-1]) - np.bincount(ends, None, word_bounds[-1]))
+        cuts, stretches = np.flatnonzero(spanning == 0), np.cumsum(spanning == 0)[starts] - 1
+        depths = (ends - cuts[stretches]).astype(np.min_scalar_type(np.diff(cuts).max()))
         order = np.argsort(depths, kind="stable")
-        self.starts, self.ends, self.pieces = starts[order], ends[order], pieces[order]
+        # A cut is two nodes, the last of one stretch and the first of the next.
+        self.starts, self.ends, self.pieces = (starts + stretches)[order], (ends + stretches)[order], pieces[order]
         self.weights = scores[self.pieces]
-        self.last_nodes = np.cumsum(lengths + 1) - 1
+        self.last_nodes = cuts[1:] + np.arange(len(cuts) - 1)
+        self.word_of_stretch = np.searchsorted(word_bounds, cuts[:-1], "right") - 1
         self.layer_bounds = offsets(np.bincount(depths)[1:]).tolist()
 
+    def log_marginals(self) -> np.ndarray:
+        """Return the log probability of each word."""
+        return np.bincount(self.word_of_stretch, self.forward()[self.last_nodes])
+
     def forward(self) -> np.ndarray:
-        """Return the log probability of reaching each node from the start of its word."""
+        """Return the log probability of reaching each node from the start of its stretch."""
         reach, opens_node = np.zeros(self.last_nodes[-1] + 1), np.diff(self.ends, prepend=-1) != 0
         for low, high in pairwise(self.layer_bounds):
             (first_edges,) = opens_node[low:high].nonzero()
@@ -118,7 +129,7 @@ class _Lattice:
         reach = self.forward()
         along = np.exp(reach[self.starts] + self.weights - reach[self.ends])
         through = np.zeros(len(reach))
-        through[self.last_nodes] = counts
+        through[self.last_nodes] = counts[self.word_of_stretch]
         for high, low in pairwise(reversed(self.layer_bounds)):
             along[low:high] *= through[self.ends[low:high]]
             through[self.starts[low:high]] += along[low:high]

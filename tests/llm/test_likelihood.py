@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,25 @@ def test_expected_uses_weigh_each_segmentation_by_its_probability():
     assert Speller(SMALL).expected_uses(pa.array(list(counts)), np.array([3, 2])) == pytest.approx(expected)
 
 
+def test_words_score_alike_wherever_they_fall_into_stretches():
+    spellings = ["".join(letters) for size in range(1, 6) for letters in product("abc", repeat=size)]
+    expected = [math.log(sum(p for _, p in segmentations(b" " + word.encode()))) for word in spellings]
+    assert Speller(SMALL).log_marginals(pa.array(spellings)) == pytest.approx(expected)
+
+
+def test_a_long_text_without_spaces_is_the_product_of_its_stretches():
+    repeats, marginal, uses = {b" ": 1, "cababé".encode(): 100_000}, 0.0, np.zeros(len(SMALL.pieces))
+    for spelled, count in repeats.items():
+        ways = list(segmentations(spelled))
+        total = sum(probability for _, probability in ways)
+        marginal += count * math.log(total)
+        for pieces, probability in ways:
+            np.add.at(uses, pieces, count * probability / total)
+    speller, text = Speller(SMALL), pa.array(["cababé" * 100_000])
+    assert speller.log_marginals(text) == pytest.approx([marginal])
+    assert speller.expected_uses(text, np.array([2])) == pytest.approx(2 * uses)
+
+
 def test_a_public_vocabulary_becomes_a_distribution_that_spells_anything():
     vocabulary = Vocabulary.from_sentencepiece(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE))
     assert np.exp(vocabulary.scores).sum() == pytest.approx(1)
