@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,8 +42,7 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """Return a path as an absolute URI, on the session's default file system unless it names another."""
-    given = _hadoop_path(spark, str(path))
-    return _file_system(spark, given).makeQualified(given).toUri().toASCIIString()
+    return _qualified(spark, path).toUri().toASCIIString()
 
 
 def total_bytes(spark: SparkSession, folders: Iterable[str]) -> int:
@@ -83,6 +82,23 @@ def published_as(spark: SparkSession, target: str) -> Iterator[str]:
         raise
 
 
+def write_text_as(spark: SparkSession, writer: DataFrameWriter, target: str, extension: str) -> None:
+    """Publish a new folder of Spark's uncompressed text files, whose names end in ``extension`` instead of ``.txt``."""
+    with published_as(spark, _qualified(spark, target).toString()) as draft:
+        writer.text(draft, compression="none")
+        folder = _hadoop_path(spark, draft)
+        file_system = _file_system(spark, folder)
+        for written in (status.getPath() for status in file_system.listStatus(folder)):
+            if (name := written.toString()).endswith(".txt"):
+                if not file_system.rename(written, _hadoop_path(spark, name.removesuffix(".txt") + extension)):
+                    raise OSError(f"could not rename {name}")
+
+
+def _qualified(spark: SparkSession, path: str):
+    given = _hadoop_path(spark, str(path))
+    return _file_system(spark, given).makeQualified(given)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
