@@ -3,6 +3,7 @@
 import json
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from tallyhouse.plans.credit.reports import QUARANTINE
@@ -55,3 +56,28 @@ def test_overwritten_and_backdated_files_keep_the_published_documents_current(sp
     fetched = json.loads(Path(store.path, PUBLISHED, "one.json").read_bytes())
     assert (len(fetched), fetched["username"], fetched["total_accounts"]) == (50, "Zoë Alder", None)
     assert file_receipts(store).count() == sum(map(len, deliveries))
+
+
+def test_a_job_that_keeps_running_takes_files_as_they_come(spark, store, tmp_path):
+    inbox, deadline = tmp_path / "inbox", time.monotonic() + 120
+    land(inbox, {"first.xml": scored(600)})
+    land(tmp_path, {"second.xml": scored(700)})
+
+    def wait_until(reached):
+        while not reached():
+            assert not job.done(), job.exception()
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ingest_folder, str(inbox), store, AS_OF, every="1 second")
+        try:
+            wait_until(lambda: spark.streams.active)
+            (tmp_path / "second.xml").rename(inbox / "second.xml")
+            wait_until(lambda: store.has_commit("delivery_2"))
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+
+    receipts = file_receipts(store).select("path", "delivery", "risk_score")
+    assert_rows(receipts, [("first.xml", 1, 600), ("second.xml", 2, 700)])
