@@ -2,12 +2,14 @@
 
 import math
 import os
+import struct
 from collections import Counter
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm import queries, sql
 from tallyhouse.llm.lattice import END, Speller, Vocabulary
@@ -64,6 +66,20 @@ def test_a_long_text_without_spaces_is_the_product_of_its_stretches():
     assert speller.expected_uses(text, np.array([2])) == pytest.approx(2 * uses)
 
 
+def test_a_unigram_file_keeps_its_scores_and_agrees_with_its_own_tokenizer(tmp_path):
+    def entry(piece, score, kind=1):
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    # A model file made up for the test: the unknown piece and scored pieces, as a protocol buffer.
+    shares = {"▁": 0.1, "a": 0.2, "b": 0.15, "▁a": 0.2, "ab": 0.25, "bab": 0.1, "z": 1e-20}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(entry("<unk>", 0, 2) + b"".join(entry(piece, math.log(share)) for piece, share in shares.items()))
+    ways = SentencePieceProcessor(model_file=str(path)).nbest_encode_as_pieces("ababab", 500)
+    expected = math.log(sum(math.prod(map(shares.get, pieces)) for pieces in ways))
+    assert Speller(Vocabulary.from_sentencepiece(path)).log_marginals(pa.array(["ababab"])) == pytest.approx([expected])
+
+
 def test_a_public_vocabulary_becomes_a_distribution_that_spells_anything():
     vocabulary = Vocabulary.from_sentencepiece(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE))
     assert np.exp(vocabulary.scores).sum() == pytest.approx(1)
