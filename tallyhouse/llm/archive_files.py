@@ -3,6 +3,7 @@
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
@@ -12,7 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_GZIP_MAGIC = b"\x1f\x8b"
+from tallyhouse.llm.batches import over_texts
+from tallyhouse.sources.folders import write_text_as
+
+_GZIP_MAGIC, _GZIP_FORMAT = b"\x1f\x8b", 16 + zlib.MAX_WBITS
+_MOST_MEMBER_BYTES = (1 << 24) - 1
 _BATCH_BYTES, _BYTES_PER_RECORD = 8 << 20, 1024
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 
@@ -20,7 +25,8 @@ _BLANK_LINE = re.compile(rb"\n\r?\n")
 def read_records(spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[dict]], schema: str) -> DataFrame:
     """Return the name of each plain or gzipped file below ``path`` as ``archive``, with the records parsed from it.
 
-    A task holds a file as it is stored, which Spark limits to 2 GB, and unpacks a few megabytes of it at a time.
+    A task holds a file as it is stored, which Spark limits to 2 GB, and unpacks a few megabytes of it at a time. As
+    everywhere in Spark, names that begin with ``_`` or ``.`` are those of markers and checksums, and are not read.
     """
     columns = StructType.fromDDL(f"archive string, {schema}")
     arrow_schema = to_arrow_schema(columns)
@@ -40,11 +46,15 @@ def read_records(spark: SparkSession, path: str, parse: Callable[[BinaryIO], Ite
     return files.select("path", "content").mapInArrow(parse_files, columns)
 
 
-def write_records(rows: DataFrame, record: Column, terminator: str, path: str) -> None:
-    """Write the bytes of each ``record`` and a terminator to gzipped files in a new folder, one file per partition."""
-    # Spark neither checks nor changes the bytes of a string on their way to a text file.
-    writer = rows.select(record.cast("string")).write.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(path, compression="gzip", lineSep=terminator)
+def write_records(rows: DataFrame, record: Column, path: str, extension: str) -> None:
+    """Write the bytes of each ``record``, never null, to a new folder that appears whole, one file per partition.
+
+    Each record is a gzip member of its own, so that a reader can start at any of them; from 16 MiB on it is several.
+    """
+    # A member ends with its unpacked size, whose last byte is 0 below 16 MiB. Spark's text writer adds that byte as
+    # the line separator, and neither checks nor changes the others.
+    members = over_texts(_packed_but_for_last_byte, record, "binary").cast("string")
+    write_text_as(rows.sparkSession, rows.select(members).write.option("lineSep", "\0"), path, extension)
 
 
 def read_block(stream: BinaryIO, length: int) -> bytes:
@@ -71,6 +81,14 @@ def http_header(name: str) -> Column:
     return F.nullif(value, F.lit(""))
 
 
+def _packed_but_for_last_byte(records: pa.Array) -> pa.Array:
+    def pack(record: bytes) -> bytes:
+        parts = (record[start : start + _MOST_MEMBER_BYTES] for start in range(0, len(record) or 1, _MOST_MEMBER_BYTES))
+        return b"".join(zlib.compress(part, zlib.Z_BEST_SPEED, _GZIP_FORMAT) for part in parts)
+
+    return pa.array([pack(record)[:-1] for record in records.to_pylist()], pa.binary())
+
+
 def _unpacked(content: bytes) -> BinaryIO:
     stream = io.BytesIO(content)
     return gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream

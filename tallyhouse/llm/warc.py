@@ -71,7 +71,7 @@ def mark_revisits(records: DataFrame, precedence: Column | None = None, min_byte
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write records to gzipped WARC files in a new folder, adding the length and digest of each block.
+    """Write ``.warc.gz`` files to a new folder, compressed record by record, adding each block's length and digest.
 
     Null and missing fields are left out, a null head or payload is empty, and other columns are ignored. Line breaks in
     a field become spaces.
@@ -82,7 +82,8 @@ def write_warc(records: DataFrame, path: str) -> None:
     )
     lines = (F.concat(F.lit(f"{field}: "), F.translate(name, "\r\n", "  ")) for name, field in FIELDS.items())
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.concat(F.lit("Content-Length: "), F.length(block)))
-    write_records(digested, F.concat(header.cast("binary"), F.lit(b"\r\n\r\n"), block), "\r\n\r\n", path)
+    blank_line = F.lit(b"\r\n\r\n")
+    write_records(digested, F.concat(header.cast("binary"), blank_line, block, blank_line), path, ".warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

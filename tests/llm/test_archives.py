@@ -2,15 +2,17 @@
 
 import gzip
 import uuid
+import zlib
 from datetime import datetime
 from hashlib import sha256
 
 import pytest
 
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.arc import convert_to_warc, read_arc
 from tallyhouse.llm.warc import REVISIT_PROFILE, mark_revisits, read_warc, resolve_revisits, write_warc
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, table
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: caf\xe9\r\n\r\n"
 LOOKS_LIKE_RECORDS = b"\nhttp://inner/ 1.2.3.4 19990101000000 text/html 5\n\r\n\r\nWARC/1.1\r\n" + bytes(range(256))
@@ -32,6 +34,16 @@ def archives(spark, tmp_path, **files):
     return read_arc(spark, str(tmp_path / "arc"))
 
 
+def gzip_members(folder):
+    for path in sorted(folder.glob("*.warc.gz")):
+        rest = path.read_bytes()
+        while rest:
+            member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            yield member.decompress(rest)
+            assert member.eof
+            rest = member.unused_data
+
+
 def test_each_version_has_its_own_header_line(spark, tmp_path):
     first = version_block(1) + record("http://a.example/x y", HEAD + b"one", "199603100230", "text/html; charset=x")
     second = [
@@ -97,6 +109,26 @@ def test_a_repeated_payload_is_stored_with_its_earliest_capture(spark, tmp_path)
     )
 
 
+def test_the_command_compresses_record_by_record_and_lists_the_damage(spark, tmp_path):
+    blocks = [HEAD + bytes([number]) * number for number in range(256)]
+    content = b"".join(record(f"http://{number}.example/", block) for number, block in enumerate(blocks))
+    archives(spark, tmp_path, old=content + b"junk\n")
+    output = tmp_path / "new crawl"
+    main(["convert-archives", str(tmp_path / "arc"), str(output)])
+
+    for member, block in zip(gzip_members(output / "warc"), blocks, strict=True):
+        assert member.startswith(b"WARC/1.1\r\n") and member.endswith(b"\r\n\r\n%b\r\n\r\n" % block)
+    assert_rows(spark.read.parquet(str(output / "damage")).drop("archive"), [(len(content), "bad_header")])
+
+
+@pytest.mark.parametrize("sizes", [[], [0, 17 << 20, 1]])
+def test_no_records_and_very_large_ones_come_back(spark, tmp_path, sizes):
+    payloads = [b"x" * size for size in sizes]
+    write_warc(table(spark, "payload binary", zip(payloads)).coalesce(1), f"{tmp_path}/warc/")
+    read = read_warc(spark, f"{tmp_path}/warc").selectExpr("sha2(payload, 256)")
+    assert_rows(read, [(sha256(payload).hexdigest(),) for payload in payloads])
+
+
 def test_a_warc_file_that_ends_early_is_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort")
     with pytest.raises(Exception, match="ends inside"):
