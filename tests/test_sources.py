@@ -15,7 +15,7 @@ from tallyhouse.operators.lineage import PassTable, checkpoint_as_table, releasi
 from tallyhouse.session import session_settings
 from tallyhouse.sources.catalog import materialize
 from tallyhouse.sources.database import DatabaseTable
-from tallyhouse.sources.folders import new_workspace, shared_folder
+from tallyhouse.sources.folders import new_workspace, shared_folder, write_text_as
 from tallyhouse.sources.json_archive import ArchiveBatch, read_archive_lines
 from tallyhouse.sources.xml_text import Marker, parse_xml
 from tests.support import assert_rows, physical_plan, table
@@ -159,3 +159,11 @@ def test_declared_xml_fields(spark, case_sensitive_session):
         texts = table(spark, "xml string", [(xml,) for xml in cases])
         parsed = parse_xml(texts, F.col("xml"), ["R/A*/x", "R/A*/~y", "R/T"], Marker("R", "M"))
         assert_rows(parsed, [(xml, *result) for xml, result in cases.items()])
+
+
+def test_text_files_get_their_extension_and_never_replace_a_folder(spark, tmp_path):
+    write_text_as(spark, table(spark, "line string", [["a"], ["b"]]).repartition(2).write, f"{tmp_path}/out/", ".log")
+    with pytest.raises(OSError, match="could not publish"):
+        write_text_as(spark, table(spark, "line string", [["c"]]).write, f"{tmp_path}/out", ".log")
+    assert sorted("".join(path.read_text() for path in tmp_path.glob("*/part-*.log")).split()) == ["a", "b"]
+    assert not list(tmp_path.rglob("*.txt"))
