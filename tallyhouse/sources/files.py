@@ -5,22 +5,32 @@ write. Tasks reach the files through Arrow instead, which knows local folders, H
 ``path`` is always relative to the folder.
 """
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, suppress
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lineage import checkpoint_as_table
+from tallyhouse.session import session_settings
 from tallyhouse.sources.folders import full_uri
 from tallyhouse.sources.tables import small_table
 
 _ENTRIES = pa.schema({"path": pa.string(), "is_file": pa.bool_(), "file_bytes": pa.int64(), "modified_ns": pa.int64()})
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 2 << 20
+_BATCH_ENTRIES = 2_000
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand rows to Python a few MB at a time within a block. Spark's own batches hold thousands of whole files."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES})
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,13 +40,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
         for parent in (path for batch in batches for path in batch["path"].to_pylist()):
-            found = system.get_file_info(FileSelector(posixpath.join(root, parent), allow_not_found=bool(parent)))
-            entries = [
-                (posixpath.join(parent, entry.base_name), entry.is_file, entry.size, entry.mtime_ns)
-                for entry in found
-                if entry.type in (FileType.File, FileType.Directory)
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRIES)))
+            for entries in batched(_entries(system, root, parent), _BATCH_ENTRIES):
+                yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRIES)))
 
     pending, waiting, levels = small_table(spark, "path string", [("",)]), 1, []
     while waiting:
@@ -86,7 +91,24 @@ def write_files(files: DataFrame, folder: str) -> None:
                 system.move(draft, target)
             yield batch.select(["path"])
 
-    files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    with small_batches(files.sparkSession):
+        files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
+
+
+def _entries(system: FileSystem, root: str, parent: str) -> Iterator[tuple]:
+    """Yield the ``_ENTRIES`` of one folder. Arrow lists a folder all at once, so a mounted one is streamed instead."""
+    folder = posixpath.join(root, parent)
+    if isinstance(system, LocalFileSystem):
+        with suppress(FileNotFoundError if parent else ()), os.scandir(folder) as found:
+            for entry in found:
+                with suppress(FileNotFoundError):
+                    if entry.is_file() or entry.is_dir():
+                        stat = entry.stat()
+                        yield posixpath.join(parent, entry.name), entry.is_file(), stat.st_size, stat.st_mtime_ns
+    else:
+        for entry in system.get_file_info(FileSelector(folder, allow_not_found=bool(parent))):
+            if entry.type in (FileType.File, FileType.Directory):
+                yield posixpath.join(parent, entry.base_name), entry.is_file, entry.size, entry.mtime_ns
 
 
 def _content(system: FileSystem, path: str) -> bytes | None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lineage import checkpoint_as_table, releasing_tables
 from tallyhouse.operators.ordered import highest_key, latest_per_key
-from tallyhouse.sources.files import list_files, read_files
+from tallyhouse.sources.files import list_files, read_files, small_batches
 from tallyhouse.sources.store import Store
 
 TAKEN = "taken_files"
@@ -37,8 +37,9 @@ def follow_folder(
         new, count = checkpoint_as_table(new)
         if count or taken is None:
             delivery = highest_key(store.latest(TAKEN), "delivery") + 1
-            tables = handle(read_files(new, folder), delivery)
-            store.commit({**tables, TAKEN: new.withColumn("delivery", F.lit(delivery))}, f"delivery_{delivery}")
+            with small_batches(store.spark):
+                tables = handle(read_files(new, folder), delivery)
+                store.commit({**tables, TAKEN: new.withColumn("delivery", F.lit(delivery))}, f"delivery_{delivery}")
 
     catch_up()
     if every:

@@ -3,11 +3,20 @@
 import json
 import os
 import time
+import tracemalloc
+import weakref
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark.sql import functions as F
+
 from tallyhouse.plans.credit.reports import QUARANTINE
+from tallyhouse.sources import files as whole_files
+from tallyhouse.sources.xml_tree import per_document
 from tallyhouse.streaming.credit_folder import PUBLISHED, file_receipts, ingest_folder, published_documents
+from tallyhouse.streaming.folder import follow_folder
 from tests.credit_by_hand import AS_OF
 from tests.credit_files import borrower, report
 from tests.support import assert_rows
@@ -58,6 +67,59 @@ def test_overwritten_and_backdated_files_keep_the_published_documents_current(sp
     assert file_receipts(store).count() == sum(map(len, deliveries))
 
 
+def test_files_reach_python_a_few_mb_at_a_time_when_written_and_when_followed(spark, store, tmp_path):
+    inbox, setting = tmp_path / "inbox", "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+
+    @F.arrow_udf("bigint")
+    def batch_bytes(contents: pa.Array) -> pa.Array:
+        return pa.array([contents.nbytes] * len(contents), pa.int64())
+
+    def measure(files, _delivery):
+        return {"batches": files.coalesce(1).select(batch_bytes("content").alias("size"))}
+
+    large = spark.range(100, numPartitions=1).selectExpr("id", "rpad(string(id), 200000, 'x') AS content")
+    whole_files.write_files(large.withColumn("path", F.concat_ws(".", batch_bytes("content"), "id")), str(inbox))
+    follow_folder(str(inbox), store, measure)
+
+    written = [int(path.stem) for path in inbox.iterdir()]
+    followed = [row.size for row in store.appended("batches").collect()]
+    assert len(written) == len(followed) == 100
+    assert max(written) < 3 << 20 and max(followed) < 3 << 20
+    assert spark.conf.get(setting) == before
+
+
+def test_few_parsed_documents_are_held_as_python_objects_at_once(spark):
+    class Fields(dict):
+        pass
+
+    made = []
+
+    def count_held(_root):
+        fields = Fields(held=sum(earlier() is not None for earlier in made))
+        made.append(weakref.ref(fields))
+        return fields
+
+    texts = spark.range(1_000, numPartitions=1).selectExpr("concat('<a>', id, '</a>') AS xml")
+    parsed = texts.select(per_document(F.col("xml"), count_held, "struct<held int>")).collect()
+    assert len(parsed) == 1_000 and max(fields.held for (fields,) in parsed) < 300
+
+
+def test_a_mounted_folder_is_listed_as_arrow_lists_it_without_being_held_whole(tmp_path):
+    land(tmp_path, {f"{n}.xml": b"x" * (n % 3) for n in range(2_000)})
+    (tmp_path / "link.xml").symlink_to(tmp_path / "2.xml")
+    (tmp_path / "broken.xml").symlink_to(tmp_path / "gone")
+    local = LocalFileSystem()
+    expected = set(whole_files._entries(SubTreeFileSystem(str(tmp_path), local), "", ""))
+
+    tracemalloc.start()
+    matches = [entry in expected for entry in whole_files._entries(local, str(tmp_path), "")]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert matches == [True] * 2_001 and peak < 100_000
+    assert not list(whole_files._entries(local, str(tmp_path), "gone"))
+
+
 def test_a_job_that_keeps_running_takes_files_as_they_come(spark, store, tmp_path):
     inbox, deadline = tmp_path / "inbox", time.monotonic() + 120
     land(inbox, {"first.xml": scored(600)})
