@@ -33,12 +33,17 @@ STEPS_PER_BATCH = 20_000
 
 def walk_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn sorted batches of ``FACT_COLUMNS`` into batches of ``STEP_COLUMNS``, all 64-bit integers."""
-    facts = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in FACT_COLUMNS)))
+    facts = (row for batch in batches for row in zip(*(_integers(batch[name]) for name in FACT_COLUMNS)))
     steps = ((block, *step) for block, own in groupby(facts, itemgetter(0)) for step in _walk(own))
     for chunk in batched(steps, STEPS_PER_BATCH):
         yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*chunk)], names=STEP_COLUMNS)
 
 
+def _integers(column: pa.Array) -> list[int | None]:
+    """Do as ``to_pylist``, without making an Arrow scalar of every value on the way."""
+    return column.to_pandas(integer_object_nulls=True).tolist()
+
+
 def _walk(facts: Iterable[tuple]) -> Iterator[tuple]:
     """Follow a block through its actions. Its shelf is the last news, corrected by what it now does differently."""
     limits, held, queues = defaultdict(dict), defaultdict(Counter), defaultdict(dict)

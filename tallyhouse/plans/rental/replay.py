@@ -5,25 +5,29 @@ Members affect one another only through the stock of titles, so the replay alter
 1. each block of members goes through its own actions, trusting what it last heard of what the others do;
 2. each title lines up all returns and requests, and works out how many copies really were on the shelf.
 
-Blocks that went by wrong news go again with the right news, and only the titles whose steps changed are lined up
+Members who went by wrong news go again with the right news, and only the titles whose steps changed are lined up
 again. The earliest mistake can only move later, so the passes end, and a replay without a mistake is the serial one.
-Members are put into blocks by their first turn, and those of one block who want the same titles cost no further pass.
+Members are put into blocks by their first turn. A block goes again whole if it was mostly wrong or if mistakes stop
+dwindling, so that a chain of its members who displace one another does not cost a pass for each.
 
 Until a member has room for a disc, nothing they do depends on the stock. Those actions, which are nearly all
 of an account that is far over its limits, are settled by joins beforehand.
 """
 
 import logging
+import math
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.lineage import PassTable, checkpoint, checkpoint_as_table, releasing_tables
-from tallyhouse.operators.ordered import MAX, first_per_key, number_rows, scan_slices
+from tallyhouse.operators.lineage import PassTable, checkpoint_as_table, releasing_tables
+from tallyhouse.operators.ordered import MAX, SUM, Fold, first_per_key, number_rows, scan_slices
 from tallyhouse.plans.rental import member_walk as walk
 from tallyhouse.plans.rental.actions import (
     ACTION_ORDER,
@@ -49,6 +53,9 @@ log = logging.getLogger(__name__)
 # A member has one action and a title at most two steps in a turn, so this bounds a slice of either.
 TURNS_PER_SLICE = 100_000
 
+# Members go again without the rest of their block while each pass leaves at most this share of the mistakes.
+DWINDLING = 0.75
+
 
 @releasing_tables()
 def replay_actions(
@@ -70,18 +77,18 @@ def replay_actions(
     numbered = number_rows(unseen_actions(actions, store).distinct(), [], ACTION_ORDER, "turn_no")
     turns, turn_count = checkpoint_as_table(numbered)
     if turn_count or not store.folders(NEW_RENTALS):
-        slice_of = F.floor(F.col("turn_no") / turns_per_slice) if turn_count > turns_per_slice else None
-        acting = tables.of_members(turns)
-        turns = checkpoint(_as_if_never_refilled(turns, acting, run_time, slice_of))
-        facts = checkpoint(_opening_facts(turns, acting, members_per_block))
-        steps = _settle(_settled_returns(turns, tables.dvds), facts, slice_of, depth)
-        checked = checkpoint(_with_outcomes(turns, steps).select(*actions.columns, "outcome"))
+        # Picking out the acting members pays only while their list is short enough to be sent to every task.
+        acting = tables.of_members(turns) if turn_count <= turns_per_slice else tables
+        turns, _ = checkpoint_as_table(_as_if_never_refilled(turns, turn_count, acting, run_time, turns_per_slice))
+        facts, _ = checkpoint_as_table(_opening_facts(turns, acting, members_per_block))
+        steps = _settle(_settled_returns(turns, tables.dvds), facts, turns_per_slice, depth)
+        checked, _ = checkpoint_as_table(_with_outcomes(turns, steps).select(*actions.columns, "outcome"))
         commit_batch(tables, checked, _picks(turns, steps), store, run_time, label)
     return store.appended(NEW_RENTALS)
 
 
 def _as_if_never_refilled(
-    turns: DataFrame, tables: RentalTables, run_time: datetime, slice_of: Column | None
+    turns: DataFrame, turn_count: int, tables: RentalTables, run_time: datetime, turns_per_slice: int
 ) -> DataFrame:
     """Add the member's limits, and the action's ``outcome`` if no disc were given out.
 
@@ -91,7 +98,8 @@ def _as_if_never_refilled(
     limits = allowances(tables.members, tables.memberships, tables.rentals, run_time.date())
     checked = lookup(classify_actions(turns, tables.rentals), _holdings(tables), PAIR, "left")
     given_back = {"given_back": F.when(F.col("outcome") == RETURNED, F.col("copies"))}
-    counted = scan_slices(checked, ["member_id"], ["turn_no"], slice_of, given_back)
+    busy = _busy_keys(turns, turn_count, "member_id", turns_per_slice)
+    counted = _scan_turns(checked, "member_id", ["turn_no"], busy, turns_per_slice, [(given_back, SUM)])
     has_room = F.expr("month_room > 0 AND out_now - given_back < dvd_at_time").eqNullSafe(True)
     return lookup(counted, limits, ["member_id"], "left").withColumn("has_room", has_room)
 
@@ -109,17 +117,19 @@ def _opening_facts(turns: DataFrame, tables: RentalTables, members_per_block: in
     It is left out, so no task sees it.
     """
     block = F.floor(F.min("turn_no") / members_per_block).alias("block")
-    limits = turns.where("has_room").groupBy("member_id", "month_room", "dvd_at_time").agg(block)
+    with_room = turns.where("has_room").groupBy("member_id", "month_room", "dvd_at_time")
+    limits, _ = checkpoint_as_table(with_room.agg(block))
+    waiting, _ = checkpoint_as_table(queue_entries(lookup(tables.rental_queue, limits, ["member_id"], "left_semi")))
     gone = turns.where(~F.col("has_room") & (F.col("outcome") == RETURNED))
     in_hand = _facts(_holdings(tables).join(gone, list(PAIR), "left_anti"), walk.HOLDS, "copies")
-    queued = _facts(queue_entries(tables.rental_queue), walk.QUEUED, "queue_position")
-    titles = lookup(in_hand.union(queued), limits, ["member_id"], "left_semi")
+    queued = _facts(waiting, walk.QUEUED, "queue_position")
     may_come_again = lookup(turns.where(is_refused()), queued, PAIR, "left_semi")
     possible = turns.where(~is_refused()).unionByName(may_come_again).where("has_room")
     facts = [
         _facts(limits, walk.MONTH_ROOM, "month_room"),
         _facts(limits, walk.AT_ONCE, "dvd_at_time"),
-        titles,
+        in_hand,
+        queued,
         _facts(possible, walk.ACTS, f"action_code <=> {RETURN_CODE}"),
     ]
     in_blocks = lookup(reduce(DataFrame.union, facts).drop("block"), limits.select("member_id", "block"), ["member_id"])
@@ -127,12 +137,21 @@ def _opening_facts(turns: DataFrame, tables: RentalTables, members_per_block: in
     return stocked.where((F.col("kind") != walk.QUEUED) | F.col("opening_stock").isNotNull())
 
 
-def _settle(settled: DataFrame, facts: DataFrame, slice_of: Column | None, depth: int) -> DataFrame:
-    """Return the ``settled`` steps and those of all walks, once no block goes by wrong news."""
-    step, answered_table, redone_table, title_table = F.col("step"), PassTable(), PassTable(), PassTable()
+def _settle(settled: DataFrame, facts: DataFrame, turns_per_slice: int, depth: int) -> DataFrame:
+    """Return the ``settled`` steps and those of all walks, once no member goes by wrong news.
+
+    Who goes again and which titles changed are stored first. Spark then knows how few they are, and picks their rows
+    out of the facts and steps without shuffling the others.
+    """
+    answered_table, again_table, redone_table, title_table, line_table = (PassTable() for _ in range(5))
+    step, fewest = F.col("step"), math.inf
     cut_short = step == walk.NEEDS_MORE
     mistaken = F.when(F.col("on_shelf") > 0, step == walk.MISSES).otherwise(step == walk.PICKS) | cut_short
-    steps = _with_shelf_state(_walk(facts, depth).unionByName(settled, allowMissingColumns=True), slice_of)
+
+    def line_up(unanswered: DataFrame) -> DataFrame:
+        return _with_shelf_state(*line_table.replace(unanswered), turns_per_slice)
+
+    steps = line_up(_walk(facts, depth).unionByName(settled, allowMissingColumns=True))
     for pass_no in count(1):
         answered, (mistakes, short) = answered_table.replace(
             steps, F.array(F.count_if(mistaken), F.count_if(cut_short))
@@ -141,17 +160,27 @@ def _settle(settled: DataFrame, facts: DataFrame, slice_of: Column | None, depth
         if not mistakes:
             return answered
         depth *= 2 if short else 1
-        again = answered.where(mistaken).select("block").distinct()
-        outdated = lookup(answered, again, ["block"], "left_semi")
-        told = lookup(facts, again, ["block"], "left_semi").unionByName(_news(outdated))
-        redone, _ = redone_table.replace(_walk(told, depth))
+        again, _ = again_table.replace(_going_again(answered, mistaken, mistakes <= DWINDLING * fewest))
+        fewest = min(fewest, mistakes)
+        outdated = answered.join(again, "member_id", "left_semi")
+        told = facts.join(again, "member_id", "left_semi").unionByName(_news(outdated))
+        redone, walked = redone_table.replace(_walk(told, depth))
+        log.info("%d steps were walked again", walked)
         changed, titles = title_table.replace(_changed_titles(outdated.drop("on_shelf"), redone))
         log.info("%d titles are lined up again", titles)
-        current = lookup(answered.drop("on_shelf"), again, ["block"], "left_anti").unionByName(redone)
-        lined_up = _with_shelf_state(current.join(changed, _is_changed_title(), "left_semi"), slice_of)
+        current = answered.drop("on_shelf").join(again, "member_id", "left_anti").unionByName(redone)
+        lined_up = line_up(current.join(changed, _is_changed_title(), "left_semi"))
         steps = answered.join(changed, _is_changed_title(), "left_anti").unionByName(lined_up)
 
 
+def _going_again(answered: DataFrame, mistaken: Column, dwindling: bool) -> DataFrame:
+    """Return the mistaken members, and all others of a block where those would likely be displaced next."""
+    tolerated = F.count_if(F.col("step") == walk.PICKS) / 2 if dwindling else F.lit(0)
+    blocks = answered.groupBy("block").agg((F.count_if(mistaken) > tolerated).alias("goes_whole"))
+    marked = answered.join(F.broadcast(blocks), "block")
+    return marked.where(mistaken | F.col("goes_whole")).select("member_id").distinct()
+
+
 def _walk(facts: DataFrame, depth: int) -> DataFrame:
     """Walk every block, with the first ``depth`` titles of each queue and word of whether there are more."""
     is_queued = F.col("kind") == walk.QUEUED
@@ -170,38 +199,70 @@ def _news(answered: DataFrame) -> DataFrame:
         .groupBy("block", "turn_no", "dvd_id")
         .agg(F.min_by("on_shelf", "step").alias("on_shelf"), change.alias("change"))
     )
-    return _facts(per_turn, walk.STOCK_NEWS, "on_shelf").union(_facts(per_turn, walk.OWN_CHANGE, "change"))
+    both = F.stack(F.lit(2), F.lit(walk.STOCK_NEWS), "on_shelf", F.lit(walk.OWN_CHANGE), "change")
+    return _facts(per_turn.select("block", "turn_no", "dvd_id", both.alias("kind", "value")), "kind", "value")
 
 
 def _changed_titles(before: DataFrame, after: DataFrame) -> DataFrame:
     only_once = before.unionByName(after).groupBy(*walk.STEP_COLUMNS).count().where("count = 1")
-    return only_once.select(F.struct("dvd_id").alias("changed")).distinct()
+    return only_once.select(or_zero("dvd_id").alias("changed")).distinct()
 
 
 def _is_changed_title() -> Column:
-    """Match a step with ``_changed_titles``; in a struct, the steps without a title match too."""
-    return F.struct("dvd_id") == F.col("changed")
+    """Match a step with ``_changed_titles``. The steps without a title and those of title 0 are redone together."""
+    return or_zero("dvd_id") == F.col("changed")
 
 
-def _with_shelf_state(steps: DataFrame, slice_of: Column | None) -> DataFrame:
+def _with_shelf_state(steps: DataFrame, step_count: int, turns_per_slice: int) -> DataFrame:
     """Add ``on_shelf``: the copies that the step's title had left, given all steps before it.
 
     A request that finds the shelf empty takes nothing. The number of such requests so far is the largest
     amount by which requests have ever exceeded supply, so two running aggregates replace the serial count.
     """
-    if slice_of is not None:
-        steps = checkpoint(steps)
-    order = ["turn_no", "step"]
     returning = (F.col("step") == walk.RETURNS).cast("int")
     requesting = F.col("step").isin(walk.PICKS, walk.MISSES).cast("int")
-    counted = scan_slices(steps, ["dvd_id"], order, slice_of, {"returns": returning, "requests": requesting})
     supply = F.col("opening_stock") + F.col("returns") - returning
     excess = F.col("requests") - requesting - F.greatest(supply, F.lit(0))
-    peaked = scan_slices(counted, ["dvd_id"], order, slice_of, {"peak_excess": excess}, MAX)
+    folds = [({"returns": returning, "requests": requesting}, SUM), ({"peak_excess": excess}, MAX)]
+    busy = _busy_keys(steps, step_count, "dvd_id", turns_per_slice)
+    peaked = _scan_turns(steps, "dvd_id", ["turn_no", "step"], busy, turns_per_slice, folds)
     granted = F.col("requests") - requesting - F.greatest("peak_excess", F.lit(0))
     return peaked.select(*walk.STEP_COLUMNS, (supply - granted).alias("on_shelf"))
 
 
+def _busy_keys(rows: DataFrame, row_count: int, key: str, most: int) -> list:
+    """Return the keys with more than ``most`` rows, of which there are fewer than ``row_count / most``."""
+    if row_count <= most:
+        return []
+    return [row[key] for row in rows.groupBy(key).count().where(F.col("count") > most).collect()]
+
+
+def _scan_turns(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    busy: list,
+    turns_per_slice: int,
+    folds: Sequence[tuple[Mapping[str, Column], Fold]],
+) -> DataFrame:
+    """Add running aggregates per key; each may use those before it.
+
+    Only the ``busy`` keys are cut into slices of turns. The others would have about as many slices as rows, and
+    carrying totals between those costs more than the scan itself.
+    """
+    is_busy = F.col(key).isNull() | F.col(key).isin(busy).eqNullSafe(True)
+    so_far = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = rows.where(~is_busy) if busy else rows
+    for values, fold in folds:
+        whole = whole.withColumns({name: fold.aggregate(value).over(so_far) for name, value in values.items()})
+    if not busy:
+        return whole
+    sliced = rows.where(is_busy)
+    for values, fold in folds:
+        sliced = scan_slices(sliced, [key], order, F.floor(F.col("turn_no") / turns_per_slice), values, fold)
+    return whole.unionByName(sliced)
+
+
 def _with_outcomes(turns: DataFrame, steps: DataFrame) -> DataFrame:
     walked = steps.where(F.col("step").isin(walk.KEEPS, walk.RETURNS)).select("turn_no", "step")
     accepted = F.when(F.col("has_room"), F.isnotnull("step")).otherwise(~is_refused())
@@ -229,7 +290,7 @@ def _with_opening_stock(rows: DataFrame, dvds: DataFrame) -> DataFrame:
     return lookup(rows.drop("opening_stock"), stock, ["dvd_id"], "left")
 
 
-def _facts(rows: DataFrame, kind: int, value: str) -> DataFrame:
-    """Shape rows as facts of one kind. What they lack is null, and a null turn sorts before all actions."""
+def _facts(rows: DataFrame, kind: int | str, value: str) -> DataFrame:
+    """Shape rows as facts. What they lack is null, and a null turn sorts before all actions."""
     sources = {**{name: name for name in rows.columns}, "kind": kind, "value": value}
     return rows.selectExpr(*(f"bigint({sources.get(name, 'NULL')}) AS {name}" for name in walk.FACT_COLUMNS))

@@ -208,6 +208,31 @@ def test_only_the_contested_titles_are_lined_up_again(spark, store, caplog):
     assert [message for message in caplog.messages if "lined up" in message] == ["2 titles are lined up again"]
 
 
+def test_only_the_mistaken_member_of_a_block_is_walked_again(spark, store, monkeypatch):
+    walk, walked = replay._walk, []
+
+    def recording(facts, depth):
+        walked.append({row.member_id for row in facts.dropna(subset=["member_id"]).collect()})
+        return walk(facts, depth)
+
+    monkeypatch.setattr(replay, "_walk", recording)
+    tables = shared_queues(spark)
+    tables["rental_queue"] = tables["rental_queue"].where("dvd_id = member_id OR member_id = 20 AND dvd_id = 0")
+    made = replay.replay_actions(tables["rental_actions"], opening(tables), store, RUN_TIME, members_per_block=16)
+    assert_rows(made.select("member_id", "dvd_id"), [(n, n) for n in range(30)])
+    assert walked == [set(range(30)), {20}]
+
+
+def test_a_chain_of_displacements_within_a_block_does_not_take_a_pass_per_member(spark, store, caplog):
+    caplog.set_level(logging.INFO, "tallyhouse")
+    tables = shared_queues(spark)
+    # The last member of the first block takes the title that the next one wants, who pushes all others one along.
+    tables["rental_queue"] = tables["rental_queue"].where("dvd_id IN (member_id - 1, member_id)")
+    made = replay.replay_actions(tables["rental_actions"], opening(tables), store, RUN_TIME, members_per_block=16)
+    assert_rows(made.select("member_id", "dvd_id"), [(n, n) for n in range(30)])
+    assert passes(caplog) == 3
+
+
 @pytest.mark.parametrize("job", [batch.process_actions, replay.replay_actions])
 def test_an_empty_batch_changes_nothing(spark, odd_folder, store, job):
     tables = read_all(spark, odd_folder)
