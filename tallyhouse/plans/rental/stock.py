rental_peak_copies_out: shuffle most titles' rentals only once

Symptom: The report shuffled several times the size of the rentals table.
Evidence: 53 MB written and 66 MB read for 15 MB of input. 1.25 million instants were shuffled to net them, again into range slices, and a third time for the window.
Fix: Count the titles first. Ordinary ones are shuffled once, a row per rental, and expanded, summed and reduced in place; only large ones, at most 100,000, are still netted and scanned in slices.
Effect: at 1 GB of input CPU 273 -> 213 s, shuffle 0.52 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.10 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 268 -> 109 MB; at 6 GB of input CPU 742 -> 334 s, shuffle 3.22 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.62 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 738 -> 201 MB; with hot keys, at 1 GB of input CPU 205 -> 216 s, shuffle 0.45 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.10 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 235 -> 109 MB.

@@ -1,10 +1,11 @@
 """Reports for sizing and auditing the stock of titles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.frequent import frequent_keys
+from tallyhouse.operators.lineage import checkpoint_measuring
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.plans.rental.actions import is_unreturned
 
@@ -35,30 +36,55 @@ def audit_counters(dvds: DataFrame, rentals: DataFrame) -> DataFrame:
     )
 
 
-def peak_copies_out(rentals: DataFrame) -> DataFrame:
+def peak_copies_out(rentals: DataFrame, large_share: float = 0.00001) -> DataFrame:
     """Find the most copies of each title ever out at once, and when that first happened.
 
-    Shipments and returns are netted per instant and summed along time; no two rentals are ever compared.
+    Shipments and returns are summed along time; no two rentals are ever compared. Most titles need one shuffle of
+    their rentals and a window. Those that would fill a tenth of a partition and hold ``large_share`` of all rentals
+    are netted per instant and scanned in slices instead. There are at most ``1 / large_share`` such titles, so their
+    list is broadcast.
     """
-    shipped, returned = F.col("rental_shipped_date"), F.col("rental_returned_date")
-    goes_out = F.struct(shipped.alias("instant"), F.lit(1).alias("change"))
-    comes_back = F.struct(returned.alias("instant"), F.lit(-1).alias("change"))
-    instants = (
-        rentals.where(F.col("dvd_id").isNotNull() & shipped.isNotNull() & (returned.isNull() | (returned > shipped)))
-        .select("dvd_id", F.inline(F.array(goes_out, comes_back)))
-        .where(F.col("instant").isNotNull())
-        .groupBy("dvd_id", "instant")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("shipments"))
+    keys, shipped, returned = ["dvd_id"], F.col("rental_shipped_date"), F.col("rental_returned_date")
+    spells = rentals.select("dvd_id", shipped, returned).where(
+        F.col("dvd_id").isNotNull() & shipped.isNotNull() & (returned.isNull() | (returned > shipped))
     )
-    peak = F.min(F.struct((-F.col("copies_out")).alias("negated"), "instant"))
-    return (
-        running_totals(instants, ["dvd_id"], ["instant"], {"copies_out": F.col("change")})
-        .groupBy("dvd_id")
-        .agg(F.sum("shipments").alias("rentals"), F.max("copies_out").alias("peak_out"), peak.instant.alias("peak_at"))
+    per_title, total = checkpoint_measuring(rentals.groupBy(*keys).count(), or_zero(F.sum("count")))
+    # Each rental becomes two rows after its shuffle, so twice the partitions keep a task's sort at the usual size.
+    partitions = 2 * int(rentals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = total * max(0.1 / partitions, large_share)
+    large = F.broadcast(per_title.where(F.col("count") >= least).select(*keys))
+
+    # The frame takes in all rows of the current instant, so a return and a shipment at one instant never overlap.
+    so_far = Window.partitionBy(*keys).orderBy("instant")
+    movements = _movements(spells.join(large, keys, "left_anti").repartition(partitions, *keys))
+    of_small = movements.withColumn("copies_out", F.sum("change").over(so_far))
+
+    shipments = F.count_if(F.col("change") > 0)
+    instants = (
+        _movements(spells.join(large, keys, "left_semi"))
+        .groupBy(*keys, "instant")
+        .agg(F.sum("change").alias("change"), shipments.alias("shipments"))
     )
+    of_large = running_totals(instants, keys, ["instant"], {"copies_out": F.col("change")})
+    return _peaks(of_small, shipments).unionByName(_peaks(of_large, F.sum("shipments")))
 
 
 def heavy_titles(rentals: DataFrame, queue: DataFrame, share: float = 0.005) -> DataFrame:
     """List the titles with at least ``share`` of all requests, rentals and queue entries together."""
     requests = rentals.select("dvd_id").union(queue.select("dvd_id")).where(F.col("dvd_id").isNotNull())
     return frequent_keys(requests, ["dvd_id"], share).toDF("dvd_id", "requests", "total_requests")
+
+
+def _movements(spells: DataFrame) -> DataFrame:
+    """Turn each rental into a ``change`` of 1 at the ``instant`` of its shipment, and of -1 at that of any return."""
+    goes_out = F.struct(F.col("rental_shipped_date").alias("instant"), F.lit(1).alias("change"))
+    comes_back = F.struct(F.col("rental_returned_date").alias("instant"), F.lit(-1).alias("change"))
+    return spells.select("dvd_id", F.inline(F.array(goes_out, comes_back))).where(F.col("instant").isNotNull())
+
+
+def _peaks(levels: DataFrame, rentals: Column) -> DataFrame:
+    """Return each title's aggregate ``rentals``, its highest ``copies_out`` and the first instant with that many."""
+    peak = F.min(F.struct((-F.col("copies_out")).alias("negated"), "instant"))
+    return levels.groupBy("dvd_id").agg(
+        rentals.alias("rentals"), F.max("copies_out").alias("peak_out"), peak.instant.alias("peak_at")
+    )

@@ -3,6 +3,7 @@
 from calendar import timegm
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
@@ -102,6 +103,25 @@ def test_a_return_and_a_shipment_at_one_instant_do_not_overlap(spark):
     assert_rows(stock.peak_copies_out(rentals), [(7, 2, 1, one), (8, 2, 2, two)])
 
 
+@pytest.mark.parametrize("large_share", [0, 0.3, 1], ids=["all large", "one large", "none large"])
+def test_peaks_of_odd_rentals_are_the_same_for_large_and_small_titles(spark, as_if_large, large_share):
+    one, two, three = (datetime(2024, 1, day) for day in (1, 2, 3))
+    counted = [(7, two, three), (7, one, two)] * 2 + [(8, one, two + TICK), (8, two, None)]
+    ignored = [(None, one, two), (7, None, two), (7, two, one), (9, None, None), (9, two, two)]
+    rentals = table(spark, SCHEMAS["rentals"], [(1, 1, dvd, None, *span) for dvd, *span in counted + ignored])
+    assert_rows(stock.peak_copies_out(rentals, large_share), [(7, 4, 2, one), (8, 2, 2, two)])
+    assert stock.peak_copies_out(rentals.limit(0), large_share).isEmpty()
+
+
+def test_only_large_titles_are_shuffled_into_slices_for_their_peaks(spark, as_if_large):
+    day = datetime(2024, 1, 1)
+    rentals = table(spark, SCHEMAS["rentals"], [(n, 1, min(n, 80), None, day, None) for n in range(100)])
+    with patch.object(stock, "running_totals", wraps=stock.running_totals) as in_slices:
+        peaks = stock.peak_copies_out(rentals)
+    assert_rows(peaks, [(80, 20, 20, day), *((dvd, 1, 1, day) for dvd in range(80))])
+    assert_rows(in_slices.call_args.args[0].select("dvd_id", "instant", "change"), [(80, day, 20)])
+
+
 def test_demand_is_unmet_only_beyond_the_copies_on_hand(spark):
     dvds = table(spark, SCHEMAS["dvds"], [(7, "Enough", 2, 0, 0), (8, "Owed", -1, 0, 0)])
     entries = [(1, 7, 1), (1, 7, 1), (1, 8, 1), (2, 9, None), (2, 7, 5), (3, 8, None), (3, 7, 0)]
